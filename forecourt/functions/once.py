@@ -1,0 +1,14 @@
+"""Computing costly expressions a single time per row."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def once(value: Column) -> Column:
+    """The value, computed once however many later filters and columns use it.
+
+    Catalyst copies a projected expression into every filter on it, so a parsed price with two
+    bounds would be parsed three times. It cannot move a filter below a generator, and exploding
+    an array of one element changes no row. Use it directly in ``select`` or ``withColumn``.
+    """
+    return F.explode(F.array(value))
