@@ -9,6 +9,7 @@ patterns never backtrack, so their time is linear in the length of the text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forecourt.functions.reuse import reusable
 from forecourt.functions.text import matches, trimmed
 
 QUOTED = r'"(?:[^"]++|"")*+"'
@@ -57,7 +58,14 @@ def header_names(line: Column) -> Column:
     return F.coalesce(F.when(line != "", names), F.array())
 
 
-def position_of(header: Column, name: str) -> Column:
-    """The zero-based position where a header first has the name; null if it lacks it."""
-    position = F.array_position(header, name).cast("int")
-    return F.when(position > 0, position - 1)
+@reusable
+def positions_in(header: str, names: tuple[str, ...]) -> Column:
+    """A struct of where a header first has each name, counted from 0; null if it lacks it."""
+    found = {name: F.array_position(header, name).cast("int") for name in names}
+    return F.struct(*[F.when(at > 0, at - 1).alias(name) for name, at in found.items()])
+
+
+@reusable
+def field_text(fields: str, positions: str, name: str) -> Column:
+    """The text of the field that a struct of positions gives for a name."""
+    return unquoted(F.get(fields, f"{positions}.{name}")).alias(name)

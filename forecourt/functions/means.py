@@ -10,10 +10,13 @@ places, and sums beyond 2**53, keep ordinary floating-point accuracy instead of
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forecourt.functions.reuse import reusable
+
 MILLION = 1e6
 LARGEST_EXACT = float(2**53)
 
 
+@reusable
 def total(value: Column | str) -> Column:
     """Aggregate: the exact total of the values, skipping nulls."""
     value = (F.col(value) if isinstance(value, str) else value).cast("double")
@@ -43,11 +46,13 @@ def rounded_mean_of(amount: Column, count: Column) -> Column:
     return F.coalesce(exact.cast("double"), F.try_divide(whole, count))
 
 
+@reusable
 def exact_sum(value: Column | str) -> Column:
     """Aggregate: the sum of the values, as the nearest double."""
     return mean_of(total(value), F.lit(1))
 
 
+@reusable
 def mean(value: Column | str, rounded: bool = False) -> Column:
     """Aggregate: the mean of the values, skipping nulls, optionally to two places."""
     return (rounded_mean_of if rounded else mean_of)(total(value), F.count(value))

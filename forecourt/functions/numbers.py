@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forecourt.functions.reuse import reusable
 from forecourt.functions.text import SPACE, as_text, choose, matches
 
 INTEGER = r"-?[0-9]++"
@@ -23,6 +24,7 @@ NUMBER_STYLES = {
 INTEGER_STYLES = {"truncate": NUMBER, "strict": INTEGER, "unsigned": UNSIGNED}
 
 
+@reusable
 def to_number(text: Column | str, style: str = "plain") -> Column:
     """The text as a finite double.
 
@@ -34,6 +36,7 @@ def to_number(text: Column | str, style: str = "plain") -> Column:
     return F.nanvl(number % math.inf, F.lit(None))
 
 
+@reusable
 def to_integer(text: Column | str, style: str = "truncate", default: int | None = None) -> Column:
     """The text as a 32-bit integer, cut toward zero, or the default."""
     spelling = choose(INTEGER_STYLES, style)

@@ -8,6 +8,8 @@ thousands of rows are all near each other:
   links to any row of a clique therefore links to one on the clique's *outline*.
 """
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -125,7 +127,7 @@ def _search_by_joins(rows: DataFrame, nearness: Nearness) -> DataFrame:
     level = 0
     while not (frontier := checkpoint(outlines(known.where(hops == level), nearness))).isEmpty():
         level += 1
-        links = near_join(known.where(hops.isNull()), frontier, nearness, either_way=True)
+        links = near_join(known.where(hops.isNull()), frontier, replace(nearness, either_way=True))
         reached = links.select(*nearness.scope, "base.*").withColumn("hops", F.lit(level))
         known = checkpoint(known.union(reached).groupBy(position).agg(F.min(hops).alias("hops")))
     # A row that only shares its position with a start is still one link away from it.

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import to_number
-from forecourt.functions.once import once
+from forecourt.functions.reuse import once
 from forecourt.operators.cleaning_profiles import VALID
 from forecourt.operators.ordered import (
     TASK_ROWS,

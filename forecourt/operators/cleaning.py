@@ -1,4 +1,8 @@
-"""Typing and validating raw listings under a cleaning profile. Nothing here shuffles."""
+"""Typing and validating raw listings under a cleaning profile. Nothing here shuffles.
+
+``clean`` and ``rejects`` do the whole job. To keep good and bad rows together, ``parse`` the rows
+and then use the expressions ``values``, ``passes`` and ``reject_reason`` on them.
+"""
 
 import operator
 from collections.abc import Iterable, Sequence
@@ -9,88 +13,23 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.market import is_city, is_length, price_band
 from forecourt.functions.numbers import to_day, to_id, to_integer, to_number
-from forecourt.functions.once import once
+from forecourt.functions.reuse import once, reusable
 from forecourt.functions.text import is_present, trimmed
 from forecourt.operators.cleaning_profiles import VALID, CleaningProfile
 
 
-class Screening:
-    """Raw rows prepared for judging under one or more profiles.
-
-    ``rows`` has the raw columns and the values that the rules test, each parsed once per row for
-    every distinct way in which the profiles read it. The methods give expressions over ``rows``;
-    they use the first profile unless they are given another.
-    """
-
-    def __init__(self, raw: DataFrame, *profiles: CleaningProfile):
-        self._profile = profiles[0]
-        readings = dict.fromkeys(
-            _reading(profile, name) for profile in profiles for name in profile.checked_columns
-        )
-        self._slots = {reading: f"v{no}" for no, reading in enumerate(filter(None, readings))}
-        values = [read(*arguments).alias(slot) for (read, *arguments), slot in self._slots.items()]
-        self.rows = raw.withColumn("_parsed", once(F.struct(*values)))
-
-    def value(self, name: str, profile: CleaningProfile | None = None) -> Column:
-        """A column as the profile reads it, or the ``price_band`` of the price."""
-        if name == "price_band":
-            return price_band(self.value("price", profile))
-        reading = _reading(profile or self._profile, name)
-        if reading in self._slots:
-            return F.col(f"_parsed.{self._slots[reading]}")
-        read, *arguments = reading or (F.col, name)
-        return read(*arguments)
-
-    def values(self, names: Iterable[str]) -> list[Column]:
-        """Several values, each under its column's name."""
-        return [self.value(name).alias(name) for name in names]
-
-    def rules(self, profile: CleaningProfile | None = None) -> dict[str, Column]:
-        """The tests that a row must pass, in order, by the reason given if it does not."""
-        profile = profile or self._profile
-        rules = {f"missing_{name}": is_present(name, profile.missing) for name in profile.required}
-        if profile.positive_engine:
-            horsepower = self.value("horsepower", profile)
-            displacement = self.value("engine_displacement", profile)
-            rules["bad_engine"] = (horsepower > 0) & (displacement > 0)
-        price = self.value("price", profile)
-        rules["bad_price"] = price > profile.price_floor
-        if profile.price_cap is not None:
-            rules["bad_price"] &= price < profile.price_cap
-        if profile.year_style:
-            year = self.value("year", profile)
-            rules["bad_year"] = year.between(profile.first_year, profile.last_year)
-        if profile.drop_length_makes:
-            rules["bad_make"] = ~is_length(self.value("make_name", profile))
-        if profile.city_rule:
-            rules["bad_city"] = is_city(self.value("city", profile), profile.city_rule)
-        return rules
-
-    def passes(self) -> Column:
-        """True for a row that passes every rule; false or null for any other."""
-        return reduce(operator.and_, self.rules().values())
-
-    def reject_reason(self, profile: CleaningProfile | None = None) -> Column:
-        """The first rule that a row fails; null if it fails none."""
-        rules = self.rules(profile).items()
-        return F.coalesce(*[F.when(test, None).otherwise(reason) for reason, test in rules])
-
-
 def clean(raw: DataFrame, columns: Sequence[str], profile: CleaningProfile = VALID) -> DataFrame:
     """The given columns, typed, of the rows that the profile keeps.
 
     ``price_band`` may be among them. Columns that need no reading pass through unchanged.
     """
-    screening = Screening(raw, profile)
-    return screening.rows.where(screening.passes()).select(screening.values(columns))
+    return parse(raw, profile).where(passes(profile)).select(values(columns, profile))
 
 
 def rejects(raw: DataFrame, profile: CleaningProfile = VALID) -> DataFrame:
     """The rows that ``clean`` drops, unchanged, with their ``reject_reason``."""
-    screening = Screening(raw, profile)
-    reason = screening.reject_reason()
-    failing = screening.rows.where(reason.isNotNull())
-    return failing.withColumn("reject_reason", reason).drop("_parsed")
+    failing = parse(raw, profile).where(reject_reason(profile).isNotNull())
+    return failing.withColumn("reject_reason", reject_reason(profile)).drop("_parsed")
 
 
 def needed_columns(profile: CleaningProfile, columns: Sequence[str]) -> list[str]:
@@ -99,11 +38,72 @@ def needed_columns(profile: CleaningProfile, columns: Sequence[str]) -> list[str
     return [name for name in names if name != "price_band"]
 
 
-def _reading(profile: CleaningProfile, name: str) -> tuple | None:
-    """The function that turns a raw column into a value, and its arguments."""
+def parse(raw: DataFrame, *profiles: CleaningProfile) -> DataFrame:
+    """Add the values that the profiles test, each distinct reading of a column computed once."""
+    return raw.withColumn("_parsed", once(_parsed(profiles)))
+
+
+def values(names: Iterable[str], profile: CleaningProfile) -> list[Column]:
+    """Columns as the profile reads them, each under its own name."""
+    return [_value(name, profile).alias(name) for name in names]
+
+
+def rules(profile: CleaningProfile) -> dict[str, Column]:
+    """The tests that a row must pass, in order, by the reason given if it does not."""
+    tests = {f"missing_{name}": is_present(name, profile.missing) for name in profile.required}
+    if profile.positive_engine:
+        horsepower = _value("horsepower", profile)
+        tests["bad_engine"] = (horsepower > 0) & (_value("engine_displacement", profile) > 0)
+    price = _value("price", profile)
+    tests["bad_price"] = price > profile.price_floor
+    if profile.price_cap is not None:
+        tests["bad_price"] &= price < profile.price_cap
+    if profile.year_style:
+        tests["bad_year"] = _value("year", profile).between(profile.first_year, profile.last_year)
+    if profile.drop_length_makes:
+        tests["bad_make"] = ~is_length(_value("make_name", profile))
+    if profile.city_rule:
+        tests["bad_city"] = is_city(_value("city", profile), profile.city_rule)
+    return tests
+
+
+@reusable
+def passes(profile: CleaningProfile) -> Column:
+    """True for a row that passes every rule; false or null for any other."""
+    return reduce(operator.and_, rules(profile).values())
+
+
+@reusable
+def reject_reason(profile: CleaningProfile) -> Column:
+    """The first rule that a row fails; null if it fails none."""
+    failures = [F.when(test, None).otherwise(reason) for reason, test in rules(profile).items()]
+    return F.coalesce(*failures)
+
+
+@reusable
+def _parsed(profiles: tuple[CleaningProfile, ...]) -> Column:
+    readings = [_reading(name, profile) for profile in profiles for name in profile.checked_columns]
+    distinct = {_field_name(reading): reading for reading in readings if reading}
+    return F.struct(*[read(*options).alias(field) for field, (read, *options) in distinct.items()])
+
+
+@reusable
+def _value(name: str, profile: CleaningProfile) -> Column:
+    if name == "price_band":
+        return price_band(_value("price", profile))
+    reading = _reading(name, profile)
+    if reading and name in profile.checked_columns:
+        return F.col(f"_parsed.{_field_name(reading)}")
+    read, *options = reading or (F.col, name)
+    return read(*options)
+
+
+def _reading(name: str, profile: CleaningProfile) -> tuple | None:
+    """The function that turns a raw column into a value, followed by its arguments."""
     if name in profile.trimmed:
         return trimmed, name
     return {
+        "listing_id": (to_id, name),
         "price": (to_number, name, profile.price_style),
         "horsepower": (to_number, name, profile.horsepower_style),
         "engine_displacement": (to_number, name, profile.displacement_style),
@@ -114,5 +114,8 @@ def _reading(profile: CleaningProfile, name: str) -> tuple | None:
         "owner_count": (to_integer, name),
         "maximum_seating": (to_integer, name),
         "listed_date": (to_day, name),
-        "listing_id": (to_id, name),
     }.get(name)
+
+
+def _field_name(reading: tuple) -> str:
+    return "_".join(map(str, reading[1:]))

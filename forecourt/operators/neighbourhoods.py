@@ -42,9 +42,9 @@ def summarise_near(
     measures = points.drop(*scope, *features).columns
     tile = [*scope, "tile"]
     probe, low, high = F.col("probe"), F.col("low"), F.col("high")
-    covers = nearness.holds(probe, low) & nearness.holds(probe, high)
-    closest = [F.greatest(low[name], F.least(high[name], probe[name])).alias(name) for name in features]
-    touches = nearness.holds(probe, F.struct(*closest))
+    covers = nearness.holds(probe, low, high)
+    closest = {name: F.greatest(low[name], F.least(high[name], probe[name])) for name in features}
+    touches = nearness.holds(probe, F.struct(*[at.alias(name) for name, at in closest.items()]))
 
     points = points.where(nearness.is_comparable()).withColumn("tile", nearness.cell())
     probes = (

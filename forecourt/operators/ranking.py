@@ -29,8 +29,14 @@ def top_row(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -
 
 def first_rows(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     """The first n rows in the given order, with their ``row_no``. Nothing else is sorted."""
-    row_no = F.row_number().over(Window.orderBy(*order))
-    return df.orderBy(*order).limit(n).select(row_no.alias("row_no"), "*")
+    listed = F.sort_array(F.collect_list(F.struct(*order, F.struct(*df.columns).alias("_row"))))
+    return (
+        df.orderBy(*order)
+        .limit(n)
+        .agg(listed["_row"].alias("rows"))
+        .select(F.posexplode("rows"))
+        .select((F.col("pos") + 1).alias("row_no"), "col.*")
+    )
 
 
 def number_rows(df: DataFrame, order: Sequence[str]) -> DataFrame:

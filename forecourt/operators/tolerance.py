@@ -4,7 +4,9 @@ A relative difference is a fixed distance between logarithms. So rows are placed
 grid, only rows in adjacent cells meet in an equi-join, and the exact test decides among those.
 """
 
-from dataclasses import dataclass
+import operator
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,27 +33,27 @@ class Nearness:
         features: the two columns that are compared.
         tolerance: a number from 0.0001 to 0.5, or an expression over the scope columns.
         scope: columns that must be equal for rows to be compared at all.
+        either_way: make the test symmetric, by letting either row be the base.
     """
 
     features: tuple[str, str] = ("avg_hp", "avg_ed")
     tolerance: float | Column = TOLERANCE
     scope: tuple[str, ...] = ()
+    either_way: bool = False
 
     def __post_init__(self):
         if not isinstance(self.tolerance, Column) and not 0.0001 <= self.tolerance <= 0.5:
             raise ValueError(f"the tolerance must be from 0.0001 to 0.5, not {self.tolerance}")
 
-    def holds(self, base: Column, other: Column) -> Column:
-        """Whether one struct of features is near another."""
-        x, y = (
-            F.try_divide(F.abs(base[name] - other[name]), base[name]) <= self.tolerance
-            for name in self.features
-        )
-        return x & y
+    def holds(self, base: Column, *others: Column) -> Column:
+        """Whether a struct of features is near the base.
 
-    def holds_either_way(self, first: Column, second: Column) -> Column:
-        """Whether the test holds with either of the two as its base."""
-        return self.holds(first, second) | self.holds(second, first)
+        Given two opposite corners, it says whether the whole box between them is.
+        """
+        forward = reduce(operator.and_, [self._within(base, other) for other in others])
+        if not self.either_way:
+            return forward
+        return forward | reduce(operator.and_, [self._within(other, base) for other in others])
 
     def is_comparable(self) -> Column:
         """Whether a row's features are finite and above 0. Other rows are near nothing."""
@@ -71,17 +73,20 @@ class Nearness:
         """The row's cell on a grid so fine that all rows of a cell are near each other."""
         return self._cell(F.log1p(F.lit(self.tolerance)) * (1 - MARGIN))
 
+    def _within(self, base: Column, other: Column) -> Column:
+        x, y = (
+            F.try_divide(F.abs(base[name] - other[name]), base[name]) <= self.tolerance
+            for name in self.features
+        )
+        return x & y
+
     def _cell(self, width: Column) -> Column:
         x, y = (F.floor(F.log(name) / width) for name in self.features)
         return x * CELL_STRIDE + y
 
 
 def near_join(
-    bases: DataFrame,
-    others: DataFrame,
-    nearness: Nearness,
-    either_way: bool = False,
-    block_rows: int = BLOCK_ROWS,
+    bases: DataFrame, others: DataFrame, nearness: Nearness, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Every pair of a row of ``bases`` and a row of ``others`` that is near it.
 
@@ -109,9 +114,8 @@ def near_join(
         .join(blocks, cell)
         .select(*cell, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "base")
     )
-    test = nearness.holds_either_way if either_way else nearness.holds
-    pairs = probes.join(blocked, [*cell, "block"]).where(test(F.col("base"), F.col("other")))
-    return pairs.select(*scope, "base", "other")
+    pairs = probes.join(blocked, [*cell, "block"])
+    return pairs.where(nearness.holds(F.col("base"), F.col("other"))).select(*scope, "base", "other")
 
 
 def forward_pairs(rows: DataFrame, key: str, nearness: Nearness) -> DataFrame:
@@ -133,5 +137,5 @@ def mirrored_pairs(
 
 def either_pairs(rows: DataFrame, key: str, nearness: Nearness) -> DataFrame:
     """Pairs of different rows of which either is near the other, once in each direction."""
-    pairs = near_join(rows, rows, nearness, either_way=True)
+    pairs = near_join(rows, rows, replace(nearness, either_way=True))
     return pairs.where(F.col(f"base.{key}") != F.col(f"other.{key}"))

@@ -56,13 +56,19 @@ def similarity_tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of links and the sizes of the groups at five tolerances, to help choose one."""
     percent = "tolerance_percent"
     percents = F.explode(F.lit(list(SWEEP_PERCENTS))).alias(percent)
-    nearness = Nearness(tolerance=F.col(percent) / 100, scope=(percent,))
-    models = model_profiles(spark, data_dir).select("model_name", *nearness.features, percents)
+    nearness = Nearness(tolerance=F.col(percent) / 100, scope=(percent,), either_way=True)
+    position = [percent, *nearness.features]
+    models = model_profiles(spark, data_dir).select(percents, *nearness.features)
+
+    def count(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.groupBy(keys).agg(F.sum("count").alias("count"))
+
+    engines = checkpoint(models.groupBy(position).count())
+    # Each model counts itself among those near it, and each pair is counted from both its ends.
     links = (
-        either_pairs(models, "model_name", nearness)
-        .where(F.col("base.model_name") < F.col("other.model_name"))
+        models.join(summarise_near(engines.select(position), engines, nearness, count), position)
         .groupBy(percent)
-        .agg(F.count("*").alias("pair_count"))
+        .agg(F.expr("sum(count - 1) div 2").alias("pair_count"))
     )
     groups = (
         with_component(models.where(nearness.is_comparable()), nearness)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.once import once
+from forecourt.functions.reuse import once
 from forecourt.functions.text import trimmed
 from forecourt.operators import model_groups
 from forecourt.operators.cleaning import clean
@@ -104,10 +104,10 @@ def shortlist_distinct_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shortlist_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each pair of models is compared, and whether their engines are similar."""
-    nearness = Nearness()
+    nearness = Nearness(either_way=True)
     engines = model_profiles(spark, data_dir).select("model_name", F.struct(*nearness.features))
     first, second = F.col("engine_a"), F.col("engine_b")
-    linked = nearness.holds_either_way(first, second).eqNullSafe(True)
+    linked = nearness.holds(first, second).eqNullSafe(True)
     return (
         compared_pairs(read_table(spark, data_dir, "shortlists"))
         .join(engines.toDF("model_a", "engine_a"), "model_a", "left")

@@ -11,11 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.cleaning import Screening, clean, needed_columns
+from forecourt.operators import cleaning
 from forecourt.operators.cleaning_profiles import VALID, CleaningProfile
 from forecourt.plans import reports
+from forecourt.session import together
 from forecourt.sources import storage
 from forecourt.sources.csv_lines import FILE, CsvLines, has_arity
+from forecourt.sources.listings import require_columns
 from forecourt.sources.sinks import write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import CAR_FIELDS, read_table
@@ -43,24 +45,31 @@ def write_dataset_reports(
     says which datasets were usable, and ``unparsed`` lists the lines with broken quoting. Each is
     replaced as a whole. ``positions`` picks fields by position instead of by header name.
     """
-    present = [location for location in datasets.values() if storage.exists(spark, location)]
-    csv = CsvLines.from_folders(spark, present)
-    labels = _label_table(spark, datasets)
+    if positions:
+        require_columns(list(positions), report.raw_columns)
+    labels, csv = _open_folders(spark, datasets)
     lines = stage(_screen_lines(csv, report.profile, report.columns, positions))
 
-    status = _status(labels, csv, lines, required=() if positions else report.raw_columns)
-    for row in write_table(status, subfolder(output, "status")).where("status != 'ok'").collect():
-        lacking = f" (lacks {', '.join(row.missing_columns)})" if row.missing_columns else ""
-        log.warning("Skipping dataset %s: %s%s", row.dataset, row.status, lacking)
-    unparsed = lines.where(~F.col("is_record")).select(*FILE, "line")
-    write_table(unparsed, subfolder(output, "unparsed"))
-
     def store(rows: DataFrame, name: str) -> DataFrame:
-        return write_table(rows, subfolder(output, name), folders_by=["dataset"])
+        # Spark reads the folder of an empty label back as null.
+        return write_table(rows, subfolder(output, name), ["dataset"]).fillna({"dataset": ""})
+
+    def write_rows() -> DataFrame:
+        listings = lines.where("is_kept").join(labels, "folder").select("dataset", *report.columns)
+        return store(report.build(listings, ["dataset"], store), "report")
+
+    def write_status() -> None:
+        status = _status(labels, csv, lines, required=() if positions else report.raw_columns)
+        for row in write_table(status, subfolder(output, "status")).collect():
+            if row.status != "ok":
+                lacks = f" (lacks {', '.join(row.missing_columns)})" if row.missing_columns else ""
+                log.warning("Skipping dataset %s: %s%s", row.dataset, row.status, lacks)
+
+    def write_unparsed() -> None:
+        unparsed = lines.where(~F.col("is_record")).select(*FILE, "line")
+        write_table(unparsed, subfolder(output, "unparsed"))
 
-    listings = lines.where("is_kept").join(labels, "folder").select("dataset", *report.columns)
-    rows = report.build(listings, ["dataset"], store)
-    return store(rows.sortWithinPartitions("dataset", *report.order), "report")
+    return together(spark, write_rows, write_status, write_unparsed)[0]
 
 
 def check_datasets(labels: DataFrame, csv: CsvLines, profile: CleaningProfile = VALID) -> DataFrame:
@@ -72,6 +81,11 @@ def check_datasets(labels: DataFrame, csv: CsvLines, profile: CleaningProfile =
     return _status(labels, csv, _screen_lines(csv, profile), profile.checked_columns)
 
 
+def check_folders(spark: SparkSession, datasets: Mapping[str, str]) -> DataFrame:
+    """``check_datasets`` for datasets given as a label and the location of their CSV files."""
+    return check_datasets(*_open_folders(spark, datasets))
+
+
 def model_stats_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model statistics of every labelled dataset, from its CSV files."""
     return _report_on_archive(spark, data_dir, reports.MODEL_STATS)
@@ -102,7 +116,7 @@ def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each dataset mirrors the full one, by the share and mean price of each make."""
     csv = CsvLines.from_table(read_table(spark, data_dir, "export_lines"))
     makes = checkpoint(
-        clean(csv.records(CAR_FIELDS), ["folder", "make_name", "price"])
+        cleaning.clean(csv.records(CAR_FIELDS), ["folder", "make_name", "price"])
         .groupBy("folder", "make_name")
         .agg(F.count("*").alias("listing_count"), F.avg("price").alias("avg_price"))
         .join(read_table(spark, data_dir, "datasets"), "folder")
@@ -110,7 +124,7 @@ def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = dict(makes.groupBy("dataset").agg(F.sum("listing_count")).collect())
     base_size = sizes.pop(FULL_DATASET, 1)
     others = F.lit(list(sizes)).cast("array<string>")
-    size = F.map_from_arrays(others, F.lit([float(size) for size in sizes.values()]))[F.col("dataset")]
+    size_of = F.map_from_arrays(others, F.lit(list(sizes.values())).cast("array<bigint>"))
 
     is_base = F.col("dataset") == FULL_DATASET
     base = makes.where(is_base).select(
@@ -128,7 +142,7 @@ def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             "dataset",
             "make_name",
             *counts,
-            (F.col("listing_count") / size).alias("listing_share"),
+            (F.col("listing_count") / size_of[F.col("dataset")]).alias("listing_share"),
             (F.col("base_count") / base_size).alias("base_share"),
             (F.col("avg_price") / F.col("base_price")).alias("price_ratio"),
         )
@@ -153,9 +167,12 @@ def _report_on_archive(
     return write_dataset_reports(spark, report, datasets, scratch_folder(spark), positions)
 
 
-def _label_table(spark: SparkSession, datasets: Mapping[str, str]) -> DataFrame:
+def _open_folders(spark: SparkSession, datasets: Mapping[str, str]) -> tuple[DataFrame, CsvLines]:
+    """The ``dataset`` and ``folder`` of every label, and the lines of the folders that exist."""
     columns = {"dataset": list(datasets), "folder": list(datasets.values())}
-    return spark.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string()))))
+    labels = pa.table(columns, schema=pa.schema(dict.fromkeys(columns, pa.string())))
+    present = [location for location in datasets.values() if storage.exists(spark, location)]
+    return spark.createDataFrame(labels), CsvLines.from_folders(spark, present)
 
 
 def _screen_lines(
@@ -165,20 +182,21 @@ def _screen_lines(
     positions: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Records, typed and marked ``is_kept``, and the text of the lines that are ill-formed."""
-    needed = needed_columns(profile, columns)
+    needed = cleaning.needed_columns(profile, columns)
     parsed = csv.parse(needed, positions).where(F.col("line_kind") != "skipped")
-    screening = Screening(parsed, profile)
     is_record = F.col("line_kind") == "record"
-    return screening.rows.select(
+    return cleaning.parse(parsed, profile).select(
         *FILE,
         is_record.alias("is_record"),
         F.when(~is_record, F.col("line")).alias("line"),
-        (has_arity(profile.arity, needed) & screening.passes()).alias("is_kept"),
-        *screening.values(columns),
+        (has_arity(profile.arity, needed) & cleaning.passes(profile)).alias("is_kept"),
+        *cleaning.values(columns, profile),
     )
 
 
-def _status(labels: DataFrame, csv: CsvLines, lines: DataFrame, required: Sequence[str]) -> DataFrame:
+def _status(
+    labels: DataFrame, csv: CsvLines, lines: DataFrame, required: Sequence[str]
+) -> DataFrame:
     lacking = [
         F.when(~F.bool_and(F.array_contains("header", name)), name) for name in sorted(required)
     ]

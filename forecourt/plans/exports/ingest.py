@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.means import exact_sum
-from forecourt.operators.cleaning import Screening
+from forecourt.operators.cleaning import parse, reject_reason, values
 from forecourt.operators.cleaning_profiles import VALID
 from forecourt.sources.csv_lines import FILE, CsvLines, shape_problem
 from forecourt.sources.listings import is_parquet
@@ -67,9 +67,9 @@ def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ledger_entries(csv: CsvLines) -> DataFrame:
-    screening = Screening(csv.parse(LISTING_FIELDS), VALID)
+    lines = parse(csv.parse(LISTING_FIELDS), VALID)
     is_skipped = F.col("line_kind") == "skipped"
-    reason = F.when(~is_skipped, F.coalesce(shape_problem(), screening.reject_reason()))
+    reason = F.when(~is_skipped, F.coalesce(shape_problem(), reject_reason(VALID)))
     is_refused = F.col("reason").isNotNull()
     outcome = (
         F.when(is_skipped, "skipped")
@@ -77,8 +77,8 @@ def _ledger_entries(csv: CsvLines) -> DataFrame:
         .when(is_refused, "rejected")
         .otherwise("loaded")
     )
-    listing = F.struct(*screening.values(LISTING_FIELDS))
-    return screening.rows.withColumn("reason", reason).select(
+    listing = F.struct(*values(LISTING_FIELDS, VALID))
+    return lines.withColumn("reason", reason).select(
         # A digest makes a safe folder name from any file's name.
         F.md5(F.to_json(F.struct(*FILE))).alias("source"),
         *FILE,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.csv_text import unquoted
 from forecourt.functions.numbers import INTEGER, to_number
 from forecourt.functions.text import SPACE, matches, trimmed
-from forecourt.operators.cleaning import Screening
+from forecourt.operators.cleaning import parse, reject_reason
 from forecourt.operators.cleaning_profiles import PROFILES, CleaningProfile
 from forecourt.operators.model_groups import PROFILE_COLUMNS
 from forecourt.sources.csv_lines import FILE, CsvLines, has_arity, shape_problem
@@ -72,15 +72,15 @@ def compare_profiles(csv: CsvLines, profiles: Mapping[str, CleaningProfile]) ->
     ``reason=count`` from the commonest down.
     """
     columns = sorted({name for profile in profiles.values() for name in profile.checked_columns})
-    screening = Screening(csv.records(columns), *profiles.values())
+    records = parse(csv.records(columns), *profiles.values())
     verdicts = {
         name: F.when(
-            has_arity(profile.arity, profile.checked_columns), screening.reject_reason(profile)
+            has_arity(profile.arity, profile.checked_columns), reject_reason(profile)
         ).otherwise("field_count")
         for name, profile in profiles.items()
     }
     # Few combinations of verdicts occur, so everything after this count is tiny.
-    patterns = screening.rows.groupBy(F.array(*verdicts.values()).alias("verdicts")).count()
+    patterns = records.groupBy(F.array(*verdicts.values()).alias("verdicts")).count()
     names = F.lit(list(profiles))
     is_contested = F.array_size(F.array_compact("verdicts")).between(1, len(profiles) - 1)
     by_reason = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.sources.csv_documents import explode_records, inspect_documents, read_documents
 from forecourt.sources.sinks import write_table
-from forecourt.sources.tables import REPORT_FIELDS, read_table
+from forecourt.sources.tables import REPORT_FIELDS, read_table, spread
 from forecourt.sources.workspace import scratch_folder
 
 
@@ -24,7 +24,7 @@ def scan_dealer_files(
     their header are dropped.
     """
     files = read_documents(spark, source) if isinstance(source, str) else source
-    inspected = inspect_documents(files.select("upload_id", "content"), columns)
+    inspected = inspect_documents(spread(files.select("upload_id", "content")), columns)
     skipped = inspected.where(F.col("status") != "loaded")
     write_table(
         skipped.select("upload_id", F.col("status").alias("reason"), "missing_columns"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.market import CITY_RULES, is_city
 from forecourt.functions.numbers import INTEGER_STYLES, NUMBER_STYLES, to_integer, to_number
 from forecourt.functions.text import SPACE, is_present, trimmed
-from forecourt.operators.cleaning import Screening
+from forecourt.operators.cleaning import parse, rules
 from forecourt.operators.cleaning_profiles import VALID
 from forecourt.plans.quality.validation import OPTIONAL_INTEGERS, UNKNOWN
 from forecourt.sources.tables import TEXT_FIELDS, read_table
@@ -72,9 +72,9 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule, the listings that fail it, that fail only it, and that are left after it."""
-    raw = read_table(spark, data_dir, "listings")
-    screening = Screening(raw, replace(VALID, city_rule="strict"))
-    tests = screening.rules()
+    profile = replace(VALID, city_rule="strict")
+    listings = parse(read_table(spark, data_dir, "listings"), profile)
+    tests = rules(profile)
     failures = sum(
         F.when(reduce(operator.and_, [tests[reason] for reason in reasons]), 0).otherwise(1 << bit)
         for bit, reasons in enumerate(AUDITED_RULES.values())
@@ -91,7 +91,7 @@ def cleaning_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     audits = F.array(*[audit(bit, name) for bit, name in enumerate(AUDITED_RULES)])
-    verdicts = screening.rows.select(failures.alias("failed"))
+    verdicts = listings.select(failures.alias("failed"))
     return verdicts.agg(audits.alias("audits")).select(F.inline("audits"))
 
 

@@ -18,6 +18,7 @@ from forecourt.operators.cleaning import clean, needed_columns, rejects
 from forecourt.operators.cleaning_profiles import CleaningProfile
 from forecourt.operators.price_stats import STATS_COLUMNS, price_stats
 from forecourt.operators.tolerance import TOLERANCE, Nearness, either_pairs
+from forecourt.session import together
 from forecourt.sources.listings import Source, read_listings
 from forecourt.sources.sinks import write_lines, write_sorted, write_table
 from forecourt.sources.storage import subfolder
@@ -216,17 +217,22 @@ def write_report(
     def store(rows: DataFrame, name: str) -> DataFrame:
         return write_table(rows, subfolder(output, name))
 
-    if keep_rejected:
+    def write_rows() -> DataFrame:
+        listings = clean(raw, report.columns, report.profile)
+        rows = report.build(listings, (), store)
+        rows = write_sorted(rows, subfolder(output, "report"), report.order)
+        if as_text:
+            write_lines(rows, subfolder(output, "text"), report.line(), report.order)
+        if rows.isEmpty():
+            cause = "no row survives validation" if listings.isEmpty() else report.nothing_found
+            log.warning("Nothing to report in %s: %s", output, cause)
+        return rows
+
+    def write_rejected() -> None:
         shown = [name for name in raw.columns if name in ("listing_id", *report.raw_columns)]
         store(rejects(raw.select(shown), report.profile), "rejected")
-    listings = clean(raw, report.columns, report.profile)
-    rows = write_sorted(report.build(listings, (), store), subfolder(output, "report"), report.order)
-    if as_text:
-        write_lines(rows, subfolder(output, "text"), report.line(), report.order)
-    if rows.isEmpty():
-        cause = "no row survives validation" if listings.isEmpty() else report.nothing_found
-        log.warning("Nothing to report in %s: %s", output, cause)
-    return rows
+
+    return together(spark, write_rows, write_rejected)[0] if keep_rejected else write_rows()
 
 
 def report_on_listings(

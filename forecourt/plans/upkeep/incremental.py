@@ -35,7 +35,8 @@ class ModelStatsTable:
         dated = [name for name in raw.columns if name == "listed_date"]
         listings = clean(raw, [*STATS_COLUMNS, *dated]).withColumn("batch", batch)
         totals = checkpoint(price_totals(listings, ["batch", *MODEL]))
-        for (name,) in sorted(totals.select("batch").distinct().collect()):
+        names = sorted(name for (name,) in totals.select("batch").distinct().collect())
+        for name in names or ["no-valid-listings"]:
             rows = totals.where(F.col("batch") == name).drop("batch")
             self._totals.accumulate(name, rows.withColumn("batch_count", F.lit(1)), self._combine)
 

@@ -2,12 +2,13 @@
 
 import hashlib
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.plans.reports import ALL_WORD_BANDS, COMPONENTS, MODEL_STATS, write_report
+from forecourt.session import together
 from forecourt.sources import storage
 from forecourt.sources.listings import list_files, read_listings
 from forecourt.sources.sinks import write_table
@@ -37,15 +38,18 @@ def publish_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
     stamp = f"_input-{_input_version(spark, source)}"
     manifest = subfolder(output, "manifest")
     folders = {name: subfolder(output, name, "report") for name in PUBLISHED}
-    pending = [name for name in folders if not storage.exists(spark, subfolder(folders[name], stamp))]
+    stamps = {name: subfolder(folder, stamp) for name, folder in folders.items()}
+    pending = [name for name in PUBLISHED if not storage.exists(spark, stamps[name])]
 
-    if pending and storage.exists(spark, manifest):
-        write_table(spark.createDataFrame([], MANIFEST_SCHEMA), manifest)
-    for name in pending:
+    def publish(name: str) -> None:
         log.info("Publishing %s", name)
         write_report(spark, PUBLISHED[name][0], raw, subfolder(output, name))
         storage.write_note(spark, folders[name], stamp, "")
 
+    if pending and storage.exists(spark, manifest):
+        write_table(spark.createDataFrame([], MANIFEST_SCHEMA), manifest)
+    together(spark, *[partial(publish, name) for name in pending])
+
     entries = [_manifest_entry(name, spark.read.parquet(folders[name])) for name in folders]
     return write_table(reduce(DataFrame.union, entries), manifest)
 

@@ -1,7 +1,9 @@
-"""A Spark session with the settings that the jobs run best under."""
+"""A Spark session with the settings that the jobs run best under, and work shared within it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -11,14 +13,41 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long streams checkpoint in every batch; let Spark drop what is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. No result depends on it: any session gives the same rows."""
+    """Start or reuse a session. No result depends on it: any session gives the same rows.
+
+    On a cluster, streaming state is kept on disk unless the cluster says otherwise, because it
+    grows with the number of listings and changes.
+    """
     builder = SparkSession.builder.appName("forecourt").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if not is_single_machine(spark) and spark.conf.get(STATE_STORE_SETTING, None) is None:
+        spark.conf.set(STATE_STORE_SETTING, STATE_ON_DISK)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, so that one's small stages do not idle the cluster.
+
+    Returns their results in order. If one fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions import csv_text
-from forecourt.functions.once import once
+from forecourt.functions.reuse import once
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,10 +52,9 @@ def explode_records(inspected: DataFrame, columns: Sequence[str]) -> DataFrame:
     Adds ``record_no``, counted from 0, the ``record`` as written, whether it ``is_too_long`` for
     its header, and the text of the given columns.
     """
-    header, fields = F.col("header"), F.col("fields")
     layout = {
-        "header_count": F.size(header),
-        "position": F.struct(*[csv_text.position_of(header, name).alias(name) for name in columns]),
+        "header_count": F.size("header"),
+        "position": csv_text.positions_in("header", tuple(columns)),
     }
     accepted = F.when(F.col("status") == "loaded", F.col("records"))
     return (
@@ -66,7 +65,7 @@ def explode_records(inspected: DataFrame, columns: Sequence[str]) -> DataFrame:
             *inspected.drop("header", "records").columns,
             "record_no",
             "record",
-            (F.array_size(fields) > F.col("header_count")).alias("is_too_long"),
-            *[csv_text.unquoted(F.get(fields, f"position.{name}")).alias(name) for name in columns],
+            (F.array_size("fields") > F.col("header_count")).alias("is_too_long"),
+            *[csv_text.field_text("fields", "position", name) for name in columns],
         )
     )

@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.csv_text import header_names, position_of, split_fields, unquoted
-from forecourt.functions.once import once
+from forecourt.functions.csv_text import field_text, header_names, positions_in, split_fields
+from forecourt.functions.reuse import once
 from forecourt.functions.text import choose
 from forecourt.sources.storage import subfolder
+from forecourt.sources.tables import spread
 from forecourt.sources.workspace import stage
 
 FILE = ["folder", "file_id"]
@@ -72,22 +73,19 @@ class CsvLines:
         * ``header_count`` and ``position``: the header's number of fields, and a struct of where
           each column is.
         """
-        header = F.col("header")
-        where = {
-            name: F.lit(positions[name]) if positions else position_of(header, name)
-            for name in columns
-        }
+        if positions:
+            position = F.struct(*[F.lit(positions[name]).alias(name) for name in columns])
+        else:
+            position = positions_in("header", tuple(columns))
         layouts = self.headers.select(
-            *FILE,
-            "header_line",
-            F.size(header).alias("header_count"),
-            F.struct(*[at.alias(name) for name, at in where.items()]).alias("position"),
+            *FILE, "header_line", F.size("header").alias("header_count"), position.alias("position")
         )
         line, fields = F.col("line"), F.col("fields")
         skipped = (line == "") | (line == F.col("header_line"))
         kind = F.when(skipped, "skipped").when(fields.isNull(), "ill_formed").otherwise("record")
         return (
-            self.lines.join(layouts, FILE, "left")
+            spread(self.lines)
+            .join(layouts, FILE, "left")
             .withColumn("fields", once(F.when(~skipped, split_fields(line))))
             .select(
                 *self.lines.columns,
@@ -96,7 +94,7 @@ class CsvLines:
                 F.array_size(fields).alias("field_count"),
                 "header_count",
                 "position",
-                *[unquoted(F.get(fields, f"position.{name}")).alias(name) for name in columns],
+                *[field_text("fields", "position", name) for name in columns],
             )
         )
 

@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.session import is_single_machine
 from forecourt.sources.sinks import write_table
 from forecourt.sources.storage import qualified, subfolder
 
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="forecourt-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -14,8 +14,9 @@ from forecourt.operators.changes import CHANGE_ORDER, LISTING, MICROSECOND, is_r
 from forecourt.operators.cleaning import clean
 from forecourt.plans.prices.market import benchmark_prices
 from forecourt.sources.keyed_table import KeyedTable
+from forecourt.sources.listings import Source, read_listings
 from forecourt.sources.storage import subfolder
-from forecourt.sources.tables import MODEL, MODEL_YEAR, read_table
+from forecourt.sources.tables import CAR_FIELDS, MODEL, MODEL_YEAR, read_table
 from forecourt.sources.workspace import scratch_folder
 from forecourt.streaming.batches import append_batch, read_appended, run_batches, stream_table
 
@@ -80,7 +81,7 @@ def keep_time_to_removal(changes: DataFrame, output: str, every: str | None = No
 
 
 def keep_deal_alerts(
-    changes: DataFrame, listings: DataFrame, output: str, every: str | None = None
+    changes: DataFrame, listings: Source, output: str, every: str | None = None
 ) -> DataFrame:
     """Append offers far below the mean of their make, model and year to ``output/alerts``.
 
@@ -89,7 +90,7 @@ def keep_deal_alerts(
     """
     spark = changes.sparkSession
     benchmarks = KeyedTable(spark, subfolder(output, "benchmarks"), MODEL_YEAR)
-    means = benchmark_prices(listings)
+    means = benchmark_prices(read_listings(spark, listings, CAR_FIELDS))
     benchmarks.replace("listings", means, means)
     alerts = subfolder(output, "alerts")
     columns = ["change_id", *LISTING, *MODEL_YEAR, "price"]

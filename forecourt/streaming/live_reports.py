@@ -15,6 +15,7 @@ from forecourt.operators.graph import with_group_and_size
 from forecourt.operators.model_groups import PROFILE_COLUMNS, profile_models
 from forecourt.operators.price_stats import STATS_COLUMNS, price_stats
 from forecourt.operators.tolerance import Nearness
+from forecourt.session import together
 from forecourt.sources.keyed_table import KeyedTable
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import MODEL
@@ -50,8 +51,12 @@ def keep_price_band_words(changes: DataFrame, output: str, every: str | None = N
     def apply(added: DataFrame, batch: int) -> None:
         groups = checkpoint(band_words.band_totals(added))
         new_counts = band_words.word_counts(added, BAND, alpha_words)
-        totals.accumulate(batch, groups, partial(add_up, keys=BAND))
-        counts.accumulate(batch, new_counts, partial(add_up, keys=[*BAND, "word"]), keys=groups)
+        add_totals, add_counts = partial(add_up, keys=BAND), partial(add_up, keys=[*BAND, "word"])
+        together(
+            added.sparkSession,
+            lambda: totals.accumulate(batch, groups, add_totals),
+            lambda: counts.accumulate(batch, new_counts, add_counts, keys=groups),
+        )
         avg_days = (F.col("days_sum") / F.col("listing_count")).alias("avg_days")
         stats = totals.lookup(groups).select(*BAND, "listing_count", avg_days)
         words = band_words.top_words(counts.lookup(groups), BAND)

@@ -1,10 +1,13 @@
 """Loading dealers' CSV files as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.cleaning import Screening
+from forecourt.operators.cleaning import parse, reject_reason, values
 from forecourt.operators.cleaning_profiles import VALID
+from forecourt.session import together
 from forecourt.sources.csv_documents import explode_records, inspect_documents
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import CAR_FIELDS, LISTING_FIELDS
@@ -21,15 +24,19 @@ def keep_uploads_loaded(uploads: DataFrame, output: str, every: str | None = Non
     is_loaded = F.col("reason").isNull()
 
     def apply(judged: DataFrame, batch: int) -> None:
-        listings = judged.where(is_loaded).select("upload_id", "record_no", "listing.*")
-        append_batch(listings, subfolder(output, "listings"), batch)
-        quarantine = judged.where(~is_loaded).drop("status", "listing")
-        append_batch(quarantine, subfolder(output, "quarantine"), batch)
-        accounts = judged.groupBy("upload_id", "status").agg(
-            F.count_if(is_loaded).alias("loaded_count"),
-            F.count(F.when(~is_loaded, F.col("record_no"))).alias("rejected_count"),
-        )
-        append_batch(accounts, subfolder(output, "uploads"), batch)
+        tables = {
+            "listings": judged.where(is_loaded).select("upload_id", "record_no", "listing.*"),
+            "quarantine": judged.where(~is_loaded).drop("status", "listing"),
+            "uploads": judged.groupBy("upload_id", "status").agg(
+                F.count_if(is_loaded).alias("loaded_count"),
+                F.count(F.when(~is_loaded, F.col("record_no"))).alias("rejected_count"),
+            ),
+        }
+        appends = [
+            partial(append_batch, rows, subfolder(output, name), batch)
+            for name, rows in tables.items()
+        ]
+        together(judged.sparkSession, *appends)
 
     run_batches(_judge(uploads), output, apply, every=every)
     return read_appended(uploads.sparkSession, subfolder(output, "uploads"))
@@ -44,19 +51,19 @@ def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def _judge(uploads: DataFrame) -> DataFrame:
     """A row per record and per unusable file, with either a typed ``listing`` or a ``reason``."""
     inspected = inspect_documents(uploads.select("upload_id", "content"), CAR_FIELDS)
-    screening = Screening(explode_records(inspected, LISTING_FIELDS), VALID)
+    records = parse(explode_records(inspected, LISTING_FIELDS), VALID)
     reason = (
         F.when(F.col("status") != "loaded", F.col("status"))
         .when(F.col("is_too_long"), "long")
-        .otherwise(screening.reject_reason())
+        .otherwise(reject_reason(VALID))
     )
     is_loaded = F.col("reason").isNull()
-    return screening.rows.withColumn("reason", reason).select(
+    return records.withColumn("reason", reason).select(
         "upload_id",
         "status",
         "record_no",
         "reason",
         "missing_columns",
         F.when(~is_loaded, F.col("record")).alias("record"),
-        F.when(is_loaded, F.struct(*screening.values(LISTING_FIELDS))).alias("listing"),
+        F.when(is_loaded, F.struct(*values(LISTING_FIELDS, VALID))).alias("listing"),
     )
