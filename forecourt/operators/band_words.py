@@ -40,12 +40,14 @@ def word_counts(listings: DataFrame, keys: Sequence[str], tokenizer: Tokenizer)
 
     With many groups, a task that reads listings in file order sees few repeats of a group and
     word, and would shuffle a row for almost every word. So the much smaller texts are brought
-    together by group first. Rebalancing, unlike repartitioning, splits a hot group.
+    together by group first, by a rebalance, which splits a hot group over several tasks.
     """
     described = listings.select(*keys, "description").where(F.col("description") != "")
     words = F.explode(tokenizer(F.col("description")))
     return (
-        described.hint("rebalance", *keys)
+        # On the keys themselves, Spark would keep groups whole to spare the count its shuffle.
+        described.withColumn("group_hash", F.xxhash64(*keys))
+        .hint("rebalance", "group_hash")
         .select(*keys, words.alias("word"))
         .groupBy(*keys, "word")
         .agg(F.count("*").alias("word_count"))

@@ -41,14 +41,15 @@ def ingest_exports(spark: SparkSession, source: str, output: str) -> DataFrame:
     return file_accounts(spark.read.schema(entries.schema).parquet(output))
 
 
-def loaded_listings(ledger: DataFrame) -> DataFrame:
+def loaded_listings(spark: SparkSession, ledger: str) -> DataFrame:
     """The typed listings in a ledger, each with the file and line that it came from."""
-    return ledger.where(F.col("outcome") == "loaded").select(*FILE, "line_no", "listing.*")
+    loaded = spark.read.parquet(ledger).where(F.col("outcome") == "loaded")
+    return loaded.select(*FILE, "line_no", "listing.*")
 
 
-def quarantined_lines(ledger: DataFrame) -> DataFrame:
+def quarantined_lines(spark: SparkSession, ledger: str) -> DataFrame:
     """The malformed and rejected lines in a ledger, as written, with their source and reason."""
-    refused = ledger.where(F.col("outcome").isin("malformed", "rejected"))
+    refused = spark.read.parquet(ledger).where(F.col("outcome").isin("malformed", "rejected"))
     return refused.select(*FILE, "line_no", "outcome", "reason", "line")
 
 

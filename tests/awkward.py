@@ -11,7 +11,7 @@ from tests.support import CAR, change, listing, read_records
 MISSING = [None, "", " ", "\t\xa0", "NULL", " null\N{EM SPACE}", "Null"]
 NUMBERS = [
     *["0", "-0", "-5", "+7", "2.", ".5", ".", "1.2.3", "2.5e4", "2.5E+3", "1e", "1e999", "0x1p3"],
-    *["NaN", "inf", "Infinity", "12d", "12f", "1_000", "١٢", "12\n", "\xa012　", "\x0012"],
+    *["NaN", "inf", "Infinity", "12d", "12f", "1_000", "١٢", "12\n", "\xa012\u3000", "\x0012"],
 ]
 SPELLINGS = {
     "listing_id": [None, -1, 2**63 - 1],
@@ -48,7 +48,7 @@ LINES = [
     *["Kia,Rio", ",,,,,,,,", '"Kia","Ri""o, S","$9,000",2020,90,1200,"",,"a \\"', f"{RECORD}\r"],
     *['Kia,Ri"o,9,2020,90,1200,,,', 'Kia,"Rio" ,9,2020,90,1200,,,', 'Kia,"Rio', '"""', '""'],
     'Kia,Ceed,9,2020,121,2010,Reno,-3,"' + 'say ""hi"" ' * 5_000 + '"',
-    "Kia,Soul \rX,9,2020,122,2020,Reno,true,\x85",
+    "Kia,Soul\u2028\rX,9,2020,122,2020,Reno,true,\x85",
 ]
 HEADERS = [
     *[HEADER, HEADER.replace(",", " ,\xa0"), f'"make_name"{HEADER[9:]}', f"price,{HEADER}"],

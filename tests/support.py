@@ -37,6 +37,14 @@ CAR = {
 }
 
 
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
+def stop(*_arguments):
+    raise Stopped
+
+
 def listing(**fields) -> dict:
     """A valid raw listing, with some fields replaced."""
     return {"listing_id": 1, **CAR, "listed_date": "2025-01-15", **fields}
