@@ -10,13 +10,13 @@ thousands of rows are all near each other:
 
 from dataclasses import replace
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.graph import TASK_EDGES, connected_components
 from forecourt.operators.joins import attach
+from forecourt.operators.kernels import hop_counts, matrix
 from forecourt.operators.tolerance import Nearness, near_join
 from forecourt.sources.workspace import checkpoint
 
@@ -103,18 +103,8 @@ def _outermost(positions: DataFrame, keys: list[str], nearness: Nearness) -> Dat
 def _search_in_tasks(rows: DataFrame, component: list[str], nearness: Nearness) -> DataFrame:
     features, tolerance = nearness.features, nearness.tolerance
 
-    # Nested, so that it is sent by value and executors need not have this package installed.
     def search(group: pa.Table) -> pa.Table:
-        position = np.column_stack([group[name].to_numpy() for name in features])
-        hops = group["hops"].fill_null(-1).to_numpy().copy()
-        level = 0
-        while (hops == level).any():
-            waiting = np.flatnonzero(hops < 0)
-            here, there = position[hops == level, None], position[None, waiting]
-            gap = np.abs(here - there)
-            links = (gap / here <= tolerance).all(axis=2) | (gap / there <= tolerance).all(axis=2)
-            level += 1
-            hops[waiting[links.any(axis=0)]] = level
+        hops = hop_counts(matrix(group, features), group["hops"].is_valid().to_numpy(), tolerance)
         return group.drop_columns("hops").append_column("hops", pa.array(hops)).filter(hops >= 0)
 
     return rows.groupBy(component).applyInArrow(search, rows.schema.toNullable())

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import attach
+from forecourt.operators.kernels import codes, component_roots
 from forecourt.sources.workspace import checkpoint
 
 # Below this many edges, one task finishes a graph sooner than Spark can schedule another pass.
@@ -42,11 +43,15 @@ def connected_components(
     scope = list(scope)
     edges = checkpoint(distinct_pairs(edges, scope))
     merges = []
-    while not edges.groupBy(*scope).count().where(F.col("count") > task_edges).isEmpty():
+    while True:
+        sizes = edges.groupBy(*scope).count().agg(F.max("count"), F.sum("count"))
+        largest, total = (size or 0 for size in sizes.first())
+        if largest <= task_edges:
+            break
         merges.append(checkpoint(_lowest_neighbours(edges, scope, seed=len(merges))))
         edges = checkpoint(distinct_pairs(_contract(edges, merges[-1], scope), scope))
 
-    labels = _label_remainder(edges, scope)
+    labels = _label_remainder(edges, scope, tasks=total // task_edges + 1)
     for merge in reversed(merges):
         later = checkpoint(labels).toDF(*scope, "component", "merged")
         labels = merge.join(later, [*scope, "component"], "left").select(
@@ -87,21 +92,17 @@ def _contract(edges: DataFrame, merge: DataFrame, scope: list[str]) -> DataFrame
     return edges
 
 
-def _label_remainder(edges: DataFrame, scope: list[str]) -> DataFrame:
-    """Label graphs that are known to be small, one task each."""
+def _label_remainder(edges: DataFrame, scope: list[str], tasks: int) -> DataFrame:
+    """Label graphs that are known to be small, by dealing them out whole to some tasks."""
 
-    # Nested, so that it is sent by value and executors need not have this package installed.
-    def label(graph: pa.Table) -> pa.Table:
-        ends = pa.concat_arrays([*graph["src"].chunks, *graph["dst"].chunks]).dictionary_encode()
-        nodes = ends.dictionary
-        pairs = ends.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[pairs[0]] != root[pairs[1]]).any():
-            np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        keys = {name: pa.repeat(graph[name][0], len(nodes)) for name in scope}
-        return pa.table({**keys, "node": nodes, "component": nodes.take(root)})
+    def label(graphs: pa.Table) -> pa.Table:
+        ends = [graphs.select(scope).append_column("node", graphs[end]) for end in ("src", "dst")]
+        ends = pa.concat_tables(ends)
+        numbers = codes(ends, ends.column_names)
+        nodes = ends.take(np.unique(numbers, return_index=True)[1])
+        roots = component_roots(numbers.reshape(2, -1))
+        return nodes.append_column("component", nodes["node"].take(roots))
 
     schema = edges.toDF(*scope, "node", "component").schema.toNullable()
-    return edges.groupBy(*scope).applyInArrow(label, schema)
+    dealt = edges.withColumn("task", F.pmod(F.xxhash64(F.lit(0), *scope), F.lit(tasks)))
+    return dealt.groupBy("task").applyInArrow(label, schema)

@@ -1,101 +1,167 @@
-"""Summarising everything near each probe, without listing all near pairs.
+"""Totals and cheapest offers among everything near each probe, without listing all near pairs.
 
-Among millions of rows a probe can have hundreds of thousands of neighbours. So a crowded grid cell
-is divided into tiles, and crowded tiles again. A tile that lies wholly within a probe's tolerance
-contributes its summary, and only tiles on the boundary are opened. The result is exact.
+Probes are joined to the points of ordinary grid cells, which gives each a bounded number of
+candidates. A *crowded* cell could give it hundreds of thousands. So that cell's probes and points
+are cut into blocks, and a task answers one block of probes against one block of points by sorting
+them. Both ways are exact, and their partial answers are merged.
+
+In both functions, ``probes`` has distinct rows of the scope and feature columns; those near nothing
+are dropped. ``points`` is read several times and should be stored or checkpointed.
 """
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.kernels import Boxes, codes, matrix
+from forecourt.operators.ranking import top_rows
 from forecourt.operators.tolerance import Nearness
-from forecourt.sources.workspace import checkpoint, stage
+from forecourt.sources.workspace import stage
 
-# Reduces rows to a few per value of the given keys. It returns the keys and the same measure
-# columns that it takes, and gives the same answer if parts of its input are already reduced.
-Summarise = Callable[[DataFrame, list[str]], DataFrame]
+CELL_POINTS = 256
+BLOCK_ROWS = 100_000
 
-# A cell with more points than this is divided, and its tiles too until they have few enough.
-CELL_POINTS = 128
-TILE_POINTS = 32
-TILES_PER_SIDE = 6
+# From a block of probes and one of points: the probe of each answer, and the answers' columns.
+Search = Callable[[pa.Table, pa.Table], tuple[np.ndarray, dict]]
 
 
-def summarise_near(
+def totals_near(
     probes: DataFrame,
     points: DataFrame,
     nearness: Nearness,
-    summarise: Summarise,
-    cell_points: int = CELL_POINTS,
+    measures: Sequence[str],
+    **limits: int,
 ) -> DataFrame:
-    """The summary of the points near each probe, which is the base of the test.
+    """Each probe with the sums of some columns over the points near it."""
+    features, either_way = nearness.features, nearness.either_way
+
+    def search(asked: pa.Table, offered: pa.Table) -> tuple[np.ndarray, dict]:
+        tolerance = asked["tolerance"][0].as_py()
+
+        def sums(base: Callable) -> np.ndarray:
+            positions = matrix(asked, features), matrix(offered, features)
+            boxes = Boxes(*positions, lambda a, b: np.abs(a - b) / base(a, b) <= tolerance)
+            return boxes.sums(matrix(offered, measures))
+
+        totals = sums(lambda probe, _: probe)
+        if either_way:
+            # Add what is near from the point's side, less what is near from both sides.
+            totals += sums(lambda _, point: point) - sums(np.minimum)
+        return np.arange(len(asked)), dict(zip(measures, totals.T))
 
-    Args:
-        probes: distinct rows of the scope and feature columns. Those near nothing are dropped.
-        points: the scope, feature and measure columns, already summarised per position. They
-            are read several times and should be stored or checkpointed.
+    found = _candidates(probes, points, nearness, measures, search, **limits)
+    return found.groupBy(*nearness.scope, *features).agg(*[F.sum(m).alias(m) for m in measures])
+
+
+def cheapest_near(
+    probes: DataFrame,
+    points: DataFrame,
+    nearness: Nearness,
+    price: str,
+    item: str,
+    k: int,
+    **limits: int,
+) -> DataFrame:
+    """Each probe with its k cheapest items, as ``cheapest_items`` ranks them.
+
+    The probe is always the base of the test.
     """
+    if nearness.either_way:
+        raise ValueError("the cheapest items are only defined with the probe as the base")
+    features = nearness.features
+
+    def search(asked: pa.Table, offered: pa.Table) -> tuple[np.ndarray, dict]:
+        tolerance = asked["tolerance"][0].as_py()
+        offered = offered.sort_by([(price, "ascending"), (item, "ascending")])
+        positions = matrix(asked, features), matrix(offered, features)
+        boxes = Boxes(*positions, lambda a, b: np.abs(a - b) / a <= tolerance)
+        found = boxes.first_distinct(codes(offered, [item]), k)
+        chosen = offered.take(found[found >= 0])
+        return np.nonzero(found >= 0)[0], {price: chosen[price], item: chosen[item]}
+
+    found = _candidates(probes, points, nearness, [price, item], search, **limits)
+    return cheapest_items(found, [*nearness.scope, *features], price, item, k)
+
+
+def cheapest_items(
+    offers: DataFrame, keys: Sequence[str], price: str, item: str, k: int
+) -> DataFrame:
+    """Each group's k cheapest items, each once at its lowest price, with a ``rank`` from 1."""
+    lowest = offers.groupBy(*keys, item).agg(F.min(price).alias(price))
+    return top_rows(lowest, keys, [price, item], k)
+
+
+def _candidates(
+    probes: DataFrame,
+    points: DataFrame,
+    nearness: Nearness,
+    measures: Sequence[str],
+    search: Search,
+    cell_points: int = CELL_POINTS,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Probes with the measures of single near points, or of whole blocks of crowded cells."""
     scope, features = list(nearness.scope), list(nearness.features)
-    measures = points.drop(*scope, *features).columns
-    tile = [*scope, "tile"]
-    probe, low, high = F.col("probe"), F.col("low"), F.col("high")
-    covers = nearness.holds(probe, low, high)
-    closest = {name: F.greatest(low[name], F.least(high[name], probe[name])) for name in features}
-    touches = nearness.holds(probe, F.struct(*[at.alias(name) for name, at in closest.items()]))
-
-    points = points.where(nearness.is_comparable()).withColumn("tile", nearness.cell())
-    probes = (
-        probes.where(nearness.is_comparable())
-        .select(*scope, F.struct(*features).alias("probe"), nearness.cell().alias("tile"))
-        .withColumn("tile", nearness.cells_around(F.col("tile")))
-    )
-    found = []
-
-    def gather(candidates: DataFrame, test: Column) -> None:
-        found.append(probes.join(candidates, tile).where(test).select(*scope, "probe.*", *measures))
-
-    limit = cell_points
-    while True:
-        extents = _extents(points, tile, features)
-        crowded = extents.where((F.col("size") > limit) & (low != high))
-        if crowded.isEmpty():
-            gather(points, nearness.holds(probe, F.struct(*features)))
-            return summarise(reduce(DataFrame.unionByName, found), [*scope, *features])
-
-        crowded = stage(crowded)
-        gather(points.join(crowded, tile, "left_anti"), nearness.holds(probe, F.struct(*features)))
-        divided = points.join(crowded, tile).withColumn("part", _part_of_tile(features))
-        points = stage(divided.drop("size", "low", "high"))
-        parts = stage(_extents(points, [*tile, "part"], features))
-        summaries = summarise(points, [*tile, "part"]).join(parts, [*tile, "part"])
-        gather(stage(summaries), covers)
-
-        inner_tile = F.struct("tile", "part").alias("tile")
-        on_boundary = probes.join(parts, tile).where(touches & ~covers)
-        probes = on_boundary.select(*scope, "probe", inner_tile)
-        points = points.select(*scope, *features, *measures, inner_tile)
-        limit = min(cell_points, TILE_POINTS)
-
-
-def _extents(points: DataFrame, keys: list[str], features: list[str]) -> DataFrame:
-    """Each group's number of points and the two corners of their bounding box."""
-    return points.groupBy(keys).agg(
-        F.count("*").alias("size"),
-        F.struct(*[F.min(name).alias(name) for name in features]).alias("low"),
-        F.struct(*[F.max(name).alias(name) for name in features]).alias("high"),
-    )
+    cell = [*scope, "cell"]
+
+    def placed(rows: DataFrame, *others: str) -> DataFrame:
+        comparable = rows.where(nearness.is_comparable())
+        return comparable.select(*scope, *features, *others, nearness.cell().alias("cell"))
+
+    points = placed(points, *measures)
+    probes = placed(probes).withColumn("cell", nearness.cells_around(F.col("cell")))
+
+    def joined(candidates: DataFrame) -> DataFrame:
+        pairs = probes.select(*cell, F.struct(*features).alias("probe")).join(candidates, cell)
+        near = pairs.where(nearness.holds(F.col("probe"), F.struct(*features)))
+        return near.select(*scope, "probe.*", *measures)
 
+    crowded = points.groupBy(cell).count().where(F.col("count") > cell_points)
+    if crowded.isEmpty():
+        return joined(points)
 
-def _part_of_tile(features: list[str]) -> Column:
-    """Where a point lies on an even grid over its tile's bounding box."""
+    crowded = stage(crowded.drop("count"))
+    ordinary = joined(points.join(crowded, cell, "left_anti"))
+    both = probes.withColumn("is_probe", F.lit(True)).unionByName(
+        points.withColumn("is_probe", F.lit(False)), allowMissingColumns=True
+    )
+    blocks = _pair_blocks(both.join(crowded, cell), cell, block_rows)
+
+    def answer(block: pa.Table) -> pa.Table:
+        is_probe = block["is_probe"].to_numpy()
+        asked, offered = block.filter(is_probe), block.filter(~is_probe)
+        schema = block.select([*scope, *features, *measures]).schema
+        if not (len(asked) and len(offered)):
+            return schema.empty_table()
+        answered, columns = search(asked, offered)
+        position = {name: asked[name].take(answered) for name in (*scope, *features)}
+        return pa.table({**position, **columns}).cast(schema)
+
+    searched = (
+        blocks.withColumn("tolerance", F.lit(nearness.tolerance))
+        .repartition(blocks.sparkSession.sparkContext.defaultParallelism, *cell, "block")
+        .groupBy(*cell, "block")
+        .applyInArrow(answer, ordinary.schema.toNullable())
+    )
+    return ordinary.union(searched)
 
-    def step(name: str) -> Column:
-        low, high = F.col(f"low.{name}"), F.col(f"high.{name}")
-        share = F.try_divide(F.col(name) - low, high - low)
-        return F.least(F.floor(share * TILES_PER_SIDE), F.lit(TILES_PER_SIDE - 1))
 
-    across, down = map(step, features)
-    return across * TILES_PER_SIDE + down
+def _pair_blocks(rows: DataFrame, cell: list[str], block_rows: int) -> DataFrame:
+    """Copy rows so that each probe shares exactly one ``block`` with each point of its cell."""
+    is_probe = F.col("is_probe")
+    counts = rows.groupBy(cell).agg(
+        (F.floor(F.count_if(is_probe) / block_rows) + 1).alias("probe_blocks"),
+        (F.floor(F.count_if(~is_probe) / block_rows) + 1).alias("point_blocks"),
+    )
+    own_blocks = F.when(is_probe, F.col("probe_blocks")).otherwise(F.col("point_blocks"))
+    other_blocks = F.when(is_probe, F.col("point_blocks")).otherwise(F.col("probe_blocks"))
+    own, other = F.pmod(F.xxhash64(*rows.columns), own_blocks), F.col("other_block")
+    block = F.when(is_probe, F.array(own, other)).otherwise(F.array(other, own))
+    return (
+        rows.join(stage(counts), cell)
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+        .select(*rows.columns, block.alias("block"))
+    )

@@ -14,9 +14,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.sources.workspace import checkpoint
+from forecourt.sources.workspace import stage
 
-TASK_ROWS = 250_000
+TASK_ROWS = 100_000
 
 # How many rows of a group at the size limit the sample is expected to hold.
 SAMPLED_ROWS = 500
@@ -53,11 +53,17 @@ def first_after(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by keys and ordered within each group. Build it with ``of``."""
+    """Rows grouped by keys and ordered within each group. Build it with ``of``.
 
-    _rows: DataFrame
-    _order: Sequence[str]
-    _is_sliced: bool
+    Attributes:
+        whole: the rows of the groups that one task can take.
+        sliced: the rows of the other groups, if there are any, each with its ``_slice``.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    whole: DataFrame
+    sliced: DataFrame | None = None
 
     @classmethod
     def of(
@@ -68,67 +74,82 @@ class OrderedGroups:
         The ``order`` columns must be unique within a group. A sample only decides which groups
         are sliced; the results are exact either way.
         """
-        rows = checkpoint(df).withColumns({"_group": F.struct(*keys), "_slice": F.lit(0)})
+        rows = stage(df)
         fraction = min(1.0, SAMPLED_ROWS / task_rows)
-        sizes = rows.sample(fraction, seed=0).groupBy("_group").count()
+        sizes = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("_hash")).count()
         large = sizes.where(F.col("count") > fraction * task_rows)
         sampled = large.agg(F.sum("count")).first()[0]
         if not sampled:
-            return cls(rows, order, False)
+            return cls(keys, order, rows)
 
-        large = checkpoint(large)
+        large = stage(large.select("_hash"))
+        is_large = F.xxhash64(*keys) == F.col("_hash")
         slices = math.ceil(2 * sampled / fraction / task_rows)
-        ranges = rows.join(large, "_group", "left_semi").repartitionByRange(slices, *keys, *order)
-        sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id() + 1))
-        return cls(rows.join(large, "_group", "left_anti").unionByName(sliced), order, True)
+        ranges = rows.join(large, is_large, "left_semi").repartitionByRange(slices, *keys, *order)
+        sliced = stage(ranges.withColumn("_slice", F.spark_partition_id()))
+        return cls(keys, order, rows.join(large, is_large, "left_anti"), sliced)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with every column that a scan has added."""
-        return self._rows.drop("_group", "_slice")
+        if self.sliced is None:
+            return self.whole
+        return self.whole.unionByName(self.sliced.drop("_slice"))
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows. Later scans see only those."""
-        kept = self._rows.where(condition)
-        return replace(self, _rows=checkpoint(kept) if self._is_sliced else kept)
+        sliced = None if self.sliced is None else stage(self.sliced.where(condition))
+        return replace(self, whole=self.whole.where(condition), sliced=sliced)
 
     def scan(self, **columns: Running) -> OrderedGroups:
         """Add a column for each running value."""
-        rows = self._rows.withColumns(
-            {
-                name: _over(running, running.value, ["_group", "_slice"], self._order)
-                for name, running in columns.items()
-            }
+
+        def scanned(rows: DataFrame, part: str) -> DataFrame:
+            group = [part, *self.keys]
+            return rows.withColumns(
+                {name: _over(run, run.value, group, self.order) for name, run in columns.items()}
+            )
+
+        # With a hash in front, the sort rarely has to compare the keys themselves.
+        hashed = self.whole.withColumn("_hash", F.xxhash64(*self.keys))
+        whole = scanned(hashed, "_hash").drop("_hash")
+        if self.sliced is None:
+            return replace(self, whole=whole)
+        own_slice = F.struct("_slice", *self.keys) == F.col("_carried_to")
+        sliced = (
+            scanned(self.sliced, "_slice")
+            .join(stage(self._carried(columns)), own_slice)
+            .withColumns({name: _with_carry(run, name) for name, run in columns.items()})
+            .drop("_carried_to", "_carry")
         )
-        if self._is_sliced:
-            rows = rows.join(self._carried(columns), ["_group", "_slice"], "left")
-            rows = rows.withColumns(
-                {name: _with_carry(running, name) for name, running in columns.items()}
-            ).drop("_carry")
-        return replace(self, _rows=rows)
+        return replace(self, whole=whole, sliced=sliced)
 
     def _carried(self, columns: dict[str, Running]) -> DataFrame:
         """For each slice, what the other slices of its group contribute."""
-        summaries = (
-            self._rows.where(F.col("_slice") > 0)
-            .groupBy("_group", "_slice")
-            .agg(*[_summary(running, self._order).alias(name) for name, running in columns.items()])
+        summaries = self.sliced.groupBy("_slice", *self.keys).agg(
+            *[_summary(run, self.order).alias(name) for name, run in columns.items()]
         )
         carry = [
-            _over(running, F.col(name), ["_group"], ["_slice"]).alias(name)
-            for name, running in columns.items()
+            _over(run, F.col(name), self.keys, ["_slice"]).alias(name)
+            for name, run in columns.items()
         ]
-        return summaries.select("_group", "_slice", F.struct(*carry).alias("_carry"))
+        return summaries.select(
+            F.struct("_slice", *self.keys).alias("_carried_to"), F.struct(*carry).alias("_carry")
+        )
 
 
 def _over(running: Running, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
-    # A frame that reaches to the end is recomputed for every row, so reverse the order instead.
-    direction = F.desc if running.from_end else F.asc
-    window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-    frame = window.rowsBetween(Window.unboundedPreceding, -1)
-    if running.adds_up:
-        return F.coalesce(F.sum(value).over(frame), F.lit(0))
-    return F.last(value, ignorenulls=True).over(frame)
+    # Spark recomputes a frame that ends at the last row for every row, so none is used here.
+    groups = Window.partitionBy(*keys)
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    if not running.adds_up:
+        window = groups.orderBy(*map(F.desc if running.from_end else F.asc, order))
+        return F.last(value, ignorenulls=True).over(window.rowsBetween(first, -1))
+
+    def sum_until(row: int) -> Column:
+        return F.zeroifnull(F.sum(value).over(groups.orderBy(*order).rowsBetween(first, row)))
+
+    return sum_until(last) - sum_until(Window.currentRow) if running.from_end else sum_until(-1)
 
 
 def _summary(running: Running, order: Sequence[str]) -> Column:
@@ -140,4 +161,4 @@ def _summary(running: Running, order: Sequence[str]) -> Column:
 
 def _with_carry(running: Running, name: str) -> Column:
     carry = F.col(f"_carry.{name}")
-    return F.col(name) + F.coalesce(carry, F.lit(0)) if running.adds_up else F.coalesce(name, carry)
+    return F.col(name) + carry if running.adds_up else F.coalesce(name, carry)

@@ -4,9 +4,7 @@ A relative difference is a fixed distance between logarithms. So rows are placed
 grid, only rows in adjacent cells meet in an equi-join, and the exact test decides among those.
 """
 
-import operator
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,15 +43,10 @@ class Nearness:
         if not isinstance(self.tolerance, Column) and not 0.0001 <= self.tolerance <= 0.5:
             raise ValueError(f"the tolerance must be from 0.0001 to 0.5, not {self.tolerance}")
 
-    def holds(self, base: Column, *others: Column) -> Column:
-        """Whether a struct of features is near the base.
-
-        Given two opposite corners, it says whether the whole box between them is.
-        """
-        forward = reduce(operator.and_, [self._within(base, other) for other in others])
-        if not self.either_way:
-            return forward
-        return forward | reduce(operator.and_, [self._within(other, base) for other in others])
+    def holds(self, base: Column, other: Column) -> Column:
+        """Whether one struct of features is near another."""
+        forward = self._within(base, other)
+        return forward | self._within(other, base) if self.either_way else forward
 
     def is_comparable(self) -> Column:
         """Whether a row's features are finite and above 0. Other rows are near nothing."""
@@ -67,7 +60,7 @@ class Nearness:
     def cells_around(self, cell: Column) -> Column:
         """Generator: a cell and the eight cells next to it."""
         steps = [across * CELL_STRIDE + down for across in (-1, 0, 1) for down in (-1, 0, 1)]
-        return F.explode(F.array(*[cell + step for step in steps]))
+        return F.explode(F.array([cell + step for step in steps]))
 
     def clique(self) -> Column:
         """The row's cell on a grid so fine that all rows of a cell are near each other."""
@@ -115,7 +108,8 @@ def near_join(
         .select(*cell, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "base")
     )
     pairs = probes.join(blocked, [*cell, "block"])
-    return pairs.where(nearness.holds(F.col("base"), F.col("other"))).select(*scope, "base", "other")
+    near = pairs.where(nearness.holds(F.col("base"), F.col("other")))
+    return near.select(*scope, "base", "other")
 
 
 def forward_pairs(rows: DataFrame, key: str, nearness: Nearness) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.chains import with_component, with_hops
 from forecourt.operators.joins import attach
 from forecourt.operators.model_groups import most_powerful
-from forecourt.operators.neighbourhoods import summarise_near
-from forecourt.operators.ranking import top_rows
+from forecourt.operators.neighbourhoods import cheapest_near, totals_near
 from forecourt.operators.tolerance import Nearness, either_pairs
 from forecourt.plans.engines.groups import model_profiles
 from forecourt.sources.workspace import checkpoint
@@ -36,16 +35,12 @@ def cheaper_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each model, the three cheapest models near it that cost less on average."""
     nearness = Nearness()
     engine = list(nearness.features)
-    order = ["alternative_price", "alternative"]
-
-    def cheapest(offers: DataFrame, keys: list[str]) -> DataFrame:
-        return top_rows(offers, keys, order, ALTERNATIVES).select(*keys, *order)
-
+    offer = ["alternative_price", "alternative"]
     models = model_profiles(spark, data_dir).select(*engine, "avg_price", "model_name")
-    offers = models.toDF(*engine, *order)
-    nearby = summarise_near(models.select(engine).distinct(), offers, nearness, cheapest)
+    wanted, offers = models.select(engine).distinct(), models.toDF(*engine, *offer)
     return (
-        top_rows(nearby, engine, order, ALTERNATIVES, "alternative_rank")
+        cheapest_near(wanted, offers, nearness, *offer, ALTERNATIVES)
+        .withColumnRenamed("rank", "alternative_rank")
         .join(models, engine)
         .where(F.col("alternative_price") < F.col("avg_price"))
         .select("model_name", "alternative_rank", "alternative", "avg_price", "alternative_price")
@@ -59,14 +54,10 @@ def similarity_tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     nearness = Nearness(tolerance=F.col(percent) / 100, scope=(percent,), either_way=True)
     position = [percent, *nearness.features]
     models = model_profiles(spark, data_dir).select(percents, *nearness.features)
-
-    def count(rows: DataFrame, keys: list[str]) -> DataFrame:
-        return rows.groupBy(keys).agg(F.sum("count").alias("count"))
-
     engines = checkpoint(models.groupBy(position).count())
     # Each model counts itself among those near it, and each pair is counted from both its ends.
     links = (
-        models.join(summarise_near(engines.select(position), engines, nearness, count), position)
+        models.join(totals_near(engines.select(position), engines, nearness, ["count"]), position)
         .groupBy(percent)
         .agg(F.expr("sum(count - 1) div 2").alias("pair_count"))
     )

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.band_words import add_up
 from forecourt.operators.cleaning import clean
 from forecourt.operators.cleaning_profiles import VALID_WITH_CITY
 from forecourt.operators.joins import attach
-from forecourt.operators.neighbourhoods import summarise_near
-from forecourt.operators.ranking import top_rows
+from forecourt.operators.neighbourhoods import cheapest_items, cheapest_near, totals_near
 from forecourt.operators.tolerance import Nearness
 from forecourt.sources.tables import ENGINE, read_table
 from forecourt.sources.workspace import stage
@@ -23,16 +21,12 @@ def value_against_comparables(listings: DataFrame) -> DataFrame:
     """
     nearness = Nearness(ENGINE, scope=("city", "year"))
     position = [*nearness.scope, *ENGINE]
-
-    def totals(offers: DataFrame, keys: list[str]) -> DataFrame:
-        return add_up(offers.select(*keys, "offer_count", "price_sum"), keys)
-
     engines = stage(
         listings.groupBy(position).agg(
             F.count("*").alias("offer_count"), F.sum("price").alias("price_sum")
         )
     )
-    nearby = summarise_near(engines.select(position), engines, nearness, totals)
+    nearby = totals_near(engines.select(position), engines, nearness, ["offer_count", "price_sum"])
     others = F.col("offer_count") - 1
     return attach(listings, nearby, position).select(
         *listings.columns,
@@ -56,20 +50,15 @@ def match_searches(searches: DataFrame, listings: DataFrame, k: int = MATCHES) -
     """
     nearness = Nearness(ENGINE, scope=("city",))
     position = ["city", *ENGINE]
-    order = ["price", "listing_id"]
-
-    def cheapest(offers: DataFrame, keys: list[str]) -> DataFrame:
-        lowest = offers.groupBy(*keys, "listing_id").agg(F.min("price").alias("price"))
-        return top_rows(lowest, keys, order, k).drop("rank")
-
-    offers = stage(cheapest(listings.where(F.col("listing_id").isNotNull()), position))
-    nearby = summarise_near(searches.select(position).distinct(), offers, nearness, cheapest)
-    ranked = top_rows(nearby, position, order, k, "match_rank")
+    identified = listings.where(F.col("listing_id").isNotNull())
+    offers = stage(cheapest_items(identified, position, "price", "listing_id", k))
+    wanted = searches.select(position).distinct()
+    ranked = cheapest_near(wanted, offers, nearness, "price", "listing_id", k)
     budget = F.col("max_price")
     return (
         attach(searches, ranked, position)
         .where(budget.isNull() | F.isnan(budget) | (F.col("price") <= budget))
-        .select("search_id", "match_rank", "listing_id", "price")
+        .select("search_id", F.col("rank").alias("match_rank"), "listing_id", "price")
     )
 
 

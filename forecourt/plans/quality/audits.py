@@ -50,7 +50,7 @@ def coerce_ints(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text column, the values that are null, empty, blank, the word NULL or padded."""
     text = F.col("text")
-    is_padded = F.concat(F.left(text, F.lit(1)), F.right(text, F.lit(1))).rlike(SPACE)
+    is_padded = text.substr(1, 1).rlike(SPACE) | text.substr(-1, 1).rlike(SPACE)
     is_blank = is_padded & ~is_present(text, "blank")
     could_be_token = is_padded | (F.octet_length(text) == len("null"))
     counts = (

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.operators.chains import outlines, with_component, with_hops
-from forecourt.operators.neighbourhoods import summarise_near
+from forecourt.operators.neighbourhoods import cheapest_near, totals_near
 from forecourt.operators.tolerance import Nearness, near_join
 from forecourt.plans.engines.matches import listing_comparables, search_matches
 from tests.support import (
@@ -24,6 +24,7 @@ from tests.support import (
 
 SCHEMA = "market string, id int, x double, y double"
 NEARNESS = Nearness(("x", "y"), scope=("market",))
+LOW_LIMITS = {"cell_points": 3, "block_rows": 40}
 
 
 def scatter(seed: int, size: int, spread: float = 5) -> list[tuple]:
@@ -72,16 +73,29 @@ def test_a_tolerance_out_of_range_is_refused():
 
 
 @pytest.mark.parametrize("either_way", [False, True])
-def test_summaries_of_divided_cells_equal_all_pairs(spark, either_way):
+def test_totals_over_crowded_cells_equal_all_pairs(spark, either_way):
     nearness = replace(NEARNESS, either_way=either_way)
     points = scatter(2, 500)
     table = frame(spark, points, SCHEMA)
-
-    def add_ids(found, keys):
-        return found.groupBy(keys).agg(F.sum("id").alias("id"))
-
-    found = summarise_near(table.drop("id").distinct(), table, nearness, add_ids, cell_points=3)
-    expected = {(a[0], *a[2:], sum(b[1] for b in points if is_near(a, b, nearness))) for a in points}
+    found = totals_near(table.drop("id").distinct(), table, nearness, ["id"], **LOW_LIMITS)
+    totals = {(a[0], *a[2:], sum(b[1] for b in points if is_near(a, b, nearness))) for a in points}
+    assert rows(found) == sorted(totals)
+
+
+def test_cheapest_in_crowded_cells_equal_all_pairs(spark):
+    points = scatter(6, 1_000)
+    # Dearer with x, so the cheapest points of a cell often lie outside the box. Items repeat.
+    offers = [(*point, round(point[2], 2), f"item {point[1] % 7}") for point in points]
+    table = frame(spark, offers, f"{SCHEMA}, price double, item string")
+    probes = table["market", "x", "y"].distinct()
+    found = cheapest_near(probes, table, NEARNESS, "price", "item", 3, **LOW_LIMITS)
+
+    expected = set()
+    for probe in points:
+        lowest = {}
+        for price, item in sorted(offer[4:] for offer in offers if is_near(probe, offer, NEARNESS)):
+            lowest.setdefault(item, price)
+        expected |= {(probe[0], *probe[2:], *best, n) for n, best in zip((1, 2, 3), lowest.items())}
     assert rows(found) == sorted(expected)
 
 
