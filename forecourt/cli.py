@@ -13,7 +13,12 @@ from forecourt.operators.cleaning_profiles import PROFILES
 from forecourt.plans.bands.band_reports import write_numbered_band_stats
 from forecourt.plans.bands.vocabulary import write_band_word_counts
 from forecourt.plans.engines.groups import write_model_profiles
-from forecourt.plans.exports.datasets import EXPORT_POSITIONS, check_folders, write_dataset_reports
+from forecourt.plans.exports.datasets import (
+    EXPORT_POSITIONS,
+    check_folders,
+    restore_datasets,
+    write_dataset_reports,
+)
 from forecourt.plans.exports.ingest import ingest_exports
 from forecourt.plans.prices.estimates import write_model_sample, write_vehicle_sketches
 from forecourt.plans.prices.market import query_cars
@@ -30,7 +35,7 @@ from forecourt.streaming.batches import read_stream
 
 log = logging.getLogger(__name__)
 
-PREVIEW_ROWS = 10
+PREVIEW_ROWS = 20
 
 # Jobs that need nothing but an input and an output location.
 PLAIN_JOBS = {
@@ -96,6 +101,12 @@ def _run_check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return check_folders(spark, dict(args.dataset))
 
 
+def _run_restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Unpack the exports archived in a data folder into CSV files."""
+    datasets = restore_datasets(spark, args.input, args.output)
+    return spark.createDataFrame(sorted(datasets.items()), "dataset string, location string")
+
+
 def _run_scale(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write samples or enlargements of the listings."""
     return write_scaled_datasets(spark, args.input, args.output, args.percent, args.seed)
@@ -146,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _run_query, "input")
     stream = add("stream", _run_stream, "input", "output")
     scale = add("scale", _run_scale, "input", "output")
+    add("restore", _run_restore, "input", "output")
     for name in PLAIN_JOBS:
         add(name, _run_plain_job, "input", "output")
 

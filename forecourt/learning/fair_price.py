@@ -19,7 +19,7 @@ from forecourt.operators.cleaning_profiles import VALID
 from forecourt.sources.sinks import write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import CAR_FIELDS, MODEL, read_table
-from forecourt.sources.workspace import checkpoint, scratch_folder
+from forecourt.sources.workspace import checkpoint, scratch_folder, stage
 
 # The ages, in years, at which the depreciation curve may bend. Classic cars gain value again.
 AGE_BENDS = (0, 3, 8, 15, 25, 45)
@@ -72,7 +72,7 @@ def estimate_prices(listings: DataFrame, location: str) -> DataFrame:
 def price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid listing's price beside its fair price, as learned from the earlier listings."""
     columns = ["listing_id", *CAR_FIELDS, "mileage", "listed_date"]
-    listings = checkpoint(mark_held_out(clean(read_table(spark, data_dir, "listings"), columns)))
+    listings = stage(mark_held_out(clean(read_table(spark, data_dir, "listings"), columns)))
     model = scratch_folder(spark)
     fit_price_model(training_rows(listings), model)
     estimated = estimate_prices(listings, model)

@@ -13,6 +13,9 @@ from forecourt.sources.workspace import stage
 LIKENESS = (("model", "displacement"), ("model",), ("displacement",), ("body_type",))
 ENOUGH_LISTINGS = 2
 
+# Medians are taken over whole horsepower up to this, so a group has few distinct values.
+MOST_HORSEPOWER = 10_000.0
+
 # The estimate if no listing at all states its horsepower.
 TYPICAL_HORSEPOWER = 200.0
 
@@ -24,25 +27,27 @@ def estimate_horsepower(listings: DataFrame, training: DataFrame) -> DataFrame:
     """
     columns = list(dict.fromkeys(name for level in LIKENESS for name in level))
     grouped_by = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in columns])
+    whole = F.least(F.greatest(F.rint("horsepower"), F.lit(1.0)), F.lit(MOST_HORSEPOWER))
     medians = stage(
         training.where(F.col("horsepower").isNotNull())
+        .groupBy(*columns, whole.alias("whole"))
+        .count()
         .groupingSets([*map(list, LIKENESS), []], *columns)
         .agg(
             grouped_by.alias("level"),
-            F.count("*").alias("count"),
-            F.percentile_approx("horsepower", 0.5, 200).alias("median"),
+            F.sum("count").alias("listing_count"),
+            F.percentile("whole", 0.5, F.col("count")).alias("median"),
         )
     )
-    estimates = []
+    trusted = medians.where(F.col("listing_count") >= ENOUGH_LISTINGS)
+    estimates = [f"_median_{number}" for number in range(len(LIKENESS))]
     joined = listings
-    for level in LIKENESS:
-        estimates.append(f"_median_{len(estimates)}")
-        known = medians.where((F.col("level") == ",".join(level)) & (F.col("count") >= ENOUGH_LISTINGS))
-        known = known.select(*level, F.col("median").alias(estimates[-1]))
-        joined = joined.join(known, list(level), "left")
+    for level, estimate in zip(LIKENESS, estimates):
+        known = trusted.where(F.col("level") == ",".join(level)).select(*level, "median")
+        joined = joined.join(known.toDF(*level, estimate), list(level), "left")
     overall = medians.where(F.col("level") == "").first()
-    last_resort = F.lit(overall["median"] if overall else TYPICAL_HORSEPOWER)
-    return joined.select(*listings.columns, F.coalesce(*estimates, last_resort).alias("estimated_hp"))
+    best = F.coalesce(*estimates, F.lit(overall["median"] if overall else TYPICAL_HORSEPOWER))
+    return joined.select(*listings.columns, best.alias("estimated_hp"))
 
 
 def horsepower_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from forecourt.operators.cleaning import clean
 from forecourt.sources.sinks import write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import MODEL_YEAR, read_table
-from forecourt.sources.workspace import checkpoint, scratch_folder
+from forecourt.sources.workspace import scratch_folder, stage
 
 SLOW_DAYS = 60
 CATEGORIES = ("body_type", "fuel_type", "make_name", "city")
@@ -51,7 +51,7 @@ def slow_sale_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = clean(raw, ["listing_id", *attributes, "daysonmarket", "listed_date"])
     days = F.col("daysonmarket")
     labelled = valid.withColumn("is_slow", F.when(days >= 0, days >= SLOW_DAYS)).drop(days)
-    listings = checkpoint(mark_held_out(labelled))
+    listings = stage(mark_held_out(labelled))
     model = scratch_folder(spark)
     fit_slow_sale_model(training_rows(listings), model)
     return score_slow_sales(listings, model).select("listing_id", "is_slow", "held_out", "risk")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.means import mean
+from forecourt.functions.means import mean_of, rounded_mean_of, total
 from forecourt.functions.words import Tokenizer
 from forecourt.operators.ranking import top_rows
 
@@ -14,12 +14,8 @@ BAND = ("city", "year", "price_band")
 # The cleaned columns that a price band report needs.
 BAND_COLUMNS = (*BAND, "daysonmarket", "description")
 
-
-def band_stats(listings: DataFrame, keys: Sequence[str] = BAND) -> DataFrame:
-    """``listing_count`` and ``avg_days``, to two places, per group."""
-    return listings.groupBy(*keys).agg(
-        F.count("*").alias("listing_count"), mean("daysonmarket", rounded=True).alias("avg_days")
-    )
+# No tokenizer gives the empty word, so it can stand for the listing itself in a table of words.
+LISTING_WORD = ""
 
 
 def band_totals(listings: DataFrame, keys: Sequence[str] = BAND) -> DataFrame:
@@ -36,19 +32,10 @@ def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def word_counts(listings: DataFrame, keys: Sequence[str], tokenizer: Tokenizer) -> DataFrame:
-    """The ``word_count`` of each description ``word`` per group, repeats included.
-
-    With many groups, a task that reads listings in file order sees few repeats of a group and
-    word, and would shuffle a row for almost every word. So the much smaller texts are brought
-    together by group first, by a rebalance, which splits a hot group over several tasks.
-    """
-    described = listings.select(*keys, "description").where(F.col("description") != "")
-    words = F.explode(tokenizer(F.col("description")))
+    """The ``word_count`` of each description ``word`` per group, repeats included."""
     return (
-        # On the keys themselves, Spark would keep groups whole to spare the count its shuffle.
-        described.withColumn("group_hash", F.xxhash64(*keys))
-        .hint("rebalance", "group_hash")
-        .select(*keys, words.alias("word"))
+        _gathered(listings.select(*keys, "description"), keys)
+        .withColumn("word", F.explode(tokenizer(F.col("description"))))
         .groupBy(*keys, "word")
         .agg(F.count("*").alias("word_count"))
     )
@@ -59,18 +46,52 @@ def rank_words(counts: DataFrame, keys: Sequence[str], k: int = 3) -> DataFrame:
     return top_rows(counts, keys, [F.desc("word_count"), "word"], k, "word_rank")
 
 
-def top_words(
-    counts: DataFrame, keys: Sequence[str], k: int = 3, alphabetical: bool = False
-) -> DataFrame:
-    """Each group's k commonest words as the array ``top_words``, by rank or alphabetically."""
-    by_rank = F.sort_array(F.collect_list(F.struct("word_rank", "word")))["word"]
-    words = F.sort_array(by_rank) if alphabetical else by_rank
-    return rank_words(counts, keys, k).groupBy(*keys).agg(words.alias("top_words"))
+def tally(listings: DataFrame, keys: Sequence[str], tokenizer: Tokenizer) -> DataFrame:
+    """Word counts, and under ``LISTING_WORD`` each group's listings and their ``days_sum``.
 
+    One pass over the listings thus feeds a whole report, and tallies of batches add up.
+    """
+    words = F.array_append(F.coalesce(tokenizer(F.col("description")), F.array()), LISTING_WORD)
+    days = F.when(F.col("word") == LISTING_WORD, F.zeroifnull("daysonmarket"))
+    return (
+        _gathered(listings.select(*keys, "daysonmarket", "description"), keys)
+        .withColumn("word", F.explode(words))
+        .groupBy(*keys, "word")
+        .agg(F.count("*").alias("word_count"), F.sum(days).alias("days_sum"))
+    )
 
-def join_top_words(
-    stats: DataFrame, words: DataFrame, keys: Sequence[str], keep_wordless: bool = False
+
+def summarise_tallies(
+    tallies: DataFrame,
+    keys: Sequence[str],
+    k: int = 3,
+    alphabetical: bool = False,
+    rounded: bool = True,
 ) -> DataFrame:
-    """Add ``top_words`` to the statistics. Groups without words are dropped, or get ``[]``."""
-    joined = stats.join(words, list(keys), "left" if keep_wordless else "inner")
-    return joined.withColumn("top_words", F.coalesce("top_words", F.array()))
+    """``listing_count``, ``avg_days`` and up to k ``top_words`` per group.
+
+    The words are listed from the commonest down, or alphabetically.
+    """
+    is_word = F.col("word") != LISTING_WORD
+    listing_count = F.sum(F.when(~is_word, F.col("word_count")))
+    avg_days = (rounded_mean_of if rounded else mean_of)(total("days_sum"), listing_count)
+    by_rank = F.sort_array(F.collect_list(F.when(is_word, F.struct("rank", "word"))))["word"]
+    return (
+        top_rows(tallies, keys, [is_word, F.desc("word_count"), "word"], k + 1)
+        .groupBy(*keys)
+        .agg(
+            listing_count.alias("listing_count"),
+            avg_days.alias("avg_days"),
+            (F.sort_array(by_rank) if alphabetical else by_rank).alias("top_words"),
+        )
+    )
+
+
+def _gathered(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each group's listings together, but split a hot group over several tasks.
+
+    With many groups, a task that reads listings in file order sees few repeats of a group and
+    word, and would shuffle a row for almost every word. The texts are far smaller than those rows.
+    """
+    # On the keys themselves, Spark would keep groups whole to spare the count its own shuffle.
+    return listings.withColumn("_hash", F.xxhash64(*keys)).hint("rebalance", "_hash").drop("_hash")

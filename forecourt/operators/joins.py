@@ -8,7 +8,7 @@ from forecourt.sources.workspace import stage
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many rows to a table with one row per key, safely if a key is hot.
+    """Join many rows to a table with one or a few rows per key, safely if a key is hot.
 
     Spark cannot split a skewed join whose other side comes straight from an aggregation, and it
     can only guess that side's size. Once the facts are staged, it broadcasts them if they are

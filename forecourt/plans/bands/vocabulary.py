@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.market import BANDS
 from forecourt.functions.words import TOKENIZERS, alpha_words, ascii_words, content_words
-from forecourt.operators.band_words import BAND, rank_words, word_counts
+from forecourt.operators.band_words import BAND, LISTING_WORD, rank_words, word_counts
 from forecourt.operators.cleaning import clean, needed_columns
 from forecourt.operators.cleaning_profiles import VALID_WITH_CITY
 from forecourt.operators.ranking import top_rows
@@ -67,11 +67,11 @@ def distinctive_band_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``lift`` says how much likelier the band is for a listing with the word than for any listing.
     """
-    # Every listing also holds the empty word, so the same pass counts the size of each band.
+    # With LISTING_WORD added to every listing, the same pass counts the size of each band.
     held = F.coalesce(F.array_distinct(alpha_words(F.col("description"))), F.array())
     counts = checkpoint(
         _descriptions_by_band(spark, data_dir)
-        .select("price_band", F.explode(F.array_append(held, "")).alias("word"))
+        .select("price_band", F.explode(F.array_append(held, LISTING_WORD)).alias("word"))
         .groupBy("word")
         .agg(
             F.count("*").alias("word_listings"),
@@ -82,9 +82,10 @@ def distinctive_band_words(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("band_listings") > 0)
     )
     share = F.col("band_listings") / F.col("word_listings")
-    bands = counts.where(F.col("word") == "").select("price_band", share.alias("band_share"))
+    is_word = F.col("word") != LISTING_WORD
+    bands = counts.where(~is_word).select("price_band", share.alias("band_share"))
     order = [share.desc(), F.desc("band_listings"), "word"]
-    words = counts.where(F.col("word") != "")
+    words = counts.where(is_word)
     return (
         top_rows(words, ["price_band"], order, DISTINCTIVE_WORDS, "word_rank")
         .join(bands, "price_band")

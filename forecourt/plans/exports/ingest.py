@@ -27,9 +27,10 @@ def ingest_exports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """
     if is_parquet(spark, source):
         csv = CsvLines.from_table(spark.read.schema(SCHEMAS["export_lines"]).parquet(source))
+        entries = _ledger_entries(csv, identity=FILE)
     else:
-        csv = CsvLines.from_folders(spark, [source])
-    entries = _ledger_entries(csv)
+        # A file's URI identifies it, through whichever folder it was reached.
+        entries = _ledger_entries(CsvLines.from_folders(spark, [source]), identity=["file_id"])
     (
         entries.hint("rebalance", "source")
         .sortWithinPartitions("source", "outcome")
@@ -67,7 +68,7 @@ def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_exports(spark, table_location(data_dir, "export_lines"), scratch_folder(spark))
 
 
-def _ledger_entries(csv: CsvLines) -> DataFrame:
+def _ledger_entries(csv: CsvLines, identity: list[str]) -> DataFrame:
     lines = parse(csv.parse(LISTING_FIELDS), VALID)
     is_skipped = F.col("line_kind") == "skipped"
     reason = F.when(~is_skipped, F.coalesce(shape_problem(), reject_reason(VALID)))
@@ -81,7 +82,7 @@ def _ledger_entries(csv: CsvLines) -> DataFrame:
     listing = F.struct(*values(LISTING_FIELDS, VALID))
     return lines.withColumn("reason", reason).select(
         # A digest makes a safe folder name from any file's name.
-        F.md5(F.to_json(F.struct(*FILE))).alias("source"),
+        F.md5(F.to_json(F.struct(*identity))).alias("source"),
         *FILE,
         "line_no",
         outcome.alias("outcome"),

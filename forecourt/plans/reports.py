@@ -96,10 +96,9 @@ class PriceBands(Report):
 
     def build(self, listings: DataFrame, scope: Sequence[str], store: Store) -> DataFrame:
         keys = [*scope, *band_words.BAND]
-        counts = band_words.word_counts(listings, keys, self.tokenizer)
-        words = band_words.top_words(counts, keys, self.word_count, self.alphabetical)
-        stats = band_words.band_stats(listings, keys)
-        return band_words.join_top_words(stats, words, keys, self.keep_wordless)
+        tallies = band_words.tally(listings, keys, self.tokenizer)
+        groups = band_words.summarise_tallies(tallies, keys, self.word_count, self.alphabetical)
+        return groups if self.keep_wordless else groups.where(F.size("top_words") > 0)
 
     def line(self) -> Column:
         return layouts.price_band_line()

@@ -28,18 +28,21 @@ MANIFEST_SCHEMA = "report string, row_count bigint, covered_count bigint"
 
 
 def publish_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Write each report to ``output/<name>``, then ``output/manifest``, and return the manifest.
+    """Write the three main reports and then their manifest, which is returned.
 
-    A finished report is stamped with the version of the input files. A run after a stop skips
-    the reports that bear the current stamp, while new input replaces them all. The manifest is
-    absent or empty as long as any report is being written.
+    Each finished folder is stamped with the version of the input files. A run after a stop skips
+    the reports that bear the current stamp; any other run replaces them all. The manifest is
+    absent or empty as long as a report is being written.
     """
     raw = read_listings(spark, source, REPORT_FIELDS)
     stamp = f"_input-{_input_version(spark, source)}"
+
+    def is_stamped(folder: str) -> bool:
+        return storage.exists(spark, subfolder(folder, stamp))
+
     manifest = subfolder(output, "manifest")
     folders = {name: subfolder(output, name, "report") for name in PUBLISHED}
-    stamps = {name: subfolder(folder, stamp) for name, folder in folders.items()}
-    pending = [name for name in PUBLISHED if not storage.exists(spark, stamps[name])]
+    pending = [name for name in folders if not is_stamped(folders[name]) or is_stamped(manifest)]
 
     def publish(name: str) -> None:
         log.info("Publishing %s", name)
@@ -51,7 +54,9 @@ def publish_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
     together(spark, *[partial(publish, name) for name in pending])
 
     entries = [_manifest_entry(name, spark.read.parquet(folders[name])) for name in folders]
-    return write_table(reduce(DataFrame.union, entries), manifest)
+    written = write_table(reduce(DataFrame.union, entries), manifest)
+    storage.write_note(spark, manifest, stamp, "")
+    return written
 
 
 def publish_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.words import alpha_words
-from forecourt.operators import band_words
-from forecourt.operators.band_words import BAND, add_up
+from forecourt.operators.band_words import BAND, BAND_COLUMNS, add_up, summarise_tallies, tally
 from forecourt.operators.chains import with_component
 from forecourt.operators.cleaning import clean
 from forecourt.operators.cleaning_profiles import ENGINES_PRICED, VALID_BANDS
@@ -15,7 +14,6 @@ from forecourt.operators.graph import with_group_and_size
 from forecourt.operators.model_groups import PROFILE_COLUMNS, profile_models
 from forecourt.operators.price_stats import STATS_COLUMNS, price_stats
 from forecourt.operators.tolerance import Nearness
-from forecourt.session import together
 from forecourt.sources.keyed_table import KeyedTable
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import MODEL
@@ -43,27 +41,17 @@ def keep_price_band_words(changes: DataFrame, output: str, every: str | None = N
     All word counts are stored, since any word can still reach the top. Only the groups that a
     batch adds to are ranked again.
     """
-    totals, counts, report = (
+    tallies, report = (
         KeyedTable(changes.sparkSession, subfolder(output, name), BAND)
-        for name in ("totals", "word_counts", "report")
+        for name in ("tallies", "report")
     )
 
     def apply(added: DataFrame, batch: int) -> None:
-        groups = checkpoint(band_words.band_totals(added))
-        new_counts = band_words.word_counts(added, BAND, alpha_words)
-        add_totals, add_counts = partial(add_up, keys=BAND), partial(add_up, keys=[*BAND, "word"])
-        together(
-            added.sparkSession,
-            lambda: totals.accumulate(batch, groups, add_totals),
-            lambda: counts.accumulate(batch, new_counts, add_counts, keys=groups),
-        )
-        avg_days = (F.col("days_sum") / F.col("listing_count")).alias("avg_days")
-        stats = totals.lookup(groups).select(*BAND, "listing_count", avg_days)
-        words = band_words.top_words(counts.lookup(groups), BAND)
-        rows = band_words.join_top_words(stats, words, BAND, keep_wordless=True)
-        report.replace(batch, groups, rows)
-
-    columns = ["change_id", *band_words.BAND_COLUMNS]
+        new = tally(added, BAND, alpha_words)
+        tallies.accumulate(batch, new, partial(add_up, keys=[*BAND, "word"]), keys=added)
+        report.replace(batch, added, summarise_tallies(tallies.lookup(added), BAND, rounded=False))
+
+    columns = ["change_id", *BAND_COLUMNS]
     adds = clean(changes.where(F.col("change_type") == "add"), columns, VALID_BANDS)
     run_batches(adds.dropDuplicates(["change_id"]), output, apply, every=every)
     return report.read()
