@@ -1,4 +1,4 @@
-"""The examples that models learn from, and the listings that are held out to judge them."""
+"""The examples that models learn from, and the listings that are held out to measure them."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -14,7 +14,7 @@ PRIOR_WEIGHT = 1e-6
 def mark_held_out(listings: DataFrame, first_day: date = HELD_OUT_FROM) -> DataFrame:
     """Replace the typed ``listed_date`` by ``held_out``: whether it is ``first_day`` or later.
 
-    Splitting by time judges a model as it will be used, on listings newer than any it has seen.
+    Splitting by time measures a model as it will be used, on listings newer than any it has seen.
     """
     held_out = (F.col("listed_date") >= first_day).eqNullSafe(True)
     return listings.withColumn("held_out", held_out).drop("listed_date")

@@ -24,9 +24,7 @@ MINI_BATCHES = 20
 TOPIC_SCHEMA = "topic int, top_words array<string>, listing_count bigint, weight double"
 
 
-def weigh_topics(
-    listings: DataFrame, group: str, topics: int = TOPICS, seed: int = 0
-) -> DataFrame:
+def weigh_topics(listings: DataFrame, group: str, topics: int = TOPICS, seed: int = 0) -> DataFrame:
     """Learn topics from the ``description`` column, and give one row per group and topic.
 
     ``top_words`` describe the topic. ``weight`` is its mean share in the ``listing_count``
@@ -48,8 +46,8 @@ def weigh_topics(
         learningOffset=1.0,
         optimizeDocConcentration=False,
     ).fit(documents)
-    described = model.describeTopics(TOPIC_WORDS).collect()
-    top_words = F.lit([[vocabulary[index] for index in row.termIndices] for row in sorted(described)])
+    described = sorted(model.describeTopics(TOPIC_WORDS).collect())
+    top_words = F.lit([[vocabulary[index] for index in row.termIndices] for row in described])
 
     shares = vector_to_array("topicDistribution")
     return (

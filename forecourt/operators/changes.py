@@ -114,7 +114,8 @@ def pair_with_removals(
     This is an as-of join done by one ordered scan, so no add meets any other removal.
     """
     # "add" sorts before "remove", so a removal at the very same instant still follows the add.
-    groups = OrderedGroups.of(events, LISTING, ["changed_at", "change_type", "change_id"], task_rows)
+    order = ["changed_at", "change_type", "change_id"]
+    groups = OrderedGroups.of(events, LISTING, order, task_rows)
     paired = groups.scan(removal=first_after(F.when(is_removal(), F.struct(*CHANGE_ORDER)))).rows
     elapsed = microseconds_between("changed_at", "removal.changed_at")
     return paired.where(~is_removal() & (elapsed <= within // MICROSECOND)).select(

@@ -49,7 +49,7 @@ def connected_components(
         if largest <= task_edges:
             break
         merges.append(checkpoint(_lowest_neighbours(edges, scope, seed=len(merges))))
-        edges = checkpoint(distinct_pairs(_contract(edges, merges[-1], scope), scope))
+        edges = checkpoint(distinct_pairs(_relabel(edges, merges[-1], scope), scope))
 
     labels = _label_remainder(edges, scope, tasks=total // task_edges + 1)
     for merge in reversed(merges):
@@ -85,7 +85,7 @@ def _lowest_neighbours(edges: DataFrame, scope: list[str], seed: int) -> DataFra
     return choices.groupBy(*scope, "node").agg(F.min(priority)["choice"].alias("component"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame, scope: list[str]) -> DataFrame:
+def _relabel(edges: DataFrame, merge: DataFrame, scope: list[str]) -> DataFrame:
     for end, other in (("src", "dst"), ("dst", "src")):
         joined = edges.join(merge.withColumnRenamed("node", end), [*scope, end])
         edges = joined.select(*scope, other, F.col("component").alias(end))

@@ -64,7 +64,9 @@ def closed_groups(profiles: DataFrame, nearness: Nearness) -> DataFrame:
     return groups.dropDuplicates([*nearness.scope, "members"])
 
 
-def neighbour_groups(profiles: DataFrame, nearness: Nearness, by_listing: bool = False) -> DataFrame:
+def neighbour_groups(
+    profiles: DataFrame, nearness: Nearness, by_listing: bool = False
+) -> DataFrame:
     """One group per model that has direct neighbours, holding them but not the model itself.
 
     ``by_listing`` weights the price by listings and ranks power by the best single listing.

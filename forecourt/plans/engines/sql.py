@@ -132,7 +132,8 @@ SIMILARITY_TOLERANCE_SWEEP = f"""
     {chains_of(f"(SELECT * REPLACE ({_PERCENTS} AS market) FROM {PROFILES})", "market / 100")},
     sizes AS (SELECT market, group_model, count(*) AS size FROM members GROUP BY ALL)
     SELECT tolerance_percent,
-           (SELECT count(*) FROM links WHERE market = tolerance_percent AND src < dst) AS pair_count,
+           (SELECT count(*) FROM links WHERE market = tolerance_percent AND src < dst)
+               AS pair_count,
            coalesce(sum(size), 0)::BIGINT AS linked_models, count(size) AS group_count,
            coalesce(max(size), 0) AS largest_group
     FROM (SELECT {_PERCENTS} AS tolerance_percent) LEFT JOIN sizes ON market = tolerance_percent

@@ -14,7 +14,7 @@ from forecourt.operators.model_groups import PROFILE_COLUMNS
 from forecourt.sources.csv_lines import FILE, CsvLines, has_arity, shape_problem
 from forecourt.sources.tables import read_table
 
-# One bit for each type that a value can have, in order of preference.
+# One bit for each type that a value can have, from the narrowest up.
 TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "boolean": 8}
 
 
@@ -65,7 +65,7 @@ def infer_column_types(csv: CsvLines) -> DataFrame:
 
 
 def compare_profiles(csv: CsvLines, profiles: Mapping[str, CleaningProfile]) -> DataFrame:
-    """Judge every record under all profiles in one pass, and give one row per profile.
+    """Test every record under all profiles in one pass, and give one row per profile.
 
     ``contested_kept`` counts the records that it keeps although another profile drops them, and
     ``contested_dropped`` the reverse. ``contested_reasons`` says why it drops those, as

@@ -120,7 +120,8 @@ CSV_MALFORMED_LINES = f"""
                 WHEN len(fields) < len(header) THEN 'short' ELSE 'long' END AS problem,
            len(fields)::INTEGER AS field_count, problem = 'short' AS passes_at_most,
            coalesce(list_has_all(header[:len(fields)],
-               ['model_name', 'horsepower', 'engine_displacement', 'price']), false) AS passes_enough
+               ['model_name', 'horsepower', 'engine_displacement', 'price']
+           ), false) AS passes_enough
     FROM {LINES} WHERE NOT is_skipped AND len(fields) IS DISTINCT FROM len(header)"""
 
 CSV_SCHEMA_INFERENCE = f"""
@@ -128,7 +129,8 @@ CSV_SCHEMA_INFERENCE = f"""
         SELECT DISTINCT folder, unnest(header) AS column_name FROM {FILES}
     ), cells AS (
         SELECT folder, unnest(header) AS column_name, unnest(fields) AS cell,
-               unnest(list_transform(header, lambda name, i: list_position(header, name) = i)) AS own
+               unnest(list_transform(header, lambda name, i: list_position(header, name) = i))
+                   AS own
         FROM {RECORDS} WHERE len(fields) = len(header)
     ), filled AS (
         SELECT folder, column_name, {trim("cell")} AS v, regexp_full_match(v, '{INTEGER}') AS whole

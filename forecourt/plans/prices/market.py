@@ -92,8 +92,8 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     price, q1, q3 = F.col("price"), F.col("q1"), F.col("q3")
     reach = OUTLIER_REACH * (q3 - q1)
     side = F.when(price < q1 - reach, "low").when(price > q3 + reach, "high")
-    judged = attach(listings, quartiles, MODEL_YEAR)
-    return judged.where(side.isNotNull()).select(*columns, q1, q3, side.alias("side"))
+    compared = attach(listings, quartiles, MODEL_YEAR)
+    return compared.where(side.isNotNull()).select(*columns, q1, q3, side.alias("side"))
 
 
 def price_by_model_year(spark: SparkSession, data_dir: str) -> DataFrame:

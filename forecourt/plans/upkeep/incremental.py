@@ -67,8 +67,9 @@ class BandStatsTable:
         """
         latest = stage(latest_changes(changes.drop("description")))
         retired = self._measure(listings.join(latest.select(LISTING), LISTING, "left_semi"))
+        entered = self._measure(latest.where(~is_removal()))
         count, days = F.col("listing_count"), F.col("days_sum")
-        both = self._measure(latest.where(~is_removal())).union(retired.select(*BAND, -count, -days))
+        both = entered.union(retired.select(*BAND, -count, -days))
         difference = checkpoint(add_up(both, BAND).where((count != 0) | (days != 0)))
         self._totals.accumulate(batch, difference, lambda rows: add_up(rows, BAND).where(count > 0))
 

@@ -85,7 +85,7 @@ def keep_deal_alerts(
 ) -> DataFrame:
     """Append offers far below the mean of their make, model and year to ``output/alerts``.
 
-    The means are taken from ``listings`` on the first run and stored, so that a restart judges
+    The means are taken from ``listings`` on the first run and stored, so that a restart treats
     changes just as the run before it did.
     """
     spark = changes.sparkSession

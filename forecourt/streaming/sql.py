@@ -64,9 +64,9 @@ STREAM_UPLOAD_INGEST = f"""
                     WHEN NOT list_has_all(header, {CAR_COLUMNS}) THEN 'missing_columns'
                     ELSE 'loaded' END AS status
         FROM {UPLOADS}
-    ), judged AS (
+    ), screened AS (
         SELECT upload_id, 'loaded' AS status, {IS_VALID} AND len(fields) <= len(header) AS is_good
         FROM {typed(UPLOAD_RECORDS)})
     SELECT upload_id, status, count(*) FILTER (is_good) AS loaded_count,
            count(*) FILTER (NOT is_good) AS rejected_count
-    FROM files LEFT JOIN judged USING (upload_id, status) GROUP BY upload_id, status"""
+    FROM files LEFT JOIN screened USING (upload_id, status) GROUP BY upload_id, status"""

@@ -23,11 +23,11 @@ def keep_uploads_loaded(uploads: DataFrame, output: str, every: str | None = Non
     """
     is_loaded = F.col("reason").isNull()
 
-    def apply(judged: DataFrame, batch: int) -> None:
+    def apply(screened: DataFrame, batch: int) -> None:
         tables = {
-            "listings": judged.where(is_loaded).select("upload_id", "record_no", "listing.*"),
-            "quarantine": judged.where(~is_loaded).drop("status", "listing"),
-            "uploads": judged.groupBy("upload_id", "status").agg(
+            "listings": screened.where(is_loaded).select("upload_id", "record_no", "listing.*"),
+            "quarantine": screened.where(~is_loaded).drop("status", "listing"),
+            "uploads": screened.groupBy("upload_id", "status").agg(
                 F.count_if(is_loaded).alias("loaded_count"),
                 F.count(F.when(~is_loaded, F.col("record_no"))).alias("rejected_count"),
             ),
@@ -36,9 +36,9 @@ def keep_uploads_loaded(uploads: DataFrame, output: str, every: str | None = Non
             partial(append_batch, rows, subfolder(output, name), batch)
             for name, rows in tables.items()
         ]
-        together(judged.sparkSession, *appends)
+        together(screened.sparkSession, *appends)
 
-    run_batches(_judge(uploads), output, apply, every=every)
+    run_batches(_screen(uploads), output, apply, every=every)
     return read_appended(uploads.sparkSession, subfolder(output, "uploads"))
 
 
@@ -48,7 +48,7 @@ def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_uploads_loaded(uploads, scratch_folder(spark))
 
 
-def _judge(uploads: DataFrame) -> DataFrame:
+def _screen(uploads: DataFrame) -> DataFrame:
     """A row per record and per unusable file, with either a typed ``listing`` or a ``reason``."""
     inspected = inspect_documents(uploads.select("upload_id", "content"), CAR_FIELDS)
     records = parse(explode_records(inspected, LISTING_FIELDS), VALID)

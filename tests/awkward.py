@@ -13,6 +13,7 @@ NUMBERS = [
     *["0", "-0", "-5", "+7", "2.", ".5", ".", "1.2.3", "2.5e4", "2.5E+3", "1e", "1e999", "0x1p3"],
     *["NaN", "inf", "Infinity", "12d", "12f", "1_000", "١٢", "12\n", "\xa012\u3000", "\x0012"],
 ]
+LONG_NAMES = ["x" * length for length in (50, 51, 100, 101)]
 SPELLINGS = {
     "listing_id": [None, -1, 2**63 - 1],
     "make_name": [*MISSING, "35.1 in", "35 in", "35. in", " 35 in", "35 in\n", "\tFord", "FORD"],
@@ -26,7 +27,7 @@ SPELLINGS = {
     "year": [*MISSING, *NUMBERS, "1899.9", "1900", "2025.9", "2026", "+2019", "02019", "2.019e3"],
     "horsepower": [*MISSING, *NUMBERS, "200 hp", "1,200"],
     "engine_displacement": [*MISSING, *NUMBERS, "2,000 cc"],
-    "city": [*MISSING, "St. Louis", " Reno", "Reno\n", "Łódź", "A×B", *["x" * n for n in (50, 51, 101)]],
+    "city": [*MISSING, "St. Louis", " Reno", "Reno\n", "Łódź", "A×B", *LONG_NAMES],
     "daysonmarket": [*MISSING, *NUMBERS, "2147483647", "2147483648", "-2147483648.5", "-0.5"],
     "description": [
         *MISSING,

@@ -97,7 +97,8 @@ def write_files(folder: Path, **contents: str) -> str:
 
 
 def text_lines(folder: Path) -> list[str]:
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    parts = sorted(folder.glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]
 
 
 def rows(df) -> list[tuple]:

@@ -28,8 +28,8 @@ def results(request, spark, folders):
         result = QUERIES[name](spark, folders[tables])
         return result.columns, result.collect()
 
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
-    return run_all(run, [(params["tables"], params["name"]) for params in selected])
+    selected = [item.callspec for item in request.session.items if item.parent is request.node]
+    return run_all(run, [(case.params["tables"], case.params["name"]) for case in selected])
 
 
 @pytest.mark.parametrize(("tables", "name"), CASES)

@@ -17,8 +17,8 @@ FOCUS = "Ford,Focus,10000,2020,120,2000"
 
 
 def test_field_count_rules(spark, tmp_path):
-    folder = write_files(tmp_path, one='a,b,c\n1,"x ""q"", y",3\na,b,c\n4,5\n6,7,8,9\n10\n11,"cut\n')
-    csv = CsvLines.from_folders(spark, [folder])
+    content = 'a,b,c\n1,"x ""q"", y",3\na,b,c\n4,5\n6,7,8,9\n10\n11,"cut\n'
+    csv = CsvLines.from_folders(spark, [write_files(tmp_path, one=content)])
     expected = {"exact": "1", "enough": "1 4 6", "at_most": "1 10 4", "any": "1 10 4 6"}
     for arity, kept in expected.items():
         records = csv.records(["a", "b"], arity, needed=["a", "b"])
@@ -59,8 +59,8 @@ def test_uniform_csv_with_line_breaks_and_inferred_types(spark, tmp_path):
     folder = write_files(tmp_path / "a", one='a, b\n1,"x\n""y"""\na, b\n2,\n')
     found = read_uniform_csv(spark, folder, multiline=True)
     assert (found.columns, rows(found)) == (["a", "b"], [("1", 'x\n"y"'), ("2", None)])
-    typed = read_uniform_csv(spark, write_files(tmp_path / "b", one="a,b\n1,2.5\n"), infer_types=True)
-    assert rows(typed) == [(1, 2.5)]
+    folder = write_files(tmp_path / "b", one="a,b\n1,2.5\n")
+    assert rows(read_uniform_csv(spark, folder, infer_types=True)) == [(1, 2.5)]
 
 
 def test_dealer_files_from_a_folder(spark, tmp_path):
@@ -77,10 +77,11 @@ def test_dealer_files_from_a_folder(spark, tmp_path):
 
 
 def test_unusable_datasets_are_named_and_stale_reports_vanish(spark, tmp_path, caplog):
+    yearless = HEADER.replace("year", "age")
     datasets = {
         "ok": write_files(tmp_path / "a", one=f'{HEADER}\n{FOCUS}\nKia,"Rio\n'),
         "empty": write_files(tmp_path / "b", one=HEADER),
-        "missing_columns": write_files(tmp_path / "c", one=f"{HEADER.replace('year', 'age')}\n{FOCUS}"),
+        "missing_columns": write_files(tmp_path / "c", one=f"{yearless}\n{FOCUS}"),
         "no_valid_rows": write_files(tmp_path / "d", one=f"{HEADER}\nFord"),
         "missing": str(tmp_path / "e"),
     }
@@ -104,7 +105,7 @@ def test_checking_datasets_of_which_none_exists(spark, tmp_path):
 
 def test_loading_a_file_again_replaces_only_its_rows(spark, tmp_path):
     output = str(tmp_path / "out")
-    first = write_files(tmp_path / "a", one=f"{HEADER}\n{FOCUS}\nKia\n{FOCUS.replace('2020', '19')}")
+    first = write_files(tmp_path / "a", one=f"{HEADER}\n{FOCUS}\nKia\nKia,Rio,9,19,90,1200")
     ingest_exports(spark, first, output)
     assert rows(quarantined_lines(spark, output)["outcome", "reason"]) == [
         ("malformed", "short"),

@@ -22,7 +22,7 @@ from tests.support import listing, rows, run_sql, write_tables
 def folder(tmp_path_factory, data_root):
     """Real rows, and a hot model with more vehicles, prices and words than a sketch can hold."""
     hot = [
-        listing(vin=f"{n:017}", price=str(1 + n * 7 % 19_001), description=f"rare{n} w{n % 700} car")
+        listing(vin=f"{n:017}", price=str(1 + n * 7 % 19_001), description=f"r{n} w{n % 700} car")
         for n in range(30_000)
     ]
     listings = awkward.added_to(data_root / "sf0.01")["listings"] + hot
@@ -31,8 +31,8 @@ def folder(tmp_path_factory, data_root):
 
 @pytest.fixture(scope="module")
 def prices(folder):
-    statement = f"SELECT make_name, model_name, list(price ORDER BY price) FROM {valid()} GROUP BY ALL"
-    return {(make, model): found for make, model, found in run_sql(statement, folder)[1]}
+    statement = f"SELECT make_name, model_name, list(price) FROM {valid()} GROUP BY ALL"
+    return {(make, model): sorted(found) for make, model, found in run_sql(statement, folder)[1]}
 
 
 def test_any_rows_are_whole_rows_of_the_report(spark, folder):
@@ -52,13 +52,15 @@ def test_quantiles_are_within_one_percent_of_their_position(spark, folder, price
 
 def test_distinct_vehicles_are_within_five_percent(spark, folder, tmp_path):
     statement = f"""
-        SELECT make_name, date_trunc('month', try_cast(listed_date AS DATE))::DATE AS listed, list(vin)
-        FROM {valid()} WHERE length(vin) = 17 AND listed_date LIKE '____-__-__' AND listed IS NOT NULL
+        SELECT make_name, date_trunc('month', try_cast(listed_date AS DATE))::DATE AS listed,
+               list(vin)
+        FROM {valid()}
+        WHERE length(vin) = 17 AND listed_date LIKE '____-__-__' AND listed IS NOT NULL
         GROUP BY ALL"""
     vins = {(make, month): found for make, month, found in run_sql(statement, folder)[1]}
 
     def between(make, first, last):
-        months = [found for key, found in vins.items() if key[0] == make and first <= key[1] <= last]
+        months = [vins[key] for key in vins if key[0] == make and first <= key[1] <= last]
         return pytest.approx(len(set().union(*months)), rel=0.05, abs=2)
 
     assert rows(estimates.approx_distinct_vehicles(spark, folder)) == [

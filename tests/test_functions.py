@@ -87,7 +87,8 @@ def test_trimming_a_long_inner_gap_is_fast(spark):
 
 
 def test_market_rules(spark):
-    bands = {19999.99: ["low"], 20000: ["medium"], 50000: ["medium"], 50000.01: ["high"], None: [None]}
+    bands = {19999.99: ["low"], 20000: ["medium"], 50000: ["medium"], 50000.01: ["high"]}
+    bands[None] = [None]
     assert evaluate(spark, bands, price_band(F.col("value")), kind="double") == bands
     names = {
         "San José": [True, True, False],
@@ -152,10 +153,8 @@ def test_csv_text_survives_a_trip_through_a_writer(spark, generator):
 
 def test_means_are_exact_in_any_partitioning(spark):
     generator = random.Random(1)
-    groups = {
-        key: [Decimal(generator.randrange(-(10**7), 10**8)) / 100 for _ in range(2)] * (key % 40 + 1)
-        for key in range(300)
-    }
+    cents = [Decimal(generator.randrange(-(10**7), 10**8)) / 100 for _ in range(301)]
+    groups = {key: cents[key : key + 2] * (key % 40 + 1) for key in range(300)}
     records = [(key, float(value)) for key, values in groups.items() for value in values]
     table = frame(spark, records, "key int, value double").repartition(7)
     found = table.groupBy("key").agg(exact_sum("value"), mean("value"), mean("value", True))

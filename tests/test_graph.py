@@ -31,7 +31,8 @@ def test_a_long_chain_a_hub_and_many_pairs(spark, task_edges):
     scoped = [(1, *edge) for edge in edges] + [(2, chain[0], star[0])]
     groups = [(1, group) for group in (chain, star, *pairs)] + [(2, [chain[0], star[0]])]
 
-    labels = connected_components(frame(spark, scoped, f"graph int, {EDGES}"), ["graph"], task_edges)
+    table = frame(spark, scoped, f"graph int, {EDGES}")
+    labels = connected_components(table, ["graph"], task_edges)
     found = with_group_and_size(labels, "node", "first", ["graph"])
     expected = [(graph, node, min(group), len(group)) for graph, group in groups for node in group]
     assert rows(found) == sorted(expected)

@@ -1,4 +1,4 @@
-"""The learned models, judged on held-out listings."""
+"""The learned models, measured on held-out listings."""
 
 import random
 

@@ -53,7 +53,9 @@ BAND_LINES = {
         "Reno | 2020 | low | num=2 | avg_days=5.0 | top3=['car', 'the', 'and']",
         "Reno | 2020 | medium | num=2 | avg_days=40.0 | top3=[]",
     ],
-    "model_stats": ["Ford Focus | count=6 | min=5000.0 | max=50000.01 | avg=25833.33 | years=[2020]"],
+    "model_stats": [
+        "Ford Focus | count=6 | min=5000.0 | max=50000.01 | avg=25833.33 | years=[2020]"
+    ],
 }
 
 # Each group as its name, members, mean price and most powerful member.
@@ -133,7 +135,8 @@ def test_missing_columns_stop_the_job_before_it_writes(spark, tmp_path):
 
 def test_command_line_from_csv_to_text(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr("forecourt.cli.build_session", lambda: spark)
-    source = write_files(tmp_path / "in", one='year,price,model_name,make_name\n2020,"$2,000,000",X,Y')
+    content = 'year,price,model_name,make_name\n2020,"$2,000,000",X,Y'
+    source = write_files(tmp_path / "in", one=content)
     command = ["report", "model_stats", "--input", source, "--output", str(tmp_path), "--text"]
     assert main(command) == 1
     assert main([*command, "--profile", "stats_uncapped"]) == 0

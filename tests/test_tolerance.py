@@ -43,7 +43,9 @@ def is_near(base, other, nearness: Nearness) -> bool:
     def within(a, b):
         return all(abs(a[axis] - b[axis]) / a[axis] <= nearness.tolerance for axis in (2, 3))
 
-    return base[0] == other[0] and (within(base, other) or nearness.either_way and within(other, base))
+    if base[0] != other[0]:
+        return False
+    return within(base, other) or (nearness.either_way and within(other, base))
 
 
 def hops_from(start, points) -> dict[int, int]:
@@ -141,6 +143,7 @@ def test_hops_equal_a_breadth_first_search(spark, task_rows):
     points = scatter(5, 60, spread=1.3)
     starts = [points[90], points[-8]]
     members = with_component(frame(spark, points, SCHEMA), NEARNESS)
-    found = with_hops(members, F.col("id").isin([start[1] for start in starts]), NEARNESS, task_rows)
+    is_start = F.col("id").isin([start[1] for start in starts])
+    found = with_hops(members, is_start, NEARNESS, task_rows)
     expected = hops_from(starts[0], points) | hops_from(starts[1], points)
     assert dict(found["id", "hops"].collect()) == expected and max(expected.values()) > 2

@@ -91,7 +91,7 @@ def test_repeating_a_refresh_changes_nothing(spark, tmp_path):
         assert rows(table.read()) == [("Elko", 2020, "low", 1, 10), ("Reno", 2020, "high", 1, 10)]
 
 
-def test_publishing_resumes_after_a_stop_and_starts_over_for_new_input(spark, tmp_path, monkeypatch):
+def test_publishing_resumes_after_a_stop_but_not_for_new_input(spark, tmp_path, monkeypatch):
     source, output = str(tmp_path / "listings.parquet"), tmp_path / "out"
     write_report = publishing.write_report
     written, failing = [], ["model_stats"]
@@ -111,7 +111,11 @@ def test_publishing_resumes_after_a_stop_and_starts_over_for_new_input(spark, tm
     failing.clear()
     manifest = rows(publishing.publish_reports(spark, source, str(output)))
     assert written == ["model_stats"]
-    assert manifest == [("model_stats", 2, 2), ("price_band_report", 1, 2), ("similar_components", 1, 2)]
+    assert manifest == [
+        ("model_stats", 2, 2),
+        ("price_band_report", 1, 2),
+        ("similar_components", 1, 2),
+    ]
 
     write_tables(tmp_path, listings=[listing()])
     failing.extend(publishing.PUBLISHED)
