@@ -21,7 +21,7 @@ from forecourt.operators.tolerance import Nearness, near_join
 from forecourt.sources.workspace import checkpoint
 
 # A component of up to this many rows is searched by one task.
-TASK_ROWS = 4_000
+TASK_ROWS = 100_000
 
 
 def outlines(rows: DataFrame, nearness: Nearness) -> DataFrame:
@@ -30,8 +30,7 @@ def outlines(rows: DataFrame, nearness: Nearness) -> DataFrame:
     Each input partition is thinned alone first, so a crowded clique never meets in one task.
     """
     positions = rows.where(nearness.is_comparable()).select(
-        *nearness.scope,
-        *nearness.features,
+        *nearness.position,
         nearness.clique().alias("clique"),
         F.spark_partition_id().alias("share"),
     )
@@ -111,7 +110,7 @@ def _search_in_tasks(rows: DataFrame, component: list[str], nearness: Nearness)
 
 
 def _search_by_joins(rows: DataFrame, nearness: Nearness) -> DataFrame:
-    position = [*nearness.scope, *nearness.features]
+    position = nearness.position
     hops = F.col("hops")
     known = checkpoint(rows.groupBy(position).agg(F.min(hops).alias("hops")))
     level = 0

@@ -38,18 +38,14 @@ def component_roots(ends: np.ndarray) -> np.ndarray:
     return root
 
 
-def hop_counts(positions: np.ndarray, is_start: np.ndarray, tolerance: float) -> np.ndarray:
-    """The fewest links from a start to each position; -1 where there is no chain."""
-    hops = np.where(is_start, 0, -1).astype(np.int32)
-    level = 0
-    while (hops == level).any():
-        waiting = np.flatnonzero(hops < 0)
-        here, there = positions[hops == level, None], positions[None, waiting]
-        gap = np.abs(here - there)
-        links = (gap / here <= tolerance).all(axis=2) | (gap / there <= tolerance).all(axis=2)
-        level += 1
-        hops[waiting[links.any(axis=0)]] = level
-    return hops
+def from_probe(probe: np.ndarray, _point: np.ndarray) -> np.ndarray:
+    """Measure a difference against the probe's value."""
+    return probe
+
+
+def from_point(_probe: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """Measure a difference against the point's value."""
+    return point
 
 
 class Boxes:
@@ -58,9 +54,14 @@ class Boxes:
     The ranges are found by bisecting with the exact test, so no point is lost on a boundary.
     """
 
-    def __init__(self, probes: np.ndarray, points: np.ndarray, is_near: Callable):
+    def __init__(
+        self, probes: np.ndarray, points: np.ndarray, tolerance: float, base: Callable = from_probe
+    ):
         ascending = np.sort(points, axis=0)
 
+        def is_near(value: np.ndarray) -> np.ndarray:
+            return np.abs(probes - value) / base(probes, value) <= tolerance
+
         def count_while(test: Callable) -> np.ndarray:
             counts = np.zeros(probes.shape, dtype=np.int64)
             for bit in reversed(range(len(points).bit_length())):
@@ -69,8 +70,12 @@ class Boxes:
             return counts
 
         self.ranks = points.argsort(axis=0).argsort(axis=0)
-        self.low = count_while(lambda value: (value < probes) & ~is_near(probes, value))
-        self.high = count_while(lambda value: (value < probes) | is_near(probes, value))
+        self.low = count_while(lambda value: (value < probes) & ~is_near(value))
+        self.high = count_while(lambda value: (value < probes) | is_near(value))
+
+    def counts(self) -> np.ndarray:
+        """The number of points in each box."""
+        return self.sums(np.ones((len(self.ranks), 1)))[:, 0]
 
     def sums(self, weights: np.ndarray) -> np.ndarray:
         """The summed weights of the points in each box.
@@ -94,7 +99,7 @@ class Boxes:
     def first_distinct(self, items: np.ndarray, k: int) -> np.ndarray:
         """The first k points in each box that have different items, padded with -1."""
         found = np.full((len(self.low), k), -1)
-        unseen = self.sums(np.ones((len(items), 1)))[:, 0]
+        unseen = self.counts()
         for start in range(0, len(items), CHUNK_POINTS):
             boxes = np.flatnonzero((found[:, -1] < 0) & (unseen > 0))
             chunk = slice(start, start + CHUNK_POINTS)
@@ -106,3 +111,15 @@ class Boxes:
                 found[boxes[fills], slot] = start + inside[fills].argmax(axis=1)
                 inside &= items[chunk] != items[found[boxes, slot], None]
         return found
+
+
+def hop_counts(positions: np.ndarray, is_start: np.ndarray, tolerance: float) -> np.ndarray:
+    """The fewest links from a start to each position; -1 where there is no chain."""
+    hops = np.where(is_start, 0, -1).astype(np.int32)
+    level = 0
+    while (hops == level).any():
+        waiting, frontier = np.flatnonzero(hops < 0), positions[hops == level]
+        level += 1
+        for base in (from_probe, from_point):
+            hops[waiting[Boxes(positions[waiting], frontier, tolerance, base).counts() > 0]] = level
+    return hops

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.kernels import Boxes, codes, matrix
+from forecourt.operators.kernels import Boxes, codes, from_point, from_probe, matrix
 from forecourt.operators.ranking import top_rows
 from forecourt.operators.tolerance import Nearness
 from forecourt.sources.workspace import stage
@@ -36,24 +36,20 @@ def totals_near(
     **limits: int,
 ) -> DataFrame:
     """Each probe with the sums of some columns over the points near it."""
-    features, either_way = nearness.features, nearness.either_way
+    boxes, either_way = _box_finder(nearness.features), nearness.either_way
 
     def search(asked: pa.Table, offered: pa.Table) -> tuple[np.ndarray, dict]:
-        tolerance = asked["tolerance"][0].as_py()
-
         def sums(base: Callable) -> np.ndarray:
-            positions = matrix(asked, features), matrix(offered, features)
-            boxes = Boxes(*positions, lambda a, b: np.abs(a - b) / base(a, b) <= tolerance)
-            return boxes.sums(matrix(offered, measures))
+            return boxes(asked, offered, base).sums(matrix(offered, measures))
 
-        totals = sums(lambda probe, _: probe)
+        totals = sums(from_probe)
         if either_way:
             # Add what is near from the point's side, less what is near from both sides.
-            totals += sums(lambda _, point: point) - sums(np.minimum)
+            totals += sums(from_point) - sums(np.minimum)
         return np.arange(len(asked)), dict(zip(measures, totals.T))
 
     found = _candidates(probes, points, nearness, measures, search, **limits)
-    return found.groupBy(*nearness.scope, *features).agg(*[F.sum(m).alias(m) for m in measures])
+    return found.groupBy(nearness.position).agg(*[F.sum(name).alias(name) for name in measures])
 
 
 def cheapest_near(
@@ -71,19 +67,16 @@ def cheapest_near(
     """
     if nearness.either_way:
         raise ValueError("the cheapest items are only defined with the probe as the base")
-    features = nearness.features
+    boxes = _box_finder(nearness.features)
 
     def search(asked: pa.Table, offered: pa.Table) -> tuple[np.ndarray, dict]:
-        tolerance = asked["tolerance"][0].as_py()
         offered = offered.sort_by([(price, "ascending"), (item, "ascending")])
-        positions = matrix(asked, features), matrix(offered, features)
-        boxes = Boxes(*positions, lambda a, b: np.abs(a - b) / a <= tolerance)
-        found = boxes.first_distinct(codes(offered, [item]), k)
+        found = boxes(asked, offered, from_probe).first_distinct(codes(offered, [item]), k)
         chosen = offered.take(found[found >= 0])
         return np.nonzero(found >= 0)[0], {price: chosen[price], item: chosen[item]}
 
     found = _candidates(probes, points, nearness, [price, item], search, **limits)
-    return cheapest_items(found, [*nearness.scope, *features], price, item, k)
+    return cheapest_items(found, nearness.position, price, item, k)
 
 
 def cheapest_items(
@@ -94,6 +87,14 @@ def cheapest_items(
     return top_rows(lowest, keys, [price, item], k)
 
 
+def _box_finder(features: Sequence[str]) -> Callable[..., Boxes]:
+    def boxes(asked: pa.Table, offered: pa.Table, base: Callable) -> Boxes:
+        tolerance = asked["tolerance"][0].as_py()
+        return Boxes(matrix(asked, features), matrix(offered, features), tolerance, base)
+
+    return boxes
+
+
 def _candidates(
     probes: DataFrame,
     points: DataFrame,

@@ -43,6 +43,11 @@ class Nearness:
         if not isinstance(self.tolerance, Column) and not 0.0001 <= self.tolerance <= 0.5:
             raise ValueError(f"the tolerance must be from 0.0001 to 0.5, not {self.tolerance}")
 
+    @property
+    def position(self) -> list[str]:
+        """The columns that decide what a row is near: its scope and its features."""
+        return [*self.scope, *self.features]
+
     def holds(self, base: Column, other: Column) -> Column:
         """Whether one struct of features is near another."""
         forward = self._within(base, other)

@@ -47,16 +47,23 @@ def top_words_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenizer_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word of every description, with its count under each of the three tokenizers."""
+    """Every word of every description, with its count under each of the three tokenizers.
+
+    No word spans a space, so the texts are cut at spaces once, and the tokenizers then run only on
+    the distinct pieces.
+    """
     texts = spread(read_table(spark, data_dir, "listings").select("description"))
-    splits = [tokenizer(F.col("description")) for tokenizer in TOKENIZERS.values()]
+    pieces = texts.select(F.explode(F.split("description", " ")).alias("piece"))
+    splits = [tokenizer(F.col("piece")) for tokenizer in TOKENIZERS.values()]
     counts = [
-        F.count_if(F.col("tokenizer") == number).alias(f"{name}_count")
+        F.sum(F.when(F.col("rule") == number, F.col("count")).otherwise(0)).alias(f"{name}_count")
         for number, name in enumerate(TOKENIZERS)
     ]
     return (
-        texts.select(F.posexplode(F.array(*splits)).alias("tokenizer", "words"))
-        .select("tokenizer", F.explode("words").alias("word"))
+        pieces.groupBy("piece")
+        .count()
+        .select("count", F.posexplode(F.array(*splits)).alias("rule", "words"))
+        .withColumn("word", F.explode("words"))
         .groupBy("word")
         .agg(*counts)
     )

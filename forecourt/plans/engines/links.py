@@ -52,7 +52,7 @@ def similarity_tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     percent = "tolerance_percent"
     percents = F.explode(F.lit(list(SWEEP_PERCENTS))).alias(percent)
     nearness = Nearness(tolerance=F.col(percent) / 100, scope=(percent,), either_way=True)
-    position = [percent, *nearness.features]
+    position = nearness.position
     models = model_profiles(spark, data_dir).select(percents, *nearness.features)
     engines = checkpoint(models.groupBy(position).count())
     # Each model counts itself among those near it, and each pair is counted from both its ends.

@@ -20,7 +20,7 @@ def value_against_comparables(listings: DataFrame) -> DataFrame:
     Listings are reduced to their distinct engines first, so popular cars cost no more than rare.
     """
     nearness = Nearness(ENGINE, scope=("city", "year"))
-    position = [*nearness.scope, *ENGINE]
+    position = nearness.position
     engines = stage(
         listings.groupBy(position).agg(
             F.count("*").alias("offer_count"), F.sum("price").alias("price_sum")
@@ -49,7 +49,7 @@ def match_searches(searches: DataFrame, listings: DataFrame, k: int = MATCHES) -
     for the same engine in the same city share one answer.
     """
     nearness = Nearness(ENGINE, scope=("city",))
-    position = ["city", *ENGINE]
+    position = nearness.position
     identified = listings.where(F.col("listing_id").isNotNull())
     offers = stage(cheapest_items(identified, position, "price", "listing_id", k))
     wanted = searches.select(position).distinct()

@@ -16,7 +16,7 @@ from forecourt.operators.cleaning_profiles import VALID, CleaningProfile
 from forecourt.plans import reports
 from forecourt.session import together
 from forecourt.sources import storage
-from forecourt.sources.csv_lines import FILE, CsvLines, has_arity
+from forecourt.sources.csv_lines import FILE, CsvLines, has_arity, restore_folders
 from forecourt.sources.listings import require_columns
 from forecourt.sources.sinks import write_table
 from forecourt.sources.storage import subfolder
@@ -152,8 +152,8 @@ def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_datasets(spark: SparkSession, data_dir: str, root: str) -> dict[str, str]:
     """Unpack a data folder's archived exports into CSV files, and say where each dataset lies."""
     folder_of = dict(read_table(spark, data_dir, "datasets").collect())
-    archive = CsvLines.from_table(read_table(spark, data_dir, "export_lines"))
-    location_of = archive.write_folders(sorted(set(folder_of.values())), root)
+    archive = read_table(spark, data_dir, "export_lines")
+    location_of = restore_folders(archive, sorted(set(folder_of.values())), root)
     return {label: location_of[folder] for label, folder in folder_of.items()}
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.csv_text import unquoted
-from forecourt.functions.numbers import INTEGER, to_number
+from forecourt.functions.numbers import INTEGER, NUMBER, to_number
 from forecourt.functions.text import SPACE, matches, trimmed
 from forecourt.operators.cleaning import parse, reject_reason
 from forecourt.operators.cleaning_profiles import PROFILES, CleaningProfile
@@ -129,13 +129,14 @@ def _type_bits(value: Column) -> Column:
     """The bits of the types that a value fits; null for null."""
     as_int, as_bigint, as_double, as_boolean = TYPE_BITS.values()
     integer = F.when(matches(value, f"{SPACE}*+{INTEGER}{SPACE}*+"), trimmed(value))
-    number_bits = (
-        F.when(integer.try_cast("int").isNotNull(), as_int | as_bigint | as_double)
-        .when(integer.try_cast("bigint").isNotNull(), as_bigint | as_double)
-        .otherwise(as_double)
-    )
+    # The first three tests settle nearly every value without converting it.
     return (
-        F.when(to_number(value).isNotNull(), number_bits)
-        .when(matches(value, f"{SPACE}*+(?i:true|false){SPACE}*+"), as_boolean)
+        F.when(~matches(value, f"{SPACE}*+(?:{NUMBER}|(?i:true|false)){SPACE}*+"), 0)
+        .when(matches(value, r"-?[0-9]{1,9}\.[0-9]*+"), as_double)
+        .when(matches(value, "-?[0-9]{1,9}"), as_int | as_bigint | as_double)
+        .when(~value.rlike("[0-9]"), as_boolean)
+        .when(integer.try_cast("int").isNotNull(), as_int | as_bigint | as_double)
+        .when(integer.try_cast("bigint").isNotNull(), as_bigint | as_double)
+        .when(to_number(value).isNotNull(), as_double)
         .when(value.isNotNull(), 0)
     )

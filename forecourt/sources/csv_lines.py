@@ -21,6 +21,7 @@ from forecourt.sources.workspace import stage
 
 FILE = ["folder", "file_id"]
 SCAN_SCHEMA = "folder string, file_id string, offset bigint, value string"
+LINES_PER_FILE = 100_000
 
 
 @dataclass(frozen=True)
@@ -29,8 +30,7 @@ class CsvLines:
 
     Attributes:
         lines: ``folder``, ``file_id``, ``line_no`` and ``line``, header lines included.
-        headers: one row per file with its ``header_line``, the names in it as ``header``, and
-            its ``line_count``.
+        headers: one row per file, with its ``header_line`` and the names in it as ``header``.
     """
 
     lines: DataFrame
@@ -39,7 +39,7 @@ class CsvLines:
     @classmethod
     def from_table(cls, lines: DataFrame) -> CsvLines:
         """Lines archived in a table, where a file's lowest ``line_no`` is its header."""
-        return cls(lines, _headers(lines, F.col("line_no")))
+        return cls(lines, _headers(lines, "line_no"))
 
     @classmethod
     def from_folders(cls, spark: SparkSession, locations: Iterable[str]) -> CsvLines:
@@ -56,8 +56,7 @@ class CsvLines:
             *FILE, F.lit(None).cast("long").alias("line_no"), line.alias("line"), "offset"
         )
         in_order = lines.withColumn("row_id", F.monotonically_increasing_id())
-        headers = _headers(in_order, F.when(F.col("offset") == 0, F.col("row_id")))
-        return cls(lines.drop("offset"), headers)
+        return cls(lines.drop("offset"), _headers(in_order.where(F.col("offset") == 0), "row_id"))
 
     def parse(
         self, columns: Sequence[str] = (), positions: Mapping[str, int] | None = None
@@ -104,42 +103,40 @@ class CsvLines:
         """The lines that are records and whose number of fields passes ``has_arity``."""
         return self.parse(columns).where(has_arity(arity, needed))
 
-    def write_folders(
-        self, folders: Sequence[str], root: str, lines_per_file: int = 250_000
-    ) -> dict[str, str]:
-        """Restore archived folders as CSV files under ``root``, and say where each now lies.
 
-        A long file becomes several, each starting with its header, so that no task writes it
-        alone. A folder without lines gets a location that does not exist.
-        """
-        files = self.headers.where(F.col("folder").isin(list(folders))).select(
-            *FILE,
-            "header_line",
-            F.ceil(F.col("line_count") / lines_per_file).alias("parts"),
-        )
-        heads = files.select(
-            *FILE,
-            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-            F.lit(None).cast("long").alias("line_no"),
-            F.col("header_line").alias("line"),
-        )
-        bodies = (
-            self.lines.join(files, FILE)
-            .where(F.col("line") != F.col("header_line"))
-            .select(*FILE, F.pmod(F.xxhash64("line_no"), "parts").alias("part"), "line_no", "line")
-        )
-        folder_no = F.array_position(F.lit(list(folders)).cast("array<string>"), F.col("folder"))
-        target = ["folder_no", "file_id", "part"]
-        (
-            heads.union(bodies)
-            .withColumn("folder_no", folder_no)
-            .repartition(*target)
-            .sortWithinPartitions(*target, F.asc_nulls_first("line_no"))
-            .select(*target, "line")
-            .write.partitionBy(*target)
-            .text(root, lineSep="\r\n")
-        )
-        return {name: subfolder(root, f"folder_no={no}") for no, name in enumerate(folders, 1)}
+def restore_folders(
+    archive: DataFrame, folders: Sequence[str], root: str, lines_per_file: int = LINES_PER_FILE
+) -> dict[str, str]:
+    """Write folders of a table of archived lines as CSV files, and say where each now lies.
+
+    A long file becomes several, each starting with its header, so that no task writes it alone.
+    ``root`` must be new. A folder without lines gets a location that does not exist.
+    """
+    lines = archive.where(F.col("folder").isin(list(folders)))
+    files = _headers(lines, "line_no", F.ceil(F.count("*") / lines_per_file).alias("parts"))
+    heads = files.select(
+        *FILE,
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        F.lit(None).cast("long").alias("line_no"),
+        F.col("header_line").alias("line"),
+    )
+    bodies = (
+        lines.join(files, FILE)
+        .where(F.col("line") != F.col("header_line"))
+        .select(*FILE, F.pmod(F.xxhash64("line_no"), "parts").alias("part"), "line_no", "line")
+    )
+    folder_no = F.array_position(F.lit(list(folders)).cast("array<string>"), F.col("folder"))
+    target = ["folder_no", "file_id", "part"]
+    (
+        heads.union(bodies)
+        .withColumn("folder_no", folder_no)
+        .repartition(*target)
+        .sortWithinPartitions(*target, F.asc_nulls_first("line_no"))
+        .select(*target, "line")
+        .write.partitionBy(*target)
+        .text(root, lineSep="\r\n")
+    )
+    return {name: subfolder(root, f"folder_no={no}") for no, name in enumerate(folders, 1)}
 
 
 def has_arity(rule: str, needed: Sequence[str] = ()) -> Column:
@@ -178,9 +175,7 @@ def _scan(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _headers(lines: DataFrame, order: Column) -> DataFrame:
+def _headers(lines: DataFrame, order: str, *others: Column) -> DataFrame:
     """One row per file. It is staged, so that Spark broadcasts it if its true size allows."""
-    files = lines.groupBy(*FILE).agg(
-        F.min_by("line", order).alias("header_line"), F.count("*").alias("line_count")
-    )
+    files = lines.groupBy(*FILE).agg(F.min_by("line", order).alias("header_line"), *others)
     return stage(files.withColumn("header", header_names(F.col("header_line"))))

@@ -12,6 +12,9 @@ from forecourt.sources.tables import SCHEMAS, table_location
 # A backlog is worked off in batches of about this much input per core.
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
+# By default Spark ignores a file that is a week older than the newest it has seen.
+OLDEST_FILE = "36500d"
+
 
 def read_stream(
     spark: SparkSession, location: str, table: str, files_per_batch: int | None = None
@@ -20,7 +23,7 @@ def read_stream(
 
     The location is a folder that files are added to, or a single file.
     """
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", OLDEST_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

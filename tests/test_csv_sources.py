@@ -8,7 +8,7 @@ from forecourt.plans.exports.datasets import check_folders, write_dataset_report
 from forecourt.plans.exports.ingest import ingest_exports, loaded_listings, quarantined_lines
 from forecourt.plans.exports.uploads import scan_dealer_files
 from forecourt.plans.reports import MODEL_STATS
-from forecourt.sources.csv_lines import CsvLines
+from forecourt.sources.csv_lines import CsvLines, restore_folders
 from forecourt.sources.listings import MissingColumnsError, read_listings, read_uniform_csv
 from tests.support import frame, rows, write_files
 
@@ -48,7 +48,7 @@ def test_restored_files_hold_the_archived_records(spark, tmp_path):
     lines = ["n,text", *[f"{n},ends in\r" for n in range(40)], "n,text"]
     table = frame(spark, [("a/b", 7, *numbered) for numbered in enumerate(lines)], "export_lines")
     archive = CsvLines.from_table(table)
-    folders = archive.write_folders(["a/b"], str(tmp_path / "csv"), lines_per_file=10)
+    folders = restore_folders(table, ["a/b"], str(tmp_path / "csv"), lines_per_file=10)
     restored = CsvLines.from_folders(spark, folders.values())
     assert restored.headers.count() == 5
     before, after = (rows(csv.records(["n", "text"])["n", "text"]) for csv in (archive, restored))

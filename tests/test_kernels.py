@@ -25,7 +25,7 @@ def test_boxes_equal_all_pairs(size, seed):
     weights, items = random.integers(0, 99, (size, 2)), random.integers(0, 9, size)
     inside = is_near(probes[:, None], points).all(axis=2)
 
-    boxes = Boxes(probes, points, is_near)
+    boxes = Boxes(probes, points, tolerance=0.1)
     assert (boxes.sums(weights) == inside @ weights).all()
     for found, members in zip(boxes.first_distinct(items, 8), map(np.flatnonzero, inside)):
         firsts = np.sort(members[np.unique(items[members], return_index=True)[1]])
