@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.catalog import all_queries
 from forecourt.operators.cleaning_profiles import PROFILES
@@ -25,11 +26,14 @@ from forecourt.plans.prices.market import query_cars
 from forecourt.plans.quality.duplicates import write_deduplicated
 from forecourt.plans.quality.validation import write_clean_listings, write_quarantine
 from forecourt.plans.reports import REPORTS, Report, write_report
+from forecourt.plans.upkeep.incremental import ModelStatsTable
+from forecourt.plans.upkeep.listings_table import ListingsTable
 from forecourt.plans.upkeep.publishing import publish_reports
 from forecourt.plans.upkeep.scaling import write_scaled_datasets
 from forecourt.session import build_session
-from forecourt.sources.listings import Source, read_uniform_csv
+from forecourt.sources.listings import Source, read_listings, read_uniform_csv
 from forecourt.sources.sinks import write_table
+from forecourt.sources.tables import CAR_FIELDS
 from forecourt.streaming import change_feed, live_reports, upload_feed
 from forecourt.streaming.batches import read_stream
 
@@ -112,6 +116,22 @@ def _run_scale(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return write_scaled_datasets(spark, args.input, args.output, args.percent, args.seed)
 
 
+def _run_merge_stats(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge a named batch of new listings into stored model statistics."""
+    table = ModelStatsTable(spark, args.output)
+    table.merge(read_listings(spark, args.input, CAR_FIELDS), F.lit(args.batch))
+    return table.read()
+
+
+def _run_merge_changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge a named batch of changes into stored listings."""
+    table = ListingsTable(spark, args.output)
+    if args.dump:
+        table.store(read_listings(spark, args.dump, ["listing_id"]))
+    table.merge(args.batch, spark.read.parquet(args.input))
+    return table.read()
+
+
 def _run_sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run SQL over the valid listings, which it sees as the view cars."""
     return _maybe_write(query_cars(spark, _source(spark, args), args.statement), args.output)
@@ -157,6 +177,8 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _run_query, "input")
     stream = add("stream", _run_stream, "input", "output")
     scale = add("scale", _run_scale, "input", "output")
+    merge_stats = add("merge-stats", _run_merge_stats, "input", "output")
+    merge_changes = add("merge-changes", _run_merge_changes, "input", "output")
     add("restore", _run_restore, "input", "output")
     for name in PLAIN_JOBS:
         add(name, _run_plain_job, "input", "output")
@@ -173,6 +195,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--dataset", required=True, action="append", type=_labelled, metavar="LABEL=LOCATION"
         )
+    for command in (merge_stats, merge_changes):
+        command.add_argument("--batch", required=True, help="a batch is merged only once")
     for command in (sql, query):
         command.add_argument("--output", metavar="LOCATION", help="also write the result there")
 
@@ -184,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS, metavar="STREAM", help="%(choices)s")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
     stream.add_argument("--listings", metavar="LOCATION", help="benchmarks for deal_alerts")
+    merge_changes.add_argument("--dump", metavar="LOCATION", help="store these listings first")
     scale.add_argument("--percent", required=True, action="append", type=int)
     scale.add_argument("--seed", type=int, default=0)
     return parser

@@ -55,8 +55,8 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     could_be_token = is_padded | (F.octet_length(text) == len("null"))
     counts = (
         read_table(spark, data_dir, "listings")
-        .unpivot([], TEXT_FIELDS, "column_name", "text")
-        .groupBy("column_name")
+        .select(F.posexplode(F.array(*TEXT_FIELDS)).alias("position", "text"))
+        .groupBy("position")
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(text.isNull()).alias("null_count"),
@@ -66,8 +66,8 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(is_padded & ~is_blank).alias("padded_count"),
         )
     )
-    every_column = spark.tvf.explode(F.lit(list(TEXT_FIELDS))).toDF("column_name")
-    return every_column.join(counts, "column_name", "left").fillna(0)
+    columns = spark.tvf.posexplode(F.lit(list(TEXT_FIELDS))).toDF("position", "column_name")
+    return columns.join(counts, "position", "left").drop("position").fillna(0)
 
 
 def cleaning_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:

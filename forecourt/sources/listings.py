@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.numbers import to_id
 from forecourt.sources.csv_lines import CsvLines
 from forecourt.sources.tables import LISTING_FIELDS
 
@@ -38,7 +39,8 @@ def read_listings(
         known = names.where(F.col("name").isin(*LISTING_FIELDS)).agg(F.collect_set("name")).first()
         columns = [name for name in LISTING_FIELDS if name in known[0]]
         require_columns(columns, required)
-        listings = csv.records(columns, arity, needed=required).select(columns)
+        fields = [to_id(name).alias(name) if name == "listing_id" else name for name in columns]
+        listings = csv.records(columns, arity, needed=required).select(fields)
     require_columns(listings.columns, required)
     return listings
 

@@ -8,7 +8,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.session import is_single_machine
-from forecourt.sources.sinks import write_table
 from forecourt.sources.storage import qualified, subfolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -45,4 +44,6 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def stage(df: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so Spark knows the true size and can prune columns."""
-    return write_table(df, scratch_folder(df.sparkSession))
+    location = scratch_folder(df.sparkSession)
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)

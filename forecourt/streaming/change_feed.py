@@ -17,7 +17,7 @@ from forecourt.sources.keyed_table import KeyedTable
 from forecourt.sources.listings import Source, read_listings
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import CAR_FIELDS, MODEL, MODEL_YEAR, read_table
-from forecourt.sources.workspace import scratch_folder
+from forecourt.sources.workspace import checkpoint, scratch_folder
 from forecourt.streaming.batches import append_batch, read_appended, run_batches, stream_table
 
 LATE_AFTER = timedelta(hours=24)
@@ -52,20 +52,24 @@ def keep_daily_activity(changes: DataFrame, output: str, every: str | None = Non
     """
     keys = ["change_date", "change_type"]
     activity = KeyedTable(changes.sparkSession, subfolder(output, "activity"), keys)
-    is_late = feed.microseconds_between("changed_at", "received_at") > LATE_AFTER // MICROSECOND
+    came_late = feed.microseconds_between("changed_at", "received_at") > LATE_AFTER // MICROSECOND
+    # Only late changes take their fields along through the shuffle.
+    marked = changes.select(
+        "change_id",
+        feed.utc_day("changed_at").alias("change_date"),
+        "change_type",
+        F.when(came_late, F.struct(*changes.columns)).alias("late"),
+    )
+    is_late = F.col("late").isNotNull()
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        append_batch(arrived.where(is_late), subfolder(output, "late"), batch)
-        counts = (
-            arrived.withColumn("change_date", feed.utc_day("changed_at"))
-            .groupBy(keys)
-            .agg(
-                F.count_if(~is_late).alias("on_time_count"), F.count_if(is_late).alias("late_count")
-            )
+        append_batch(arrived.where(is_late).select("late.*"), subfolder(output, "late"), batch)
+        counts = arrived.groupBy(keys).agg(
+            F.count_if(~is_late).alias("on_time_count"), F.count_if(is_late).alias("late_count")
         )
         activity.accumulate(batch, counts, partial(add_up, keys=keys))
 
-    run_batches(changes.dropDuplicates(["change_id"]), output, apply, every=every)
+    run_batches(marked.dropDuplicates(["change_id"]), output, apply, every=every)
     return activity.read()
 
 
@@ -149,8 +153,9 @@ def _keep_per_listing(
     )
 
     def apply(arrived: DataFrame, batch: int) -> None:
+        touched = checkpoint(arrived.select(LISTING).distinct())
         history.accumulate(batch, arrived, lambda rows: rows.distinct())
-        results.replace(batch, arrived, derive(history.lookup(arrived)))
+        results.replace(batch, touched, derive(history.lookup(touched)))
 
     run_batches(events, output, apply, every=every)
     return results.read()

@@ -47,9 +47,11 @@ def keep_price_band_words(changes: DataFrame, output: str, every: str | None = N
     )
 
     def apply(added: DataFrame, batch: int) -> None:
+        groups = checkpoint(added.select(*BAND).distinct())
         new = tally(added, BAND, alpha_words)
-        tallies.accumulate(batch, new, partial(add_up, keys=[*BAND, "word"]), keys=added)
-        report.replace(batch, added, summarise_tallies(tallies.lookup(added), BAND, rounded=False))
+        tallies.accumulate(batch, new, partial(add_up, keys=[*BAND, "word"]), keys=groups)
+        rows = summarise_tallies(tallies.lookup(groups), BAND, rounded=False)
+        report.replace(batch, groups, rows)
 
     columns = ["change_id", *BAND_COLUMNS]
     adds = clean(changes.where(F.col("change_type") == "add"), columns, VALID_BANDS)

@@ -10,6 +10,7 @@ from forecourt.plans.upkeep.incremental import BandStatsTable, ModelStatsTable
 from forecourt.plans.upkeep.listings_table import ListingsTable
 from forecourt.sources import storage
 from forecourt.sources.keyed_table import KeyedTable
+from forecourt.sources.sinks import write_table
 from forecourt.sources.workspace import scratch_folder, shared_folder
 from tests.support import Stopped, change, frame, listing, rows, stop, write_tables
 
@@ -26,6 +27,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(ValueError, match="notes.txt"):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_keyed_table_rewrites_only_touched_buckets(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], buckets=8)
     everything = frame(spark, [(key, "old") for key in range(50)], PAIRS)
