@@ -30,7 +30,8 @@ def test_model_stats_read_few_columns_and_parse_each_once(spark, data_root, caps
 
 def test_top_words_are_cut_before_their_shuffle(spark, data_root, capsys):
     plan = plan_of(reports.ALL_WORD_BANDS(listings(spark, data_root)), capsys)
-    assert "row_number(), 3, Partial" in plan
+    # Three words, and the row that counts the group's listings.
+    assert "row_number(), 4, Partial" in plan
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
