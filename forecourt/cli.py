@@ -81,7 +81,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         result = args.run(build_session(), args)
-    except ValueError as error:
+    except (ValueError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     result.show(PREVIEW_ROWS, truncate=60)

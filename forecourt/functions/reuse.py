@@ -33,6 +33,6 @@ def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
     def expression(*args, **kwargs) -> Column:
         if any(isinstance(value, Column) for value in (*args, *kwargs.values())):
             return build(*args, **kwargs)
-        return remembered(SparkContext.getOrCreate(), *args, **kwargs)
+        return remembered(SparkContext._active_spark_context, *args, **kwargs)
 
     return expression

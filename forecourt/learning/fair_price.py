@@ -33,9 +33,7 @@ PRIOR_LISTINGS = 0.5
 
 def fit_price_model(training: DataFrame, location: str) -> None:
     """Learn from valid listings, which also have a ``mileage``, and save the model."""
-    examples = training.withColumns(
-        {"features": array_to_vector(F.array(_features())), "label": F.log("price")}
-    )
+    examples = _with_features(training).withColumn("label", F.log("price"))
     regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
     curve = regression.fit(with_prior(examples, [math.log(MEDIUM_FROM)], len(_features())))
     curve.write().overwrite().save(subfolder(location, "curve"))
@@ -62,7 +60,7 @@ def estimate_prices(listings: DataFrame, location: str) -> DataFrame:
     log_price = F.col("prediction") + F.zeroifnull("make_premium") + F.zeroifnull("model_premium")
     price = F.exp(_clamp(log_price, 0, math.log(VALID.price_cap)))
     return (
-        curve.transform(listings.withColumn("features", array_to_vector(F.array(_features()))))
+        curve.transform(_with_features(listings))
         .join(spark.read.parquet(subfolder(location, "makes")), "make_name", "left")
         .join(spark.read.parquet(subfolder(location, "models")), list(MODEL), "left")
         .select(*listings.columns, price.alias("estimated_price"))
@@ -79,6 +77,10 @@ def price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimated.select("listing_id", *MODEL, "year", "price", "held_out", "estimated_price")
 
 
+def _with_features(listings: DataFrame) -> DataFrame:
+    return listings.withColumn("features", array_to_vector(F.array(_features())))
+
+
 def _features() -> list[Column]:
     age = VALID.last_year - F.col("year")
     miles = F.when(F.col("mileage") >= 0, F.least("mileage", F.lit(WORN_OUT_MILES)))

@@ -6,6 +6,7 @@ refines them over all engines.
 """
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +15,12 @@ from forecourt.sources.tables import ENGINE, read_table
 from forecourt.sources.workspace import checkpoint
 
 SEGMENTS = 8
+AXES = ["x", "y"]
+
+# The grid has at most this many cells per side, however many engines there are.
 GRID_STEPS = 64
+GRID_STARTS = 12
 GRID_PASSES = 15
-STARTS = 12
 
 # Refinement ends once a pass lowers the summed squared distance by less than this share.
 SMALLEST_GAIN = 0.002
@@ -24,24 +28,18 @@ SMALLEST_GAIN = 0.002
 
 def segment_engines(engines: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
     """Add ``segment``, ``centre_hp`` and ``centre_ed`` to engines with a ``listing_count``."""
-    points = checkpoint(engines.withColumns(dict(zip("xy", map(F.log, ENGINE)))))
-    cells = np.array(_centroids(points, _grid_cell(points)))
-    centres = _first_centres(cells[:, :2], cells[:, 2], segments, seed) if len(cells) else [(0, 0)]
-
-    cost = np.inf
-    while len(cells):
-        nearest = _nearest(centres)
-        moved = np.array(_centroids(points, nearest["segment"], nearest["distance"]))
-        centres, previous, cost = moved[:, :2], cost, moved[:, 3].sum()
-        if cost >= previous * (1 - SMALLEST_GAIN):
-            break
-
-    nearest = F.col("nearest")
+    logs = {"x": F.log("horsepower"), "y": F.log("engine_displacement")}
+    points = checkpoint(engines.withColumns(logs))
+    cells = _centroids(points, _grid_cell(points))
+    if cells.empty:
+        centres = np.zeros((1, 2))
+    else:
+        centres = _refine(points, _first_centres(cells, segments, seed))
     return points.withColumn("nearest", _nearest(centres)).select(
         *engines.columns,
-        nearest["segment"].alias("segment"),
-        F.exp(nearest["x"]).alias("centre_hp"),
-        F.exp(nearest["y"]).alias("centre_ed"),
+        "nearest.segment",
+        F.exp("nearest.x").alias("centre_hp"),
+        F.exp("nearest.y").alias("centre_ed"),
     )
 
 
@@ -51,59 +49,73 @@ def engine_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_engines(listings.groupBy(*ENGINE).agg(F.count("*").alias("listing_count")))
 
 
-def _weighted_mean(value: Column) -> Column:
-    return F.sum(value * F.col("listing_count")) / F.sum("listing_count")
+def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Move each centre to the mean of its engines, until that no longer pays."""
+    cost = np.inf
+    while True:
+        assigned = points.withColumn("nearest", _nearest(centres))
+        distances = F.sum(F.col("nearest.distance") * F.col("listing_count")).alias("cost")
+        moved = _centroids(assigned, F.col("nearest.segment"), distances)
+        centres = moved[AXES].to_numpy()
+        if moved["cost"].sum() >= cost * (1 - SMALLEST_GAIN):
+            return centres
+        cost = moved["cost"].sum()
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """A struct of the nearest centre's squared ``distance``, ``segment``, ``x`` and ``y``."""
+    options = [
+        F.struct(
+            ((F.col("x") - x) ** 2 + (F.col("y") - y) ** 2).alias("distance"),
+            F.lit(segment).alias("segment"),
+            F.lit(x).alias("x"),
+            F.lit(y).alias("y"),
+        )
+        for segment, (x, y) in enumerate(centres.tolist())
+    ]
+    return F.array_min(F.array(options))
 
 
-def _centroids(points: DataFrame, group: Column, cost: Column | None = None) -> list[tuple]:
-    """Each group's weighted centre, weight and weighted cost, sorted. The groups must be few."""
-    weight = F.col("listing_count")
-    sums = [F.sum(weight)] if cost is None else [F.sum(weight), F.sum(weight * cost)]
-    centre = [_weighted_mean(F.col(axis)) for axis in "xy"]
-    groups = points.groupBy(group.alias("group")).agg(*centre, *sums)
-    return sorted(map(tuple, groups.drop("group").collect()))
+def _centroids(points: DataFrame, group: Column, *others: Column) -> pd.DataFrame:
+    """The weighted centre and the ``weight`` of each grid cell or segment, by rising ``x``."""
+    centre = [_weighted_mean(F.col(axis)).alias(axis) for axis in AXES]
+    weight = F.sum("listing_count").alias("weight")
+    groups = points.groupBy(group.alias("group")).agg(*centre, weight, *others)
+    return groups.drop("group").toPandas().sort_values(AXES)
 
 
 def _grid_cell(points: DataFrame) -> Column:
     """A cell of a grid that is fine where the listings are, and still covers the whole plane."""
     x, y = F.col("x"), F.col("y")
     moments = points.agg(*map(_weighted_mean, (x, y, x * x + y * y))).first()
-    mean_x, mean_y, square = (moment or 0.0 for moment in moments)
-    radius = max(square - mean_x**2 - mean_y**2, 1e-12) ** 0.5
+    mean_x, mean_y, mean_square = (moment or 0.0 for moment in moments)
+    radius = max(mean_square - mean_x**2 - mean_y**2, 1e-12) ** 0.5
     offsets = ((x - mean_x) / radius, (y - mean_y) / radius)
     return F.struct(*[F.floor(F.atan(offset) / np.pi * GRID_STEPS) for offset in offsets])
 
 
-def _first_centres(cells: np.ndarray, weights: np.ndarray, segments: int, seed: int) -> np.ndarray:
+def _first_centres(cells: pd.DataFrame, segments: int, seed: int) -> np.ndarray:
     """The best of several weighted k-means++ runs over the grid cells."""
+    positions, weights = cells[AXES].to_numpy(), cells["weight"].to_numpy()
     random = np.random.default_rng(seed)
 
     def distances(centres: np.ndarray) -> np.ndarray:
-        return ((cells[:, None] - centres[None]) ** 2).sum(axis=2)
+        return ((positions[:, None] - centres[None]) ** 2).sum(axis=2)
 
     def run() -> np.ndarray:
         centres, chances = np.empty((0, 2)), weights
         while len(centres) < segments and chances.sum() > 0:
-            centres = np.vstack([centres, random.choice(cells, p=chances / chances.sum())])
+            centres = np.vstack([centres, random.choice(positions, p=chances / chances.sum())])
             chances = weights * distances(centres).min(axis=1)
         for _ in range(GRID_PASSES):
             owner = distances(centres).argmin(axis=1)
             shares = weights * (owner == np.unique(owner)[:, None])
-            centres = shares @ cells / shares.sum(axis=1, keepdims=True)
+            centres = shares @ positions / shares.sum(axis=1, keepdims=True)
         return centres
 
-    return min((run() for _ in range(STARTS)), key=lambda found: weights @ distances(found).min(1))
+    runs = [run() for _ in range(GRID_STARTS)]
+    return min(runs, key=lambda centres: weights @ distances(centres).min(axis=1))
 
 
-def _nearest(centres) -> Column:
-    """A struct of the nearest centre's squared ``distance``, ``segment``, ``x`` and ``y``."""
-    options = [
-        F.struct(
-            ((F.col("x") - x) ** 2 + (F.col("y") - y) ** 2).alias("distance"),
-            F.lit(segment).alias("segment"),
-            F.lit(x).alias("x"),
-            F.lit(y).alias("y"),
-        )
-        for segment, (x, y) in enumerate(np.asarray(centres, dtype=float).tolist())
-    ]
-    return F.array_min(F.array(options))
+def _weighted_mean(value: Column) -> Column:
+    return F.sum(value * F.col("listing_count")) / F.sum("listing_count")

@@ -25,12 +25,6 @@ def band_totals(listings: DataFrame, keys: Sequence[str] = BAND) -> DataFrame:
     )
 
 
-def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum every other column per group."""
-    measures = [name for name in totals.columns if name not in keys]
-    return totals.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
-
-
 def word_counts(listings: DataFrame, keys: Sequence[str], tokenizer: Tokenizer) -> DataFrame:
     """The ``word_count`` of each description ``word`` per group, repeats included."""
     return (

@@ -5,8 +5,9 @@ candidates. A *crowded* cell could give it hundreds of thousands. So that cell's
 are cut into blocks, and a task answers one block of probes against one block of points by sorting
 them. Both ways are exact, and their partial answers are merged.
 
-In both functions, ``probes`` has distinct rows of the scope and feature columns; those near nothing
-are dropped. ``points`` is read several times and should be stored or checkpointed.
+``probes`` has distinct rows of the scope and feature columns; those near nothing are dropped.
+``points`` is read several times and should be stored or checkpointed. The ``limits`` are
+``cell_points`` and ``block_rows``; they change the speed but never the result.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,9 +20,13 @@ from pyspark.sql import functions as F
 from forecourt.operators.kernels import Boxes, codes, from_point, from_probe, matrix
 from forecourt.operators.ranking import top_rows
 from forecourt.operators.tolerance import Nearness
+from forecourt.operators.totals import add_up
 from forecourt.sources.workspace import stage
 
+# A cell with more points than this is crowded.
 CELL_POINTS = 256
+
+# A task takes about this many probes and this many points of a crowded cell.
 BLOCK_ROWS = 100_000
 
 # From a block of probes and one of points: the probe of each answer, and the answers' columns.
@@ -49,7 +54,7 @@ def totals_near(
         return np.arange(len(asked)), dict(zip(measures, totals.T))
 
     found = _candidates(probes, points, nearness, measures, search, **limits)
-    return found.groupBy(nearness.position).agg(*[F.sum(name).alias(name) for name in measures])
+    return add_up(found, nearness.position)
 
 
 def cheapest_near(

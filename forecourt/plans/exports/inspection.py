@@ -40,22 +40,24 @@ def infer_column_types(csv: CsvLines) -> DataFrame:
     Only records with as many fields as their header count. Values are reduced per file and
     position, and meet the column names afterwards.
     """
+    # Grouping by the very keys that joined lines to headers would keep a huge file in one task.
+    file = F.struct(*FILE).alias("file")
     per_file = (
         csv.records((), arity="exact")
-        .select(*FILE, F.posexplode("fields").alias("position", "field"))
-        .select(*FILE, "position", unquoted(F.col("field")).alias("value"))
-        .groupBy(*FILE, "position")
+        .select(file, F.posexplode("fields").alias("position", "field"))
+        .withColumn("value", unquoted(F.col("field")))
+        .groupBy("file", "position")
         .agg(F.count("value").alias("values"), F.bit_and(_type_bits(F.col("value"))).alias("bits"))
     )
     name = F.col("column_name")
     is_first_of_name = F.array_position("header", name) == F.col("position") + 1
-    names = csv.headers.select("*", F.posexplode("header").alias("position", "column_name"))
+    names = csv.headers.select("*", file, F.posexplode("header").alias("position", "column_name"))
     fitting = [
         F.when(F.bit_and("bits").bitwiseAND(bit) != 0, kind) for kind, bit in TYPE_BITS.items()
     ]
     return (
         names.where((name != "") & is_first_of_name)
-        .join(per_file, [*FILE, "position"], "left")
+        .join(per_file, ["file", "position"], "left")
         .groupBy("folder", name)
         .agg(
             F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),

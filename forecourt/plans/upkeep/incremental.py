@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.band_words import BAND, add_up, band_totals
+from forecourt.operators.band_words import BAND, band_totals
 from forecourt.operators.changes import LISTING, is_removal, latest_changes
 from forecourt.operators.cleaning import clean
 from forecourt.operators.cleaning_profiles import VALID_BANDS
@@ -15,6 +15,7 @@ from forecourt.operators.price_stats import (
     price_totals,
     stats_from_totals,
 )
+from forecourt.operators.totals import add_up
 from forecourt.sources.keyed_table import Batch, KeyedTable
 from forecourt.sources.tables import MODEL, read_table
 from forecourt.sources.workspace import checkpoint, scratch_folder, stage

@@ -1,6 +1,5 @@
 """Publishing the three main reports together, with a manifest that vouches for them."""
 
-import hashlib
 import logging
 from functools import partial, reduce
 
@@ -47,7 +46,7 @@ def publish_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
     def publish(name: str) -> None:
         log.info("Publishing %s", name)
         write_report(spark, PUBLISHED[name][0], raw, subfolder(output, name))
-        storage.write_note(spark, folders[name], stamp, "")
+        storage.write_note(spark, subfolder(folders[name], stamp))
 
     if pending and storage.exists(spark, manifest):
         write_table(spark.createDataFrame([], MANIFEST_SCHEMA), manifest)
@@ -55,7 +54,7 @@ def publish_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
 
     entries = [_manifest_entry(name, spark.read.parquet(folders[name])) for name in folders]
     written = write_table(reduce(DataFrame.union, entries), manifest)
-    storage.write_note(spark, manifest, stamp, "")
+    storage.write_note(spark, subfolder(manifest, stamp))
     return written
 
 
@@ -74,5 +73,6 @@ def _manifest_entry(name: str, rows: DataFrame) -> DataFrame:
 
 
 def _input_version(spark: SparkSession, source: str) -> str:
-    files = [(name, storage.size_and_time(spark, name)) for name in list_files(spark, source)]
-    return hashlib.sha256(repr(files).encode()).hexdigest()
+    """A digest of the names, sizes and times of the input files."""
+    files = list_files(spark, source)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]

@@ -7,6 +7,7 @@ every bucket. A job that stops midway leaves the table as it was. One job may wr
 
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,17 @@ from forecourt.sources.storage import subfolder
 Batch = str | int
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """The table after a batch. ``folders`` maps each bucket that has rows to its data folder."""
+
+    number: int
+    buckets: int
+    batch: str | None = None
+    schema: dict | None = None
+    folders: dict[str, str] = field(default_factory=dict)
+
+
 class KeyedTable:
     """A stored table that is changed batch by batch.
 
@@ -32,41 +44,37 @@ class KeyedTable:
         self, spark: SparkSession, location: str, keys: Sequence[str], buckets: int | None = None
     ):
         self._spark = spark
+        self._location = location
         self._keys = list(keys)
-        self._data = subfolder(location, "data")
-        self._log = subfolder(location, "commits")
-        self._new_buckets = buckets or spark.sparkContext.defaultParallelism
+        self._known = _Commit(0, buckets or spark.sparkContext.defaultParallelism)
         self._written: list[storage.OwnFolder] = []
 
     def exists(self) -> bool:
         """Whether any batch has been committed."""
-        return bool(self._commits())
+        return self._latest().number > 0
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether a batch of that name has been committed."""
-        return any(name.split("-", 1)[1] == _file_name(batch) for name in self._commits())
+        return self._latest().batch == str(batch) or storage.exists(self._spark, self._mark(batch))
 
     def read(self) -> DataFrame:
         """All rows as of the latest batch."""
-        state = self._state()
-        if state["schema"] is None:
-            raise FileNotFoundError(f"no batch has been committed in {self._log}")
-        return self._scan(state, state["folders"])
+        commit = self._latest()
+        return self._scan(commit, commit.folders)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that have one of the given keys. Only their buckets are read."""
-        state = self._state()
-        rows = self._scan(state, self._touched(state, keys))
+        commit = self._latest()
+        rows = self._scan(commit, self._touched(commit, keys))
         return rows.join(keys.select(self._keys), self._keys, "left_semi")
 
     def replace(self, batch: Batch, keys: DataFrame, rows: DataFrame) -> None:
         """Delete all rows of the given keys and insert ``rows``, whose keys must be among them."""
 
         def merge(stored: DataFrame) -> DataFrame:
-            others = stored.join(keys.select(self._keys), self._keys, "left_anti")
-            return rows.unionByName(others)
+            return rows.unionByName(stored.join(keys.select(self._keys), self._keys, "left_anti"))
 
-        self._commit(batch, keys, merge, first_rows=rows)
+        self._apply(batch, keys, merge, alone=rows)
 
     def accumulate(
         self,
@@ -83,33 +91,40 @@ class KeyedTable:
         def merge(stored: DataFrame) -> DataFrame:
             return combine(rows.unionByName(stored))
 
-        self._commit(batch, rows if keys is None else keys, merge, first_rows=combine(rows))
+        self._apply(batch, rows if keys is None else keys, merge, alone=combine(rows))
 
-    def _commit(
+    def _apply(
         self,
         batch: Batch,
         keys: DataFrame,
         merge: Callable[[DataFrame], DataFrame],
-        first_rows: DataFrame,
+        alone: DataFrame,
     ) -> None:
+        """Rewrite the keys' buckets with ``merge``, or as ``alone`` if they hold nothing yet."""
         if self.has_applied(batch):
             return
-        state = self._state()
-        touched = self._touched(state, keys)
-        rows = merge(self._scan(state, touched)) if touched else first_rows
-
-        folder = storage.OwnFolder(self._spark, self._data)
+        before = self._latest()
+        touched = self._touched(before, keys)
+        rows = merge(self._scan(before, touched)) if touched else alone
+        kept = {bucket: name for bucket, name in before.folders.items() if bucket not in touched}
+        folders = kept | self._write(rows, before)
+        after = _Commit(
+            before.number + 1, before.buckets, str(batch), rows.schema.jsonValue(), folders
+        )
+
+        # A commit names only its own batch, so the batch before it is marked first.
+        if before.number and not storage.exists(self._spark, self._mark(before.batch)):
+            storage.write_note(self._spark, self._mark(before.batch))
+        storage.write_note(self._spark, self._commit_file(after.number), json.dumps(asdict(after)))
+        self._tidy(in_use={*before.folders.values(), *after.folders.values()})
+
+    def _write(self, rows: DataFrame, commit: _Commit) -> dict[str, str]:
+        folder = storage.OwnFolder(self._spark, subfolder(self._location, "data"))
         self._written.append(folder)
-        bucketed = rows.withColumn("bucket", self._bucket(state))
+        bucketed = rows.withColumn("bucket", self._bucket(commit))
         # Rebalancing gives few files per bucket, yet splits a hot bucket over several tasks.
         bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder.location)
-
-        live = {bucket: name for bucket, name in state["folders"].items() if bucket not in touched}
-        live.update(dict.fromkeys(storage.list_names(self._spark, folder.location), folder.name))
-        commit = {"buckets": state["buckets"], "schema": rows.schema.jsonValue(), "folders": live}
-        name = f"{len(self._commits()):012d}-{_file_name(batch)}"
-        storage.write_note(self._spark, self._log, name, json.dumps(commit))
-        self._tidy(in_use={*live.values(), *state["folders"].values()})
+        return dict.fromkeys(storage.list_names(self._spark, folder.location), folder.name)
 
     def _tidy(self, in_use: set[str]) -> None:
         """Remove folders that this object wrote and that the last two commits do not name."""
@@ -117,30 +132,34 @@ class KeyedTable:
             folder.remove()
             self._written.remove(folder)
 
-    def _commits(self) -> list[str]:
-        return storage.list_names(self._spark, self._log)
+    def _latest(self) -> _Commit:
+        number = self._known.number
+        while storage.is_file(self._spark, self._commit_file(number + 1)):
+            number += 1
+        if number > self._known.number:
+            note = storage.read_note(self._spark, self._commit_file(number))
+            self._known = _Commit(**json.loads(note))
+        return self._known
+
+    def _commit_file(self, number: int) -> str:
+        return subfolder(self._location, "commits", f"{number:012d}.json")
 
-    def _state(self) -> dict:
-        commits = self._commits()
-        if not commits:
-            return {"buckets": self._new_buckets, "schema": None, "folders": {}}
-        return json.loads(storage.read_note(self._spark, subfolder(self._log, commits[-1])))
+    def _mark(self, batch: Batch) -> str:
+        return subfolder(self._location, "applied", f"batch-{quote(str(batch), safe='')}")
 
-    def _bucket(self, state: dict) -> Column:
-        return F.pmod(F.xxhash64(*self._keys), F.lit(state["buckets"]))
+    def _bucket(self, commit: _Commit) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), F.lit(commit.buckets))
 
-    def _touched(self, state: dict, keys: DataFrame) -> dict[str, str]:
+    def _touched(self, commit: _Commit, keys: DataFrame) -> dict[str, str]:
         """The live folder of each stored bucket that the keys fall in."""
-        if not state["folders"]:
+        if not commit.folders:
             return {}
-        numbers = keys.select(self._bucket(state)).distinct().collect()
+        numbers = keys.select(self._bucket(commit)).distinct().collect()
         buckets = {f"bucket={number}" for (number,) in numbers}
-        return {bucket: name for bucket, name in state["folders"].items() if bucket in buckets}
-
-    def _scan(self, state: dict, folders: dict[str, str]) -> DataFrame:
-        locations = [subfolder(self._data, name, bucket) for bucket, name in folders.items()]
-        return self._spark.read.schema(StructType.fromJson(state["schema"])).parquet(*locations)
-
+        return {bucket: name for bucket, name in commit.folders.items() if bucket in buckets}
 
-def _file_name(batch: Batch) -> str:
-    return f"{quote(str(batch), safe='')}.json"
+    def _scan(self, commit: _Commit, folders: dict[str, str]) -> DataFrame:
+        if commit.schema is None:
+            raise FileNotFoundError(f"no batch has reached {self._location} yet")
+        parts = [subfolder(self._location, "data", name, part) for part, name in folders.items()]
+        return self._spark.read.schema(StructType.fromJson(commit.schema)).parquet(*parts)

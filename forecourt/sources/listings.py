@@ -73,13 +73,14 @@ def require_columns(present: Sequence[str], required: Sequence[str]) -> None:
         raise MissingColumnsError(missing)
 
 
-def list_files(spark: SparkSession, location: str) -> list[str]:
-    """The URIs of the data files under a location."""
-    return sorted(spark.read.text(location, recursiveFileLookup=True).inputFiles())
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """The ``path``, ``modificationTime`` and ``length`` of the data files under a location."""
+    return spark.read.load(location, "binaryFile", recursiveFileLookup=True).drop("content")
 
 
 def is_parquet(spark: SparkSession, location: str) -> bool:
-    """Whether a location holds Parquet, going by its name or the names of its files."""
-    return location.rstrip("/").endswith(".parquet") or any(
-        name.endswith(".parquet") for name in list_files(spark, location)
-    )
+    """Whether a location holds Parquet, going by its name or the name of a file in it."""
+    if location.rstrip("/").endswith(".parquet"):
+        return True
+    some_file = list_files(spark, location).first()
+    return some_file is not None and some_file.path.endswith(".parquet")

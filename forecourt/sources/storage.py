@@ -37,13 +37,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def size_and_time(spark: SparkSession, file_uri: str) -> tuple[int, int]:
-    """The bytes and modification time of a file, given as ``DataFrame.inputFiles`` names it."""
-    file_system, path = _open(spark, spark._jvm.java.net.URI(file_uri))
-    status = file_system.getFileStatus(path)
-    return status.getLen(), status.getModificationTime()
-
-
 def read_note(spark: SparkSession, location: str) -> str:
     """The content of a small text file."""
     file_system, path = _open(spark, location)
@@ -54,17 +47,17 @@ def read_note(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def write_note(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Add a small text file to a folder. It appears complete or not at all."""
-    file_system, target = _open(spark, subfolder(folder, name))
-    _, draft = _open(spark, subfolder(folder, f"_draft-{uuid4().hex}"))
+def write_note(spark: SparkSession, location: str, text: str = "") -> None:
+    """Create a small text file. It appears complete or not at all, and replaces nothing."""
+    file_system, target = _open(spark, location)
+    _, draft = _open(spark, subfolder(location.rpartition("/")[0], f"_draft-{uuid4().hex}"))
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(f"could not create {subfolder(folder, name)}")
+        raise FileExistsError(f"could not create {location}")
 
 
 class OwnFolder:
@@ -81,6 +74,6 @@ class OwnFolder:
         file_system.delete(path, True)
 
 
-def _open(spark: SparkSession, location):
+def _open(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

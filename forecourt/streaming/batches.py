@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.sources import storage
 from forecourt.sources.sinks import write_table
@@ -40,6 +41,17 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_stream(spark, table_location(data_dir, table), table)
 
 
+def first_deliveries(changes: DataFrame) -> DataFrame:
+    """Each ``change_id`` of a stream once, however often and however late it is delivered again.
+
+    A stream does not combine copies before it shuffles, so a flood of one change would reach a
+    single task. The first step therefore thins each input partition's copies separately.
+    """
+    salted = changes.withColumn("_salt", F.spark_partition_id())
+    thinned = salted.dropDuplicates(["change_id", "_salt"]).drop("_salt")
+    return thinned.dropDuplicates(["change_id"])
+
+
 def run_batches(
     stream: DataFrame,
     output: str,

@@ -9,16 +9,22 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import to_number
 from forecourt.operators import changes as feed
-from forecourt.operators.band_words import add_up
 from forecourt.operators.changes import CHANGE_ORDER, LISTING, MICROSECOND, is_removal
 from forecourt.operators.cleaning import clean
+from forecourt.operators.totals import add_up
 from forecourt.plans.prices.market import benchmark_prices
 from forecourt.sources.keyed_table import KeyedTable
 from forecourt.sources.listings import Source, read_listings
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import CAR_FIELDS, MODEL, MODEL_YEAR, read_table
 from forecourt.sources.workspace import checkpoint, scratch_folder
-from forecourt.streaming.batches import append_batch, read_appended, run_batches, stream_table
+from forecourt.streaming.batches import (
+    append_batch,
+    first_deliveries,
+    read_appended,
+    run_batches,
+    stream_table,
+)
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -69,7 +75,7 @@ def keep_daily_activity(changes: DataFrame, output: str, every: str | None = Non
         )
         activity.accumulate(batch, counts, partial(add_up, keys=keys))
 
-    run_batches(marked.dropDuplicates(["change_id"]), output, apply, every=every)
+    run_batches(first_deliveries(marked), output, apply, every=every)
     return activity.read()
 
 
@@ -104,7 +110,7 @@ def keep_deal_alerts(
         deals = priced.where(F.col("price") / F.col("benchmark_price") < DEAL_SHARE)
         append_batch(deals.select(*columns, "benchmark_price"), alerts, batch)
 
-    offers = clean(changes.where(~is_removal()), columns).dropDuplicates(["change_id"])
+    offers = first_deliveries(clean(changes.where(~is_removal()), columns))
     run_batches(offers, output, apply, every=every)
     return read_appended(spark, alerts)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.words import alpha_words
-from forecourt.operators.band_words import BAND, BAND_COLUMNS, add_up, summarise_tallies, tally
+from forecourt.operators.band_words import BAND, BAND_COLUMNS, summarise_tallies, tally
 from forecourt.operators.chains import with_component
 from forecourt.operators.cleaning import clean
 from forecourt.operators.cleaning_profiles import ENGINES_PRICED, VALID_BANDS
@@ -14,11 +14,12 @@ from forecourt.operators.graph import with_group_and_size
 from forecourt.operators.model_groups import PROFILE_COLUMNS, profile_models
 from forecourt.operators.price_stats import STATS_COLUMNS, price_stats
 from forecourt.operators.tolerance import Nearness
+from forecourt.operators.totals import add_up
 from forecourt.sources.keyed_table import KeyedTable
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import MODEL
 from forecourt.sources.workspace import checkpoint, scratch_folder
-from forecourt.streaming.batches import run_batches, stream_table
+from forecourt.streaming.batches import first_deliveries, run_batches, stream_table
 
 
 def keep_model_stats(listings: DataFrame, output: str, every: str | None = None) -> DataFrame:
@@ -55,7 +56,7 @@ def keep_price_band_words(changes: DataFrame, output: str, every: str | None = N
 
     columns = ["change_id", *BAND_COLUMNS]
     adds = clean(changes.where(F.col("change_type") == "add"), columns, VALID_BANDS)
-    run_batches(adds.dropDuplicates(["change_id"]), output, apply, every=every)
+    run_batches(first_deliveries(adds), output, apply, every=every)
     return report.read()
 
 
