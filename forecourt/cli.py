@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.catalog import all_queries
+from forecourt.learning.band_guess import learn_bands
+from forecourt.learning.fair_price import learn_prices
+from forecourt.learning.slow_sales import learn_slow_sales
 from forecourt.operators.cleaning_profiles import PROFILES
 from forecourt.plans.bands.band_reports import write_numbered_band_stats
 from forecourt.plans.bands.vocabulary import write_band_word_counts
@@ -35,7 +38,7 @@ from forecourt.sources.listings import Source, read_listings, read_uniform_csv
 from forecourt.sources.sinks import write_table
 from forecourt.sources.tables import CAR_FIELDS
 from forecourt.streaming import change_feed, live_reports, upload_feed
-from forecourt.streaming.batches import read_stream
+from forecourt.streaming.batches import read_stream, stream_dealer_files
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +56,9 @@ PLAIN_JOBS = {
     "numbered-bands": write_numbered_band_stats,
     "sample": write_model_sample,
     "sketch-vehicles": write_vehicle_sketches,
+    "learn-prices": learn_prices,
+    "learn-bands": learn_bands,
+    "learn-slow-sales": learn_slow_sales,
 }
 
 # Each stream's job, and the table whose columns its input files have.
@@ -153,6 +159,12 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return keep(stream, args.listings, args.output, args.every)
 
 
+def _run_dealer_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the dealers' CSV files that have arrived in a folder."""
+    uploads = stream_dealer_files(spark, args.input)
+    return upload_feed.keep_uploads_loaded(uploads, args.output, args.every)
+
+
 def _run_plain_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return PLAIN_JOBS[args.command](spark, args.input, args.output)
 
@@ -176,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = add("sql", _run_sql, "input")
     query = add("query", _run_query, "input")
     stream = add("stream", _run_stream, "input", "output")
+    dealer_files = add("dealer-files", _run_dealer_files, "input", "output")
     scale = add("scale", _run_scale, "input", "output")
     merge_stats = add("merge-stats", _run_merge_stats, "input", "output")
     merge_changes = add("merge-changes", _run_merge_changes, "input", "output")
@@ -197,6 +210,8 @@ def _parser() -> argparse.ArgumentParser:
         )
     for command in (merge_stats, merge_changes):
         command.add_argument("--batch", required=True, help="a batch is merged only once")
+    for command in (stream, dealer_files):
+        command.add_argument("--every", metavar="INTERVAL", help="keep running: '5 minutes'")
     for command in (sql, query):
         command.add_argument("--output", metavar="LOCATION", help="also write the result there")
 
@@ -206,7 +221,6 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     query.add_argument("name", choices=all_queries(), metavar="QUERY")
     stream.add_argument("name", choices=STREAMS, metavar="STREAM", help="%(choices)s")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
     stream.add_argument("--listings", metavar="LOCATION", help="benchmarks for deal_alerts")
     merge_changes.add_argument("--dump", metavar="LOCATION", help="store these listings first")
     scale.add_argument("--percent", required=True, action="append", type=int)

@@ -12,6 +12,8 @@ from forecourt.functions.market import BANDS
 from forecourt.functions.words import ascii_words
 from forecourt.learning.examples import mark_held_out, training_rows, with_prior
 from forecourt.operators.cleaning import clean
+from forecourt.sources.listings import Source, read_listings
+from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import CAR_FIELDS, read_table, spread
 from forecourt.sources.workspace import scratch_folder
 
@@ -27,27 +29,32 @@ def fit_band_model(training: DataFrame, location: str) -> None:
     examples = _with_features(training).withColumn("label", label)
     bayes = NaiveBayes(smoothing=SMOOTHING, weightCol="weight")
     model = bayes.fit(with_prior(examples, range(len(BANDS)), FEATURE_COUNT))
-    model.write().overwrite().save(location)
+    model.write().overwrite().save(subfolder(location, "words"))
 
 
 def guess_bands(listings: DataFrame, location: str) -> DataFrame:
     """Add ``predicted_band`` from a saved model. Without words it is the commonest band."""
-    scored = NaiveBayesModel.load(location).transform(_with_features(listings))
+    model = NaiveBayesModel.load(subfolder(location, "words"))
+    scored = model.transform(_with_features(listings))
     band = F.get(F.lit(list(BANDS)), F.col("prediction").cast("int"))
     return scored.select(*listings.columns, band.alias("predicted_band"))
 
 
-def band_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid listing's price band beside the band that its description suggests."""
+def learn_bands(spark: SparkSession, source: Source, location: str) -> DataFrame:
+    """Save a band model learned from the earlier listings, and apply it to all valid ones."""
     others = ["listing_id", "description", "listed_date"]
-    raw = spread(read_table(spark, data_dir, "listings").select(*CAR_FIELDS, *others))
-    listings = mark_held_out(clean(raw, ["price_band", *others]))
-    model = scratch_folder(spark)
-    fit_band_model(training_rows(listings), model)
-    guessed = guess_bands(listings, model)
+    raw = read_listings(spark, source, [*CAR_FIELDS, *others]).select(*CAR_FIELDS, *others)
+    listings = mark_held_out(clean(spread(raw), ["price_band", *others]))
+    fit_band_model(training_rows(listings), location)
+    guessed = guess_bands(listings, location)
     return guessed.select("listing_id", "price_band", "held_out", "predicted_band")
 
 
+def band_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid listing's price band beside the band that its description suggests."""
+    return learn_bands(spark, read_table(spark, data_dir, "listings"), scratch_folder(spark))
+
+
 def _with_features(listings: DataFrame) -> DataFrame:
     words = F.coalesce(ascii_words(F.col("description")), F.array())
     hashing = HashingTF(

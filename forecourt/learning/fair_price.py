@@ -16,6 +16,7 @@ from forecourt.functions.market import MEDIUM_FROM
 from forecourt.learning.examples import mark_held_out, training_rows, with_prior
 from forecourt.operators.cleaning import clean
 from forecourt.operators.cleaning_profiles import VALID
+from forecourt.sources.listings import Source, read_listings
 from forecourt.sources.sinks import write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import CAR_FIELDS, MODEL, read_table
@@ -67,16 +68,20 @@ def estimate_prices(listings: DataFrame, location: str) -> DataFrame:
     )
 
 
-def price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid listing's price beside its fair price, as learned from the earlier listings."""
+def learn_prices(spark: SparkSession, source: Source, location: str) -> DataFrame:
+    """Save a price model learned from the earlier listings, and apply it to all valid ones."""
     columns = ["listing_id", *CAR_FIELDS, "mileage", "listed_date"]
-    listings = stage(mark_held_out(clean(read_table(spark, data_dir, "listings"), columns)))
-    model = scratch_folder(spark)
-    fit_price_model(training_rows(listings), model)
-    estimated = estimate_prices(listings, model)
+    listings = stage(mark_held_out(clean(read_listings(spark, source, columns), columns)))
+    fit_price_model(training_rows(listings), location)
+    estimated = estimate_prices(listings, location)
     return estimated.select("listing_id", *MODEL, "year", "price", "held_out", "estimated_price")
 
 
+def price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid listing's price beside its fair price, as learned from the earlier listings."""
+    return learn_prices(spark, read_table(spark, data_dir, "listings"), scratch_folder(spark))
+
+
 def _with_features(listings: DataFrame) -> DataFrame:
     return listings.withColumn("features", array_to_vector(F.array(_features())))
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from forecourt.learning.examples import mark_held_out, training_rows, with_prior
 from forecourt.operators.cleaning import clean
+from forecourt.sources.listings import Source, read_listings
 from forecourt.sources.sinks import write_table
 from forecourt.sources.storage import subfolder
-from forecourt.sources.tables import MODEL_YEAR, read_table
+from forecourt.sources.tables import ENGINE, MODEL_YEAR, read_table
 from forecourt.sources.workspace import scratch_folder, stage
 
 SLOW_DAYS = 60
@@ -44,17 +45,21 @@ def score_slow_sales(listings: DataFrame, location: str) -> DataFrame:
     return scored.select(*listings.columns, vector_to_array("probability")[1].alias("risk"))
 
 
-def slow_sale_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid listing's risk of staying 60 days or more, beside whether it did."""
+def learn_slow_sales(spark: SparkSession, source: Source, location: str) -> DataFrame:
+    """Save a slow-sale model learned from the earlier listings, and apply it to all valid ones."""
     attributes = dict.fromkeys([*MODEL_YEAR, *CATEGORIES, "price"])
-    raw = read_table(spark, data_dir, "listings")
-    valid = clean(raw, ["listing_id", *attributes, "daysonmarket", "listed_date"])
+    columns = ["listing_id", *attributes, "daysonmarket", "listed_date"]
+    valid = clean(read_listings(spark, source, [*columns, *ENGINE]), columns)
     days = F.col("daysonmarket")
     labelled = valid.withColumn("is_slow", F.when(days >= 0, days >= SLOW_DAYS)).drop(days)
     listings = stage(mark_held_out(labelled))
-    model = scratch_folder(spark)
-    fit_slow_sale_model(training_rows(listings), model)
-    return score_slow_sales(listings, model).select("listing_id", "is_slow", "held_out", "risk")
+    fit_slow_sale_model(training_rows(listings), location)
+    return score_slow_sales(listings, location).select("listing_id", "is_slow", "held_out", "risk")
+
+
+def slow_sale_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid listing's risk of staying 60 days or more, beside whether it did."""
+    return learn_slow_sales(spark, read_table(spark, data_dir, "listings"), scratch_folder(spark))
 
 
 def _with_features(listings: DataFrame, usual: DataFrame) -> DataFrame:

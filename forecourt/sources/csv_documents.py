@@ -13,8 +13,12 @@ from forecourt.functions.reuse import once
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder, with each file's URI as ``upload_id`` and its ``content``."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    """The files under a folder, one per row."""
+    return as_documents(spark.read.text(folder, wholetext=True, recursiveFileLookup=True))
+
+
+def as_documents(files: DataFrame) -> DataFrame:
+    """A scan of whole text files, with each file's URI as ``upload_id`` and its ``content``."""
     return files.select(
         F.col("_metadata.file_path").alias("upload_id"),
         F.regexp_replace("value", "^\N{BYTE ORDER MARK}", "").alias("content"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.csv_text import field_text, header_names, positions_in, split_fields
 from forecourt.functions.reuse import once
 from forecourt.functions.text import choose
+from forecourt.sources.sinks import replacing
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import spread
 from forecourt.sources.workspace import stage
@@ -110,7 +111,7 @@ def restore_folders(
     """Write folders of a table of archived lines as CSV files, and say where each now lies.
 
     A long file becomes several, each starting with its header, so that no task writes it alone.
-    ``root`` must be new. A folder without lines gets a location that does not exist.
+    An earlier restore is replaced. A folder without lines gets a location that does not exist.
     """
     lines = archive.where(F.col("folder").isin(list(folders)))
     files = _headers(lines, "line_no", F.ceil(F.count("*") / lines_per_file).alias("parts"))
@@ -127,15 +128,14 @@ def restore_folders(
     )
     folder_no = F.array_position(F.lit(list(folders)).cast("array<string>"), F.col("folder"))
     target = ["folder_no", "file_id", "part"]
-    (
+    ordered = (
         heads.union(bodies)
         .withColumn("folder_no", folder_no)
         .repartition(*target)
         .sortWithinPartitions(*target, F.asc_nulls_first("line_no"))
         .select(*target, "line")
-        .write.partitionBy(*target)
-        .text(root, lineSep="\r\n")
     )
+    replacing(ordered, root).partitionBy(*target).text(root, lineSep="\r\n")
     return {name: subfolder(root, f"folder_no={no}") for no, name in enumerate(folders, 1)}
 
 

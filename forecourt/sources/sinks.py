@@ -9,7 +9,7 @@ from forecourt.sources import storage
 
 def write_table(df: DataFrame, location: str, folders_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet, optionally with one subfolder per value of some columns."""
-    _replacing(df, location).partitionBy(*folders_by).parquet(location)
+    replacing(df, location).partitionBy(*folders_by).parquet(location)
     stored = df.sparkSession.read.schema(df.schema).parquet(location)
     return stored.select(df.columns) if folders_by else stored
 
@@ -21,11 +21,11 @@ def write_sorted(df: DataFrame, location: str, order: Sequence[str]) -> DataFram
 
 def write_lines(df: DataFrame, location: str, line: Column, order: Sequence[str]) -> DataFrame:
     """Write one line of UTF-8 text per row, sorted within each file."""
-    _replacing(df.sortWithinPartitions(*order).select(line), location).text(location)
+    replacing(df.sortWithinPartitions(*order).select(line), location).text(location)
     return df.sparkSession.read.text(location, lineSep="\n").toDF("line")
 
 
-def _replacing(df: DataFrame, location: str) -> DataFrameWriter:
+def replacing(df: DataFrame, location: str) -> DataFrameWriter:
     """A writer that overwrites, unless the location holds anything but Spark's own output."""
     spark = df.sparkSession
     if not storage.exists(spark, storage.subfolder(location, "_SUCCESS")):

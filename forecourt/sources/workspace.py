@@ -3,15 +3,19 @@
 import atexit
 import shutil
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.session import is_single_machine
-from forecourt.sources.storage import qualified, subfolder
+from forecourt.sources.storage import OwnFolder, qualified, subfolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[OwnFolder] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, ready to take checkpoints.
@@ -33,7 +37,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused location inside the shared folder."""
-    return subfolder(shared_folder(spark), f"forecourt-{uuid4().hex}")
+    folder = OwnFolder(spark, subfolder(shared_folder(spark), "forecourt"))
+    if (made := _short_lived.get()) is not None:
+        made.append(folder)
+    return folder.location
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block, when the block ends."""
+    made: list[OwnFolder] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -4,11 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from forecourt.sources import storage
+from forecourt.sources.csv_documents import as_documents
 from forecourt.sources.sinks import write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import SCHEMAS, table_location
+from forecourt.sources.workspace import short_lived_scratch
 
 # A backlog is worked off in batches of about this much input per core.
 BATCH_BYTES_PER_CORE = 512 * 2**20
@@ -24,18 +27,21 @@ def read_stream(
 
     The location is a folder that files are added to, or a single file.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", OLDEST_FILE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
+    reader = _file_reader(spark, files_per_batch).schema(SCHEMAS[table])
     if storage.is_file(spark, location):
         # A stream takes a folder or a glob, so name the file by a glob that matches only it.
         location = f"{location[:-1]}[{location[-1]}]"
     return reader.parquet(location)
 
 
+def stream_dealer_files(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the CSV files that arrive in a folder as uploads, one row per file."""
+    reader = _file_reader(spark, files_per_batch)
+    return as_documents(reader.text(folder, wholetext=True, recursiveFileLookup=True))
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of a data folder's tables as a stream."""
     return read_stream(spark, table_location(data_dir, table), table)
@@ -72,7 +78,8 @@ def run_batches(
         # the caller's session restores adaptive execution, which stateful streams switch off.
         landing = subfolder(output, "_batch")
         write_table(rows, landing)
-        apply(spark.read.schema(rows.schema).parquet(landing), batch)
+        with short_lived_scratch():
+            apply(spark.read.schema(rows.schema).parquet(landing), batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
@@ -96,3 +103,11 @@ def append_batch(rows: DataFrame, location: str, batch: int) -> None:
 def read_appended(spark: SparkSession, location: str) -> DataFrame:
     """All rows that ``append_batch`` added to a table."""
     return spark.read.parquet(location).drop("batch")
+
+
+def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", OLDEST_FILE)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)

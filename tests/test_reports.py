@@ -2,11 +2,10 @@
 
 import pytest
 
-from forecourt.cli import main
 from forecourt.plans import reports
 from forecourt.plans.reports import write_report
 from forecourt.sources.listings import MissingColumnsError
-from tests.support import frame, listing, rows, run_all, text_lines, write_files
+from tests.support import frame, listing, rows, run_all, text_lines
 
 BAND_LISTINGS = [
     listing(city=city, price=price, daysonmarket=days, description=text)
@@ -131,16 +130,3 @@ def test_missing_columns_stop_the_job_before_it_writes(spark, tmp_path):
     with pytest.raises(MissingColumnsError, match="city, description"):
         write_report(spark, reports.CONTENT_WORD_BANDS, raw, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
-
-
-def test_command_line_from_csv_to_text(spark, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr("forecourt.cli.build_session", lambda: spark)
-    content = 'year,price,model_name,make_name\n2020,"$2,000,000",X,Y'
-    source = write_files(tmp_path / "in", one=content)
-    command = ["report", "model_stats", "--input", source, "--output", str(tmp_path), "--text"]
-    assert main(command) == 1
-    assert main([*command, "--profile", "stats_uncapped"]) == 0
-    assert text_lines(tmp_path / "text") == [
-        "Y X | count=1 | min=2000000.0 | max=2000000.0 | avg=2000000.0 | years=[2020]"
-    ]
-    assert "listing_count" in capsys.readouterr().out

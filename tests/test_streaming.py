@@ -28,6 +28,9 @@ def folder(tmp_path_factory, tables):
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory, tables, folder):
     root = tmp_path_factory.mktemp("streams")
+    # Every state partition costs several files per batch, and two show as much as eight.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
     applied = {name: [] for name in STREAMS}
 
     def run_and_stop_once(stream, output, apply, *options, **named_options):
@@ -46,7 +49,7 @@ def results(spark, tmp_path_factory, tables, folder):
         inbox.mkdir()
         for part in range(BATCHES):
             pq.write_table(arrow_table(shuffled[part::BATCHES], table), inbox / f"{part}.parquet")
-        stream = batches.read_stream(spark, str(inbox), table, files_per_batch=1)
+        stream = batches.read_stream(session, str(inbox), table, files_per_batch=1)
         listings = [f"{folder}/listings.parquet"] if name == "deal_alerts" else []
         with pytest.raises(StreamingQueryException, match="Stopped"):
             keep(stream, *listings, str(root / name))

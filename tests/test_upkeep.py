@@ -11,7 +11,7 @@ from forecourt.plans.upkeep.listings_table import ListingsTable
 from forecourt.sources import storage
 from forecourt.sources.keyed_table import KeyedTable
 from forecourt.sources.sinks import write_table
-from forecourt.sources.workspace import scratch_folder, shared_folder
+from forecourt.sources.workspace import scratch_folder, shared_folder, short_lived_scratch, stage
 from tests.support import Stopped, change, frame, listing, rows, stop, write_tables
 
 PAIRS = "key int, value string"
@@ -21,6 +21,14 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_short_lived_scratch_is_removed_and_other_scratch_stays(spark):
+    kept = stage(spark.range(3))
+    with short_lived_scratch():
+        folder = scratch_folder(spark)
+        write_table(kept, folder)
+    assert not storage.exists(spark, folder) and kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
