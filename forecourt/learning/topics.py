@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.words import content_words
 from forecourt.operators.cleaning import clean
-from forecourt.sources.tables import CAR_FIELDS, read_table, spread
+from forecourt.sources.tables import read_table, spread
 from forecourt.sources.workspace import checkpoint
 
 TOPICS = 8
@@ -28,10 +28,12 @@ def weigh_topics(listings: DataFrame, group: str, topics: int = TOPICS, seed: in
     """Learn topics from the ``description`` column, and give one row per group and topic.
 
     ``top_words`` describe the topic. ``weight`` is its mean share in the ``listing_count``
-    descriptions of the group that have a known word, so a group's weights add up to 1.
+    descriptions of the group that have a known word, so a group's weights add up to 1. A text
+    that a group repeats is learned from once, so that boilerplate does not become a topic.
     """
-    described = listings.where(F.col("description").isNotNull())
-    texts = checkpoint(described.select(group, content_words(F.col("description")).alias("words")))
+    copies = listings.where(F.col("description").isNotNull()).groupBy(group, "description").count()
+    words = content_words(F.col("description")).alias("words")
+    texts = spread(checkpoint(copies.select(group, "count", words)))
     vocabulary = _vocabulary(texts)
     if not vocabulary:
         return texts.select(group, F.inline(F.lit(None).cast(f"array<struct<{TOPIC_SCHEMA}>>")))
@@ -52,20 +54,20 @@ def weigh_topics(listings: DataFrame, group: str, topics: int = TOPICS, seed: in
     shares = vector_to_array("topicDistribution")
     return (
         model.transform(documents)
-        .select(group, F.posexplode(shares).alias("topic", "share"))
+        .select(group, "count", F.posexplode(shares).alias("topic", "share"))
         .where(F.col("share") > 0)
         .groupBy(group, "topic")
         .agg(
             F.get(top_words, "topic").alias("top_words"),
-            F.count("*").alias("listing_count"),
-            F.avg("share").alias("weight"),
+            F.sum("count").alias("listing_count"),
+            (F.sum(F.col("share") * F.col("count")) / F.sum("count")).alias("weight"),
         )
     )
 
 
 def description_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight themes of the valid listings' descriptions, and their weight in each price band."""
-    raw = spread(read_table(spark, data_dir, "listings").select(*CAR_FIELDS, "description"))
+    raw = read_table(spark, data_dir, "listings")
     return weigh_topics(clean(raw, ["price_band", "description"]), "price_band")
 
 

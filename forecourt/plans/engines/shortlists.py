@@ -10,7 +10,7 @@ from forecourt.operators.cleaning import clean
 from forecourt.operators.joins import attach
 from forecourt.operators.tolerance import Nearness
 from forecourt.plans.engines.groups import model_profiles
-from forecourt.sources.tables import read_table
+from forecourt.sources.tables import read_table, spread
 
 # A long list is paired in blocks of this many members, which different tasks can take.
 BLOCK_MEMBERS = 64
@@ -19,7 +19,7 @@ BLOCK_MEMBERS = 64
 def member_sets(shortlists: DataFrame) -> DataFrame:
     """The lists with their members trimmed, distinct and sorted. Empty lists are dropped."""
     names = F.filter(F.transform("members", lambda name: trimmed(name)), lambda name: name != "")
-    tidy = shortlists.withColumn("members", once(F.sort_array(F.array_distinct(names))))
+    tidy = spread(shortlists).withColumn("members", once(F.sort_array(F.array_distinct(names))))
     return tidy.where(F.array_size("members") > 0)
 
 

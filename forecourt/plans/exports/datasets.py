@@ -42,8 +42,9 @@ def write_dataset_reports(
     """Write a report for each dataset, given as its label and the location of its CSV files.
 
     Under ``output``, ``report`` and any intermediate table get one folder per dataset, ``status``
-    says which datasets were usable, and ``unparsed`` lists the lines with broken quoting. Each is
-    replaced as a whole. ``positions`` picks fields by position instead of by header name.
+    says which datasets were usable, and ``rejected`` has the lines that could not be parsed or
+    failed a rule, with the reason. Each is replaced as a whole. ``positions`` picks fields by
+    position instead of by header name.
     """
     if positions:
         require_columns(list(positions), report.raw_columns)
@@ -55,7 +56,8 @@ def write_dataset_reports(
         return write_table(rows, subfolder(output, name), ["dataset"]).fillna({"dataset": ""})
 
     def write_rows() -> DataFrame:
-        listings = lines.where("is_kept").join(labels, "folder").select("dataset", *report.columns)
+        kept = lines.where(F.col("reject_reason").isNull())
+        listings = kept.join(labels, "folder").select("dataset", *report.columns)
         return store(report.build(listings, ["dataset"], store), "report")
 
     def write_status() -> None:
@@ -65,11 +67,11 @@ def write_dataset_reports(
                 lacks = f" (lacks {', '.join(row.missing_columns)})" if row.missing_columns else ""
                 log.warning("Skipping dataset %s: %s%s", row.dataset, row.status, lacks)
 
-    def write_unparsed() -> None:
-        unparsed = lines.where(~F.col("is_record")).select(*FILE, "line")
-        write_table(unparsed, subfolder(output, "unparsed"))
+    def write_rejected() -> None:
+        rejected = lines.where(F.col("reject_reason").isNotNull())
+        write_table(rejected.select(*FILE, "line", "reject_reason"), subfolder(output, "rejected"))
 
-    return together(spark, write_rows, write_status, write_unparsed)[0]
+    return together(spark, write_rows, write_status, write_rejected)[0]
 
 
 def check_datasets(labels: DataFrame, csv: CsvLines, profile: CleaningProfile = VALID) -> DataFrame:
@@ -181,15 +183,21 @@ def _screen_lines(
     columns: Sequence[str] = (),
     positions: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Records, typed and marked ``is_kept``, and the text of the lines that are ill-formed."""
+    """Each line that is not skipped, typed. A bad one has a ``reject_reason`` and its text."""
     needed = cleaning.needed_columns(profile, columns)
     parsed = csv.parse(needed, positions).where(F.col("line_kind") != "skipped")
     is_record = F.col("line_kind") == "record"
-    return cleaning.parse(parsed, profile).select(
+    reason = (
+        F.when(~is_record, "ill_formed")
+        .when(~has_arity(profile.arity, needed), "field_count")
+        .otherwise(cleaning.reject_reason(profile))
+    )
+    screened = cleaning.parse(parsed, profile).withColumn("reject_reason", reason)
+    return screened.select(
         *FILE,
         is_record.alias("is_record"),
-        F.when(~is_record, F.col("line")).alias("line"),
-        (has_arity(profile.arity, needed) & cleaning.passes(profile)).alias("is_kept"),
+        "reject_reason",
+        F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("line"),
         *cleaning.values(columns, profile),
     )
 
@@ -205,7 +213,8 @@ def _status(
         F.array_compact(F.array(*lacking).cast("array<string>")).alias("missing_columns"),
     )
     records = lines.groupBy("folder").agg(
-        F.count_if("is_record").alias("record_count"), F.count_if("is_kept").alias("valid_count")
+        F.count_if("is_record").alias("record_count"),
+        F.count_if(F.col("reject_reason").isNull()).alias("valid_count"),
     )
     counts = ["file_count", "record_count", "valid_count"]
     status = (

@@ -5,7 +5,6 @@ from datetime import timedelta
 from itertools import count
 from pathlib import Path
 
-from forecourt.sources.tables import SCHEMAS
 from tests.support import CAR, change, listing, read_records
 
 MISSING = [None, "", " ", "\t\xa0", "NULL", " null\N{EM SPACE}", "Null"]
@@ -144,4 +143,13 @@ def engine_searches() -> list[dict]:
 
 def added_to(folder: Path) -> dict[str, list[dict]]:
     """The tables of a data folder with the awkward rows added."""
-    return {name: read_records(folder, name) + globals()[name]() for name in SCHEMAS}
+    added = {
+        "listings": listings(),
+        "listing_changes": listing_changes(),
+        "export_lines": export_lines(),
+        "datasets": datasets(),
+        "dealer_uploads": dealer_uploads(),
+        "shortlists": shortlists(),
+        "engine_searches": engine_searches(),
+    }
+    return {name: read_records(folder, name) + rows for name, rows in added.items()}

@@ -95,7 +95,11 @@ def test_unusable_datasets_are_named_and_stale_reports_vanish(spark, tmp_path, c
     assert rows(status["dataset", "status"]) == [(label, label) for label in sorted(datasets)]
     assert "Skipping dataset missing_columns: missing_columns (lacks year)" in caplog.messages
     assert len(caplog.messages) == 4
-    assert rows(spark.read.parquet(str(output / "unparsed")).select("line")) == [('Kia,"Rio',)]
+    assert rows(spark.read.parquet(str(output / "rejected"))["line", "reject_reason"]) == [
+        ("Ford", "missing_model_name"),
+        (FOCUS, "bad_year"),
+        ('Kia,"Rio', "ill_formed"),
+    ]
 
 
 def test_checking_datasets_of_which_none_exists(spark, tmp_path):
