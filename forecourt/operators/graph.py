@@ -51,7 +51,8 @@ def connected_components(
         merges.append(checkpoint(_lowest_neighbours(edges, scope, seed=len(merges))))
         edges = checkpoint(distinct_pairs(_relabel(edges, merges[-1], scope), scope))
 
-    labels = _label_remainder(edges, scope, tasks=total // task_edges + 1)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    labels = _label_remainder(edges, scope, tasks=max(cores, total // task_edges + 1))
     for merge in reversed(merges):
         later = checkpoint(labels).toDF(*scope, "component", "merged")
         labels = merge.join(later, [*scope, "component"], "left").select(

@@ -47,6 +47,7 @@ def number_rows(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     ordered = checkpoint(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     part = F.shiftright("_id", POSITION_BITS).cast("int")
+    # One row per partition.
     sizes = dict(ordered.groupBy(part).count().collect())
     starts = [1]
     for number in range(max(sizes, default=0)):

@@ -123,6 +123,7 @@ def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("listing_count"), F.avg("price").alias("avg_price"))
         .join(read_table(spark, data_dir, "datasets"), "folder")
     )
+    # One row per label.
     sizes = dict(makes.groupBy("dataset").agg(F.sum("listing_count")).collect())
     base_size = sizes.pop(FULL_DATASET, 1)
     others = F.lit(list(sizes)).cast("array<string>")

@@ -64,6 +64,15 @@ def test_a_report_from_csv_to_text_under_another_profile(tmp_path, caplog):
     ]
 
 
+def test_labelled_datasets_are_checked_and_reported(tmp_path, capsys):
+    source = write_files(tmp_path / "in", one=UPLOAD)
+    labels = ["--dataset", f"may={source}", "--dataset", f"june={tmp_path / 'gone'}"]
+    assert cli.main(["check", *labels]) == 0
+    assert "|june|missing|" in capsys.readouterr().out.replace(" ", "")
+    assert cli.main(["datasets", "model_stats", *labels, "--output", str(tmp_path)]) == 0
+    assert [folder.name for folder in tmp_path.glob("report/dataset=*")] == ["dataset=may"]
+
+
 def test_sql_over_csv_with_line_breaks(tmp_path, capsys):
     source = write_files(tmp_path, one=UPLOAD.replace("clean car", '"clean\ncar"'))
     statement = "SELECT price_band || length(description) FROM cars"
