@@ -9,19 +9,14 @@ thousands of rows are all near each other:
 """
 
 from dataclasses import replace
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.graph import TASK_EDGES, connected_components
-from forecourt.operators.joins import attach
-from forecourt.operators.kernels import hop_counts, matrix
+from forecourt.operators.graph import connected_components
 from forecourt.operators.tolerance import Nearness, near_join
-from forecourt.sources.workspace import checkpoint
-
-# A component of up to this many rows is searched by one task.
-TASK_ROWS = 100_000
+from forecourt.sources.workspace import checkpoint, stage
 
 
 def outlines(rows: DataFrame, nearness: Nearness) -> DataFrame:
@@ -48,10 +43,7 @@ def clique_links(rows: DataFrame, nearness: Nearness) -> DataFrame:
 
 
 def with_component(
-    rows: DataFrame,
-    nearness: Nearness,
-    links: DataFrame | None = None,
-    task_edges: int = TASK_EDGES,
+    rows: DataFrame, nearness: Nearness, links: DataFrame | None = None
 ) -> DataFrame:
     """Add a ``component`` number, equal within a scope for rows that a chain of links joins.
 
@@ -60,7 +52,7 @@ def with_component(
     """
     scope = list(nearness.scope)
     links = clique_links(rows, nearness) if links is None else links
-    labels = connected_components(links, scope, task_edges)
+    labels = connected_components(links, scope)
     return (
         rows.withColumn("node", F.when(nearness.is_comparable(), nearness.clique()))
         .join(labels, [*scope, "node"], "left")
@@ -68,21 +60,28 @@ def with_component(
     )
 
 
-def with_hops(
-    rows: DataFrame, is_start: Column, nearness: Nearness, task_rows: int = TASK_ROWS
-) -> DataFrame:
-    """Add ``hops``, the fewest links from a start row, to the result of ``with_component``.
+def with_hops(rows: DataFrame, is_start: Column, nearness: Nearness) -> DataFrame:
+    """Add ``hops``, the fewest links from a start row. Rows that no chain reaches are dropped.
 
-    Rows that no chain reaches are dropped. The tolerance must be a number. Small components are
-    searched in one task each, and larger ones by one distributed join per hop.
+    Each hop is one join of the positions not yet reached with the outline of those reached last.
     """
-    component = [*nearness.scope, "component"]
-    rows = checkpoint(rows.withColumn("hops", F.when(is_start, 0)))
-    sized = attach(rows, rows.groupBy(component).agg(F.count("*").alias("_size")), component)
-    is_small = F.col("_size") <= task_rows
-    small, large = (sized.where(test).select(rows.columns) for test in (is_small, ~is_small))
-    reached = _search_in_tasks(small, component, nearness)
-    return reached if large.isEmpty() else reached.union(_search_by_joins(large, nearness))
+    position, hops = nearness.position, F.col("hops")
+    either_way = replace(nearness, either_way=True)
+    rows = stage(rows.withColumn("hops", F.when(is_start, 0)))
+    frontier = rows.where(hops == 0)
+    # Start positions wait too: a row that only shares one is still a link away from the start.
+    waiting = stage(rows.select(position).distinct())
+    levels = []
+    while not (levels and frontier.isEmpty()):
+        links = near_join(waiting, stage(outlines(frontier, nearness)), either_way)
+        reached = links.select(*nearness.scope, "base.*", F.lit(len(levels) + 1).alias("_level"))
+        marked = waiting.unionByName(reached, allowMissingColumns=True)
+        marked = stage(marked.groupBy(position).agg(F.min("_level").alias("_level")))
+        frontier = marked.where(F.col("_level").isNotNull())
+        waiting = marked.where(F.col("_level").isNull()).select(position)
+        levels.append(frontier)
+    located = rows.join(reduce(DataFrame.union, levels), position)
+    return located.withColumn("hops", F.coalesce(hops, "_level")).select(rows.columns)
 
 
 def _outermost(positions: DataFrame, keys: list[str], nearness: Nearness) -> DataFrame:
@@ -97,29 +96,3 @@ def _outermost(positions: DataFrame, keys: list[str], nearness: Nearness) -> Dat
     is_copy = position.eqNullSafe(F.lag(position).over(Window.partitionBy(keys).orderBy(x, y)))
     distinct = positions.withColumn("_drop", is_copy).where(~F.col("_drop"))
     return distinct.withColumn("_drop", enclosed).where("_drop IS NOT TRUE").drop("_drop")
-
-
-def _search_in_tasks(rows: DataFrame, component: list[str], nearness: Nearness) -> DataFrame:
-    features, tolerance = nearness.features, nearness.tolerance
-
-    def search(group: pa.Table) -> pa.Table:
-        hops = hop_counts(matrix(group, features), group["hops"].is_valid().to_numpy(), tolerance)
-        return group.drop_columns("hops").append_column("hops", pa.array(hops)).filter(hops >= 0)
-
-    return rows.groupBy(component).applyInArrow(search, rows.schema.toNullable())
-
-
-def _search_by_joins(rows: DataFrame, nearness: Nearness) -> DataFrame:
-    position = nearness.position
-    hops = F.col("hops")
-    known = checkpoint(rows.groupBy(position).agg(F.min(hops).alias("hops")))
-    level = 0
-    while not (frontier := checkpoint(outlines(known.where(hops == level), nearness))).isEmpty():
-        level += 1
-        links = near_join(known.where(hops.isNull()), frontier, replace(nearness, either_way=True))
-        reached = links.select(*nearness.scope, "base.*").withColumn("hops", F.lit(level))
-        known = checkpoint(known.union(reached).groupBy(position).agg(F.min(hops).alias("hops")))
-    # A row that only shares its position with a start is still one link away from it.
-    found = known.where(hops.isNotNull()).select(*position, F.greatest(hops, F.lit(1)).alias("_at"))
-    located = rows.join(found, position).withColumn("hops", F.coalesce(hops, "_at"))
-    return located.select(rows.columns)

@@ -1,23 +1,18 @@
 """Connected components of a graph given as a table of ``src`` and ``dst``.
 
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", ICDE 2020). Every node joins the neighbour with the lowest hash, which shrinks the graph
-by a constant factor per pass however long its chains are.
+analysis", ICDE 2020). Every node takes two steps, each to the neighbour with the lowest hash, and
+merges into the node where it lands. That shrinks the graph by a constant factor per pass however
+long its chains are, until no edge is left.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import attach
-from forecourt.operators.kernels import codes, component_roots
-from forecourt.sources.workspace import checkpoint
-
-# Below this many edges, one task finishes a graph sooner than Spark can schedule another pass.
-TASK_EDGES = 500_000
+from forecourt.sources.workspace import checkpoint, stage
 
 
 def both_directions(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -32,33 +27,23 @@ def distinct_pairs(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).select(*scope, *ends).distinct()
 
 
-def connected_components(
-    edges: DataFrame, scope: Sequence[str] = (), task_edges: int = TASK_EDGES
-) -> DataFrame:
+def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The ``component`` of every ``node`` that has an edge to another node.
 
     A component is named after one of its nodes. Each value of the ``scope`` columns is a graph of
-    its own. Graphs are contracted until none has more than ``task_edges`` edges left.
+    its own. Every pass is stored, so Spark knows its size and can split the joins on a hub.
     """
     scope = list(scope)
-    edges = checkpoint(distinct_pairs(edges, scope))
+    edges = stage(distinct_pairs(edges, scope))
     merges = []
-    while True:
-        sizes = edges.groupBy(*scope).count().agg(F.max("count"), F.sum("count"))
-        largest, total = (size or 0 for size in sizes.first())
-        if largest <= task_edges:
-            break
-        merges.append(checkpoint(_lowest_neighbours(edges, scope, seed=len(merges))))
-        edges = checkpoint(distinct_pairs(_relabel(edges, merges[-1], scope), scope))
-
-    cores = edges.sparkSession.sparkContext.defaultParallelism
-    labels = _label_remainder(edges, scope, tasks=max(cores, total // task_edges + 1))
+    while not (merges and edges.isEmpty()):
+        merges.append(stage(_two_steps(_lowest_neighbours(edges, scope, len(merges)), scope)))
+        edges = stage(distinct_pairs(_relabel(edges, merges[-1], scope), scope))
+
+    labels = merges.pop()
     for merge in reversed(merges):
-        later = checkpoint(labels).toDF(*scope, "component", "merged")
-        labels = merge.join(later, [*scope, "component"], "left").select(
-            *scope, "node", F.coalesce("merged", "component").alias("component")
-        )
-    return labels
+        labels = _follow(merge, labels, scope)
+    return stage(labels)
 
 
 def with_group_and_size(
@@ -86,24 +71,19 @@ def _lowest_neighbours(edges: DataFrame, scope: list[str], seed: int) -> DataFra
     return choices.groupBy(*scope, "node").agg(F.min(priority)["choice"].alias("component"))
 
 
+def _two_steps(step: DataFrame, scope: list[str]) -> DataFrame:
+    step = stage(step)
+    return _follow(step, step, scope)
+
+
+def _follow(first: DataFrame, second: DataFrame, scope: list[str]) -> DataFrame:
+    """Where each node ends up after one merge and then another."""
+    onward = first.join(second.toDF(*scope, "component", "merged"), [*scope, "component"], "left")
+    return onward.select(*scope, "node", F.coalesce("merged", "component").alias("component"))
+
+
 def _relabel(edges: DataFrame, merge: DataFrame, scope: list[str]) -> DataFrame:
     for end, other in (("src", "dst"), ("dst", "src")):
         joined = edges.join(merge.withColumnRenamed("node", end), [*scope, end])
         edges = joined.select(*scope, other, F.col("component").alias(end))
     return edges
-
-
-def _label_remainder(edges: DataFrame, scope: list[str], tasks: int) -> DataFrame:
-    """Label graphs that are known to be small, by dealing them out whole to some tasks."""
-
-    def label(graphs: pa.Table) -> pa.Table:
-        ends = [graphs.select(scope).append_column("node", graphs[end]) for end in ("src", "dst")]
-        ends = pa.concat_tables(ends)
-        numbers = codes(ends, ends.column_names)
-        nodes = ends.take(np.unique(numbers, return_index=True)[1])
-        roots = component_roots(numbers.reshape(2, -1))
-        return nodes.append_column("component", nodes["node"].take(roots))
-
-    schema = edges.toDF(*scope, "node", "component").schema.toNullable()
-    dealt = edges.withColumn("task", F.pmod(F.xxhash64(F.lit(0), *scope), F.lit(tasks)))
-    return dealt.groupBy("task").applyInArrow(label, schema)

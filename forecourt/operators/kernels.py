@@ -28,16 +28,6 @@ def codes(table: pa.Table, columns) -> np.ndarray:
     return numbers
 
 
-def component_roots(ends: np.ndarray) -> np.ndarray:
-    """The lowest node of each node's component, given the edges' two rows of node numbers."""
-    root = np.arange(ends.max() + 1)
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    return root
-
-
 def from_probe(probe: np.ndarray, _point: np.ndarray) -> np.ndarray:
     """Measure a difference against the probe's value."""
     return probe
@@ -111,15 +101,3 @@ class Boxes:
                 found[boxes[fills], slot] = start + inside[fills].argmax(axis=1)
                 inside &= items[chunk] != items[found[boxes, slot], None]
         return found
-
-
-def hop_counts(positions: np.ndarray, is_start: np.ndarray, tolerance: float) -> np.ndarray:
-    """The fewest links from a start to each position; -1 where there is no chain."""
-    hops = np.where(is_start, 0, -1).astype(np.int32)
-    level = 0
-    while (hops == level).any():
-        waiting, frontier = np.flatnonzero(hops < 0), positions[hops == level]
-        level += 1
-        for base in (from_probe, from_point):
-            hops[waiting[Boxes(positions[waiting], frontier, tolerance, base).counts() > 0]] = level
-    return hops

@@ -9,6 +9,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.sources.workspace import stage
+
 TOLERANCE = 0.1
 
 # A cell's two coordinates are packed into one integer, the first multiplied by this.
@@ -101,7 +103,8 @@ def near_join(
         return comparable.select(*scope, nearness.cell().alias("cell"), row)
 
     others = placed(others, "other")
-    blocks = others.groupBy(cell).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    # Stored, so that Spark can split a hot cell in both joins below.
+    blocks = stage(others.groupBy(cell).agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
     blocked = others.join(blocks, cell).select(
         *cell, F.pmod(F.xxhash64("other"), "blocks").alias("block"), "other"
     )

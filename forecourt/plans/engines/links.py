@@ -39,9 +39,8 @@ def cheaper_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     models = model_profiles(spark, data_dir).select(*engine, "avg_price", "model_name")
     wanted, offers = models.select(engine).distinct(), models.toDF(*engine, *offer)
     return (
-        cheapest_near(wanted, offers, nearness, *offer, ALTERNATIVES)
+        attach(models, cheapest_near(wanted, offers, nearness, *offer, ALTERNATIVES), engine)
         .withColumnRenamed("rank", "alternative_rank")
-        .join(models, engine)
         .where(F.col("alternative_price") < F.col("avg_price"))
         .select("model_name", "alternative_rank", "alternative", "avg_price", "alternative_price")
     )
@@ -56,8 +55,9 @@ def similarity_tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     models = model_profiles(spark, data_dir).select(percents, *nearness.features)
     engines = checkpoint(models.groupBy(position).count())
     # Each model counts itself among those near it, and each pair is counted from both its ends.
+    near_counts = totals_near(engines.select(position), engines, nearness, ["count"])
     links = (
-        models.join(totals_near(engines.select(position), engines, nearness, ["count"]), position)
+        attach(models, near_counts, position)
         .groupBy(percent)
         .agg(F.expr("sum(count - 1) div 2").alias("pair_count"))
     )

@@ -1,9 +1,7 @@
-"""Connected components, with and without distributed contraction."""
+"""Connected components."""
 
 import random
 
-import pytest
-
 from forecourt.operators.graph import (
     both_directions,
     connected_components,
@@ -21,8 +19,7 @@ def test_edges_can_be_mirrored_and_made_distinct(spark):
     assert rows(both_directions(distinct_pairs(edges))) == [("a", "b"), ("b", "a")]
 
 
-@pytest.mark.parametrize("task_edges", [10_000, 400])
-def test_a_long_chain_a_hub_and_many_pairs(spark, task_edges):
+def test_a_long_chain_a_hub_and_many_pairs(spark):
     names = [f"node {number}" for number in range(2_000)]
     random.Random(1).shuffle(names)
     chain, star, rest = names[:1_000], names[1_000:1_700], names[1_700:]
@@ -32,7 +29,7 @@ def test_a_long_chain_a_hub_and_many_pairs(spark, task_edges):
     groups = [(1, group) for group in (chain, star, *pairs)] + [(2, [chain[0], star[0]])]
 
     table = frame(spark, scoped, f"graph int, {EDGES}")
-    labels = connected_components(table, ["graph"], task_edges)
+    labels = connected_components(table, ["graph"])
     found = with_group_and_size(labels, "node", "first", ["graph"])
     expected = [(graph, node, min(group), len(group)) for graph, group in groups for node in group]
     assert rows(found) == sorted(expected)

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
-from forecourt.operators.kernels import Boxes, codes, component_roots
+from forecourt.operators.kernels import Boxes, codes
 
 repeatable = settings(deadline=None, database=None, derandomize=True)
 
@@ -32,17 +32,6 @@ def test_boxes_equal_all_pairs(size, seed):
         assert found[found >= 0].tolist() == firsts[:8].tolist()
 
 
-@repeatable
-@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), min_size=1))
-def test_component_roots_equal_merging_sets(edges):
-    ends = np.array(edges).T
-    groups = {node: {node} for node in range(ends.max() + 1)}
-    for left, right in edges:
-        merged = groups[left] | groups[right]
-        groups.update(dict.fromkeys(merged, merged))
-    assert component_roots(ends).tolist() == [min(group) for group in groups.values()]
-
-
 def test_codes_tell_rows_apart():
     table = pa.table({"a": ["x", "x\0y", None, "x", "x"], "b": [1, 1, 1, 2, 1]})
     numbers = codes(table, ["a", "b"])

@@ -138,12 +138,11 @@ def test_a_crowded_clique_shrinks_to_a_small_outline(spark):
     assert outlines(cloud, NEARNESS).count() < 100
 
 
-@pytest.mark.parametrize("task_rows", [1_000, 20])
-def test_hops_equal_a_breadth_first_search(spark, task_rows):
+def test_hops_equal_a_breadth_first_search(spark):
     points = scatter(5, 60, spread=1.3)
     starts = [points[90], points[-8]]
     members = with_component(frame(spark, points, SCHEMA), NEARNESS)
     is_start = F.col("id").isin([start[1] for start in starts])
-    found = with_hops(members, is_start, NEARNESS, task_rows)
+    found = with_hops(members, is_start, NEARNESS)
     expected = hops_from(starts[0], points) | hops_from(starts[1], points)
     assert dict(found["id", "hops"].collect()) == expected and max(expected.values()) > 2
