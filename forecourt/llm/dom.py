@@ -31,7 +31,9 @@ INLINE = frozenset(
     "rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("audio canvas iframe noscript object script style svg template title video".split())
+UNSEEN = frozenset(
+    "audio canvas iframe noscript object script style svg template title video".split()
+)
 
 KINDS = {
     **dict.fromkeys(("p", "blockquote", "pre"), Kind.PARAGRAPH),
@@ -54,16 +56,19 @@ ENDED_BY = {
 # Tags, and words in roles, ids and classes, by which pages name their parts.
 MAIN_MARKS = frozenset(("article", "articlebody", "main"))
 CONTENT_NAMES = frozenset("article content entry main post story".split())
-FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select textarea".split())
+FURNITURE_TAGS = frozenset(
+    "aside button dialog footer form header label menu nav select textarea".split()
+)
 FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright discussion disqus "
-    "foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
-    "notices pager pagination popup promo recommended related replies reply respond search share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright discussion foot footer "
+    "gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pager "
+    "pagination popup promo recommended related replies reply respond search share sharing side "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+CUT_OFF_TAG = re.compile(r"<[A-Za-z/!?]")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Python refuses to convert thousands of digits, and no character has so high a number.
@@ -86,7 +91,8 @@ def parse(html: str | None) -> list[Node]:
     builder = _TreeBuilder()
     # Marked sections, which the parser may refuse, are read as the comments that browsers see.
     builder.feed(OVERLONG_REFERENCE.sub("\ufffd", html or "").replace("<![", "<! ["))
-    builder.close()
+    if not CUT_OFF_TAG.match(builder.rawdata):
+        builder.close()
     builder.end_block()
     return builder.nodes
 

@@ -44,6 +44,7 @@ PRIOR_WEIGHTS = {
     "block_length": 1.0,
     "ends_sentence": 0.5,
     "link_share": -3.0,
+    "paragraph_link_share": -0.5,
     "share_of_page": 0.0,
     "is_paragraph": 1.0,
     "is_heading": 1.0,
@@ -54,13 +55,15 @@ PRIOR_WEIGHTS = {
 # The prior reward for a node that has its parent's state.
 PRIOR_AGREEMENT = 1.5
 
+SENTENCE_ENDS = (".", "!", "?", "。")
+
 # A score that fixes a labelled block's state.
 CERTAIN = 100.0
 
 
 @dataclass(frozen=True)
 class ContentModel:
-    """Feature weights for unmarked and for marked pages, and a 2 x 2 potential per kind of child."""
+    """Feature weights for unmarked and marked pages, and a 2 x 2 potential per kind of child."""
 
     weights: np.ndarray = field(default_factory=lambda: np.array([[*PRIOR_WEIGHTS.values()]] * 2))
     potentials: np.ndarray = field(
@@ -79,7 +82,7 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
 
     def extract(html: pa.Array) -> pa.Array:
         trees = _Trees(html)
-        return trees.joined(_Evidence(trees, trees.cues).marginals(model)[0] > 0.5)
+        return trees.joined(_Evidence(trees).marginals(model)[0] > 0.5)
 
     return pages.withColumn("text", per_text(extract, "html", "string", PIECE_BYTES))
 
@@ -95,7 +98,7 @@ def label_by_markup(
 
     def marked_text(html: pa.Array) -> pa.Array:
         trees = _Trees(html)
-        evidence = _Evidence(trees, trees.cues)
+        evidence = _Evidence(trees)
         is_marked = evidence.is_marked[trees.forest.roots]
         return pc.if_else(is_marked, trees.joined(evidence.in_main), None)
 
@@ -120,7 +123,11 @@ def fit_content_model(
     lines = [set(text.split("\n")) for text in sample["main_text"].to_pylist()]
     is_content = np.array([text in lines[page] for text, page in zip(trees.texts, trees.pages)])
     known = np.where(is_content, CERTAIN, -CERTAIN) * (trees.kinds == Kind.TEXT)
-    views = [_Evidence(trees, cues) for cues in (trees.cues, np.zeros_like(trees.cues))]
+    views = [
+        _Evidence(trees),
+        _Evidence(trees, with_cues=False),
+        _Evidence(trees, with_cues=False, with_tags=False),
+    ]
 
     squares = dict.fromkeys(vars(model), 1e-9)
     for _ in range(STEPS):
@@ -159,10 +166,13 @@ class _Trees:
 
 
 class _Evidence:
-    """The features of every node, given some of the pages' cues."""
+    """The features of every node. Without cues or tags, elements are seen as nameless boxes."""
 
-    def __init__(self, trees: _Trees, cues: np.ndarray):
-        self._forest, self._kinds = forest, kinds = trees.forest, trees.kinds
+    def __init__(self, trees: _Trees, with_cues: bool = True, with_tags: bool = True):
+        cues = np.where(with_cues, trees.cues, Cue.NONE)
+        kinds = np.where(with_tags | (trees.kinds == Kind.TEXT), trees.kinds, Kind.BOX)
+        forest = self._forest = trees.forest
+        self._kinds = kinds
         chars, link_chars = forest.subtree_sums(trees.chars), forest.subtree_sums(trees.link_chars)
 
         def inside(is_cued: np.ndarray) -> np.ndarray:
@@ -175,7 +185,8 @@ class _Evidence:
         # if it holds most of the text and a content cue, and nothing outside looks like content.
         is_content_cue = np.isin(cues, (Cue.MAIN, Cue.CONTENT_NAME))
         share_of_page = chars / trees.page_total(trees.chars).clip(min=1)
-        looks_like_content = inside(is_content_cue | (kinds == Kind.PARAGRAPH))
+        in_paragraph = inside(kinds == Kind.PARAGRAPH)
+        looks_like_content = inside(is_content_cue) | in_paragraph
         is_wrapper = (
             (share_of_page > 0.5)
             & (forest.subtree_sums(is_content_cue) > 0)
@@ -197,8 +208,9 @@ class _Evidence:
             "outside_content": page_has(content) & (forest.subtree_sums(content) == 0),
             "in_furniture": in_furniture,
             "block_length": is_block * np.tanh(np.log((trees.chars + 1) / 60)),
-            "ends_sentence": np.array([text.endswith((".", "!", "?", "。")) for text in trees.texts]),
-            "link_share": link_chars / chars.clip(min=1),
+            "ends_sentence": np.array([text.endswith(SENTENCE_ENDS) for text in trees.texts]),
+            "link_share": ~in_paragraph * link_chars / chars.clip(min=1),
+            "paragraph_link_share": in_paragraph * link_chars / chars.clip(min=1),
             "share_of_page": share_of_page,
             "is_paragraph": kinds == Kind.PARAGRAPH,
             "is_heading": kinds == Kind.HEADING,
