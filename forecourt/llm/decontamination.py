@@ -73,12 +73,13 @@ def _matches(
         raise ValueError(f"the containment must be above 0 and at most 1, not {share}")
     documents = documents.select(row_key().alias("document"), "text")
     items = stage(_sketched_items(items, width, share))
-    # One row per power of two.
-    partitions = items.groupBy("partition").agg(
+    by_size = items.groupBy("partition").agg(
         F.min("needed").alias("needed"),
         F.max(F.array_max("sketch")).alias("ceiling"),
         F.sum("size").alias("shingles"),
-    ).collect()
+    )
+    # One row per power of two.
+    partitions = by_size.collect()
     is_small = sum(partition.shingles for partition in partitions) <= broadcast_rows
     sized = F.broadcast if is_small else stage
 
@@ -134,6 +135,7 @@ def _sketched_items(items: DataFrame, width: int, share: float) -> DataFrame:
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
     shingles = F.array_distinct(F.transform(_shingle_starts(width), lambda at: _shingle(at, width)))
     size, largest = F.col("size"), F.pow(F.lit(2), "partition").cast("long")
+    sketch_length = (largest - needed(largest) + SURE_HITS).cast("int")
     hashes = F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
     return (
         items.select(item, _words())
@@ -142,7 +144,7 @@ def _sketched_items(items: DataFrame, width: int, share: float) -> DataFrame:
         .withColumn("size", F.array_size("shingles"))
         .where(size > 0)
         .withColumns({"needed": needed(size), "partition": F.ceil(F.log2(size))})
-        .withColumn("sketch", F.slice(hashes, 1, (largest - needed(largest) + SURE_HITS).cast("int")))
+        .withColumn("sketch", F.slice(hashes, 1, sketch_length))
         .withColumn("sure_hits", F.array_size("sketch") - (size - F.col("needed")))
     )
 

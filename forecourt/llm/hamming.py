@@ -259,7 +259,8 @@ def _verified(tiles: Iterator[pa.RecordBatch], distance: int) -> Iterator[np.nda
     """The candidates that are within the distance, as two rows of ends, a bounded lot at a time."""
     held, count = [], 0
     for batch in tiles:
-        for probes, indexed in zip(*(side.to_numpy(zero_copy_only=False) for side in batch.columns)):
+        sides = (side.to_numpy(zero_copy_only=False) for side in batch.columns)
+        for probes, indexed in zip(*sides):
             differing = np.bitwise_count((probes[:, None] ^ indexed).view(np.uint64))
             rows, columns = np.nonzero((differing <= distance) & (probes[:, None] > indexed))
             if len(rows):

@@ -68,15 +68,17 @@ def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> ImpactIndex
         shard = _Shard.of(rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks()))
         return pa.table({"shard": rows["shard"][:1], "content": [shard.to_bytes()]})
 
-    dealt = vectors.groupBy("vec_id", "vector").count().select(
-        "vec_id", "vector", F.explode(F.sequence(F.lit(1), "count")).alias("copy")
-    )
+    # Copies of a row are numbered, so that even they spread over the shards.
+    copies = vectors.groupBy("vec_id", "vector").count()
+    dealt = copies.select("vec_id", "vector", F.explode(F.sequence(F.lit(1), "count")))
     dealt = dealt.withColumn("shard", F.pmod(F.xxhash64(*dealt.columns), F.lit(shard_count)))
     shards = dealt.groupBy("shard").applyInArrow(index, "shard long, content binary")
     return ImpactIndex(stage(shards), shard_count)
 
 
-def top_k(index: ImpactIndex, queries: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def top_k(
+    index: ImpactIndex, queries: DataFrame, k: int, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Each query's k highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Queries are rows of ``vec_id`` and ``vector`` too, and never find rows of their own id. Ties go

@@ -21,7 +21,9 @@ from forecourt.llm.columns import per_text, with_fields
 from forecourt.llm.license_templates import TEMPLATES, Template
 from forecourt.llm.words import ALPHANUMERIC, Words
 
-MARKUP = re.compile(r"(?P<open>\[)|(?P<close>\])|<[^<>:]*:(?P<most>[1-9]\d*)>|(?P<text>[^\[\]<>]+)|.")
+MARKUP = re.compile(
+    r"(?P<open>\[)|(?P<close>\])|<[^<>:]*:(?P<most>[1-9]\d*)>|(?P<text>[^\[\]<>]+)|."
+)
 
 # The symbol of a state that takes any word, and that of a word which no template has.
 ANY_WORD, OTHER_WORD = -1, -2

@@ -85,13 +85,15 @@ def mix(documents: DataFrame, mixture: Mixture, tokens: Column | None = None) ->
 
     ``tokens`` is a document's size, by default its words. A leaf exceeds its budget by less than
     its last document. If the tree cannot supply the total, all that it has is selected. Documents
-    whose size is null or 0 are never selected. A null value is a node like any other. Rows of a leaf
-    that share an id, or a null id, all count and are selected together.
+    whose size is null or 0 are never selected. A null value is a node like any other. Rows of a
+    leaf that share an id, or a null id, all count and are selected together.
     """
     tokens = (word_count() if tokens is None else tokens).cast("long")
     sizes = documents.select("doc_id", mixture.leaf().alias("path"), once(tokens).alias("tokens"))
     sizes = stage(sizes.where(F.col("tokens") > 0))
-    leaves = stage(sizes.groupBy("path").agg(F.sum("tokens").alias("supply"), F.count("*").alias("rows")))
+    leaves = stage(
+        sizes.groupBy("path").agg(F.sum("tokens").alias("supply"), F.count("*").alias("rows"))
+    )
     plans = stage(
         leaves.join(leaf_budgets(leaves, mixture), "path").select(
             "path",
@@ -109,7 +111,8 @@ def mix(documents: DataFrame, mixture: Mixture, tokens: Column | None = None) ->
     in_prefix = _place(mixture.seed, full_epochs) <= F.col(quota)["last_place"]
     last_epoch = F.when(in_prefix, full_epochs).otherwise(full_epochs - 1)
     epochs = F.when((last_epoch >= 0) & (tokens > 0), F.sequence(F.lit(0), last_epoch))
-    return with_facts(documents, mixture.leaf(), quotas).withColumn("epoch", F.explode(epochs)).drop(quota)
+    with_quotas = with_facts(documents, mixture.leaf(), quotas)
+    return with_quotas.withColumn("epoch", F.explode(epochs)).drop(quota)
 
 
 def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
@@ -186,7 +189,7 @@ def _last_places(sizes: DataFrame, plans: DataFrame, seed: int) -> DataFrame:
 
 
 def _where_budget_is_met(rows: DataFrame, step: str) -> DataFrame:
-    """Per leaf, the step at which the tokens reach the ``remainder``, and what remains before it."""
+    """Per leaf, the step whose tokens reach the ``remainder``, and what remains before it."""
     steps = rows.groupBy("path", "remainder", step).agg(F.sum("tokens").alias("tokens"))
     before = F.sum("tokens").over(Window.partitionBy("path").orderBy(step)) - F.col("tokens")
     steps = steps.withColumn("remainder", F.col("remainder") - before)

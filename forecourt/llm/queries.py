@@ -53,8 +53,10 @@ END_ID = 2
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest integer inner products of every twentieth embedding with all others."""
     embeddings = read_corpus(spark, data_dir, "embeddings")
-    vectors = stage(embeddings.select("vec_id", to_integers("embedding", VECTOR_SCALE).alias("vector")))
-    return top_k(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    vector = to_integers("embedding", VECTOR_SCALE).alias("vector")
+    vectors = stage(embeddings.select("vec_id", vector))
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return top_k(build_index(vectors), queries, NEIGHBOURS)
 
 
 def training_mixture() -> Mixture:
@@ -71,9 +73,9 @@ def training_mixture() -> Mixture:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of the training mixture, once for each epoch that they are selected in."""
     mixture = training_mixture()
-    sizes = read_corpus(spark, data_dir, "documents").select(
-        "doc_id", mixture.leaf()[0].alias("domain"), "lang", "source", word_count().alias("n_tokens")
-    )
+    domain, tokens = mixture.leaf()[0].alias("domain"), word_count().alias("n_tokens")
+    documents = read_corpus(spark, data_dir, "documents")
+    sizes = documents.select("doc_id", domain, "lang", "source", tokens)
     return mix(stage(sizes), mixture, F.col("n_tokens"))
 
 
@@ -125,7 +127,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many words repeat an earlier document's passages, and a digest of the rest."""
+    """Per document, how many words repeat an earlier one's passages, and a digest of the rest."""
     kept_words = F.trim(F.regexp_replace("kept_text", r"\s\s+|[\x09-\x0D]", " "))
     return remove_repeated_windows(read_corpus(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")

@@ -22,14 +22,16 @@ WITH split AS (
 ), words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 13 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *,
+        CASE WHEN count(*) OVER ahead = 13 THEN string_agg(word, ' ') OVER ahead END AS passage
     FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
 ), judged AS (
     SELECT *, passage IS NOT NULL AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS repeats
     FROM windows
 ), covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
+    SELECT *,
+        bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
@@ -49,10 +51,12 @@ WITH split AS (
 ), shingles AS (
     SELECT DISTINCT is_item, id, string_agg(word, ' ') OVER ahead AS shingle
     FROM words
-    WINDOW ahead AS (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    WINDOW ahead AS (
+        PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
     QUALIFY count(*) OVER ahead = 5 OR place = 1
 ), items AS (
-    SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item
+    SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size
+    FROM shingles WHERE is_item
 )
 SELECT id AS doc_id, item_id, count(*) / size AS containment
 FROM shingles JOIN items USING (shingle) WHERE NOT is_item

@@ -45,7 +45,7 @@ CROWDED = 1.5
 # A task holds about this many super-k-mers of a bucket before it drops those that are settled.
 HELD_STRINGS = 200_000
 
-# What travels to a bucket from one piece of input: compressed super-k-mers, and where they are from.
+# What travels to a bucket from one piece of input: compressed super-k-mers and their origins.
 PARCEL = "struct<packed: binary, doc_ids: array<long>, first_words: array<int>>"
 
 # Words to remove. The checksum of those words tells apart texts that share an id.
@@ -119,8 +119,9 @@ class _Passages:
         order = hashes.argsort()
         is_first = run_starts(hashes[order])
         shared = order[~(is_first & np.roll(is_first, -1))]
-        spelled = np.column_stack([self.words.codes[starts[shared] + i] for i in range(self.window)])
-        distinct, numbers = np.unique(spelled.view(f"V{4 * self.window}")[:, 0], return_inverse=True)
+        codes = self.words.codes[starts[shared, None] + np.arange(self.window)]
+        spelled = codes.view(f"V{codes.itemsize * self.window}")[:, 0]
+        distinct, numbers = np.unique(spelled, return_inverse=True)
 
         owners = self.doc_ids.repeat(self.words.window_counts(self.window))[shared]
         earliest = np.full(len(distinct), np.iinfo(np.int64).max)
@@ -133,7 +134,9 @@ class _Passages:
         """A span for each run of consecutive windows."""
         _, strings, doc_ids, first_words, lengths = self._runs(starts, np.zeros_like(starts))
         checksums = np.fromiter(map(crc32, strings.to_pylist()), np.int64)
-        return as_structs(doc_id=doc_ids, first_word=first_words, n_words=lengths, checksum=checksums)
+        return as_structs(
+            doc_id=doc_ids, first_word=first_words, n_words=lengths, checksum=checksums
+        )
 
     def parcels(self, starts: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, pa.StructArray]:
         """The distinct buckets of some windows, and for each a parcel of their super-k-mers."""

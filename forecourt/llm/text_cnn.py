@@ -59,7 +59,8 @@ class TextCnn:
         hashes: the sorted hashes that have an embedding.
         embeddings: a row for each, and a last row of zeros for all other hashes.
         filters: a row of ``REACH * DIMENSIONS`` weights per filter, zero beyond its width.
-        biases, head, intercept: per filter its offset and its weight in the score; the score's offset.
+        biases, head: each filter's offset, and its weight in the log odds.
+        intercept: the offset of the log odds.
     """
 
     hashes: np.ndarray
@@ -154,7 +155,8 @@ def fit_network(texts: pa.Array, labels: np.ndarray, training: Training = Traini
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), PUNCTUATION, " "), ALPHANUMERIC)
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), PUNCTUATION, " ")
+    return Words.of(plain, ALPHANUMERIC)
 
 
 def _padded(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

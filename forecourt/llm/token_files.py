@@ -111,7 +111,8 @@ def _write_shard(
     drafts = [posixpath.join(folder, f"_draft-{attempt}.{kind}") for kind in SHARD_FILES]
     counts = {"documents": 0, "without_id": 0, "tokens": 0}
     with ExitStack() as files:
-        tokens, offsets, doc_ids = map(files.enter_context, map(file_system.open_output_stream, drafts))
+        streams = map(file_system.open_output_stream, drafts)
+        tokens, offsets, doc_ids = map(files.enter_context, streams)
         offsets.write(np.zeros(1, "<u8"))
         for piece in chain([first], rest):
             ids, bounds = encoder.value.encode(piece["text"])
@@ -129,24 +130,28 @@ def _write_shard(
 
 def _read_shards(manifest: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     file_system, folder = _file_system(folder)
-
-    def integers(kind: str, dtype: str, start: int, stop: int) -> np.ndarray:
-        size = np.dtype(dtype).itemsize
-        with file_system.open_input_file(posixpath.join(folder, f"{shard['shard']}.{kind}")) as file:
-            file.seek(start * size)
-            return np.frombuffer(file.read_buffer((stop - start) * size), dtype, stop - start)
-
     for shard in (row for batch in manifest for row in batch.to_pylist()):
-        offsets = integers("offsets", "<i8", 0, shard["documents"] + 1)
+        read = partial(_integers, file_system, posixpath.join(folder, shard["shard"]))
+        offsets = read("offsets", "<i8", 0, shard["documents"] + 1)
         for rows in slices_by_weight(np.diff(offsets), PIECE_BYTES // 4):
             bounds = offsets[rows.start : rows.stop + 1]
-            ids = integers("tokens", f"<u{shard['id_bytes']}", bounds[0], bounds[-1]).astype("<u4")
+            ids = read("tokens", f"<u{shard['id_bytes']}", bounds[0], bounds[-1]).astype("<u4")
             lacks_id = np.arange(rows.start, rows.stop) < shard["without_id"]
+            doc_ids = pa.array(read("doc_ids", "<i8", rows.start, rows.stop), mask=lacks_id)
             yield pa.record_batch(
                 {
-                    "doc_id": pa.array(integers("doc_ids", "<i8", rows.start, rows.stop), mask=lacks_id),
+                    "doc_id": doc_ids,
                     "start": shard["token_base"] + bounds[:-1],
                     "n_tokens": np.diff(bounds),
                     "ids": cut_bytes(ids, 4 * (bounds - bounds[0])).cast(pa.binary()),
                 }
             )
+
+
+def _integers(
+    file_system: fs.FileSystem, shard: str, kind: str, dtype: str, start: int, stop: int
+) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    with file_system.open_input_file(f"{shard}.{kind}") as file:
+        file.seek(start * size)
+        return np.frombuffer(file.read_buffer((stop - start) * size), dtype, stop - start)

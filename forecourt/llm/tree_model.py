@@ -27,7 +27,9 @@ class Forest:
             sums[level] += sums[self.parents[level]]
         return sums
 
-    def marginals(self, scores: np.ndarray, potentials: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def marginals(
+        self, scores: np.ndarray, potentials: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Sum-product: each node's probability of state 1, and its joint ones with its parent.
 
         A labelling's log weight is the sum of ``scores`` over the nodes in state 1, and of

@@ -30,7 +30,7 @@ ORDER = 5
 SYMBOL_BITS = 9
 EDGE = 257
 
-# A model holds at most this many n-grams: the most frequent, of those seen at least MIN_COUNT times.
+# A model holds at most this many n-grams: the commonest of those seen at least MIN_COUNT times.
 # The probability of all others is left to their shorter contexts.
 MAX_GRAMS = 500_000
 MIN_COUNT = 2
@@ -93,11 +93,11 @@ class UrlModel:
 
 
 def with_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add the ``host`` and ``path`` of ``url``, the longest ``rule`` that fits, and its ``verdict``.
+    """Add the ``host`` and ``path`` of ``url``, the longest fitting ``rule`` and its ``verdict``.
 
     The host follows the first ``://`` and has A-Z in lower case. Both are empty if the URL is null
-    or has no ``://``. Without a fitting rule, the last two are null; of equally long ones, the first
-    listed wins.
+    or has no ``://``. Without a fitting rule, the last two are null; of equally long ones, the
+    first listed wins.
     """
     parts = r"://([^/?#]*)([^?#]*)"
     host, path = (F.coalesce(F.regexp_extract("url", parts, group), F.lit("")) for group in (1, 2))
@@ -118,17 +118,18 @@ def fit_url_model(judged: DataFrame, max_grams: int = MAX_GRAMS) -> UrlModel:
     """Count the n-grams of every ``url`` whose ``verdict`` is allow or block, repeats included.
 
     The threshold is chosen for models that have not seen the calibration URLs; the final models
-    count these too. With few of them the threshold is 0. Unless both verdicts occur there is nothing
-    to compare, and the model blocks nothing.
+    count these too. With few of them the threshold is 0. Unless both verdicts occur there is
+    nothing to compare, and the model blocks nothing.
     """
     examples = judged.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
         _modelled_text().alias("text"), (F.col("verdict") == BLOCK).alias("label")
     )
     held_out = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_ONE_IN)) == 0
     examples = examples.withColumn("held_out", held_out)
+    suffixes = F.array([F.col("gram").bitwiseAND(mask) for mask in _suffix_masks()])
     counts = stage(
         examples.mapInArrow(_count_grams, "label boolean, held_out boolean, gram long, n long")
-        .withColumn("gram", F.explode(F.array([F.col("gram").bitwiseAND(m) for m in _suffix_masks()])))
+        .withColumn("gram", F.explode(suffixes))
         .groupBy("label", "held_out", "gram")
         .agg(F.sum("n").alias("n"))
     )

@@ -42,7 +42,8 @@ def test_odd_rows(spark):
     question = "Où est la gare, s'il vous plaît?"
     items = [(1, question), (1, question), (None, "two words"), (3, None), (4, "?!")]
     items = with_clashes(table(spark, items, "benchmark"))
-    dirty = [(1, f"{prose(1, 300_000)}\n{question.upper()}"), (None, question), (2, "Two, words")] * 2
+    long_text = f"{prose(1, 300_000)}\n{question.upper()}"
+    dirty = [(1, long_text), (None, question), (2, "Two, words")] * 2
     clean = [(None, "x"), (1, "same id"), (3, None), (4, ""), (4, ""), (5, "more than two words")]
     documents = with_clashes(table(spark, dirty + clean))
     assert rows(contained_items(documents, items)) == [(None, 1, 1.0), (1, 1, 1.0), (2, None, 1.0)]

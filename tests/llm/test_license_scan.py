@@ -29,7 +29,8 @@ def test_automata_equal_regular_expressions(texts):
             for end in range(start, len(text) + 1)
             if re.fullmatch(pattern, text[start:end])
         }
-        assert {(m["first_word"], m["template"]): m["n_words"] for m in finding["matches"]} == expected
+        matches = finding["matches"]
+        assert {(m["first_word"], m["template"]): m["n_words"] for m in matches} == expected
 
 
 @pytest.mark.parametrize("wording", ["", "[a]", "a [b", "a ] b", "<x:2> a", "a <x> b"])

@@ -10,12 +10,17 @@ from tests.llm.support import keeps_clashes, prose, table, with_clashes
 from tests.support import rows
 
 LEAVES = "path array<string>, supply bigint"
-TREE = [Level("domain", {"web": 3, "spam": 0}), Level("lang", {("books", "en"): 4}), Level("source")]
+TREE = [
+    Level("domain", {"web": 3, "spam": 0}),
+    Level("lang", {("books", "en"): 4}),
+    Level("source"),
+]
 
 
 def budgets(spark, supplies: dict, **settings) -> dict:
     leaves = table(spark, [(path.split(), supply) for path, supply in supplies.items()], LEAVES)
-    return {" ".join(path): n for path, n in leaf_budgets(leaves, Mixture(TREE, **settings)).collect()}
+    found = leaf_budgets(leaves, Mixture(TREE, **settings)).collect()
+    return {" ".join(path): budget for path, budget in found}
 
 
 def test_a_shortage_goes_to_siblings_before_ancestors(spark):
@@ -38,7 +43,7 @@ def test_a_shortage_goes_to_siblings_before_ancestors(spark):
 
 
 def test_an_exhausted_domain_passes_its_shortage_on_and_budgets_add_up(spark):
-    supplies = {"web en a": 10, "web de a": 20, "books de a": 500, "books de b": 500, "books de c": 500}
+    supplies = {"web en a": 10, "web de a": 20} | {f"books de {name}": 500 for name in "abc"}
     found = budgets(spark, supplies, total_tokens=1_000)
     assert sorted(found.values()) == [10, 20, 323, 323, 324]
 

@@ -38,7 +38,8 @@ def test_fingerprints_are_the_majority_of_shingle_hashes(spark):
 @pytest.mark.parametrize("part_count", [None, 2, 3, 7])
 def test_links_connect_what_all_pairs_connect(spark, part_count):
     random = np.random.default_rng(1)
-    centres = random.integers(0, 2**64, 60, dtype=np.uint64)[(np.arange(600) % 90) % 60 * (np.arange(600) % 3 > 0)]
+    centres = random.integers(0, 2**64, 60, dtype=np.uint64).repeat(10)
+    centres[::3] = centres[0]
     flips = np.uint64(1) << random.integers(0, 64, (600, 3), dtype=np.uint64)
     prints = np.unique(centres ^ np.bitwise_or.reduce(flips, axis=1))
     pairs = np.argwhere(np.triu(np.bitwise_count(prints[:, None] ^ prints) <= 4, 1))

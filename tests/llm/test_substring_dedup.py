@@ -18,7 +18,8 @@ def brute_force(records, window):
     first, found = {}, []
     for doc_id, text in sorted(records):
         words = text.split()
-        starts = [at for at, own in enumerate(windows(words)) if first.setdefault(own, doc_id) < doc_id]
+        owners = [first.setdefault(own, doc_id) for own in windows(words)]
+        starts = [at for at, owner in enumerate(owners) if owner < doc_id]
         removed = {at + step for at in starts for step in range(window)}
         found.append((doc_id, len(removed), [w for at, w in enumerate(words) if at not in removed]))
     return sorted(found)
@@ -33,7 +34,8 @@ def test_equals_brute_force_with_a_hot_passage_and_little_memory(spark, setting,
     records = [(n - 50, "\n".join(draw.choices(passages, k=n % 4))) for n in range(150)]
     draw.shuffle(records)
     found = remove_repeated_windows(table(spark, records), window, held_strings=3).collect()
-    assert sorted((r.doc_id, r.n_removed, r.kept_text.split()) for r in found) == brute_force(records, window)
+    kept = sorted((row.doc_id, row.n_removed, row.kept_text.split()) for row in found)
+    assert kept == brute_force(records, window)
 
 
 def test_odd_rows(spark):
@@ -58,7 +60,8 @@ def test_odd_rows(spark):
 
 
 def test_windows_around_a_common_phrase_are_spread_out(spark):
-    texts = [f"{prose(n, 12)} one common phrase of six words {prose(-n - 1e6, 12)}" for n in range(3_000)]
+    phrase = "one common phrase of six words"
+    texts = [f"{prose(n, 12)} {phrase} {prose(n + 3_000, 12)}" for n in range(3_000)]
     router, words = _Router(13, 200), Words.of(pa.array(texts))
     crowded = _crowded_buckets(table(spark, enumerate(texts)), router)
     before, after = (np.bincount(router.buckets(words, bits)) for bits in (None, crowded))

@@ -15,14 +15,17 @@ from forecourt.llm.tokenizing import Encoder
 from tests.llm.support import prose, table, with_clashes
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
-PIECES = [*"   \n\t\r\x1c\x00\x7f\x85\xa0\u2003\u3000.,!'aZ7é¿—日😀", "'s", "the", "<|endoftext|>"]
+PIECES = [*"   \n\t\r\x1c\x00\x7f\x85\xa0\u2003\u3000.,!'aZ7é¿—日😀"]
+PIECES += ["'s", "the", "<|endoftext|>"]
 
 
 def definition(name: str) -> str:
     return (Path(os.environ["TOKENIZER_DIR"]) / name).read_text()
 
 
-@pytest.mark.parametrize(("name", "plain"), [(BYTE_LEVEL, False), (BYTE_LEVEL, True), (WORD_LEVEL, False)])
+@pytest.mark.parametrize(
+    ("name", "plain"), [(BYTE_LEVEL, False), (BYTE_LEVEL, True), (WORD_LEVEL, False)]
+)
 def test_fragments_give_the_ids_of_whole_texts(name, plain):
     encoder, tokenizer = Encoder(definition(name), plain), Tokenizer.from_str(definition(name))
     tokenizer.encode_special_tokens = plain
@@ -50,12 +53,15 @@ def test_odd_rows_round_trip_through_several_shards(spark, setting, tmp_path, en
     documents = with_clashes(table(spark, records[::-1]))
     manifest = write_token_files(documents, str(folder), tokenizer_file(BYTE_LEVEL), end_id)
     found = read_token_files(spark, str(folder)).orderBy("start").collect()
-    assert [(row.doc_id, row.start) for row in found] == [(r[0], s) for r, s in zip(records, starts)]
+    assert [row.doc_id for row in found] == [doc_id for doc_id, _ in records]
+    assert [row.start for row in found] == starts[:-1]
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in found] == expected
 
     shards = manifest.orderBy("shard").collect()
     mapped = [np.memmap(folder / f"{row.shard}.tokens", dtype, "r") for row in shards]
-    offsets = [np.fromfile(folder / f"{row.shard}.offsets", "<u8") + row.token_base for row in shards]
+    offsets = [
+        np.fromfile(folder / f"{row.shard}.offsets", "<u8") + row.token_base for row in shards
+    ]
     assert len(shards) > 3 and np.concatenate(mapped).tolist() == sum(expected, [])
     assert np.unique(np.concatenate(offsets)).tolist() == starts
     with pytest.raises(FileExistsError):

@@ -16,7 +16,7 @@ from tests.llm.support import keeps_clashes, prose, table, with_clashes
 from tests.support import rows
 
 # "grobnak" is an insult made up for these tests.
-TEXTS = [prose(n, 30, 300) + " Grobnak! " * (n % 4 == 0) + " " + prose(-n, 9, 300) for n in range(200)]
+TEXTS = [f"{prose(n, 30, 300)} {'Grobnak!' * (n % 4 == 0)} {prose(n, 9, 300)}" for n in range(200)]
 LABELS = np.array([n % 4 == 0 for n in range(200)], dtype=int)
 
 
@@ -48,7 +48,9 @@ def test_gradients_equal_finite_differences():
 def test_wider_filters_learn_word_order():
     labels = np.arange(300) % 2
     pairs = ["rotten you", "you rotten"]
-    texts = pa.array([f"{prose(n, 4, 20)} {pairs[n % 2]} {prose(-n - 999, 4, 20)}" for n in range(300)])
+    texts = pa.array(
+        [f"{prose(n, 4, 20)} {pairs[n % 2]} {prose(n + 999, 4, 20)}" for n in range(300)]
+    )
     network = fit_network(texts[:200], labels[:200], Training(steps=1_500))
     assert ((network.scores(texts[200:]) > 0.5) == labels[200:]).mean() > 0.95
 
@@ -88,7 +90,8 @@ def test_each_language_gets_the_threshold_with_the_fewest_mistakes(spark):
         "rare": ([0.125] * 9, [0.25]),
     }
     records = [(k, s, bool(y)) for k, sides in scores.items() for y in (0, 1) for s in sides[y]]
-    found = best_thresholds(table(spark, records, "lang string, score double, label boolean"), ["lang"], 0.7)
+    scored = table(spark, records, "lang string, score double, label boolean")
+    found = best_thresholds(scored, ["lang"], 0.7)
     assert dict(found.collect()) == {"easy": 0.7, "timid": 0.25, "harsh": 0.75 + 1 / 1024}
 
 
