@@ -35,7 +35,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, with the smallest id. Texts without words are one group."""
+    """Keep one row per SimHash group, with the smallest id. Texts without words are one group."""
     return drop_near_duplicates(docs)
 
 
@@ -45,9 +45,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Select the training mixture. A row comes once per epoch it is in, and never if it has no words.
+    """Select the training mixture. A row comes once for each epoch that it is in.
 
-    A null source counts as web text, and a null language as one more small language.
+    Rows without words are never selected. A null source counts as web text, and a null language
+    as one more small language.
     """
     selected = mix(_beside_row(docs, "doc_id", "text", "lang", "source"), training_mixture())
     return selected.select("row.*")
@@ -88,7 +89,7 @@ def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[Stage]) -> DataFra
 
 
 def _beside_row(docs: DataFrame, *inputs: str) -> DataFrame:
-    """An operator's inputs and the whole ``row``, which the operator's own columns cannot replace."""
+    """An operator's inputs and the whole ``row``, which its own columns cannot replace."""
     return docs.select(*inputs, F.struct("*").alias("row"))
 
 
