@@ -1,11 +1,12 @@
 """Missing horsepower, estimated as the median of the most alike listings that state theirs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import to_day, to_number
 from forecourt.functions.text import is_present, trimmed
 from forecourt.learning.examples import mark_held_out, training_rows
+from forecourt.operators.quantiles import quantile, rank_values
 from forecourt.sources.tables import read_table
 from forecourt.sources.workspace import stage
 
@@ -13,9 +14,6 @@ from forecourt.sources.workspace import stage
 LIKENESS = (("model", "displacement"), ("model",), ("displacement",), ("body_type",))
 ENOUGH_LISTINGS = 2
 
-# Medians are taken over whole horsepower up to this, so a group has few distinct values.
-MOST_HORSEPOWER = 10_000.0
-
 # The estimate if no listing at all states its horsepower.
 TYPICAL_HORSEPOWER = 200.0
 
@@ -23,21 +21,22 @@ TYPICAL_HORSEPOWER = 200.0
 def estimate_horsepower(listings: DataFrame, training: DataFrame) -> DataFrame:
     """Add ``estimated_hp`` to listings, from the ``horsepower`` of the training rows.
 
-    Both need the columns of ``LIKENESS``. The medians of all its levels come from one pass.
+    Both need the columns of ``LIKENESS``. The exact lower medians of all its levels come from
+    one pass.
     """
     columns = list(dict.fromkeys(name for level in LIKENESS for name in level))
-    grouped_by = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in columns])
-    whole = F.least(F.greatest(F.rint("horsepower"), F.lit(1.0)), F.lit(MOST_HORSEPOWER))
-    medians = stage(
+    cohorts = [_cohort(level, columns) for level in (*LIKENESS, ())]
+    counts = (
         training.where(F.col("horsepower").isNotNull())
-        .groupBy(*columns, whole.alias("whole"))
+        .select(F.explode(F.array(cohorts)).alias("cohort"), "horsepower")
+        .groupBy("cohort", "horsepower")
         .count()
-        .groupingSets([*map(list, LIKENESS), []], *columns)
-        .agg(
-            grouped_by.alias("level"),
-            F.sum("count").alias("listing_count"),
-            F.percentile("whole", 0.5, F.col("count")).alias("median"),
-        )
+    )
+    medians = stage(
+        rank_values(counts, ["cohort"], "horsepower")
+        .groupBy("cohort")
+        .agg(F.sum("count").alias("listing_count"), quantile("horsepower", 0.5).alias("median"))
+        .select("cohort.*", "listing_count", "median")
     )
     trusted = medians.where(F.col("listing_count") >= ENOUGH_LISTINGS)
     estimates = [f"_median_{number}" for number in range(len(LIKENESS))]
@@ -72,3 +71,9 @@ def horsepower_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
         "estimated_hp",
         F.coalesce("horsepower", "estimated_hp").alias("filled_hp"),
     )
+
+
+def _cohort(level: tuple[str, ...], columns: list[str]) -> Column:
+    """The name of a level and a listing's values for it, with null in the other columns."""
+    values = [F.when(F.lit(name in level), F.col(name)).alias(name) for name in columns]
+    return F.struct(F.lit(",".join(level)).alias("level"), *values)

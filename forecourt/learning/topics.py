@@ -1,61 +1,56 @@
-"""Recurring sales themes in the descriptions, by latent Dirichlet allocation."""
+"""Recurring sales themes in the descriptions, by a topic model and expectation maximisation.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+Words are hashed into slots, so the model has a fixed size and no word is left out. Every pass reads
+every distinct text: tasks split each word among the topics, and Spark adds the shares up.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.reuse import once
 from forecourt.functions.words import content_words
 from forecourt.operators.cleaning import clean
+from forecourt.operators.kernels import topic_shares
 from forecourt.sources.tables import read_table, spread
-from forecourt.sources.workspace import checkpoint
+from forecourt.sources.workspace import stage
 
 TOPICS = 8
 TOPIC_WORDS = 10
-VOCABULARY = 2_000
-
-# A word in more than this share of the descriptions belongs to no theme in particular.
-COMMON_SHARE = 0.5
-
-# Online training takes this many random mini-batches, which together are as large as the data.
-MINI_BATCHES = 20
+SLOTS = 1 << 18
+PASSES = 12
 
-TOPIC_SCHEMA = "topic int, top_words array<string>, listing_count bigint, weight double"
+# Each slot is counted as if every topic had used it this much more.
+SLOT_PRIOR = 1e-4
 
 
 def weigh_topics(listings: DataFrame, group: str, topics: int = TOPICS, seed: int = 0) -> DataFrame:
     """Learn topics from the ``description`` column, and give one row per group and topic.
 
-    ``top_words`` describe the topic. ``weight`` is its mean share in the ``listing_count``
-    descriptions of the group that have a known word, so a group's weights add up to 1. A text
-    that a group repeats is learned from once, so that boilerplate does not become a topic.
+    ``top_words`` describe the topic. ``weight`` is its mean share in the group's ``listing_count``
+    descriptions that have words, so a group's weights add up to 1. A text that a group repeats is
+    learned from once, so that boilerplate does not become a topic.
     """
-    copies = listings.where(F.col("description").isNotNull()).groupBy(group, "description").count()
-    words = content_words(F.col("description")).alias("words")
-    texts = spread(checkpoint(copies.select(group, "count", words)))
-    vocabulary = _vocabulary(texts)
-    if not vocabulary:
-        return texts.select(group, F.inline(F.lit(None).cast(f"array<struct<{TOPIC_SCHEMA}>>")))
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    documents = counter.transform(texts)
-    model = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=MINI_BATCHES,
-        subsamplingRate=1 / MINI_BATCHES,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(documents)
-    described = sorted(model.describeTopics(TOPIC_WORDS).collect())
-    top_words = F.lit([[vocabulary[index] for index in row.termIndices] for row in described])
-
-    shares = vector_to_array("topicDistribution")
+    words = once(content_words(F.col("description"))).alias("words")
+    worded = spread(listings).select(group, words)
+    slots = F.sort_array(F.transform("words", _slot)).alias("slots")
+    texts = stage(worded.where(F.size("words") > 0).groupBy(group, slots).count())
+
+    usage = np.random.default_rng(seed).gamma(1.0, size=(SLOTS, topics))
+    for _ in range(PASSES):
+        usage = _expected_usage(texts, usage)
+    top_words = F.lit(_top_words(worded, usage)).cast("array<array<string>>")
+    model = _shared_model(texts, usage)
+
+    def weigh(slots: pa.Array) -> pa.Array:
+        return pa.array(list(topic_shares(slots, model.value)), pa.list_(pa.float64()))
+
+    shares = F.arrow_udf(weigh, "array<double>")("slots")
     return (
-        model.transform(documents)
-        .select(group, "count", F.posexplode(shares).alias("topic", "share"))
-        .where(F.col("share") > 0)
+        texts.select(group, "count", F.posexplode(shares).alias("topic", "share"))
         .groupBy(group, "topic")
         .agg(
             F.get(top_words, "topic").alias("top_words"),
@@ -71,9 +66,39 @@ def description_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return weigh_topics(clean(raw, ["price_band", "description"]), "price_band")
 
 
-def _vocabulary(texts: DataFrame) -> list[str]:
-    """The words that most descriptions use, without those that nearly all do."""
-    most = max(COMMON_SHARE * texts.count(), 1)
-    usage = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    chosen = usage.where(F.col("count") <= most).orderBy(F.desc("count"), "word").limit(VOCABULARY)
-    return [row.word for row in chosen.collect()]
+def _slot(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(SLOTS))
+
+
+def _shared_model(texts: DataFrame, usage: np.ndarray):
+    """Each topic's probability of each slot, as a broadcast variable."""
+    smoothed = usage + SLOT_PRIOR
+    model = (smoothed / smoothed.sum(axis=0)).astype(np.float32)
+    return texts.sparkSession.sparkContext.broadcast(model)
+
+
+def _expected_usage(texts: DataFrame, usage: np.ndarray) -> np.ndarray:
+    """One pass: how often each topic is expected to have produced each slot, over all texts."""
+    model, shape = _shared_model(texts, usage), usage.shape
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape)
+        for batch in batches:
+            topic_shares(batch["slots"], model.value, totals)
+        cells = np.flatnonzero(totals)
+        yield pa.record_batch({"cell": cells, "share": totals.ravel()[cells]})
+
+    partial = texts.select("slots").mapInArrow(expect, "cell long, share double")
+    cells, shares = partial.groupBy("cell").sum("share").toArrow().columns
+    model.destroy()
+    return np.bincount(cells.to_numpy(), shares.to_numpy(), usage.size).reshape(shape)
+
+
+def _top_words(worded: DataFrame, usage: np.ndarray) -> list[list[str]]:
+    """Per topic, the commonest word of each slot that it uses much and other topics use little."""
+    relevance = usage**2 / (usage.sum(axis=1, keepdims=True) + SLOT_PRIOR)
+    best = np.argsort(-relevance.T, kind="stable")[:, :TOPIC_WORDS]
+    words = worded.select(F.explode("words").alias("word")).withColumn("slot", _slot(F.col("word")))
+    wanted = words.where(F.col("slot").isin(best.ravel().tolist()))
+    labels = dict(wanted.groupBy("slot").agg(F.mode("word", deterministic=True)).collect())
+    return [[labels[slot] for slot in slots if slot in labels] for slots in best.tolist()]

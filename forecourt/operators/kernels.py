@@ -13,6 +13,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # How many points, in order of price, are tried against the open boxes at a time.
 CHUNK_POINTS = 64
 
+# So many texts have their topic mixtures refined at a time, in so many steps. Each topic is counted
+# as if it had the prior's number of further words in every text.
+CHUNK_TEXTS = 256
+MIXTURE_STEPS = 10
+MIXTURE_PRIOR = 0.05
+
 
 def matrix(table: pa.Table, columns) -> np.ndarray:
     """Some numeric columns, with a row for each row of the table."""
@@ -101,3 +107,27 @@ class Boxes:
                 found[boxes[fills], slot] = start + inside[fills].argmax(axis=1)
                 inside &= items[chunk] != items[found[boxes, slot], None]
         return found
+
+
+def topic_shares(
+    texts: pa.ListArray, model: np.ndarray, usage: np.ndarray | None = None
+) -> np.ndarray:
+    """The mixture of topics that best explains each non-empty list of word slots.
+
+    ``model[slot, topic]`` is the topic's probability of the slot. If ``usage`` is given, each
+    topic's share in every word is added to it.
+    """
+    mixtures = np.ones((len(texts), model.shape[1]))
+    for start in range(0, len(texts), CHUNK_TEXTS):
+        chunk = slice(start, start + CHUNK_TEXTS)
+        slots, lengths = texts[chunk].flatten().to_numpy(), texts[chunk].value_lengths().to_numpy()
+        chances, mixture = np.ascontiguousarray(model[slots].T), mixtures[chunk].T
+        for _ in range(MIXTURE_STEPS):
+            shares = chances * mixture.repeat(lengths, axis=1)
+            shares /= shares.sum(axis=0)
+            mixture = np.add.reduceat(shares, lengths.cumsum() - lengths, axis=1) + MIXTURE_PRIOR
+        mixtures[chunk] = (mixture / mixture.sum(axis=0)).T
+        if usage is not None:
+            for topic, own in enumerate(shares):
+                np.add.at(usage[:, topic], slots, own)
+    return mixtures

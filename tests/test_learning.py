@@ -1,6 +1,7 @@
 """The learned models, measured on held-out listings."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -10,9 +11,9 @@ from forecourt.learning.fair_price import price_estimate
 from forecourt.learning.horsepower import horsepower_imputation
 from forecourt.learning.segments import engine_segments
 from forecourt.learning.slow_sales import slow_sale_risk
-from forecourt.learning.topics import description_topics
+from forecourt.learning.topics import description_topics, weigh_topics
 from tests import awkward
-from tests.support import listing, run_all, write_tables
+from tests.support import frame, listing, run_all, write_tables
 
 PREDICTORS = [price_estimate, band_from_description, slow_sale_risk, horsepower_imputation]
 THEMES = {
@@ -125,3 +126,11 @@ def test_topics_find_the_theme_planted_in_each_band(results):
         on_theme = topics.top_words.map(lambda top, theme=words: set(top[:3]) <= set(theme.split()))
         assert topics.weight.sum() == pytest.approx(1) and set(topics.listing_count) == {300}
         assert topics.weight[on_theme].sum() > 0.8
+
+
+def test_every_word_takes_part_in_the_topics(spark):
+    words = ["".join(letters) for letters in product("bcdfghjklmnpqrs", repeat=3)]
+    texts = [("low", text) for text in [*words, "a", None]]
+    found = weigh_topics(frame(spark, texts, "band string, description string"), "band").collect()
+    assert {row.listing_count for row in found} == {len(words)} and len(words) > 3_000
+    assert sum(row.weight for row in found) == pytest.approx(1)
