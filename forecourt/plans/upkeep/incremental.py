@@ -1,12 +1,13 @@
 """Stored statistics that are brought up to date without reading old listings again."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.band_words import BAND, band_totals
-from forecourt.operators.changes import LISTING, is_removal, latest_changes
+from forecourt.operators.changes import CHANGE_ORDER, LISTING, is_removal, latest_changes
 from forecourt.operators.cleaning import clean
 from forecourt.operators.cleaning_profiles import VALID_BANDS
 from forecourt.operators.price_stats import (
@@ -17,6 +18,7 @@ from forecourt.operators.price_stats import (
 )
 from forecourt.operators.totals import add_up
 from forecourt.sources.keyed_table import Batch, KeyedTable
+from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import MODEL, read_table
 from forecourt.sources.workspace import checkpoint, scratch_folder, stage
 
@@ -51,29 +53,34 @@ class ModelStatsTable:
 
 
 class BandStatsTable:
-    """Listing counts and summed days on market per city, year and price band."""
+    """Listing counts and summed days on market per city, year and price band.
+
+    Beside them lies a *ledger* with the latest change of every changed listing: what it added to
+    the totals, and what it took out. So a change counts once, under whatever batch name it comes.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._totals = KeyedTable(spark, location, BAND)
+        self._totals = KeyedTable(spark, subfolder(location, "totals"), BAND)
+        self._ledger = KeyedTable(spark, subfolder(location, "ledger"), LISTING)
 
     def add(self, batch: Batch, raw: DataFrame) -> None:
         """Count raw listings in, unless a batch of that name has been applied."""
-        self._totals.accumulate(batch, self._measure(raw), partial(add_up, keys=BAND))
+        self._totals.accumulate(batch, self._measure(raw, BAND), partial(add_up, keys=BAND))
 
     def refresh(self, batch: Batch, listings: DataFrame, changes: DataFrame) -> DataFrame:
-        """Apply changes to the statistics of ``listings``, and return the groups that moved.
+        """Apply changes to the statistics of the dump ``listings``; return the groups that moved.
 
-        Only the changed listings are parsed: their old rows are subtracted and their new ones
-        added. Repeating the last refresh returns the same groups and leaves the table as it is.
+        Only the changed listings are parsed. Changes that are known, or older than a known one,
+        move nothing. Repeating the last refresh under its own name returns its groups again.
         """
-        latest = stage(latest_changes(changes.drop("description")))
-        retired = self._measure(listings.join(latest.select(LISTING), LISTING, "left_semi"))
-        entered = self._measure(latest.where(~is_removal()))
-        count, days = F.col("listing_count"), F.col("days_sum")
-        both = entered.union(retired.select(*BAND, -count, -days))
-        difference = checkpoint(add_up(both, BAND).where((count != 0) | (days != 0)))
-        self._totals.accumulate(batch, difference, lambda rows: add_up(rows, BAND).where(count > 0))
+        unfinished = self._ledger.last_batch()
+        if unfinished is not None and not self._totals.has_applied(unfinished):
+            self._post(unfinished)
+        if not self._ledger.has_applied(batch):
+            self._enter(batch, listings, changes)
+        difference = self._post(batch)
 
+        count, days = F.col("listing_count"), F.col("days_sum")
         moved = difference.toDF(*BAND, "count_change", "days_change")
         old_count = count - F.col("count_change")
         return (
@@ -92,9 +99,39 @@ class BandStatsTable:
         """The ``listing_count`` and ``days_sum`` of every group that has listings."""
         return self._totals.read()
 
+    def _enter(self, batch: Batch, listings: DataFrame, changes: DataFrame) -> None:
+        """Write the ledger's rows for the listings that have a newer change than it knows."""
+        keys = [*LISTING, *BAND]
+        latest = latest_changes(changes.drop("description"))
+        latest = stage(latest.withColumn("order", F.struct(CHANGE_ORDER)))
+        first_changes, retired = latest, []
+        if self._ledger.exists():
+            known = stage(self._ledger.lookup(latest))
+            orders = known.groupBy(LISTING).agg(F.max("order").alias("known"))
+            compared = latest.join(orders, LISTING, "left")
+            latest = stage(compared.where("known IS NULL OR known < order"))
+            first_changes = latest.where("known IS NULL")
+            counted = known.where(F.col("listing_count") > 0).join(latest, LISTING, "left_semi")
+            retired.append(counted.select(*keys, "listing_count", "days_sum"))
+        retired.append(self._measure(listings.join(first_changes, LISTING, "left_semi"), keys))
+
+        entries = self._measure(latest.where(~is_removal()), keys)
+        for rows in retired:
+            entries = entries.union(rows.select(*keys, -F.col("listing_count"), -F.col("days_sum")))
+        entries = entries.unionByName(latest.select(*LISTING, "order"), allowMissingColumns=True)
+        self._ledger.replace(batch, latest, entries.withColumn("batch", F.lit(str(batch))))
+
+    def _post(self, batch: Batch) -> DataFrame:
+        """Add a batch's entries in the ledger to the totals, once, and return their sums."""
+        count, days = F.col("listing_count"), F.col("days_sum")
+        entries = self._ledger.read().where(F.col("batch") == str(batch)).select(*BAND, count, days)
+        difference = checkpoint(add_up(entries, BAND).where((count != 0) | (days != 0)))
+        self._totals.accumulate(batch, difference, lambda rows: add_up(rows, BAND).where(count > 0))
+        return difference
+
     @staticmethod
-    def _measure(raw: DataFrame) -> DataFrame:
-        return band_totals(clean(raw, [*BAND, "daysonmarket"], VALID_BANDS))
+    def _measure(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return band_totals(clean(raw, [*keys, "daysonmarket"], VALID_BANDS), keys)
 
 
 def listing_quarter() -> Column:

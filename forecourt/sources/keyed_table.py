@@ -1,13 +1,16 @@
 """A Parquet table that takes batches of changes by key, each batch exactly once.
 
-Plain Parquet has no ``MERGE``. So rows are hashed by key into buckets, a batch rewrites only the
-buckets that it touches into a new folder, and a small commit file then names the live folder of
-every bucket. A job that stops midway leaves the table as it was. One job may write at a time.
+Plain Parquet has no ``MERGE``. So a batch writes a new *layer* with only its own rows and a marker
+for each key that it replaces, and a read leaves out the rows that a later layer has marked. Nothing
+stored is rewritten, so a merge writes as much as its batch. A small commit file then lists the
+layers; a job that stops midway leaves the table as it was. One job may write at a time.
 """
 
 import json
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass
+from functools import reduce
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,128 +20,150 @@ from pyspark.sql.types import StructType
 from forecourt.sources import storage
 from forecourt.sources.storage import subfolder
 
+BUCKETS_SETTING = "spark.forecourt.table.buckets"
+
+# A long run folds this many of its own layers of one size into one, so that reads meet few.
+FOLDED_LAYERS = 8
+
 Batch = str | int
 
 
+class _Layer(NamedTuple):
+    """A data folder, the bucket folders in it, and the number of batches that it holds."""
+
+    folder: str
+    buckets: Sequence[str]
+    batches: int
+
+
 @dataclass(frozen=True)
 class _Commit:
-    """The table after a batch. ``folders`` maps each bucket that has rows to its data folder."""
+    """The table after a batch, with its layers from the oldest on."""
 
     number: int
     buckets: int
     batch: str | None = None
     schema: dict | None = None
-    folders: dict[str, str] = field(default_factory=dict)
+    layers: Sequence[_Layer] = ()
 
 
 class KeyedTable:
     """A stored table that is changed batch by batch.
 
     Args:
-        keys: the columns that decide a row's bucket. They are never null, but need not be unique.
-        buckets: how many buckets a new table gets; by default one per core. Choose it so that a
-            bucket will hold about a gigabyte. An existing table keeps its number.
+        keys: the columns by which rows are replaced. They are never null, but need not be unique.
+        buckets: into how many folders a new table hashes its keys, so that a lookup reads only
+            some. By default the session's ``spark.forecourt.table.buckets``, or one per core.
     """
 
     def __init__(
         self, spark: SparkSession, location: str, keys: Sequence[str], buckets: int | None = None
     ):
+        buckets = buckets or spark.conf.get(BUCKETS_SETTING, None)
         self._spark = spark
         self._location = location
         self._keys = list(keys)
-        self._known = _Commit(0, buckets or spark.sparkContext.defaultParallelism)
-        self._written: list[storage.OwnFolder] = []
+        self._known = _Commit(0, int(buckets or spark.sparkContext.defaultParallelism))
+        self._written: dict[str, storage.OwnFolder] = {}
 
     def exists(self) -> bool:
         """Whether any batch has been committed."""
         return self._latest().number > 0
 
+    def last_batch(self) -> str | None:
+        """The name of the batch that was committed last."""
+        return self._latest().batch
+
     def has_applied(self, batch: Batch) -> bool:
         """Whether a batch of that name has been committed."""
-        return self._latest().batch == str(batch) or storage.exists(self._spark, self._mark(batch))
+        return self.last_batch() == str(batch) or storage.exists(self._spark, self._mark(batch))
 
     def read(self) -> DataFrame:
         """All rows as of the latest batch."""
         commit = self._latest()
-        return self._scan(commit, commit.folders)
+        return self._live_rows(commit, commit.layers)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that have one of the given keys. Only their buckets are read."""
         commit = self._latest()
-        rows = self._scan(commit, self._touched(commit, keys))
-        return rows.join(keys.select(self._keys), self._keys, "left_semi")
+        numbers = keys.select(self._bucket(commit)).distinct().collect()
+        buckets = {f"bucket={number}" for (number,) in numbers}
+        layers = [layer._replace(buckets=buckets & {*layer.buckets}) for layer in commit.layers]
+        return self._live_rows(commit, layers, keys.select(self._keys))
+
+    def append(self, batch: Batch, rows: DataFrame) -> None:
+        """Add rows, whatever their keys already have."""
+        self._commit(batch, rows, replaced=None)
 
     def replace(self, batch: Batch, keys: DataFrame, rows: DataFrame) -> None:
         """Delete all rows of the given keys and insert ``rows``, whose keys must be among them."""
-
-        def merge(stored: DataFrame) -> DataFrame:
-            return rows.unionByName(stored.join(keys.select(self._keys), self._keys, "left_anti"))
-
-        self._apply(batch, keys, merge, alone=rows)
+        self._commit(batch, rows, keys if self.exists() else None)
 
     def accumulate(
-        self,
-        batch: Batch,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        keys: DataFrame | None = None,
+        self, batch: Batch, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Fold rows into the table. ``combine`` reduces stored and new rows, key by key.
-
-        ``keys`` can list the rows' keys, to save computing costly rows twice.
-        """
-
-        def merge(stored: DataFrame) -> DataFrame:
-            return combine(rows.unionByName(stored))
+        """Fold rows into the table. ``combine`` reduces stored and new rows, key by key."""
+        if not self.has_applied(batch):
+            both = rows.unionByName(self.lookup(rows)) if self.exists() else rows
+            self.replace(batch, rows, combine(both))
 
-        self._apply(batch, rows if keys is None else keys, merge, alone=combine(rows))
-
-    def _apply(
-        self,
-        batch: Batch,
-        keys: DataFrame,
-        merge: Callable[[DataFrame], DataFrame],
-        alone: DataFrame,
-    ) -> None:
-        """Rewrite the keys' buckets with ``merge``, or as ``alone`` if they hold nothing yet."""
+    def _commit(self, batch: Batch, rows: DataFrame, replaced: DataFrame | None) -> None:
         if self.has_applied(batch):
             return
         before = self._latest()
-        touched = self._touched(before, keys)
-        rows = merge(self._scan(before, touched)) if touched else alone
-        kept = {bucket: name for bucket, name in before.folders.items() if bucket not in touched}
-        folders = kept | self._write(rows, before)
+        layers = [*self._folded(before), self._write(before, rows, replaced, batches=1)]
         after = _Commit(
-            before.number + 1, before.buckets, str(batch), rows.schema.jsonValue(), folders
+            before.number + 1, before.buckets, str(batch), rows.schema.jsonValue(), layers
         )
 
         # A commit names only its own batch, so the batch before it is marked first.
         if before.number and not storage.exists(self._spark, self._mark(before.batch)):
             storage.write_note(self._spark, self._mark(before.batch))
         storage.write_note(self._spark, self._commit_file(after.number), json.dumps(asdict(after)))
-        self._tidy(in_use={*before.folders.values(), *after.folders.values()})
-
-    def _write(self, rows: DataFrame, commit: _Commit) -> dict[str, str]:
+        self._tidy(in_use={layer.folder for layer in (*before.layers, *after.layers)})
+
+    def _folded(self, commit: _Commit) -> list[_Layer]:
+        """The commit's layers, with the last ones folded if this object can remove them after."""
+        layers = list(commit.layers)
+        while len(last := layers[-FOLDED_LAYERS:]) == FOLDED_LAYERS and all(
+            layer.folder in self._written and layer.batches == last[0].batches for layer in last
+        ):
+            del layers[-FOLDED_LAYERS:]
+            replaced = self._scan(commit, last).where("_is_marker") if layers else None
+            batches = FOLDED_LAYERS * last[0].batches
+            layers.append(self._write(commit, self._live_rows(commit, last), replaced, batches))
+        return layers
+
+    def _write(
+        self, commit: _Commit, rows: DataFrame, replaced: DataFrame | None, batches: int
+    ) -> _Layer:
         folder = storage.OwnFolder(self._spark, subfolder(self._location, "data"))
-        self._written.append(folder)
+        self._written[folder.name] = folder
+        rows = rows.withColumn("_is_marker", F.lit(False))
+        if replaced is not None:
+            markers = replaced.select(*self._keys, F.lit(True).alias("_is_marker")).distinct()
+            rows = rows.unionByName(markers, allowMissingColumns=True)
         bucketed = rows.withColumn("bucket", self._bucket(commit))
         # Rebalancing gives few files per bucket, yet splits a hot bucket over several tasks.
         bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder.location)
-        return dict.fromkeys(storage.list_names(self._spark, folder.location), folder.name)
+        return _Layer(folder.name, storage.list_names(self._spark, folder.location), batches)
 
-    def _tidy(self, in_use: set[str]) -> None:
+    def _tidy(self, in_use: Collection[str]) -> None:
         """Remove folders that this object wrote and that the last two commits do not name."""
-        for folder in [folder for folder in self._written if folder.name not in in_use]:
-            folder.remove()
-            self._written.remove(folder)
+        for name in self._written.keys() - in_use:
+            self._written.pop(name).remove()
 
     def _latest(self) -> _Commit:
-        number = self._known.number
-        while storage.is_file(self._spark, self._commit_file(number + 1)):
-            number += 1
+        """Commits are numbered without gaps, so the last is found by doubling and halving steps."""
+        number, step = self._known.number, 1
+        while step:
+            if storage.is_file(self._spark, self._commit_file(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
         if number > self._known.number:
-            note = storage.read_note(self._spark, self._commit_file(number))
-            self._known = _Commit(**json.loads(note))
+            note = json.loads(storage.read_note(self._spark, self._commit_file(number)))
+            self._known = _Commit(**note | {"layers": [_Layer(*own) for own in note["layers"]]})
         return self._known
 
     def _commit_file(self, number: int) -> str:
@@ -150,16 +175,29 @@ class KeyedTable:
     def _bucket(self, commit: _Commit) -> Column:
         return F.pmod(F.xxhash64(*self._keys), F.lit(commit.buckets))
 
-    def _touched(self, commit: _Commit, keys: DataFrame) -> dict[str, str]:
-        """The live folder of each stored bucket that the keys fall in."""
-        if not commit.folders:
-            return {}
-        numbers = keys.select(self._bucket(commit)).distinct().collect()
-        buckets = {f"bucket={number}" for (number,) in numbers}
-        return {bucket: name for bucket, name in commit.folders.items() if bucket in buckets}
-
-    def _scan(self, commit: _Commit, folders: dict[str, str]) -> DataFrame:
+    def _live_rows(
+        self, commit: _Commit, layers: Sequence[_Layer], keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of some layers that no later one of them replaces."""
+        stored = self._scan(commit, layers)
+        if keys is not None:
+            stored = stored.join(keys, self._keys, "left_semi")
+        rows = stored.where("NOT _is_marker")
+        if len(layers) > 1:
+            key = F.struct(self._keys)
+            markers = stored.where("_is_marker AND _layer > 0").select(key, "_layer")
+            is_replaced = (key == F.col("_key")) & (F.col("_layer") < F.col("_later"))
+            rows = rows.join(markers.toDF("_key", "_later"), is_replaced, "left_anti")
+        return rows.select(StructType.fromJson(commit.schema).names)
+
+    def _scan(self, commit: _Commit, layers: Sequence[_Layer]) -> DataFrame:
         if commit.schema is None:
             raise FileNotFoundError(f"no batch has reached {self._location} yet")
-        parts = [subfolder(self._location, "data", name, part) for part, name in folders.items()]
-        return self._spark.read.schema(StructType.fromJson(commit.schema)).parquet(*parts)
+        schema = StructType.fromJson(commit.schema).add("_is_marker", "boolean")
+        scans = [
+            self._spark.read.schema(schema)
+            .parquet(*[subfolder(self._location, "data", folder, bucket) for bucket in buckets])
+            .withColumn("_layer", F.lit(number))
+            for number, (folder, buckets, _) in enumerate(layers)
+        ]
+        return reduce(DataFrame.union, scans)

@@ -1,7 +1,9 @@
 """Reading tables as streams, and handing each micro-batch to batch code."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -50,12 +52,16 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def first_deliveries(changes: DataFrame) -> DataFrame:
     """Each ``change_id`` of a stream once, however often and however late it is delivered again.
 
-    A stream does not combine copies before it shuffles, so a flood of one change would reach a
-    single task. The first step therefore thins each input partition's copies separately.
+    Spark's state remembers each id once. A stream does not combine copies before it shuffles, so a
+    flood of one change would reach a single task; each task therefore first drops the copies within
+    every Arrow batch that it reads, which needs no state.
     """
-    salted = changes.withColumn("_salt", F.spark_partition_id())
-    thinned = salted.dropDuplicates(["change_id", "_salt"]).drop("_salt")
-    return thinned.dropDuplicates(["change_id"])
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["change_id"], return_index=True)[1])
+
+    return changes.mapInArrow(thin, changes.schema).dropDuplicates(["change_id"])
 
 
 def run_batches(

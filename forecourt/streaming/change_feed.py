@@ -17,7 +17,7 @@ from forecourt.sources.keyed_table import KeyedTable
 from forecourt.sources.listings import Source, read_listings
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import CAR_FIELDS, MODEL, MODEL_YEAR, read_table
-from forecourt.sources.workspace import checkpoint, scratch_folder
+from forecourt.sources.workspace import scratch_folder, stage
 from forecourt.streaming.batches import (
     append_batch,
     first_deliveries,
@@ -148,7 +148,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _keep_per_listing(
     events: DataFrame, derive: Callable[[DataFrame], DataFrame], output: str, every: str | None
 ) -> DataFrame:
-    """Store each listing's events, and derive its results anew whenever it gets another.
+    """Append the events to a history, and derive anew the results of the listings that got one.
 
     The events live in a table and not in Spark's state, where all events of one listing would
     have to fit into a single value.
@@ -159,9 +159,9 @@ def _keep_per_listing(
     )
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        touched = checkpoint(arrived.select(LISTING).distinct())
-        history.accumulate(batch, arrived, lambda rows: rows.distinct())
-        results.replace(batch, touched, derive(history.lookup(touched)))
+        touched = stage(arrived.select(LISTING).distinct())
+        history.append(batch, arrived.distinct())
+        results.replace(batch, touched, derive(history.lookup(touched).distinct()))
 
     run_batches(events, output, apply, every=every)
     return results.read()

@@ -1,4 +1,7 @@
-"""The three main reports, kept current."""
+"""The three main reports, kept current.
+
+After every batch, ``output/report`` is written anew as plain Parquet, which any reader can open.
+"""
 
 from functools import partial
 
@@ -16,9 +19,10 @@ from forecourt.operators.price_stats import STATS_COLUMNS, price_stats
 from forecourt.operators.tolerance import Nearness
 from forecourt.operators.totals import add_up
 from forecourt.sources.keyed_table import KeyedTable
+from forecourt.sources.sinks import write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import MODEL
-from forecourt.sources.workspace import checkpoint, scratch_folder
+from forecourt.sources.workspace import scratch_folder, stage
 from forecourt.streaming.batches import first_deliveries, run_batches, stream_table
 
 
@@ -27,62 +31,62 @@ def keep_model_stats(listings: DataFrame, output: str, every: str | None = None)
 
     Spark's state holds one row of totals per model, and each batch replaces the changed rows.
     """
-    report = KeyedTable(listings.sparkSession, subfolder(output, "report"), MODEL)
+    report = KeyedTable(listings.sparkSession, subfolder(output, "rows"), MODEL)
 
     def apply(changed: DataFrame, batch: int) -> None:
         report.replace(batch, changed, changed)
+        write_table(report.read(), subfolder(output, "report"))
 
     run_batches(price_stats(clean(listings, STATS_COLUMNS)), output, apply, "update", every)
-    return report.read()
+    return _current_report(listings, output)
 
 
 def keep_price_band_words(changes: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep ``output/report`` equal to the price band report of all listings added so far.
 
-    All word counts are stored, since any word can still reach the top. Only the groups that a
-    batch adds to are ranked again.
+    All word counts are stored, since any word can still reach the top. Counts only grow, so a
+    group's new top words are among its old ones and the words of the batch: no other is ranked.
     """
-    tallies, report = (
-        KeyedTable(changes.sparkSession, subfolder(output, name), BAND)
-        for name in ("tallies", "report")
-    )
+    word = [*BAND, "word"]
+    tallies = KeyedTable(changes.sparkSession, subfolder(output, "tallies"), word)
+    report = KeyedTable(changes.sparkSession, subfolder(output, "rows"), BAND)
 
     def apply(added: DataFrame, batch: int) -> None:
-        groups = checkpoint(added.select(*BAND).distinct())
-        new = tally(added, BAND, alpha_words)
-        tallies.accumulate(batch, new, partial(add_up, keys=[*BAND, "word"]), keys=groups)
-        rows = summarise_tallies(tallies.lookup(groups), BAND, rounded=False)
-        report.replace(batch, groups, rows)
+        new = stage(tally(added, BAND, alpha_words))
+        tallies.accumulate(batch, new, partial(add_up, keys=word))
+        contenders = new.select(word)
+        if report.exists():
+            contenders = contenders.union(report.lookup(new).select(*BAND, F.explode("top_words")))
+        rows = summarise_tallies(tallies.lookup(contenders), BAND, rounded=False)
+        report.replace(batch, new, rows)
+        write_table(report.read(), subfolder(output, "report"))
 
     columns = ["change_id", *BAND_COLUMNS]
     adds = clean(changes.where(F.col("change_type") == "add"), columns, VALID_BANDS)
     run_batches(first_deliveries(adds), output, apply, every=every)
-    return report.read()
+    return _current_report(changes, output)
 
 
 def keep_similar_components(
     listings: DataFrame, output: str, every: str | None = None
 ) -> DataFrame:
-    """Keep ``output/profiles`` and each model's chained group in ``output/groups`` current.
+    """Keep ``output/profiles`` and each model's chained group in ``output/report`` current.
 
     A shifted mean can cut a link and split a group, so each batch groups all profiles anew. That
     costs as much as the models, not the listings.
     """
-    profiles, groups = (
-        KeyedTable(listings.sparkSession, subfolder(output, name), ["model_name"])
-        for name in ("profiles", "groups")
-    )
+    profiles = KeyedTable(listings.sparkSession, subfolder(output, "profiles"), ["model_name"])
 
     def apply(changed: DataFrame, batch: int) -> None:
         profiles.replace(batch, changed, changed)
-        models = profiles.read()
-        members = with_component(models, Nearness())
+        members = with_component(stage(profiles.read()), Nearness())
         members = members.select("model_name", "listing_count", "component")
-        groups.replace(batch, models, with_group_and_size(members, "model_name", "group_model"))
+        groups = with_group_and_size(members, "model_name", "group_model")
+        write_table(groups, subfolder(output, "report"))
 
     running = profile_models(clean(listings, PROFILE_COLUMNS, ENGINES_PRICED))
     run_batches(running, output, apply, "update", every)
-    return groups.read()
+    return _current_report(listings, output)
 
 
 def stream_model_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +103,7 @@ def stream_price_band_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_similar_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's engine group once all listings have streamed in."""
     return keep_similar_components(stream_table(spark, data_dir, "listings"), scratch_folder(spark))
+
+
+def _current_report(stream: DataFrame, output: str) -> DataFrame:
+    return stream.sparkSession.read.parquet(subfolder(output, "report"))

@@ -41,7 +41,7 @@ class Stopped(Exception):
     """Stands in for a job that is killed."""
 
 
-def stop(*_arguments):
+def stop(*_arguments, **_options):
     raise Stopped
 
 

@@ -81,3 +81,20 @@ def test_every_uploaded_record_is_loaded_or_quarantined(spark, results):
     assert {("price", "double"), ("year", "int"), ("upload_id", "bigint")} <= set(listings.dtypes)
     refused = sum(upload.rejected_count + (upload.status != "loaded") for upload in uploads)
     assert batches.read_appended(spark, str(output / "quarantine")).count() == refused
+
+
+@pytest.mark.parametrize("name", ["model_stats", "price_band_words", "similar_components"])
+def test_a_live_report_opens_as_plain_parquet(results, name):
+    found, _, output = results[name].result()
+    assert_same_rows([row.values() for row in pq.read_table(output / "report").to_pylist()], found)
+
+
+def test_history_is_appended_and_never_copied(results, tables):
+    stored = pq.read_table(results["time_to_removal"].result()[2] / "history" / "data")
+    changes = tables["listing_changes"]
+    delivered = [row for row in changes if row["change_type"] in ("add", "remove")]
+    assert len({row["change_id"] for row in delivered}) <= len(stored) <= len(delivered)
+
+
+def test_change_ids_are_remembered_in_one_state_store(results):
+    assert len(list(results["deal_alerts"].result()[2].glob("_progress/state/*"))) == 1

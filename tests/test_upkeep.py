@@ -2,13 +2,14 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from forecourt.plans.upkeep import publishing
 from forecourt.plans.upkeep.incremental import BandStatsTable, ModelStatsTable
 from forecourt.plans.upkeep.listings_table import ListingsTable
-from forecourt.sources import storage
+from forecourt.sources import keyed_table, storage
 from forecourt.sources.keyed_table import KeyedTable
 from forecourt.sources.sinks import write_table
 from forecourt.sources.workspace import scratch_folder, shared_folder, short_lived_scratch, stage
@@ -42,19 +43,48 @@ def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-def test_a_keyed_table_rewrites_only_touched_buckets(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], buckets=8)
-    everything = frame(spark, [(key, "old") for key in range(50)], PAIRS)
-    one = frame(spark, [(7, "new")], PAIRS)
-    table.replace("a", everything, everything)
-    table.replace("b", one, one)
-    assert sorted(len(list(data.glob("bucket=*"))) for data in tmp_path.glob("data/*")) == [1, 8]
-    assert rows(table.lookup(one)) == [(7, "new")] and table.read().count() == 50
-
-    table.replace("c", everything, everything.limit(0))
-    assert table.read().isEmpty()
-    table.replace("d", one, one)
-    assert rows(table.read()) == [(7, "new")] and len(list(tmp_path.glob("data/*"))) == 1
+def rows_on_disk(folder) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
+def test_separate_small_merges_touch_no_stored_file_and_copy_nothing(spark, tmp_path):
+    def table():
+        return KeyedTable(spark, str(tmp_path), ["key"], buckets=8)
+
+    everything = frame(spark, [(key, "old") for key in range(500)], PAIRS)
+    table().replace("all", everything, everything)
+    stored = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("part-*.parquet")}
+    for batch in range(5):
+        some = frame(spark, [(key, f"new {batch}") for key in range(30)], PAIRS)
+        table().replace(batch, some, some)
+    assert all(file.stat().st_mtime_ns == time for file, time in stored.items())
+    # Each merge wrote its 30 rows and a marker for each.
+    assert rows_on_disk(tmp_path) == 500 + 5 * 2 * 30
+
+    one = table().lookup(frame(spark, [(7, "")], PAIRS))
+    assert rows(one) == [(7, "new 4")] and table().read().count() == 500
+    assert len({file.split("/")[-2] for file in one.inputFiles()}) == 1
+    table().replace("none", everything, everything.limit(0))
+    assert table().read().isEmpty()
+
+
+def test_a_long_run_folds_its_layers_and_keeps_their_deletions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLDED_LAYERS", 2)
+    expected = {key: ["old"] for key in range(12)}
+    everything = frame(spark, [(key, "old") for key in expected], PAIRS)
+    KeyedTable(spark, str(tmp_path), ["key"]).append("all", everything)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    for batch in range(10):
+        key, values = batch % 7, [str(batch)] * (batch % 3)
+        given = frame(spark, [(key, value) for value in values], PAIRS)
+        if batch % 4 == 3:
+            table.append(batch, given)
+            expected[key] += values
+        else:
+            table.replace(batch, frame(spark, [(key, "")], PAIRS), given)
+            expected[key] = values
+    assert rows(table.read()) == sorted((key, value) for key in expected for value in expected[key])
+    assert len(list(tmp_path.glob("data/*"))) == 4
 
 
 def test_a_stop_before_the_commit_leaves_a_keyed_table_as_it_was(spark, tmp_path, monkeypatch):
@@ -107,15 +137,41 @@ def test_repeating_a_refresh_changes_nothing(spark, tmp_path):
         assert rows(table.read()) == [("Elko", 2020, "low", 1, 10), ("Reno", 2020, "high", 1, 10)]
 
 
+def test_a_change_counts_once_under_any_batch_name_and_after_a_stop(spark, tmp_path, monkeypatch):
+    listings = frame(spark, [listing(), listing(), listing(listing_id=2, city="Elko")])
+    first = [change(1, 1, "update", 5, price="60000"), change(2, 3, "add", 5)]
+    second = [change(3, 1, "update", 4), change(4, 3, "remove", 6)]
+    second.append(change(5, 2, "update", 6, city="Ely"))
+    table = BandStatsTable(spark, str(tmp_path))
+    table.add("dump", listings)
+
+    def refresh(batch, changes):
+        moved = table.refresh(batch, listings, frame(spark, changes, "listing_changes"))
+        return rows(moved["city", "price_band", "old_count", "new_count"])
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(KeyedTable, "accumulate", stop)
+        refresh("stopped", first)
+    assert refresh("again", first) == []
+    assert rows(table.read().drop("year", "days_sum")) == [
+        ("Elko", "low", 1),
+        ("Reno", "high", 1),
+        ("Reno", "low", 1),
+    ]
+    moved = [("Elko", "low", 1, 0), ("Ely", "low", 0, 1), ("Reno", "low", 1, 0)]
+    assert refresh("more", first + second) == moved
+    assert rows(table.read()) == [("Ely", 2020, "low", 1, 10), ("Reno", 2020, "high", 1, 10)]
+
+
 def test_publishing_resumes_after_a_stop_but_not_for_new_input(spark, tmp_path, monkeypatch):
     source, output = str(tmp_path / "listings.parquet"), tmp_path / "out"
     write_report = publishing.write_report
     written, failing = [], ["model_stats"]
 
-    def write_or_stop(session, report, raw, folder):
+    def write_or_stop(session, report, raw, folder, **options):
         name = folder.rpartition("/")[2]
         written.append(name)
-        return (stop if name in failing else write_report)(session, report, raw, folder)
+        return (stop if name in failing else write_report)(session, report, raw, folder, **options)
 
     monkeypatch.setattr(publishing, "write_report", write_or_stop)
     write_tables(tmp_path, listings=[listing(), listing(model_name="Ka")])
