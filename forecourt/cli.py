@@ -22,8 +22,10 @@ from forecourt.plans.exports.datasets import (
     check_folders,
     restore_datasets,
     write_dataset_reports,
+    write_dataset_texts,
 )
 from forecourt.plans.exports.ingest import ingest_exports
+from forecourt.plans.exports.uploads import report_on_all_files
 from forecourt.plans.prices.estimates import write_model_sample, write_vehicle_sketches
 from forecourt.plans.prices.market import query_cars
 from forecourt.plans.quality.duplicates import write_deduplicated
@@ -34,8 +36,9 @@ from forecourt.plans.upkeep.listings_table import ListingsTable
 from forecourt.plans.upkeep.publishing import publish_reports
 from forecourt.plans.upkeep.scaling import write_scaled_datasets
 from forecourt.session import build_session
-from forecourt.sources.listings import Source, read_listings, read_uniform_csv
-from forecourt.sources.sinks import write_table
+from forecourt.sources.csv_lines import CsvLines
+from forecourt.sources.listings import Source, read_listings
+from forecourt.sources.sinks import refuse_overlap, write_table
 from forecourt.sources.tables import CAR_FIELDS
 from forecourt.streaming import change_feed, live_reports, upload_feed
 from forecourt.streaming.batches import read_stream, stream_dealer_files
@@ -43,6 +46,7 @@ from forecourt.streaming.batches import read_stream, stream_dealer_files
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 20
+INPUT_OPTIONS = ("input", "uploads", "listings", "dump")
 
 # Jobs that need nothing but an input and an output location.
 PLAIN_JOBS = {
@@ -85,8 +89,11 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name}: {_summary(query)}")
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
+    spark, given = build_session(), vars(args)
     try:
-        result = args.run(build_session(), args)
+        if given.get("output"):
+            refuse_overlap(spark, filter(None, map(given.get, INPUT_OPTIONS)), args.output)
+        result = args.run(spark, args)
     except (ValueError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
@@ -103,12 +110,24 @@ def _run_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _run_datasets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write one report for each of several labelled CSV datasets."""
     positions = EXPORT_POSITIONS if args.by_position else None
-    return write_dataset_reports(spark, _report(args), dict(args.dataset), args.output, positions)
+    return write_dataset_reports(
+        spark, _report(args), dict(args.dataset), args.output, positions, args.multiline, args.text
+    )
+
+
+def _run_dataset_texts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write all three reports as sorted text for each of several labelled CSV datasets."""
+    return write_dataset_texts(spark, dict(args.dataset), args.output, args.multiline)
+
+
+def _run_all_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write one price band report over CSV exports and dealer files, naming what it leaves out."""
+    return report_on_all_files(spark, args.input, args.uploads, args.output)
 
 
 def _run_check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Say which labelled CSV datasets are usable."""
-    return check_folders(spark, dict(args.dataset))
+    return check_folders(spark, dict(args.dataset), args.multiline)
 
 
 def _run_restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -184,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
 
     report = add("report", _run_report, "input", "output")
     datasets = add("datasets", _run_datasets, "output")
+    dataset_texts = add("dataset-texts", _run_dataset_texts, "output")
     check = add("check", _run_check)
     sql = add("sql", _run_sql, "input")
     query = add("query", _run_query, "input")
@@ -192,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     scale = add("scale", _run_scale, "input", "output")
     merge_stats = add("merge-stats", _run_merge_stats, "input", "output")
     merge_changes = add("merge-changes", _run_merge_changes, "input", "output")
+    add("all-files", _run_all_files, "input", "uploads", "output")
     add("restore", _run_restore, "input", "output")
     for name in PLAIN_JOBS:
         add(name, _run_plain_job, "input", "output")
@@ -200,11 +221,12 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("name", choices=REPORTS, metavar="REPORT", help="%(choices)s")
         command.add_argument("--profile", choices=PROFILES, metavar="PROFILE", help="%(choices)s")
         command.add_argument("--tolerance", type=float, help="for similar engines; default 0.1")
-    for command in (report, sql):
+        command.add_argument("--text", action="store_true", help="also write text lines")
+    for command in (report, sql, datasets, dataset_texts, check):
         command.add_argument(
             "--multiline", action="store_true", help="the CSV has line breaks inside quotes"
         )
-    for command in (datasets, check):
+    for command in (datasets, dataset_texts, check):
         command.add_argument(
             "--dataset", required=True, action="append", type=_labelled, metavar="LABEL=LOCATION"
         )
@@ -215,7 +237,6 @@ def _parser() -> argparse.ArgumentParser:
     for command in (sql, query):
         command.add_argument("--output", metavar="LOCATION", help="also write the result there")
 
-    report.add_argument("--text", action="store_true", help="also write text lines")
     report.add_argument("--keep-rejected", action="store_true", help="also write dropped rows")
     datasets.add_argument("--by-position", action="store_true", help="ignore the header's names")
     sql.add_argument("statement")
@@ -251,7 +272,9 @@ def _report(args: argparse.Namespace) -> Report:
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
-    return read_uniform_csv(spark, args.input, multiline=True) if args.multiline else args.input
+    if args.multiline:
+        return CsvLines.from_folders(spark, [args.input], multiline=True)
+    return args.input
 
 
 def _maybe_write(rows: DataFrame, output: str | None) -> DataFrame:

@@ -38,6 +38,16 @@ def split_lines(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(f"{PART_OF_RECORD}++"), 0)
 
 
+def split_with_line_ends(content: Column) -> Column:
+    """All of a file, cut into lines that keep their line ends.
+
+    A line break inside quotes does not end a well-formed line. An ill-formed line ends at its first
+    line break, so a stray quote costs one line and not the rest of the file.
+    """
+    record = rf"{FIELD_IN_FILE}(?:,{FIELD_IN_FILE})*+"
+    return F.regexp_extract_all(content, F.lit(rf"(?:{record}|[^\n]*+)(?:\r?\n|\z)"), 0)
+
+
 def split_fields(line: Column) -> Column:
     """A line's fields, still in their quotes; null if the line is ill-formed."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({FIELD}),"))

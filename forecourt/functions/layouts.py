@@ -8,9 +8,6 @@ MODEL_STATS_LAYOUT = "%s %s | count=%d | min=%s | max=%s | avg=%s | years=[%s]"
 PRICE_BAND_LAYOUT = "%s | %d | %s | num=%d | avg_days=%s | top3=[%s]"
 MODEL_GROUP_LAYOUT = "%s | members=[%s] | avg_price=%s | top_power_model=%s"
 
-# How characters are written inside a quoted list item.
-ESCAPES = {"\\": r"\\", "\n": r"\n", "\r": r"\r", "\t": r"\t"}
-
 
 def model_stats_line() -> Column:
     """``Ford Focus | count=3 | min=10000.0 | max=20000.5 | avg=15000.17 | years=[2018, 2020]``"""
@@ -41,13 +38,10 @@ def _amount(name: str) -> Column:
 
 
 def _quoted_items(name: str) -> Column:
-    """The items of a text array as Python literals, so that the list can be parsed again."""
+    """Each item of a text array in single quotes, or in double ones if it has an apostrophe."""
 
-    def literal(item: Column) -> Column:
-        for character, escape in ESCAPES.items():
-            item = F.replace(item, F.lit(character), F.lit(escape))
-        in_single_quotes = F.format_string("'%s'", F.replace(item, F.lit("'"), F.lit(r"\'")))
-        needs_double = item.contains("'") & ~item.contains('"')
-        return F.when(needs_double, F.format_string('"%s"', item)).otherwise(in_single_quotes)
+    def quoted(item: Column) -> Column:
+        quote = F.when(item.contains("'"), '"').otherwise("'")
+        return F.concat(quote, item, quote)
 
-    return F.array_join(F.transform(name, literal), ", ")
+    return F.array_join(F.transform(name, quoted), ", ")

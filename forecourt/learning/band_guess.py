@@ -13,6 +13,7 @@ from forecourt.functions.words import ascii_words
 from forecourt.learning.examples import mark_held_out, training_rows, with_prior
 from forecourt.operators.cleaning import clean
 from forecourt.sources.listings import Source, read_listings
+from forecourt.sources.sinks import spares_input
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import CAR_FIELDS, read_table, spread
 from forecourt.sources.workspace import scratch_folder
@@ -40,6 +41,7 @@ def guess_bands(listings: DataFrame, location: str) -> DataFrame:
     return scored.select(*listings.columns, band.alias("predicted_band"))
 
 
+@spares_input(output="location")
 def learn_bands(spark: SparkSession, source: Source, location: str) -> DataFrame:
     """Save a band model learned from the earlier listings, and apply it to all valid ones."""
     others = ["listing_id", "description", "listed_date"]

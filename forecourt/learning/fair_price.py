@@ -17,7 +17,7 @@ from forecourt.learning.examples import mark_held_out, training_rows, with_prior
 from forecourt.operators.cleaning import clean
 from forecourt.operators.cleaning_profiles import VALID
 from forecourt.sources.listings import Source, read_listings
-from forecourt.sources.sinks import write_table
+from forecourt.sources.sinks import spares_input, write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import CAR_FIELDS, MODEL, read_table
 from forecourt.sources.workspace import checkpoint, scratch_folder, stage
@@ -25,8 +25,8 @@ from forecourt.sources.workspace import checkpoint, scratch_folder, stage
 # The ages, in years, at which the depreciation curve may bend. Classic cars gain value again.
 AGE_BENDS = (0, 3, 8, 15, 25, 45)
 
-# Mileage beyond this says nothing more about a price.
-WORN_OUT_MILES = 300_000
+# Mileage enters as log(1 + miles / this), so each further mile costs less than the one before.
+MILEAGE_SCALE = 100_000
 
 # A premium is averaged as if this many more listings had shown none, which tempers rare names.
 PRIOR_LISTINGS = 0.5
@@ -68,6 +68,7 @@ def estimate_prices(listings: DataFrame, location: str) -> DataFrame:
     )
 
 
+@spares_input(output="location")
 def learn_prices(spark: SparkSession, source: Source, location: str) -> DataFrame:
     """Save a price model learned from the earlier listings, and apply it to all valid ones."""
     columns = ["listing_id", *CAR_FIELDS, "mileage", "listed_date"]
@@ -88,12 +89,12 @@ def _with_features(listings: DataFrame) -> DataFrame:
 
 def _features() -> list[Column]:
     age = VALID.last_year - F.col("year")
-    miles = F.when(F.col("mileage") >= 0, F.least("mileage", F.lit(WORN_OUT_MILES)))
+    miles = F.when(F.col("mileage") >= 0, F.col("mileage"))
     return [
         F.log("horsepower"),
         F.log("engine_displacement"),
         *[F.greatest(age - bend, F.lit(0.0)) for bend in AGE_BENDS],
-        F.zeroifnull(miles / WORN_OUT_MILES),
+        F.zeroifnull(F.log1p(miles / MILEAGE_SCALE)),
         miles.isNull().cast("double"),
     ]
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.learning.examples import mark_held_out, training_rows, with_prior
 from forecourt.operators.cleaning import clean
 from forecourt.sources.listings import Source, read_listings
-from forecourt.sources.sinks import write_table
+from forecourt.sources.sinks import spares_input, write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import ENGINE, MODEL_YEAR, read_table
 from forecourt.sources.workspace import scratch_folder, stage
@@ -45,6 +45,7 @@ def score_slow_sales(listings: DataFrame, location: str) -> DataFrame:
     return scored.select(*listings.columns, vector_to_array("probability")[1].alias("risk"))
 
 
+@spares_input(output="location")
 def learn_slow_sales(spark: SparkSession, source: Source, location: str) -> DataFrame:
     """Save a slow-sale model learned from the earlier listings, and apply it to all valid ones."""
     attributes = dict.fromkeys([*MODEL_YEAR, *CATEGORIES, "price"])

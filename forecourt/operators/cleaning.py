@@ -16,6 +16,7 @@ from forecourt.functions.numbers import to_day, to_id, to_integer, to_number
 from forecourt.functions.reuse import once, reusable
 from forecourt.functions.text import is_present, trimmed
 from forecourt.operators.cleaning_profiles import VALID, CleaningProfile
+from forecourt.sources.listings import LINE_PROBLEM
 
 
 def clean(raw: DataFrame, columns: Sequence[str], profile: CleaningProfile = VALID) -> DataFrame:
@@ -27,9 +28,12 @@ def clean(raw: DataFrame, columns: Sequence[str], profile: CleaningProfile = VAL
 
 
 def rejects(raw: DataFrame, profile: CleaningProfile = VALID) -> DataFrame:
-    """The rows that ``clean`` drops, unchanged, with their ``reject_reason``."""
-    failing = parse(raw, profile).where(reject_reason(profile).isNotNull())
-    return failing.withColumn("reject_reason", reject_reason(profile)).drop("_parsed")
+    """The rows that ``clean`` drops and broken CSV lines, unchanged, with a ``reject_reason``."""
+    reason = reject_reason(profile)
+    if LINE_PROBLEM in raw.columns:
+        reason = F.coalesce(LINE_PROBLEM, reason)
+    failing = parse(raw, profile).where(reason.isNotNull())
+    return failing.withColumn("reject_reason", reason).drop("_parsed", LINE_PROBLEM)
 
 
 def needed_columns(profile: CleaningProfile, columns: Sequence[str]) -> list[str]:

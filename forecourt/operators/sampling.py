@@ -29,14 +29,17 @@ def percentile_of_row(df: DataFrame, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *columns, *nulls), F.lit(100))
 
 
-def copies_at(percent: Column, percentile: Column) -> Column:
-    """How often a dataset of ``percent`` times the size holds a row of that percentile."""
-    return F.floor((percent + 99 - percentile) / 100).cast("int")
+def scale(df: DataFrame, percents: Sequence[int], seed: int = 0) -> DataFrame:
+    """The rows of a sample or enlargement for each ``size_percent``, from one pass.
 
-
-def scale(df: DataFrame, percent: int, seed: int = 0) -> DataFrame:
-    """A sample or enlargement of the rows. Under one seed, each size contains all smaller ones."""
-    if percent < 0:
-        raise ValueError(f"a size cannot be negative: {percent}")
-    copies = copies_at(F.lit(percent), percentile_of_row(df, seed))
-    return df.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("_copy")
+    Under one seed, each size contains all smaller ones.
+    """
+    if min(percents) < 0:
+        raise ValueError(f"a size cannot be negative: {min(percents)}")
+    copies = F.floor((F.col("size_percent") + 99 - F.col("_percentile")) / 100).cast("int")
+    return (
+        df.withColumn("_percentile", percentile_of_row(df, seed))
+        .withColumn("size_percent", F.explode(F.lit(list(percents))))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
+        .drop("_percentile", "_copy")
+    )

@@ -14,7 +14,7 @@ from forecourt.plans.reports import (
     report_on_listings,
 )
 from forecourt.sources.listings import Source, read_listings
-from forecourt.sources.sinks import write_table
+from forecourt.sources.sinks import spares_input, write_table
 from forecourt.sources.tables import read_table
 from forecourt.sources.workspace import scratch_folder
 
@@ -37,6 +37,7 @@ def price_band_alpha_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_on_listings(spark, data_dir, ALPHA_WORD_BANDS, as_text=True, keep_rejected=True)
 
 
+@spares_input()
 def write_numbered_band_stats(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Export the bands in one numbered order, which is also the order of the files.
 

@@ -63,6 +63,22 @@ def validated_bands_of(rows: str, keys: str = KEYS) -> str:
     return bands_of(kept, ASCII_WORDS, keys, word_order="word")
 
 
+def alpha_bands_of(rows: str, keys: str = KEYS) -> str:
+    """The price band report on alphabetic words, of raw rows."""
+    kept = f"""
+        SELECT *, {BAND} AS price_band
+        FROM (SELECT * REPLACE ({trim("city")} AS city, {integer("year", UNSIGNED)} AS year,
+                                {number("price", "[$,]")} AS price),
+                     coalesce({integer("daysonmarket", UNSIGNED)}, 0) AS days
+              FROM {rows}
+              WHERE {has_value("make_name")} AND {has_value("model_name")}
+                AND {has_value("horsepower")} AND {has_value("engine_displacement")}
+                AND {has_value("city")} AND {has_value("description")})
+        WHERE price > 0 AND price < 1000000 AND year BETWEEN 1900 AND 2025
+          AND regexp_full_match(city, '{STRICT_CITY}')"""
+    return bands_of(kept, ALPHA_WORDS, keys, join="LEFT")
+
+
 PRICE_BAND_REPORT = validated_bands_of("listings")
 
 PRICE_BAND_CONTENT_WORDS = bands_of(
@@ -76,20 +92,7 @@ PRICE_BAND_CONTENT_WORDS = bands_of(
     CONTENT_WORDS,
 )
 
-PRICE_BAND_ALPHA_WORDS = bands_of(
-    f"""SELECT *, {BAND} AS price_band
-        FROM (SELECT {trim("city")} AS city, {integer("year", UNSIGNED)} AS year, description,
-                     {number("price", "[$,]")} AS price,
-                     coalesce({integer("daysonmarket", UNSIGNED)}, 0) AS days
-              FROM listings
-              WHERE {has_value("make_name")} AND {has_value("model_name")}
-                AND {has_value("horsepower")} AND {has_value("engine_displacement")}
-                AND {has_value("city")} AND {has_value("description")})
-        WHERE price > 0 AND price < 1000000 AND year BETWEEN 1900 AND 2025
-          AND regexp_full_match(city, '{STRICT_CITY}')""",
-    ALPHA_WORDS,
-    join="LEFT",
-)
+PRICE_BAND_ALPHA_WORDS = alpha_bands_of("listings")
 
 SORTED_BAND_STATS = f"""
     SELECT row_number() OVER (ORDER BY {KEYS}) AS row_no, {KEYS}, count(*) AS listing_count,

@@ -10,7 +10,7 @@ from forecourt.operators.cleaning import clean, needed_columns
 from forecourt.operators.cleaning_profiles import VALID_WITH_CITY
 from forecourt.operators.ranking import top_rows
 from forecourt.sources.listings import Source, read_listings
-from forecourt.sources.sinks import write_table
+from forecourt.sources.sinks import spares_input, write_table
 from forecourt.sources.tables import CAR_FIELDS, MODEL, read_table, spread
 from forecourt.sources.workspace import checkpoint, scratch_folder
 
@@ -25,6 +25,7 @@ TRACKED_WORDS = 10_000
 FREQUENT_SHARE = 0.0015
 
 
+@spares_input()
 def write_band_word_counts(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Store the count of every content word per city, year and price band."""
     columns = [*BAND, "description"]

@@ -13,12 +13,14 @@ from forecourt.operators.cleaning import parse, reject_reason, values
 from forecourt.operators.cleaning_profiles import VALID
 from forecourt.sources.csv_lines import FILE, CsvLines, shape_problem
 from forecourt.sources.listings import is_parquet
+from forecourt.sources.sinks import spares_input
 from forecourt.sources.tables import LISTING_FIELDS, SCHEMAS, table_location
 from forecourt.sources.workspace import scratch_folder
 
 OUTCOMES = ("skipped", "malformed", "rejected", "loaded")
 
 
+@spares_input()
 def ingest_exports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Load a table of export lines, or a folder of CSV files, and return the ledger's accounts.
 

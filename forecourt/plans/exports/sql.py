@@ -1,8 +1,9 @@
 """The CSV queries as DuckDB statements."""
 
-from forecourt.plans.bands.sql import KEYS, validated_bands_of
+from forecourt.plans.bands.sql import KEYS, alpha_bands_of, validated_bands_of
 from forecourt.plans.engines.sql import chains_of, priced, profiles_of, summary
-from forecourt.plans.prices.sql import stats_of
+from forecourt.plans.prices.sql import STATS_LINE, amount, null_token_stats_of, stats_of
+from forecourt.plans.quality.sql import REJECT_REASON
 from forecourt.plans.sql import INTEGER, IS_VALID, integer, number, trim, typed, valid
 
 QUOTED = '"([^"]|"")*"'
@@ -27,6 +28,19 @@ def header_of(line: str) -> str:
     return f"coalesce(CASE WHEN {line} <> '' THEN {names} END, [])"
 
 
+def _components_of(records: str) -> str:
+    return f"""
+        {chains_of(profiles_of(priced(records, market="dataset")))}
+        SELECT market AS dataset, group_model, {summary()}
+        FROM members GROUP BY market, group_model"""
+
+
+def _quoted_list(items: str) -> str:
+    quote = "if(contains(item, chr(39)), chr(34), chr(39))"
+    quoted = f"list_transform({items}, lambda item: {quote} || item || {quote})"
+    return f"concat('[', array_to_string({quoted}, ', '), ']')"
+
+
 FILES = f"""(
     SELECT *, {header_of("header_line")} AS header
     FROM (SELECT folder, file_id, arg_min(line, line_no) AS header_line
@@ -43,7 +57,7 @@ _LINE = r'((?:"[^"]*"|[^"\n])*?)(?:\r?\n|$)'
 UPLOADS = rf"""(
     SELECT *, {header_of("lines[1]")} AS header,
            list_filter(lines, lambda line: line NOT IN ('', lines[1])) AS records
-    FROM (SELECT upload_id, regexp_extract_all(content, '{_LINE}', 1) AS lines,
+    FROM (SELECT upload_id, content, regexp_extract_all(content, '{_LINE}', 1) AS lines,
                  regexp_full_match(content, '{_IN_FILE}((,|\r?\n){_IN_FILE})*') AS is_well_formed
           FROM dealer_uploads))"""
 UPLOAD_RECORDS = f"""(
@@ -66,9 +80,27 @@ MODEL_STATS_UNCAPPED = f"""
 
 PRICE_BANDS_BY_DATASET = validated_bands_of(DATASET_RECORDS, f"dataset, {KEYS}")
 
-SIMILAR_COMPONENTS_BY_DATASET = f"""
-    {chains_of(profiles_of(priced(DATASET_RECORDS, market="dataset")))}
-    SELECT market AS dataset, group_model, {summary()} FROM members GROUP BY market, group_model"""
+SIMILAR_COMPONENTS_BY_DATASET = _components_of(DATASET_RECORDS)
+
+_FITTING = f"(FROM {DATASET_RECORDS} WHERE len(fields) <= len(header))"
+DATASET_TEXT_REPORTS = rf"""
+    SELECT dataset, 'model_stats_null_tokens' AS report,
+           row_number() OVER (PARTITION BY dataset ORDER BY make_name, model_name) AS line_no,
+           {STATS_LINE} AS line
+    FROM ({null_token_stats_of(_FITTING, "dataset, make_name, model_name")})
+    UNION ALL
+    SELECT dataset, 'price_band_alpha_words',
+           row_number() OVER (PARTITION BY dataset ORDER BY {KEYS}),
+           concat_ws(' | ', {KEYS}, 'num=' || listing_count, 'avg_days=' || {amount("avg_days")},
+                     'top3=' || {_quoted_list("top_words")})
+    FROM ({alpha_bands_of(_FITTING, f"dataset, {KEYS}")})
+    UNION ALL
+    SELECT dataset, 'similar_components',
+           row_number() OVER (PARTITION BY dataset ORDER BY group_model),
+           regexp_replace(concat_ws(' | ', group_model, 'members=' || {_quoted_list("members")},
+                                    'avg_price=' || {amount("avg_price")},
+                                    'top_power_model=' || top_power_model), '[\r\n]', ' ', 'g')
+    FROM ({_components_of(_FITTING)})"""
 
 DATASET_STATUS = f"""
     WITH files AS (
@@ -149,3 +181,27 @@ CSV_SCHEMA_INFERENCE = f"""
 CSV_SCAN_BY_NAME = f"""
     SELECT upload_id, {", ".join(COLUMNS)} FROM {UPLOAD_RECORDS}
     WHERE list_has_all(header, {COLUMNS}) AND len(fields) <= len(header)"""
+
+REPORT_SKIPPED_LINES = f"""
+    WITH pieces AS (
+        SELECT upload_id, header, lines[1] AS header_line, unnest(lines) AS line,
+               generate_subscripts(lines, 1) AS place
+        FROM {UPLOADS} WHERE is_well_formed
+    ), numbered AS (
+        SELECT *, {fields_of("line")} AS fields,
+               1 + coalesce(sum(len(string_split(line, chr(10)))) OVER before, 0)::BIGINT AS line_no
+        FROM pieces WINDOW before AS (
+            PARTITION BY upload_id ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    ), every_line AS (
+        FROM {LINES} WHERE NOT is_skipped
+        UNION ALL BY NAME
+        SELECT *, upload_id AS file_id, {NAMED_FIELDS}
+        FROM numbered WHERE line NOT IN ('', header_line)
+        UNION ALL BY NAME
+        SELECT upload_id AS file_id, 1 AS line_no, content AS line
+        FROM {UPLOADS} WHERE NOT is_well_formed)
+    SELECT folder, file_id, line_no, line AS raw_text,
+           CASE WHEN fields IS NULL THEN 'ill_formed'
+                WHEN len(fields) > len(header) THEN 'surplus_fields'
+                ELSE {REJECT_REASON} END AS reject_reason
+    FROM every_line WHERE reject_reason IS NOT NULL"""

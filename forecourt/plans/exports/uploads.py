@@ -5,12 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.plans.reports import ALPHA_WORD_BANDS, write_report
 from forecourt.sources.csv_documents import explode_records, inspect_documents, read_documents
-from forecourt.sources.sinks import write_table
+from forecourt.sources.csv_lines import CsvLines
+from forecourt.sources.listings import ORIGIN
+from forecourt.sources.sinks import spares_input, write_table
+from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import REPORT_FIELDS, read_table, spread
-from forecourt.sources.workspace import scratch_folder
+from forecourt.sources.workspace import scratch_folder, stage
 
+# The folder under which uploads are read beside the exports. No real folder has a NUL in its name.
+UPLOADS_FOLDER = "\0uploads"
 
+
+@spares_input(output="skipped_output")
 def scan_dealer_files(
     spark: SparkSession,
     source: str | DataFrame,
@@ -24,7 +32,7 @@ def scan_dealer_files(
     their header are dropped.
     """
     files = read_documents(spark, source) if isinstance(source, str) else source
-    inspected = inspect_documents(spread(files.select("upload_id", "content")), columns)
+    inspected = stage(inspect_documents(spread(files.select("upload_id", "content")), columns))
     skipped = inspected.where(F.col("status") != "loaded")
     write_table(
         skipped.select("upload_id", F.col("status").alias("reason"), "missing_columns"),
@@ -38,3 +46,27 @@ def csv_scan_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw report fields of every record in the dealers' usable uploads."""
     uploads = read_table(spark, data_dir, "dealer_uploads")
     return scan_dealer_files(spark, uploads, scratch_folder(spark))
+
+
+def report_on_all_files(
+    spark: SparkSession, exports: str | DataFrame, uploads: str | DataFrame, output: str
+) -> DataFrame:
+    """Write one price band report over bulk exports and dealer files; return what it leaves out.
+
+    Both inputs are folders of CSV files, or both are tables. Every rejected record, broken line and
+    ill-formed upload is in ``output/rejected`` with its file, line, text and reason.
+    """
+    if isinstance(exports, str):
+        bulk, uploads = CsvLines.from_folders(spark, [exports]), read_documents(spark, uploads)
+    else:
+        bulk = CsvLines.from_table(exports)
+    lines = bulk.union(CsvLines.from_uploads(uploads, UPLOADS_FOLDER))
+    write_report(spark, ALPHA_WORD_BANDS, lines, output, as_text=True, keep_rejected=True)
+    rejected = spark.read.parquet(subfolder(output, "rejected")).select(*ORIGIN, "reject_reason")
+    return rejected.withColumn("folder", F.nullif("folder", F.lit(UPLOADS_FOLDER)))
+
+
+def report_skipped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that one price band report over exports and uploads leaves out, with line and reason."""
+    tables = (read_table(spark, data_dir, name) for name in ("export_lines", "dealer_uploads"))
+    return report_on_all_files(spark, *tables, scratch_folder(spark))

@@ -9,7 +9,7 @@ from forecourt.functions.market import is_vin
 from forecourt.operators.cleaning import clean
 from forecourt.operators.sampling import sample_per_group, with_lot
 from forecourt.sources.listings import Source, read_listings
-from forecourt.sources.sinks import write_table
+from forecourt.sources.sinks import spares_input, write_table
 from forecourt.sources.tables import CAR_FIELDS, MODEL, read_table
 from forecourt.sources.workspace import scratch_folder
 
@@ -34,6 +34,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@spares_input()
 def write_vehicle_sketches(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Store a mergeable ``sketch`` of the vehicle numbers of each make and listing month."""
     raw = read_listings(spark, source, [*CAR_FIELDS, "listed_date", "vin"])
@@ -72,6 +73,7 @@ def approx_distinct_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@spares_input()
 def write_model_sample(
     spark: SparkSession, source: Source, output: str, size: int = SAMPLE_SIZE, seed: int = 0
 ) -> DataFrame:

@@ -11,28 +11,35 @@ def stats_of(rows: str, keys: str = "make_name, model_name", more: str = "") ->
         FROM {rows} GROUP BY {keys}"""
 
 
-def _amount(value: str) -> str:
+def null_token_stats_of(rows: str, keys: str = "make_name, model_name") -> str:
+    """The model statistics of raw rows in which the text NULL is a missing value."""
+    return f"""
+        WITH present AS (
+            SELECT {keys}, {number("price", "[$,]")} AS price, {integer("year")} AS year
+            FROM {rows}
+            WHERE {has_value("make_name")} AND {has_value("model_name")}
+              AND {has_value("horsepower")} AND {has_value("engine_displacement")}
+        ), kept AS (
+            FROM present WHERE price > 0 AND price < 1000000 AND year BETWEEN 1900 AND 2025
+        ) {stats_of("kept", keys)}"""
+
+
+def amount(value: str) -> str:
+    """A price or a mean as the text reports print it."""
     return f"regexp_replace({value}::VARCHAR::DECIMAL(18, 2)::VARCHAR, '0$', '')"
 
 
+STATS_LINE = rf"""
+    regexp_replace(make_name || ' ' || model_name, '[\r\n]', ' ', 'g')
+    || ' | count=' || listing_count || ' | min=' || {amount("min_price")}
+    || ' | max=' || {amount("max_price")} || ' | avg=' || {amount("avg_price")}
+    || ' | years=' || years::VARCHAR"""
+
 MODEL_STATS = stats_of(valid())
 
-MODEL_STATS_NULL_TOKENS = f"""
-    WITH present AS (
-        SELECT make_name, model_name, {number("price", "[$,]")} AS price, {integer("year")} AS year
-        FROM listings
-        WHERE {has_value("make_name")} AND {has_value("model_name")}
-          AND {has_value("horsepower")} AND {has_value("engine_displacement")}
-    ), kept AS (
-        FROM present WHERE price > 0 AND price < 1000000 AND year BETWEEN 1900 AND 2025
-    ) {stats_of("kept")}"""
-
-MODEL_STATS_TEXT_REPORT = rf"""
-    SELECT regexp_replace(make_name || ' ' || model_name, '[\r\n]', ' ', 'g')
-           || ' | count=' || listing_count || ' | min=' || {_amount("min_price")}
-           || ' | max=' || {_amount("max_price")} || ' | avg=' || {_amount("avg_price")}
-           || ' | years=' || years::VARCHAR AS line
-    FROM ({MODEL_STATS})"""
+MODEL_STATS_NULL_TOKENS = null_token_stats_of("listings")
+
+MODEL_STATS_TEXT_REPORT = f"SELECT {STATS_LINE} AS line FROM ({MODEL_STATS})"
 
 MODEL_STATS_FIRST_ROWS = f"""
     SELECT (row_number() OVER (ORDER BY make_name, model_name))::INTEGER AS row_no, *

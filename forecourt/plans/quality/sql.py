@@ -25,15 +25,17 @@ CLEAN_LISTINGS = f"""
            coalesce(description, '') AS description
     FROM {valid()}"""
 
+_PRICE = number("price", "[$,]")
+REJECT_REASON = f"""
+    CASE {" ".join(f"WHEN NOT {has_value(name)} THEN 'missing_{name}'" for name in REQUIRED)}
+         WHEN ({_PRICE} > 0 AND {_PRICE} < 1000000) IS NOT TRUE THEN 'bad_price'
+         WHEN ({integer("year", UNSIGNED)} BETWEEN 1900 AND 2025) IS NOT TRUE THEN 'bad_year'
+         WHEN NOT regexp_full_match({trim("city")}, '{STRICT_CITY}') THEN 'bad_city'
+    END"""
+
 REJECTED_ROWS = f"""
-    SELECT listing_id, make_name, model_name, price, year, city,
-           CASE {" ".join(f"WHEN NOT {has_value(name)} THEN 'missing_{name}'" for name in REQUIRED)}
-                WHEN (amount > 0 AND amount < 1000000) IS NOT TRUE THEN 'bad_price'
-                WHEN ({integer("year", UNSIGNED)} BETWEEN 1900 AND 2025) IS NOT TRUE THEN 'bad_year'
-                WHEN NOT regexp_full_match({trim("city")}, '{STRICT_CITY}') THEN 'bad_city'
-           END AS reject_reason
-    FROM (SELECT *, {number("price", "[$,]")} AS amount FROM listings)
-    WHERE reject_reason IS NOT NULL"""
+    SELECT listing_id, make_name, model_name, price, year, city, {REJECT_REASON} AS reject_reason
+    FROM listings WHERE reject_reason IS NOT NULL"""
 
 CLEAN_NUMBERS = f"""
     SELECT listing_id, price AS price_text, {money("price")} AS as_money,

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.cleaning import clean, rejects
 from forecourt.operators.cleaning_profiles import BANDS_NULL_TOKENS, VALID, CleaningProfile
-from forecourt.sources.listings import Source, read_listings
-from forecourt.sources.sinks import write_table
+from forecourt.sources.listings import Source, read_listings, read_with_broken, require_columns
+from forecourt.sources.sinks import spares_input, write_table
 from forecourt.sources.tables import CAR_FIELDS, MODEL, read_table
 from forecourt.sources.workspace import scratch_folder
 
@@ -16,20 +16,23 @@ CLEAN_COLUMNS = ("listing_id", *CAR_FIELDS, "city", *OPTIONAL_INTEGERS, "descrip
 UNKNOWN = -1
 
 
+@spares_input()
 def write_clean_listings(
     spark: SparkSession, source: Source, output: str, profile: CleaningProfile = VALID
 ) -> DataFrame:
     """Store the listings that a profile keeps, typed, with defaults for their optional fields."""
-    raw = read_listings(spark, source, CLEAN_COLUMNS, profile.arity)
+    raw = read_listings(spark, source, profile.checked_columns, profile.arity)
+    require_columns(raw.columns, CLEAN_COLUMNS)
     defaults = {**dict.fromkeys(("listing_id", *OPTIONAL_INTEGERS), UNKNOWN), "description": ""}
     return write_table(clean(raw, CLEAN_COLUMNS, profile).fillna(defaults), output)
 
 
+@spares_input()
 def write_quarantine(
     spark: SparkSession, source: Source, output: str, profile: CleaningProfile = VALID
 ) -> DataFrame:
-    """Store the listings that a profile drops, unchanged, with the first rule that each failed."""
-    raw = read_listings(spark, source, profile.checked_columns)
+    """Store the listings and CSV lines that a profile drops, with the first rule each failed."""
+    raw = read_with_broken(spark, source, profile.checked_columns, profile.arity)
     return write_table(rejects(raw, profile), output)
 
 

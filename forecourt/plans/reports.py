@@ -19,8 +19,8 @@ from forecourt.operators.cleaning_profiles import CleaningProfile
 from forecourt.operators.price_stats import STATS_COLUMNS, price_stats
 from forecourt.operators.tolerance import TOLERANCE, Nearness, either_pairs
 from forecourt.session import together
-from forecourt.sources.listings import Source, read_listings
-from forecourt.sources.sinks import write_lines, write_sorted, write_table
+from forecourt.sources.listings import Source, read_with_broken, without_broken
+from forecourt.sources.sinks import spares_input, write_lines, write_sorted, write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import MODEL, table_location
 from forecourt.sources.workspace import checkpoint, scratch_folder
@@ -197,6 +197,7 @@ REPORTS: dict[str, Report] = {
 }
 
 
+@spares_input()
 def write_report(
     spark: SparkSession,
     report: Report,
@@ -208,16 +209,17 @@ def write_report(
     """Write a report under ``output``, replacing an earlier one, and return it as stored.
 
     ``report`` gets the sorted rows, ``text`` the same as lines if asked, and ``rejected`` the
-    dropped listings with the first rule that each failed, if asked. Intermediate tables lie beside
-    them. Missing input columns raise an error first; an empty report logs a warning with the cause.
+    dropped listings and CSV lines with the first rule that each failed, if asked. Intermediate
+    tables lie beside them. Missing input columns raise an error first; an empty report logs a
+    warning with the cause.
     """
-    raw = read_listings(spark, source, report.raw_columns, report.profile.arity)
+    raw = read_with_broken(spark, source, report.raw_columns, report.profile.arity)
 
     def store(rows: DataFrame, name: str) -> DataFrame:
         return write_table(rows, subfolder(output, name))
 
     def write_rows() -> DataFrame:
-        listings = clean(raw, report.columns, report.profile)
+        listings = clean(without_broken(raw), report.columns, report.profile)
         rows = report.build(listings, (), store)
         rows = write_sorted(rows, subfolder(output, "report"), report.order)
         if as_text:
@@ -228,8 +230,7 @@ def write_report(
         return rows
 
     def write_rejected() -> None:
-        shown = [name for name in raw.columns if name in ("listing_id", *report.raw_columns)]
-        store(rejects(raw.select(shown), report.profile), "rejected")
+        store(rejects(raw, report.profile), "rejected")
 
     return together(spark, write_rows, write_rejected)[0] if keep_rejected else write_rows()
 

@@ -6,11 +6,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.plans.reports import ALL_WORD_BANDS, COMPONENTS, MODEL_STATS, write_report
+from forecourt.plans.reports import ALL_WORD_BANDS, MODEL_STATS, STAGED_COMPONENTS, write_report
 from forecourt.session import together
 from forecourt.sources import storage
 from forecourt.sources.listings import list_files, read_listings
-from forecourt.sources.sinks import write_table
+from forecourt.sources.sinks import spares_input, write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import REPORT_FIELDS, table_location
 from forecourt.sources.workspace import scratch_folder
@@ -21,19 +21,22 @@ log = logging.getLogger(__name__)
 PUBLISHED = {
     "model_stats": (MODEL_STATS, "listing_count"),
     "price_band_report": (ALL_WORD_BANDS, "listing_count"),
-    "similar_components": (COMPONENTS, "size(members)"),
+    "similar_components": (STAGED_COMPONENTS, "size(members)"),
 }
 MANIFEST_SCHEMA = "report string, row_count bigint, covered_count bigint"
 
 
+@spares_input()
 def publish_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the three main reports and then their manifest, which is returned.
 
+    Each report comes with its text lines, the rows that it set aside and its stored stages.
     Each finished folder is stamped with the version of the input files. A run after a stop skips
     the reports that bear the current stamp; any other run replaces them all. The manifest is
     absent or empty as long as a report is being written.
     """
-    raw = read_listings(spark, source, REPORT_FIELDS)
+    # Fails on a missing column before anything is written.
+    read_listings(spark, source, REPORT_FIELDS)
     stamp = f"_input-{_input_version(spark, source)}"
 
     def is_stamped(folder: str) -> bool:
@@ -45,7 +48,8 @@ def publish_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
 
     def publish(name: str) -> None:
         log.info("Publishing %s", name)
-        write_report(spark, PUBLISHED[name][0], raw, subfolder(output, name))
+        report, folder = PUBLISHED[name][0], subfolder(output, name)
+        write_report(spark, report, source, folder, as_text=True, keep_rejected=True)
         storage.write_note(spark, subfolder(folders[name], stamp))
 
     if pending and storage.exists(spark, manifest):

@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from forecourt.operators.sampling import copies_at, percentile_of_row, scale
+from forecourt.operators.sampling import scale
 from forecourt.sources.listings import Source, read_listings
-from forecourt.sources.sinks import write_table
+from forecourt.sources.sinks import spares_input, write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import read_table
 from forecourt.sources.workspace import scratch_folder
@@ -16,31 +15,23 @@ from forecourt.sources.workspace import scratch_folder
 SIZES = (10, 20, 30, 40, 50, 60, 70, 80, 90, 100, 125, 150, 200, 400)
 
 
+@spares_input()
 def write_scaled_datasets(
     spark: SparkSession, source: Source, output: str, percents: Sequence[int], seed: int = 0
 ) -> DataFrame:
     """Write each requested size to ``output/size_percent=<n>``, replacing that size only.
 
-    Returns the exact row count of those and of all standard sizes, from a single pass.
+    Those and all standard sizes are then produced in a single pass, and their rows counted.
     """
     raw = read_listings(spark, source, required=())
     for percent in percents:
-        write_table(scale(raw, percent, seed), subfolder(output, f"size_percent={percent}"))
-
-    def rows_at(percent: int):
-        copies = copies_at(F.lit(percent), F.col("percentile"))
-        return F.coalesce(F.sum(F.col("count") * copies), F.lit(0))
-
-    sizes = [
-        F.struct(
-            F.lit(percent).alias("size_percent"),
-            rows_at(100).alias("input_rows"),
-            rows_at(percent).alias("row_count"),
-        )
-        for percent in sorted({*SIZES, *percents})
-    ]
-    percentiles = raw.groupBy(percentile_of_row(raw, seed).alias("percentile")).count()
-    return percentiles.agg(F.array(*sizes).alias("sizes")).select(F.inline("sizes"))
+        rows = scale(raw, [percent], seed).drop("size_percent")
+        write_table(rows, subfolder(output, f"size_percent={percent}"))
+
+    sizes = sorted({*SIZES, *percents})
+    counts = dict(scale(raw, sizes, seed).groupBy("size_percent").count().collect())
+    rows = [(percent, counts.get(100, 0), counts.get(percent, 0)) for percent in sizes]
+    return spark.createDataFrame(rows, "size_percent int, input_rows bigint, row_count bigint")
 
 
 def scaled_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

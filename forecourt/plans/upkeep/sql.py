@@ -62,3 +62,27 @@ PUBLISH_ALL_REPORTS = f"""
     FROM ({PRICE_BAND_REPORT})
     UNION ALL SELECT 'similar_components', count(*), coalesce(sum(len(members)), 0)::BIGINT
     FROM ({SIMILAR_COMPONENTS})"""
+
+_FIRST_ADDS = """(
+    FROM listing_changes WHERE change_type = 'add'
+    QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY changed_at, change_id) = 1)"""
+SELL_THROUGH_CURVE = f"""
+    WITH spells AS (
+        SELECT price_band, epoch_us(changed_at) AS began, (
+            SELECT min(epoch_us(later.changed_at)) FROM listing_changes later
+            WHERE later.listing_id = own.listing_id AND later.change_type = 'remove'
+              AND (later.changed_at, later.change_id) > (own.changed_at, own.change_id)) AS removed
+        FROM {valid(_FIRST_ADDS)} own
+    ), ends AS (
+        SELECT price_band, ((coalesce(removed, feed_end) - began) // 86400000000)::INTEGER AS days,
+               count(removed) AS removed_count, count(*) - count(removed) AS open_count
+        FROM spells, (SELECT max(epoch_us(changed_at)) AS feed_end FROM listing_changes)
+        GROUP BY ALL
+    ), risks AS (
+        SELECT price_band, days,
+               sum(removed_count + open_count) OVER later_ends::BIGINT AS at_risk_count,
+               removed_count, open_count
+        FROM ends WINDOW later_ends AS (PARTITION BY price_band ORDER BY days DESC))
+    SELECT *, product(1 - removed_count / at_risk_count)
+                  OVER (PARTITION BY price_band ORDER BY days) AS share_on_offer
+    FROM risks"""

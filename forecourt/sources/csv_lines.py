@@ -1,6 +1,7 @@
 """Bulk CSV exports with one record per line, each file read by its own header.
 
-Lines stand alone, so a file of any size is split over many tasks.
+Lines stand alone, so a file of any size is split over many tasks. The headers are found by opening
+each file for its first line only, so the files are scanned once.
 """
 
 from __future__ import annotations
@@ -9,12 +10,21 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.csv_text import field_text, header_names, positions_in, split_fields
+from forecourt.functions.csv_text import (
+    field_text,
+    first_line,
+    header_names,
+    is_well_formed_file,
+    positions_in,
+    split_fields,
+    split_with_line_ends,
+)
 from forecourt.functions.reuse import once
 from forecourt.functions.text import choose
+from forecourt.sources.first_lines import first_lines
 from forecourt.sources.sinks import replacing
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import spread
@@ -43,21 +53,52 @@ class CsvLines:
         return cls(lines, _headers(lines, "line_no"))
 
     @classmethod
-    def from_folders(cls, spark: SparkSession, locations: Iterable[str]) -> CsvLines:
+    def from_folders(
+        cls, spark: SparkSession, locations: Iterable[str], multiline: bool = False
+    ) -> CsvLines:
         """All files under some locations.
 
         ``folder`` is the location as given and ``file_id`` is the file's URI. ``line_no`` is
         null, because a task that reads the middle of a file does not know how many came before.
+        ``multiline`` accepts line breaks inside quotes and numbers the lines, but each file must
+        then fit into one value.
         """
-        scans = [_scan(spark, location) for location in sorted(set(locations))]
+        files, scans = {}, []
+        for location in sorted(set(locations)):
+            text = spark.read.text(location, multiline, lineSep="\n", recursiveFileLookup=True)
+            files[location] = [uri.replace("file:///", "file:/", 1) for uri in text.inputFiles()]
+            file_id = F.replace("_metadata.file_path", F.lit("file:///"), F.lit("file:/"))
+            offset = "_metadata.file_block_start"
+            scans.append(text.select(F.lit(location), file_id, offset, "value"))
         text = reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], SCAN_SCHEMA)
-        value = F.col("value")
-        line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-        lines = text.select(
-            *FILE, F.lit(None).cast("long").alias("line_no"), line.alias("line"), "offset"
-        )
-        in_order = lines.withColumn("row_id", F.monotonically_increasing_id())
-        return cls(lines.drop("offset"), _headers(in_order.where(F.col("offset") == 0), "row_id"))
+        text = text.toDF(*FILE, "offset", "content")
+        headers = _file_headers(first_lines(spark, files), text)
+        if multiline:
+            return cls(_numbered_lines(text, split_with_line_ends(F.col("content"))), headers)
+        line = _without_return(F.col("content")).alias("line")
+        return cls(text.select(*FILE, F.lit(None).cast("long").alias("line_no"), line), headers)
+
+    @classmethod
+    def from_uploads(cls, uploads: DataFrame, folder: str) -> CsvLines:
+        """Whole files with an ``upload_id``, whose quoted fields may span lines.
+
+        A file that is not well-formed throughout is a single ill-formed line, without a header.
+        """
+        content = F.col("content")
+        files = spread(uploads).select(F.lit(folder), "upload_id", content).toDF(*FILE, "content")
+        is_usable = is_well_formed_file(content)
+        lines = _numbered_lines(files.where(is_usable), split_with_line_ends(content))
+        refused = files.where(~is_usable).select(*FILE, F.lit(1), content)
+        header_line = F.when(is_usable, first_line(content)).otherwise("").alias("header_line")
+        return cls(lines.union(refused), _with_names(files.select(*FILE, header_line)))
+
+    def union(self, other: CsvLines) -> CsvLines:
+        """The files of both. No folder may be in both, and their file ids must be of one type."""
+        return CsvLines(self.lines.union(other.lines), self.headers.union(other.headers))
+
+    def inputFiles(self) -> list[str]:
+        """The files that the lines are read from, named as for a DataFrame."""
+        return self.lines.inputFiles()
 
     def parse(
         self, columns: Sequence[str] = (), positions: Mapping[str, int] | None = None
@@ -166,16 +207,47 @@ def shape_problem() -> Column:
     )
 
 
-def _scan(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
-        F.lit(location).alias("folder"),
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        "value",
+def line_problem(rule: str, needed: Sequence[str] = ()) -> Column:
+    """Why ``has_arity`` refuses a line: ``ill_formed``, ``surplus_fields``, ``missing_fields``."""
+    return (
+        F.when(has_arity(rule, needed), None)
+        .when(F.col("line_kind") == "ill_formed", "ill_formed")
+        .when(F.col("field_count") > F.col("header_count"), "surplus_fields")
+        .otherwise("missing_fields")
     )
 
 
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _numbered_lines(files: DataFrame, pieces: Column) -> DataFrame:
+    """Each piece of a file without its line end, numbered by the line feeds before it."""
+    feeds = F.regexp_count("piece", F.lit("\n"))
+    line_no = F.sum(feeds).over(Window.partitionBy(FILE).orderBy("place")) - feeds + 1
+    return files.select(*FILE, F.posexplode(pieces).alias("place", "piece")).select(
+        *FILE, line_no.alias("line_no"), F.regexp_replace("piece", r"\r?\n\z", "").alias("line")
+    )
+
+
+def _file_headers(first: DataFrame, text: DataFrame) -> DataFrame:
+    """The headers from files' first lines. Files that only Spark can open are scanned."""
+    headers = _with_names(first.withColumnRenamed("line", "header_line"))
+    unopened = headers.where(F.col("header_line").isNull()).select(FILE)
+    if unopened.isEmpty():
+        return headers
+    line = _without_return(F.substring_index("content", "\n", 1)).alias("line")
+    starts = text.select(*FILE, "offset", line, F.monotonically_increasing_id().alias("row_id"))
+    scanned = _headers(starts.where(F.col("offset") == 0), "row_id")
+    found = unopened.join(scanned, FILE, "left").fillna({"header_line": ""})
+    return headers.dropna(subset="header_line").union(_with_names(found))
+
+
 def _headers(lines: DataFrame, order: str, *others: Column) -> DataFrame:
+    header_line = F.min_by("line", order).alias("header_line")
+    return _with_names(lines.groupBy(*FILE).agg(header_line, *others))
+
+
+def _with_names(files: DataFrame) -> DataFrame:
     """One row per file. It is staged, so that Spark broadcasts it if its true size allows."""
-    files = lines.groupBy(*FILE).agg(F.min_by("line", order).alias("header_line"), *others)
     return stage(files.withColumn("header", header_names(F.col("header_line"))))

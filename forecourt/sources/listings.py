@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import to_id
-from forecourt.sources.csv_lines import CsvLines
+from forecourt.sources.csv_lines import CsvLines, line_problem
 from forecourt.sources.tables import LISTING_FIELDS
 
-# The location of Parquet or CSV files, or listings that the caller has already read.
-Source = str | DataFrame
+# The location of Parquet or CSV files, or listings or CSV lines that the caller has already opened.
+Source = str | DataFrame | CsvLines
+
+# Where a row of CSV came from, and why it is no usable record.
+ORIGIN = ("folder", "file_id", "line_no", "raw_text")
+LINE_PROBLEM = "line_problem"
 
 
 class MissingColumnsError(ValueError):
@@ -26,23 +30,44 @@ def read_listings(
 ) -> DataFrame:
     """Raw listings that are known to have the required columns.
 
-    CSV files are read by their own headers, one record per line. Repeated headers, broken lines
-    and records that fail the ``arity`` rule are dropped.
+    CSV files are read by their own headers. Broken lines and records that fail the ``arity`` rule
+    are left out; ``read_with_broken`` has them.
+    """
+    return without_broken(read_with_broken(spark, source, required, arity))
+
+
+def read_with_broken(
+    spark: SparkSession, source: Source, required: Sequence[str], arity: str = "any"
+) -> DataFrame:
+    """Like ``read_listings``, but with a row for every CSV line that is no header and not empty.
+
+    Rows from CSV also have the ``ORIGIN`` columns and a ``line_problem``, null for a usable record.
     """
+    if isinstance(source, str):
+        is_table = is_parquet(spark, source)
+        source = spark.read.parquet(source) if is_table else CsvLines.from_folders(spark, [source])
     if isinstance(source, DataFrame):
-        listings = source
-    elif is_parquet(spark, source):
-        listings = spark.read.parquet(source)
-    else:
-        csv = CsvLines.from_folders(spark, [source])
-        names = csv.headers.select(F.explode("header").alias("name"))
-        known = names.where(F.col("name").isin(*LISTING_FIELDS)).agg(F.collect_set("name")).first()
-        columns = [name for name in LISTING_FIELDS if name in known[0]]
+        require_columns(source.columns, required)
+        return source
+    names = source.headers.select(F.explode("header").alias("name"))
+    known = names.where(F.col("name").isin(*LISTING_FIELDS)).agg(F.collect_set("name")).first()
+    columns = [name for name in LISTING_FIELDS if name in known[0]]
+    if not source.headers.isEmpty():
         require_columns(columns, required)
-        fields = [to_id(name).alias(name) if name == "listing_id" else name for name in columns]
-        listings = csv.records(columns, arity, needed=required).select(fields)
-    require_columns(listings.columns, required)
-    return listings
+    columns = columns or list(required)
+    lines = source.parse(columns).where(F.col("line_kind") != "skipped")
+    return lines.withColumnRenamed("line", "raw_text").select(
+        *[to_id(name).alias(name) if name == "listing_id" else name for name in columns],
+        *ORIGIN,
+        line_problem(arity, required).alias(LINE_PROBLEM),
+    )
+
+
+def without_broken(rows: DataFrame) -> DataFrame:
+    """The listings among the rows of ``read_with_broken``."""
+    if LINE_PROBLEM not in rows.columns:
+        return rows
+    return rows.where(F.col(LINE_PROBLEM).isNull()).drop(*ORIGIN, LINE_PROBLEM)
 
 
 def read_uniform_csv(

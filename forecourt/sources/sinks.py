@@ -1,10 +1,16 @@
 """Writers. Each replaces what an earlier run wrote and returns the rows as stored."""
 
-from collections.abc import Sequence
+import inspect
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import wraps
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import functions as F
 
 from forecourt.sources import storage
+from forecourt.sources.storage import subfolder
+from forecourt.sources.workspace import stage
 
 
 def write_table(df: DataFrame, location: str, folders_by: Sequence[str] = ()) -> DataFrame:
@@ -25,6 +31,33 @@ def write_lines(df: DataFrame, location: str, line: Column, order: Sequence[str]
     return df.sparkSession.read.text(location, lineSep="\n").toDF("line")
 
 
+def write_sorted_lines(
+    df: DataFrame, location: str, line: Column, folder_by: str, order: Sequence[str]
+) -> None:
+    """Write a folder of text per value of a column. Its files, read in name order, are sorted."""
+    lines = df.repartitionByRange(folder_by, *order).sortWithinPartitions(folder_by, *order)
+    replacing(lines.select(folder_by, line), location).partitionBy(folder_by).text(location)
+
+
+def read_sorted_lines(spark: SparkSession, location: str, folder_by: str) -> DataFrame:
+    """What ``write_sorted_lines`` wrote: each ``line`` with its ``line_no`` in its folder, from 1.
+
+    Each piece of a file is numbered by the task that reads it, from the count of those before it.
+    """
+    if not storage.list_names(spark, location):
+        return spark.createDataFrame([], f"{folder_by} string, line_no bigint, line string")
+    text = spark.read.schema(f"line string, {folder_by} string").text(location, lineSep="\n")
+    piece = F.struct("_metadata.file_name", "_metadata.file_block_start").alias("piece")
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    lines = stage(text.select(folder_by, piece, row_id, "line").fillna({folder_by: ""}))
+    pieces = lines.groupBy(folder_by, "piece").agg(
+        F.count("*").alias("size"), F.max("row_id").alias("last_id")
+    )
+    shift = F.sum("size").over(Window.partitionBy(folder_by).orderBy("piece")) - F.col("last_id")
+    numbered = lines.join(stage(pieces.withColumn("shift", shift)), [folder_by, "piece"])
+    return numbered.select(folder_by, (F.col("row_id") + F.col("shift")).alias("line_no"), "line")
+
+
 def replacing(df: DataFrame, location: str) -> DataFrameWriter:
     """A writer that overwrites, unless the location holds anything but Spark's own output."""
     spark = df.sparkSession
@@ -33,3 +66,40 @@ def replacing(df: DataFrame, location: str) -> DataFrameWriter:
             if not name.startswith("part-") and "=" not in name:
                 raise ValueError(f"{location} holds {name}, which is not earlier output")
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def refuse_overlap(spark: SparkSession, inputs: Iterable[str], output: str) -> None:
+    """Raise ``ValueError`` if the output is an input, holds one or lies inside one."""
+    target = subfolder(storage.qualified(spark, output), "")
+    for location in inputs:
+        for found in storage.matching(spark, location):
+            if subfolder(found, "").startswith(target) or target.startswith(subfolder(found, "")):
+                raise ValueError(f"the output {output} overlaps the input {location}")
+
+
+def spares_input(source: str = "source", output: str = "output") -> Callable:
+    """Decorator for a job: ``refuse_overlap`` for two of its arguments, before it starts.
+
+    The source may be a location, a mapping to locations, or a table that reads files.
+    """
+
+    def guard(job: Callable) -> Callable:
+        @wraps(job)
+        def guarded(spark: SparkSession, *args, **kwargs):
+            given = inspect.signature(job).bind(spark, *args, **kwargs).arguments
+            refuse_overlap(spark, _locations(spark, given[source], given[output]), given[output])
+            return job(spark, *args, **kwargs)
+
+        return guarded
+
+    return guard
+
+
+def _locations(spark: SparkSession, source, output: str) -> list[str]:
+    if isinstance(source, str):
+        return [source]
+    if isinstance(source, Mapping):
+        return list(source.values())
+    # A table may read very many files, but only a path with the output's name can lie in it.
+    name = storage.qualified(spark, output).rpartition("/")[2]
+    return [file for file in map(unquote, source.inputFiles()) if name in file]

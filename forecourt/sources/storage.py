@@ -22,6 +22,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) or bool(file_system.globStatus(path))
 
 
+def matching(spark: SparkSession, location: str) -> list[str]:
+    """The absolute URIs of the files and folders that a location or glob names."""
+    file_system, path = _open(spark, location)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether the location is a single file."""
     file_system, path = _open(spark, location)

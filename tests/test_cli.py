@@ -55,11 +55,12 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 def test_a_report_from_csv_to_text_under_another_profile(tmp_path, caplog):
     content = 'year,price,model_name,make_name\n2020,"$2,000,000",X,Y'
     source = write_files(tmp_path / "in", one=content)
-    command = ["report", "model_stats", "--input", source, "--output", str(tmp_path), "--text"]
+    output = tmp_path / "out"
+    command = ["report", "model_stats", "--input", source, "--output", str(output), "--text"]
     assert cli.main(command) == 1
     assert "lacks these columns: horsepower, engine_displacement" in caplog.text
     assert cli.main([*command, "--profile", "stats_uncapped"]) == 0
-    assert text_lines(tmp_path / "text") == [
+    assert text_lines(output / "text") == [
         "Y X | count=1 | min=2000000.0 | max=2000000.0 | avg=2000000.0 | years=[2020]"
     ]
 
@@ -69,8 +70,8 @@ def test_labelled_datasets_are_checked_and_reported(tmp_path, capsys):
     labels = ["--dataset", f"may={source}", "--dataset", f"june={tmp_path / 'gone'}"]
     assert cli.main(["check", *labels]) == 0
     assert "|june|missing|" in capsys.readouterr().out.replace(" ", "")
-    assert cli.main(["datasets", "model_stats", *labels, "--output", str(tmp_path)]) == 0
-    assert [folder.name for folder in tmp_path.glob("report/dataset=*")] == ["dataset=may"]
+    assert cli.main(["datasets", "model_stats", *labels, "--output", str(tmp_path / "out")]) == 0
+    assert [folder.name for folder in tmp_path.glob("out/report/dataset=*")] == ["dataset=may"]
 
 
 def test_sql_over_csv_with_line_breaks(tmp_path, capsys):

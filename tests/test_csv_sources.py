@@ -104,7 +104,7 @@ def test_unusable_datasets_are_named_and_stale_reports_vanish(spark, tmp_path, c
 
 def test_checking_datasets_of_which_none_exists(spark, tmp_path):
     status = check_folders(spark, {"gone": str(tmp_path / "gone")})
-    assert rows(status) == [("gone", "missing", 0, 0, 0, [])]
+    assert rows(status) == [("gone", "missing", 0, 0, 0, [], None)]
 
 
 def test_loading_a_file_again_replaces_only_its_rows(spark, tmp_path):
