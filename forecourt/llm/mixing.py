@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.reuse import once
 from forecourt.llm.columns import spare_name, with_facts
 from forecourt.operators.joins import attach
+from forecourt.operators.ordered import TASK_ROWS, OrderedGroups, total_after, total_before
 from forecourt.sources.workspace import stage
 
 
@@ -43,14 +44,19 @@ class Level:
             raise ValueError("weights must be finite and not negative")
 
     def weight_of(self, path: Column) -> Column:
-        """The weight of the node at the end of a path."""
+        """The weight of the node at the end of a path, scaled to a whole number of 30 bits."""
+        _, magnitude = math.frexp(max([self.default, *self.weights.values()]))
+
+        def whole(weight: float) -> Column:
+            return F.lit(math.ceil(math.ldexp(weight, 30 - magnitude))).cast("long")
+
         by_path, by_value = [], []
         for key, weight in self.weights.items():
             if isinstance(key, tuple):
-                by_path.append(F.when(path == F.lit(list(key)), weight))
+                by_path.append(F.when(path == F.lit(list(key)), whole(weight)))
             else:
-                by_value.append(F.when(F.element_at(path, -1) == key, weight))
-        return F.coalesce(*by_path, *by_value, F.lit(self.default)).cast("double")
+                by_value.append(F.when(F.element_at(path, -1) == key, whole(weight)))
+        return F.coalesce(*by_path, *by_value, whole(self.default))
 
 
 @dataclass(frozen=True)
@@ -115,11 +121,11 @@ def mix(documents: DataFrame, mixture: Mixture, tokens: Column | None = None) ->
     return with_quotas.withColumn("epoch", F.explode(epochs)).drop(quota)
 
 
-def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
+def leaf_budgets(leaves: DataFrame, mixture: Mixture, task_rows: int = TASK_ROWS) -> DataFrame:
     """The whole-number ``budget`` of each leaf, given its ``path`` and its ``supply`` of tokens.
 
     The budgets add up to the total, or to all that the tree can supply. Leaves under a weight of 0
-    give no row.
+    give no row. A node with more than about ``task_rows`` children is split over tasks.
     """
     total = mixture.total_tokens
     if total is None:
@@ -139,32 +145,37 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
         if budgets is None:
             nodes = nodes.withColumn("shared", F.lit(total).cast("long"))
         else:
-            nodes = nodes.join(budgets.toDF("parent", "shared"), "parent")
-        budgets = _share_among_siblings(nodes)
+            nodes = attach(nodes, budgets.toDF("parent", "shared"), ["parent"])
+        budgets = _share_among_siblings(nodes, task_rows)
     return budgets
 
 
-def _share_among_siblings(nodes: DataFrame) -> DataFrame:
+def _share_among_siblings(nodes: DataFrame, task_rows: int) -> DataFrame:
     """Water-filling: each node gets ``min(capacity, weight * rate)``, at the rate that uses up
-    what the siblings share. Nodes run dry in the order of capacity per weight."""
-    siblings = Window.partitionBy("parent")
-    order = siblings.orderBy(F.col("capacity") / F.col("weight"), "path")
-    capacity, weight, is_dry = F.col("capacity"), F.col("weight"), F.col("is_dry")
-
-    left_for_rest = F.col("shared") - F.sum(capacity).over(order) + capacity
-    weight_of_rest = F.sum(weight).over(order.rowsBetween(0, Window.unboundedFollowing))
-    open_budget = F.col("shared") - F.sum(F.when(is_dry, capacity).otherwise(0)).over(siblings)
-    open_share = F.try_divide("open_weight", F.max("open_weight").over(siblings))
-    # Rounding the running total, rather than each share, keeps the sum exact.
-    own_share = F.col("running") - F.lag("running", 1, 0).over(order)
-    return (
-        nodes.withColumn("rate", left_for_rest / weight_of_rest)
-        .withColumn("is_dry", capacity <= weight * F.max("rate").over(siblings))
-        .withColumn("open_weight", F.sum(F.when(is_dry, 0.0).otherwise(weight)).over(order))
-        .withColumn("running", F.round(open_budget * open_share).cast("long"))
-        .select("path", F.least(capacity, F.when(~is_dry, own_share)).alias("budget"))
+    what the siblings share. Nodes run dry in the order of their capacity per weight."""
+    capacity, weight, shared = F.col("capacity"), F.col("weight"), F.col("shared")
+    is_dry = F.col("dry_at") <= (shared - F.col("used")) / (weight + F.col("later_weight"))
+    open_weight = F.when(is_dry, 0).otherwise(weight)
+    nodes = nodes.withColumn("dry_at", capacity / weight)
+    siblings = (
+        OrderedGroups.of(nodes, ["parent"], ["dry_at", "path"], task_rows)
+        .scan(used=total_before(capacity), later_weight=total_after(weight))
+        .scan(
+            drained=total_before(F.when(is_dry, capacity).otherwise(0)),
+            open_before=total_before(open_weight),
+            open_after=total_after(open_weight),
+        )
     )
 
+    def budget_up_to(open_so_far: Column) -> Column:
+        share = open_so_far / (F.col("open_before") + weight + F.col("open_after"))
+        return F.round((shared - F.col("drained")) * share).cast("long")
+
+    # Rounding the running total, rather than each share, keeps the sum exact.
+    own_share = budget_up_to(F.col("open_before") + weight) - budget_up_to(F.col("open_before"))
+    budget = F.least(capacity, F.when(~is_dry, own_share))
+    return siblings.rows.select("path", budget.alias("budget"))
+
 
 def _place(seed: int, epoch: Column) -> Column:
     """A document's place in the order of one epoch."""

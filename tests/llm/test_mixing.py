@@ -48,6 +48,13 @@ def test_an_exhausted_domain_passes_its_shortage_on_and_budgets_add_up(spark):
     assert sorted(found.values()) == [10, 20, 323, 323, 324]
 
 
+def test_very_many_siblings_share_alike_when_split_over_tasks(spark):
+    leaves = table(spark, [([f"s{n}"], n) for n in range(1, 2_001)], LEAVES)
+    total = sum(min(n, 700) for n in range(1, 2_001))
+    found = leaf_budgets(leaves, Mixture([Level("source")], total), task_rows=500).collect()
+    assert {name: n for (name,), n in found} == {f"s{n}": min(n, 700) for n in range(1, 2_001)}
+
+
 def test_each_leaf_takes_the_shortest_prefix_of_its_epochs(spark):
     records = [(n, "x " * (1 + n % 17), "en", "hot" if n % 10 else f"s{n % 3}") for n in range(900)]
     documents = table(spark, records)
