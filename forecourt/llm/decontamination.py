@@ -2,19 +2,20 @@
 expressions and joins are used.
 
 The containment of an item in a document is the share of the item's distinct word shingles that the
-document has. Unlike Jaccard similarity it does not fall as the document grows, so both sides are
-sketched by their lowest hashes on one scale:
+document has. Unlike Jaccard similarity it does not fall as the document grows. Items and documents
+are both partitioned by size, in powers of two, and sketched by their lowest shingle hashes:
 
-* Items are partitioned by their number of shingles, in powers of two. A partition fixes the length
-  k of its items' bottom-k MinHash sketches: a few more than the shingles that its largest item may
-  lack. So a document that contains an item *must* hit its sketch a known number of times.
-* A partition's ceiling is the highest hash in its sketches. A document's sketch is all its hashes
-  up to the ceilings of the partitions whose items it is long enough to contain.
+* An item's partition fixes the length k of its bottom-k MinHash sketch: a few more than the
+  shingles that the partition's largest item may lack. So a document that contains an item *must*
+  hit its sketch a known number of times.
+* A document's partition fixes the ceiling up to which its MinHash sketch keeps hashes: the highest
+  in the sketches of the item partitions that fit into it. The sketch thus grows with the document,
+  where one of fixed length would lose a short item in a long text.
 
 Pairs with enough hits are then verified on the shingles' text. No pair is missed or added.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecourt.functions.reuse import once
@@ -27,6 +28,9 @@ MIN_CONTAINMENT = 0.8
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# An array has fewer than 2 ** 31 words.
+SIZE_PARTITIONS = 32
+
 # A candidate must hit this many values of a sketch, so one stock phrase does not make a candidate.
 SURE_HITS = 3
 
@@ -112,6 +116,11 @@ def _matches(
     )
 
 
+def _size_partition(size: Column) -> Column:
+    """Partition p holds the sizes above 2 ** (p - 1) and up to 2 ** p."""
+    return F.ceil(F.log2(size)).cast("int")
+
+
 def _words() -> Column:
     return once(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).alias("words")
 
@@ -143,29 +152,29 @@ def _sketched_items(items: DataFrame, width: int, share: float) -> DataFrame:
         .select("item", once(shingles).alias("shingles"))
         .withColumn("size", F.array_size("shingles"))
         .where(size > 0)
-        .withColumns({"needed": needed(size), "partition": F.ceil(F.log2(size))})
+        .withColumns({"needed": needed(size), "partition": _size_partition(size)})
         .withColumn("sketch", F.slice(hashes, 1, sketch_length))
         .withColumn("sure_hits", F.array_size("sketch") - (size - F.col("needed")))
     )
 
 
 def _shingle_rows(documents: DataFrame, width: int) -> DataFrame:
-    """A row per ``shingle`` of each document, with its ``hash`` and the document's ``length``."""
+    """A row per ``shingle`` of each document, with its ``hash`` and the size ``partition``."""
     return (
         documents.select("document", _words())
-        .select("document", "words", F.explode(_shingle_starts(width)).alias("start"))
-        .select(
-            "document",
-            F.array_size("words").alias("length"),
-            _shingle(F.col("start"), width).alias("shingle"),
-        )
+        .withColumn("partition", _size_partition(F.array_size("words")))
+        .withColumn("start", F.explode(_shingle_starts(width)))
+        .select("document", "partition", _shingle(F.col("start"), width).alias("shingle"))
         .withColumn("hash", once(F.xxhash64("shingle")))
     )
 
 
-def _document_sketches(documents: DataFrame, width: int, partitions: list) -> DataFrame:
+def _document_sketches(documents: DataFrame, width: int, item_partitions: list[Row]) -> DataFrame:
     """A row per sketched ``hash``. Repeats stay: they can only add candidates, never lose one."""
-    is_sketched = F.lit(False)
-    for partition in partitions:
-        is_sketched |= (F.col("length") >= partition.needed) & (F.col("hash") <= partition.ceiling)
-    return _shingle_rows(documents, width).where(is_sketched).select("document", "hash")
+    ceilings = [
+        max((own.ceiling for own in item_partitions if own.needed <= 2**partition), default=None)
+        for partition in range(SIZE_PARTITIONS)
+    ]
+    ceiling = F.get(F.lit(ceilings).cast("array<long>"), "partition")
+    rows = _shingle_rows(documents, width)
+    return rows.where(F.col("hash") <= ceiling).select("document", "hash")
