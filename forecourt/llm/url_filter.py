@@ -9,6 +9,7 @@ the two log-likelihoods per symbol. The threshold on it is calibrated on held-ou
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from forecourt.llm.arrays import bounds_of, flat_bytes, look_up, pieces, ranges
 from forecourt.llm.calibration import best_thresholds
 from forecourt.llm.columns import per_text, with_fields
 from forecourt.llm.sharing import share
+from forecourt.session import together
 from forecourt.sources.workspace import stage
 
 ALLOW, BLOCK = "allow", "block"
@@ -31,9 +33,11 @@ SYMBOL_BITS = 9
 EDGE = 257
 
 # A model holds at most this many n-grams: the commonest of those seen at least MIN_COUNT times.
-# The probability of all others is left to their shorter contexts.
+# They are taken in whole tiers of like counts. The probability of all others is left to their
+# shorter contexts.
 MAX_GRAMS = 500_000
 MIN_COUNT = 2
+TIERS_PER_DOUBLING = 8
 
 # One distinct URL in so many is held out while the threshold is calibrated.
 CALIBRATION_ONE_IN = 5
@@ -134,13 +138,12 @@ def fit_url_model(judged: DataFrame, max_grams: int = MAX_GRAMS) -> UrlModel:
         .agg(F.sum("n").alias("n"))
     )
 
-    def models(counts: DataFrame) -> list[MarkovModel]:
-        return [_markov_model(counts.where(test), max_grams) for test in ("NOT label", "label")]
-
-    accepted, rejected = models(counts)
+    subsets = ["NOT label", "label", "NOT label AND NOT held_out", "label AND NOT held_out"]
+    fits = [partial(_markov_model, counts.where(subset), max_grams) for subset in subsets]
+    accepted, rejected, *without_held_out = together(judged.sparkSession, *fits)
     if not (len(accepted.grams) and len(rejected.grams)):
         return UrlModel(accepted, rejected, threshold=np.inf)
-    trial = UrlModel(*models(counts.where("NOT held_out")))
+    trial = UrlModel(*without_held_out)
     scored = examples.where("held_out").withColumn("score", _score(judged, trial, F.col("text")))
     best = best_thresholds(scored, [], usual=0.0).first()
     return UrlModel(accepted, rejected, best.threshold if best else 0.0)
@@ -197,16 +200,17 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _markov_model(counts: DataFrame, max_grams: int) -> MarkovModel:
     # A context has at most one row per symbol.
     context = Window.partitionBy(F.shiftright("gram", SYMBOL_BITS))
-    kept = (
+    common = stage(
         counts.groupBy("gram")
         .agg(F.sum("n").alias("n"))
         .withColumn("share", F.col("n") / F.sum(F.col("n") + 1).over(context))
         .where(F.col("n") >= MIN_COUNT)
-        .orderBy(F.desc("n"), "gram")
-        .limit(max_grams)
-        .toArrow()
-        .sort_by("gram")
+        .withColumn("tier", F.floor(TIERS_PER_DOUBLING * F.log2("n")))
     )
+    tiers = sorted(common.groupBy("tier").count().collect(), reverse=True)
+    sizes = np.cumsum([size for _, size in tiers])
+    fitting = [tier for (tier, _), size in zip(tiers, sizes) if size <= max_grams]
+    kept = common.where(F.col("tier").isin(fitting)).toArrow().sort_by("gram")
     grams, shares = kept["gram"].to_numpy(), kept["share"].to_numpy()
     contexts, numbers = np.unique(grams >> SYMBOL_BITS, return_inverse=True)
     backoffs = 1 - np.bincount(numbers, shares)

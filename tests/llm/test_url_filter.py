@@ -21,7 +21,7 @@ BAD = [f"{DRAW.choice(['casino', 'bets'])}-{DRAW.randrange(99)}.{{}}/win?é=1" f
 
 def test_the_longest_fitting_rule_wins(spark):
     cases = [
-        ("https://WWW.Example.ORG/es/1?x=/y", "www.example.org", "/es/1", "example.org/es/", "block"),
+        ("https://M.Example.ORG/es/1?x=/y", "m.example.org", "/es/1", "example.org/es/", "block"),
         ("http://example.org/en/12#top", "example.org", "/en/12", "example.org/en/1", "block"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
         ("http://badexample.org/es/", "badexample.org", "/es/", "org/", "allow"),
@@ -55,13 +55,16 @@ def log_likelihood(urls: list[str], url: str) -> float:
 
 def test_scores_equal_a_direct_computation_and_probabilities_add_up(spark):
     records = [(url, "allow") for url in GOOD] + [(url, "block") for url in BAD] + [("x", None)]
-    model = fit_url_model(table(spark, records, "url string, verdict string"))
+    judged = table(spark, records, "url string, verdict string")
+    model, pruned = fit_url_model(judged), fit_url_model(judged, max_grams=150).accepted
+    assert 0 < len(pruned.grams) <= 150 < len(model.accepted.grams)
     urls = ["news.x/win", "", "bets-1.{}/win?é"]
     expected = [log_likelihood(BAD, url) - log_likelihood(GOOD, url) for url in urls]
     assert model.scores(pa.array(urls)).to_pylist() == pytest.approx(expected)
     for gram in _grams(pa.array(urls))[0]:
         every_next = gram & ~511 | np.arange(1, 258)
-        assert np.exp(model.accepted.log_probabilities(every_next)).sum() == pytest.approx(1)
+        for own in (model.accepted, pruned):
+            assert np.exp(own.log_probabilities(every_next)).sum() == pytest.approx(1)
 
 
 def test_unruled_hosts_are_judged_by_likeness_and_odd_rows_get_a_verdict(spark):
@@ -70,7 +73,8 @@ def test_unruled_hosts_are_judged_by_likeness_and_odd_rows_get_a_verdict(spark):
     records = [(n, f"https://{url}") for n, url in enumerate(urls)]
     records += [(300, None), (300, None), (301, ""), (302, "http://a.new/" + "win?é=1" * 200_000)]
     pages = with_clashes(table(spark, records, "pages"))
-    found = judge_urls(pages, [Rule("allow", "good"), Rule("block", "bad")]).orderBy("page_id").collect()
+    rules = [Rule("allow", "good"), Rule("block", "bad")]
+    found = judge_urls(pages, rules).orderBy("page_id").collect()
     assert [row.verdict for row in found[240:300]] == ["allow"] * 30 + ["block"] * 30
     assert len({(row.score, row.verdict) for row in found[300:303]}) == 1
     assert found[303].verdict == "block" and keeps_clashes(found, replaced=["score", "path"])
