@@ -1,13 +1,21 @@
-"""The queries against their SQL and on empty tables, and the pipeline on planted cases."""
+"""The queries against brute force and on empty tables, and the pipeline on planted cases."""
 
+import html
+import os
+import re
+from zlib import crc32
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from forecourt.llm import queries, sql
 from forecourt.llm.tables import read_corpus
 from forecourt.sources.workspace import stage
 from tests.llm.support import keeps_clashes, prose, run_sql, with_clashes, write_corpus
-from tests.support import assert_same_rows, run_all
+from tests.support import assert_same_rows, read_records, rows, run_all
 
 STATEMENTS = {
     queries.nearest_vectors: sql.NEAREST_VECTORS,
@@ -46,6 +54,47 @@ def test_equals_its_statement(spark, data_root, query):
     assert_same_rows(found.collect(), expected)
 
 
+@pytest.fixture(scope="module")
+def texts(data_root) -> dict[int, str]:
+    records = read_records(data_root / "sf0.01", "documents")
+    return dict(sorted((record["doc_id"], record["text"] or "") for record in records))
+
+
+def test_simhash_groups_equal_comparing_all_pairs(spark, data_root, texts):
+    def simhash(text):
+        words = text.encode().lower().split()
+        starts = range(max(len(words) - 3, 1) if words else 0)
+        hashes = [xxh64_intdigest(b" ".join(words[at : at + 4]), 42) for at in starts]
+        bits = np.array(hashes, np.uint64)[:, None] >> np.arange(64, dtype=np.uint64) & 1
+        return sum(1 << bit for bit, ones in enumerate(bits.sum(axis=0)) if 2 * ones > len(hashes))
+
+    prints, labels = np.array([*map(simhash, texts.values())], np.uint64), np.array([*texts])
+    left, right = np.nonzero(np.bitwise_count(prints[:, None] ^ prints) <= 4)
+    while (labels[left] != labels[right]).any():
+        np.minimum.at(labels, left, labels[right])
+    found = queries.simhash_groups(spark, str(data_root / "sf0.01"))
+    assert rows(found) == list(zip(texts, map("{:016x}".format, prints), labels))
+
+
+def test_token_digests_equal_encoding_each_text_whole(spark, data_root, texts):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER))
+    encoded = tokenizer.encode_batch([*texts.values()], add_special_tokens=False)
+    ids = [np.array([*encoding.ids, 2], "<u4") for encoding in encoded]
+    expected = zip(texts, np.cumsum([0, *map(len, ids)]), map(len, ids), map(crc32, ids))
+    assert rows(queries.token_digests(spark, str(data_root / "sf0.01"))) == list(expected)
+
+
+def test_main_texts_are_the_articles_blocks(spark, data_root):
+    def article(page):
+        inside = "".join(re.findall("<article>(.*)</article>", page or "", re.DOTALL))
+        blocks = re.split("</?(?:h1|p|br)>", inside.replace("<b>", ""))
+        return "\n".join(filter(None, (" ".join(html.unescape(own).split()) for own in blocks)))
+
+    pages = read_records(data_root / "sf0.1", "pages")
+    found = queries.main_texts(spark, str(data_root / "sf0.1"))["page_id", "text"]
+    assert dict(found.collect()) == {page["page_id"]: article(page["html"]) for page in pages}
+
+
 def test_each_stage_drops_its_planted_cases_and_keeps_odd_rows(spark, tmp_path):
     # "grobnak" is an insult made up for this test.
     clean = [(n, prose(n, 60, 400), "en", f"src{n % 12}") for n in range(150)]
