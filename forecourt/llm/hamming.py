@@ -252,7 +252,9 @@ def _tiles(entries: DataFrame, block_rows: int) -> DataFrame:
     indexed = blocks.where("NOT is_probe").drop("is_probe").toDF(*bucket, "index_block", "indexed")
     # Both ends of a link would find it, so only the greater one looks for it.
     tiles = probes.join(indexed, bucket).where(F.array_max("probes") > F.array_min("indexed"))
-    return tiles.repartition(*bucket, "probe_block", "index_block").select("probes", "indexed")
+    # In a fixed order, so that a task that runs again picks the same spanning forests.
+    tile = [*bucket, "probe_block", "index_block"]
+    return tiles.repartition(*tile).sortWithinPartitions(tile).select("probes", "indexed")
 
 
 def _verified(tiles: Iterator[pa.RecordBatch], distance: int) -> Iterator[np.ndarray]:
