@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from forecourt.llm.arrays import cut_bytes, flat_bytes
+from forecourt.llm.arrays import bounds_of, cut_bytes, flat_bytes
 
 # A worker remembers the ids of fragments up to about this many bytes, across its tasks.
 MEMO_BYTES = 48 << 20
@@ -37,14 +38,15 @@ class Encoder:
 
     def __init__(self, definition: str, plain_specials: bool = False):
         self._definition, self._plain_specials = definition, plain_specials
-        self._may_split = _cuts_by_byte_level_pattern(json.loads(definition))
+        self._may_split = _is_plain_byte_level(json.loads(definition))
+        self._token_bytes = _token_lengths(definition)
         self._tokenizer = None
         self._known = pa.array([], pa.large_binary())
         self._known_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def highest_id(self) -> int:
         """The highest id that the tokenizer can give."""
-        return max(Tokenizer.from_str(self._definition).get_vocab().values())
+        return len(self._token_bytes) - 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's ids. A null text has none."""
@@ -72,6 +74,24 @@ class Encoder:
         return ids.take(rows)
 
     def _tokenized(self, fragments: pa.Array) -> pa.Array:
+        """Each string costs the tokenizer a set-up, so fragments that it will surely cut apart go
+        in as one. A byte-level token has a known length, which shows where each fragment ends."""
+        if not self._may_split:
+            return self._whole(fragments)
+        data, bounds = flat_bytes(fragments)
+        second = data[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)]
+        stands_apart = np.append(~_opens_word(data[bounds[:-1]], second), True)
+        stands_apart[0] = True
+        ids = self._whole(cut_bytes(data, bounds[stands_apart])).flatten()
+        token_bounds = bounds_of(self._token_bytes[ids.to_numpy()])
+        return pa.LargeListArray.from_arrays(token_bounds.searchsorted(bounds), ids)
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        strings = texts.cast(pa.large_string()).to_pylist()
+        encoded = self._loaded().encode_batch_fast(strings, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encoded], self._known_ids.type)
+
+    def _loaded(self) -> Tokenizer:
         if self._tokenizer is None:
             # Spark already runs a task on every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -79,13 +99,21 @@ class Encoder:
             self._tokenizer.encode_special_tokens = self._plain_specials
             self._tokenizer.no_padding()
             self._tokenizer.no_truncation()
-        texts = fragments.cast(pa.large_string()).to_pylist()
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encoded], self._known_ids.type)
+        return self._tokenizer
+
 
+def _token_lengths(definition: str) -> np.ndarray:
+    """By id, the bytes of text that a token stands for, if the tokenizer is a byte-level one."""
+    tokenizer = Tokenizer.from_str(definition)
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        lengths[number] = len(token.content.encode())
+    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
 
-def _cuts_by_byte_level_pattern(definition: dict) -> bool:
-    first_cut = definition["pre_tokenizer"] or {}
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether only the fixed pattern cuts texts, and the tokens spell out every byte."""
+    first_cut, model = definition["pre_tokenizer"] or {}, definition["model"]
     reaches_over_cuts = any(
         token["lstrip"]
         or token["rstrip"]
@@ -94,16 +122,23 @@ def _cuts_by_byte_level_pattern(definition: dict) -> bool:
         for token in definition["added_tokens"]
     )
     return (
-        first_cut.get("type") == "ByteLevel"
+        (first_cut.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and first_cut.get("use_regex", True)
+        and set(ByteLevel.alphabet()) <= model["vocab"].keys()
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and not (first_cut["add_prefix_space"] or definition["normalizer"] or reaches_over_cuts)
     )
 
 
+def _opens_word(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Whether two bytes are a space and the start of a character that is surely no white space."""
+    is_solid = np.arange(256) > ord(" ")
+    is_solid[list(WIDE_SPACE_LEADS)] = False
+    return (first == ord(" ")) & is_solid.take(second)
+
+
 def _sure_cuts(before: np.ndarray, at: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Whether the pattern cuts just ahead of each byte ``at``, whatever else the text holds."""
-    every_byte = np.arange(256)
-    is_solid = (every_byte > ord(" ")) & ~np.isin(every_byte, list(WIDE_SPACE_LEADS))
-    is_closer = np.isin(every_byte, list(CLOSERS))
+    is_closer = np.isin(np.arange(256), list(CLOSERS))
     follows_letter = (before | 0x20) - np.uint8(ord("a")) < 26
-    return ((at == ord(" ")) & is_solid.take(after)) | (is_closer.take(at) & follows_letter)
+    return _opens_word(at, after) | (is_closer.take(at) & follows_letter)
