@@ -66,20 +66,24 @@ def with_hops(rows: DataFrame, is_start: Column, nearness: Nearness) -> DataFram
     Each hop is one join of the positions not yet reached with the outline of those reached last.
     """
     position, hops = nearness.position, F.col("hops")
-    either_way = replace(nearness, either_way=True)
-    rows = stage(rows.withColumn("hops", F.when(is_start, 0)))
+    cell, engine = F.struct(*nearness.scope, "cell"), F.struct(*nearness.features)
+    around = nearness.cells_around(nearness.cell())
+    is_near = replace(nearness, either_way=True).holds(engine, F.col("_engine"))
+    links = (cell == F.col("_cell")) & is_near
+
+    rows = stage(rows.where(nearness.is_comparable()).withColumn("hops", F.when(is_start, 0)))
     frontier = rows.where(hops == 0)
     # Start positions wait too: a row that only shares one is still a link away from the start.
-    waiting = stage(rows.select(position).distinct())
+    waiting = stage(rows.select(*position, nearness.cell().alias("cell")).distinct())
     levels = []
     while not (levels and frontier.isEmpty()):
-        links = near_join(waiting, stage(outlines(frontier, nearness)), either_way)
-        reached = links.select(*nearness.scope, "base.*", F.lit(len(levels) + 1).alias("_level"))
-        marked = waiting.unionByName(reached, allowMissingColumns=True)
-        marked = stage(marked.groupBy(position).agg(F.min("_level").alias("_level")))
-        frontier = marked.where(F.col("_level").isNotNull())
-        waiting = marked.where(F.col("_level").isNull()).select(position)
-        levels.append(frontier)
+        outline = outlines(frontier, nearness).withColumn("cell", around)
+        outline = outline.select(cell.alias("_cell"), engine.alias("_engine"))
+        reached = waiting.join(outline, links, "semi").withColumn("_level", F.lit(len(levels) + 1))
+        left = waiting.join(outline, links, "anti").withColumn("_level", F.lit(0))
+        marked = stage(reached.union(left))
+        frontier, waiting = marked.where("_level > 0"), marked.where("_level = 0").drop("_level")
+        levels.append(frontier.drop("cell"))
     located = rows.join(reduce(DataFrame.union, levels), position)
     return located.withColumn("hops", F.coalesce(hops, "_level")).select(rows.columns)
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import attach
+from forecourt.operators.joins import attach, group_facts
 from forecourt.sources.workspace import checkpoint, stage
 
 
@@ -37,13 +37,14 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     edges = stage(distinct_pairs(edges, scope))
     merges = []
     while not (merges and edges.isEmpty()):
-        merges.append(stage(_two_steps(_lowest_neighbours(edges, scope, len(merges)), scope)))
+        step = _lowest_neighbours(edges, scope, seed=len(merges))
+        merges.append(stage(_follow(step, step, scope)))
         edges = stage(distinct_pairs(_relabel(edges, merges[-1], scope), scope))
 
     labels = merges.pop()
     for merge in reversed(merges):
         labels = _follow(merge, labels, scope)
-    return stage(labels)
+    return labels
 
 
 def with_group_and_size(
@@ -68,12 +69,9 @@ def _lowest_neighbours(edges: DataFrame, scope: list[str], seed: int) -> DataFra
         *scope, F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("choice")
     )
     priority = F.struct(F.xxhash64(F.lit(seed), "choice"), "choice")
-    return choices.groupBy(*scope, "node").agg(F.min(priority)["choice"].alias("component"))
-
-
-def _two_steps(step: DataFrame, scope: list[str]) -> DataFrame:
-    step = stage(step)
-    return _follow(step, step, scope)
+    lowest = group_facts(choices, [*scope, "node"], F.min(priority)["choice"].alias("component"))
+    # A self-join would add this filter to one side only, and Spark would then compute both.
+    return lowest.where(F.col("node").isNotNull())
 
 
 def _follow(first: DataFrame, second: DataFrame, scope: list[str]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from forecourt.sources.workspace import stage
 
@@ -15,3 +16,13 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     below its threshold, and otherwise splits the hot keys over several tasks.
     """
     return rows.join(stage(facts), list(keys), how)
+
+
+def group_facts(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """An aggregation that need not be staged for a join on its keys to be split.
+
+    Grouping by one struct hides the partitioning, so Spark shuffles the facts once more for the
+    join. That is cheaper than ``attach`` if they are used within a single job.
+    """
+    facts = rows.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates)
+    return facts.select("_keys.*", *facts.columns[1:])

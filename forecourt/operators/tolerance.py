@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.sources.workspace import stage
+from forecourt.operators.joins import group_facts
 
 TOLERANCE = 0.1
 
@@ -103,8 +103,7 @@ def near_join(
         return comparable.select(*scope, nearness.cell().alias("cell"), row)
 
     others = placed(others, "other")
-    # Stored, so that Spark can split a hot cell in both joins below.
-    blocks = stage(others.groupBy(cell).agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
+    blocks = group_facts(others, cell, F.ceil(F.count("*") / block_rows).alias("blocks"))
     blocked = others.join(blocks, cell).select(
         *cell, F.pmod(F.xxhash64("other"), "blocks").alias("block"), "other"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.words import ascii_words
 from forecourt.operators.band_words import word_counts
-from forecourt.operators.joins import attach
+from forecourt.operators.joins import attach, group_facts
 from forecourt.plans import reports
 from forecourt.sources.tables import CAR_FIELDS, read_table
 
@@ -56,6 +56,7 @@ def test_a_hot_key_is_split_when_its_facts_are_too_large_to_broadcast(spark, set
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1_000)
     table = spark.range(60_000, numPartitions=8).select(key.alias("key"), F.rand(0).alias("value"))
-    joined = attach(table, table.groupBy("key").count(), ["key"])
-    assert len(joined.collect()) == 60_000
-    assert "skew=true" in plan_of(joined, capsys)
+    staged = attach(table, table.groupBy("key").count(), ["key"])
+    for joined in (staged, table.join(group_facts(table, ["key"], F.count("*")), "key")):
+        assert len(joined.collect()) == 60_000
+        assert "skew=true" in plan_of(joined, capsys)
