@@ -26,6 +26,9 @@ LISTING = ["listing_id"]
 CHANGE_ORDER = ["changed_at", "change_id"]
 MICROSECOND = timedelta(microseconds=1)
 
+# A removal later than this after an add is not paired with it.
+REMOVAL_WITHIN = timedelta(days=14)
+
 
 def is_removal() -> Column:
     """Whether a change removes its listing. Every other kind of change replaces the listing."""
@@ -107,7 +110,7 @@ def adds_and_removals(changes: DataFrame) -> DataFrame:
 
 
 def pair_with_removals(
-    events: DataFrame, within: timedelta = timedelta(days=14), task_rows: int = TASK_ROWS
+    events: DataFrame, within: timedelta = REMOVAL_WITHIN, task_rows: int = TASK_ROWS
 ) -> DataFrame:
     """Pair each add among distinct ``adds_and_removals`` with the next removal of its listing.
 

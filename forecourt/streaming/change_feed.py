@@ -81,13 +81,14 @@ def keep_daily_activity(changes: DataFrame, output: str, every: str | None = Non
 
 def keep_price_drops(changes: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep every price cut in ``output/results``. A late change can add, alter or withdraw one."""
-    return _keep_per_listing(feed.asking_prices(changes), feed.price_drops, output, every)
+    prices = feed.asking_prices(changes)
+    return _keep_per_event(prices, feed.price_drops, "change_id", timedelta(), output, every)
 
 
 def keep_time_to_removal(changes: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep each add with the removal that follows it within 14 days in ``output/results``."""
-    events = feed.adds_and_removals(changes)
-    return _keep_per_listing(events, feed.pair_with_removals, output, every)
+    events, reach = feed.adds_and_removals(changes), feed.REMOVAL_WITHIN
+    return _keep_per_event(events, feed.pair_with_removals, "add_change_id", reach, output, every)
 
 
 def keep_deal_alerts(
@@ -145,23 +146,32 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "listing_changes")
 
 
-def _keep_per_listing(
-    events: DataFrame, derive: Callable[[DataFrame], DataFrame], output: str, every: str | None
+def _keep_per_event(
+    events: DataFrame,
+    derive: Callable[[DataFrame], DataFrame],
+    key: str,
+    reach: timedelta,
+    output: str,
+    every: str | None,
 ) -> DataFrame:
-    """Append the events to a history, and derive anew the results of the listings that got one.
+    """Append the events to a history, and derive anew only the results that they can alter.
 
-    The events live in a table and not in Spark's state, where all events of one listing would
-    have to fit into a single value.
+    A result belongs to the event whose id is in its ``key`` column. It may depend on the listing's
+    event just before, and on those up to ``reach`` later. The events live in a table and not in
+    Spark's state, where all events of one listing would have to fit into a single value.
     """
-    history, results = (
-        KeyedTable(events.sparkSession, subfolder(output, name), LISTING)
-        for name in ("history", "results")
-    )
+    history = KeyedTable(events.sparkSession, subfolder(output, "history"), LISTING)
+    results = KeyedTable(events.sparkSession, subfolder(output, "results"), [key])
+    is_affected = feed.microseconds_between("changed_at", "since") <= reach // MICROSECOND
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        touched = stage(arrived.select(LISTING).distinct())
         history.append(batch, arrived.distinct())
-        results.replace(batch, touched, derive(history.lookup(touched).distinct()))
+        earliest = stage(arrived.groupBy(LISTING).agg(F.min("changed_at").alias("since")))
+        known = history.lookup(earliest).join(earliest, LISTING)
+        affected = stage(known.where(is_affected).distinct())
+        rows = derive(affected.union(feed.latest_changes(known.where(~is_affected))))
+        keys = affected.select(F.col("change_id").alias(key))
+        results.replace(batch, keys, rows.join(keys, key, "left_semi"))
 
     run_batches(events, output, apply, every=every)
     return results.read()

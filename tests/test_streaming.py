@@ -10,7 +10,15 @@ from pyspark.errors import StreamingQueryException
 from forecourt.cli import STREAMS
 from forecourt.streaming import batches, change_feed, live_reports, sql, upload_feed
 from tests import awkward
-from tests.support import arrow_table, assert_same_rows, run_all, run_sql, stop, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    change,
+    run_all,
+    run_sql,
+    stop,
+    write_tables,
+)
 
 BATCHES = 3
 
@@ -96,5 +104,18 @@ def test_history_is_appended_and_never_copied(results, tables):
     assert len({row["change_id"] for row in delivered}) <= len(stored) <= len(delivered)
 
 
+def test_a_late_change_rewrites_only_the_results_after_it(spark, tmp_path):
+    falling = [change(n, 1, "update", n, price=str(1_000 - n)) for n in range(200)]
+    (inbox := tmp_path / "inbox").mkdir()
+    late = [change(999, 1, "update", 198.5, price="5")]
+    for name, changes in (("old", falling), ("late", late)):
+        pq.write_table(arrow_table(changes, "listing_changes"), inbox / f"{name}.parquet")
+        stream = batches.read_stream(spark, str(inbox), "listing_changes")
+        drops = change_feed.keep_price_drops(stream, str(tmp_path / "out"))
+    assert sorted(row.change_id for row in drops.collect()) == [*range(1, 199), 999]
+    # The second run wrote one new cut, and markers for the late change and the one after it.
+    assert len(pq.read_table(tmp_path / "out" / "results" / "data")) == 199 + 3
+
+
 def test_change_ids_are_remembered_in_one_state_store(results):
     assert len(list(results["deal_alerts"].result()[2].glob("_progress/state/*"))) == 1
