@@ -116,8 +116,8 @@ def statement_for(query: Callable) -> str | None:
 def run_sql(statement: str, folder: str | Path) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over a data folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         result = database.sql(statement)
         return result.columns, result.fetchall()
 
