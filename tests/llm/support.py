@@ -3,7 +3,6 @@
 import random
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -51,11 +50,3 @@ def write_corpus(folder: Path, **tables: list) -> str:
     for name in SCHEMAS:
         pq.write_table(arrow_table(tables.get(name, []), name), folder / f"{name}.parquet")
     return str(folder)
-
-
-def run_sql(statement: str, folder: Path | str) -> tuple[list[str], list[tuple]]:
-    with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        result = database.sql(statement)
-        return result.columns, result.fetchall()

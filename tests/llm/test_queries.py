@@ -14,8 +14,8 @@ import corpus_pipeline
 from forecourt.llm import queries, sql
 from forecourt.llm.tables import read_corpus
 from forecourt.sources.workspace import stage
-from tests.llm.support import keeps_clashes, prose, run_sql, with_clashes, write_corpus
-from tests.support import assert_same_rows, read_records, rows, run_all
+from tests.llm.support import keeps_clashes, prose, with_clashes, write_corpus
+from tests.support import assert_same_rows, read_records, rows, run_all, run_sql
 
 STATEMENTS = {
     queries.nearest_vectors: sql.NEAREST_VECTORS,
