@@ -68,6 +68,10 @@ FURNITURE_NAMES = frozenset(
 )
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+# Classes such as "has-comments" or "tag-social" do not say what the element itself is.
+MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)-\S*")
+
 CUT_OFF_TAG = re.compile(r"<[A-Za-z/!?]")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -178,7 +182,7 @@ def _cue(tag: str, attributes: dict[str, str]) -> Cue:
         return Cue.NONE
     role = attributes.get("role") or attributes.get("itemprop", "")
     naming = f"{role} {attributes.get('id', '')} {attributes.get('class', '')}"
-    names = {word.lower() for word in NAME_WORD.findall(naming)}
+    names = {word.lower() for word in NAME_WORD.findall(MODIFIER.sub("", naming))}
     if names & FURNITURE_NAMES and tag != "main":
         return Cue.FURNITURE
     if tag in MAIN_MARKS or role.lower() in MAIN_MARKS:

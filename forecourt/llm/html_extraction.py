@@ -98,9 +98,8 @@ def label_by_markup(
 
     def marked_text(html: pa.Array) -> pa.Array:
         trees = _Trees(html)
-        evidence = _Evidence(trees)
-        is_marked = evidence.is_marked[trees.forest.roots]
-        return pc.if_else(is_marked, trees.joined(evidence.in_main), None)
+        zones = _Zones(trees, trees.cues)
+        return pc.if_else(zones.is_marked[trees.forest.roots], trees.joined(zones.main), None)
 
     sample = bounded_sample(pages.select("html"), "html", max_pages, max_bytes)
     return stage(sample.withColumn("main_text", per_text(marked_text, "html", "string")))
@@ -154,9 +153,13 @@ class _Trees:
         self.forest = Forest(parents + self.bounds[self.pages], depths)
         self.chars = np.fromiter(map(len, self.texts), int)
 
-    def page_total(self, values: np.ndarray) -> np.ndarray:
-        """For each node, the sum over its whole page."""
-        return np.bincount(self.pages, values)[self.pages]
+    def inside(self, is_chosen: np.ndarray) -> np.ndarray:
+        """Whether each node, or one of its ancestors, is among some nodes."""
+        return self.forest.path_sums(is_chosen) > 0
+
+    def chars_in(self, zone: np.ndarray | bool) -> np.ndarray:
+        """For each node, how much text its whole page has in a zone."""
+        return np.bincount(self.pages, self.chars * zone)[self.pages]
 
     def joined(self, is_kept: np.ndarray) -> pa.Array:
         """Per page, the kept blocks as lines."""
@@ -165,53 +168,64 @@ class _Trees:
         return pc.binary_join(as_lists(lines, kept.searchsorted(self.bounds)), "\n")
 
 
-class _Evidence:
-    """The features of every node. Without cues or tags, elements are seen as nameless boxes."""
+class _Zones:
+    """Where the nodes lie, going by some cues.
 
-    def __init__(self, trees: _Trees, with_cues: bool = True, with_tags: bool = True):
-        cues = np.where(with_cues, trees.cues, Cue.NONE)
-        kinds = np.where(with_tags | (trees.kinds == Kind.TEXT), trees.kinds, Kind.BOX)
-        forest = self._forest = trees.forest
-        self._kinds = kinds
-        chars, link_chars = forest.subtree_sums(trees.chars), forest.subtree_sums(trees.link_chars)
-
-        def inside(is_cued: np.ndarray) -> np.ndarray:
-            return forest.path_sums(is_cued) > 0
+    Attributes:
+        furniture: inside a menu, sidebar, comment section or the like.
+        main: inside the page's article or main element, and no furniture.
+        is_marked: on a page that has text in ``main``.
+        content: ``main``, or on other pages the boxes named as content, if they hold most text.
+    """
 
-        def page_has(zone: np.ndarray) -> np.ndarray:
-            return trees.page_total(trees.chars * zone) > 0
+    def __init__(self, trees: _Trees, cues: np.ndarray):
+        inside, chars_in = trees.inside, trees.chars_in
+        is_main, is_named = cues == Cue.MAIN, cues == Cue.CONTENT_NAME
 
-        # A form or a box with a name like "has-sidebar" may wrap a whole page. It is no furniture
-        # if it holds most of the text and a content cue, and nothing outside looks like content.
-        is_content_cue = np.isin(cues, (Cue.MAIN, Cue.CONTENT_NAME))
-        share_of_page = chars / trees.page_total(trees.chars).clip(min=1)
-        in_paragraph = inside(kinds == Kind.PARAGRAPH)
-        looks_like_content = inside(is_content_cue) | in_paragraph
+        # A form may wrap a whole page. It is no furniture if it holds most of the text and a
+        # content cue, and nothing outside it looks like content.
+        looks_like_content = inside(is_main | is_named | (trees.kinds == Kind.PARAGRAPH))
         is_wrapper = (
-            (share_of_page > 0.5)
-            & (forest.subtree_sums(is_content_cue) > 0)
-            & ~page_has(looks_like_content & ~inside(cues == Cue.FURNITURE))
+            (2 * trees.forest.subtree_sums(trees.chars) > chars_in(True))
+            & (trees.forest.subtree_sums(is_main | is_named) > 0)
+            & (chars_in(looks_like_content & ~inside(cues == Cue.FURNITURE)) == 0)
         )
-        in_furniture = inside((cues == Cue.FURNITURE) & ~is_wrapper)
-        in_named = inside(cues == Cue.CONTENT_NAME) & ~in_furniture
-        self.in_main = inside(cues == Cue.MAIN) & ~in_furniture
-        self.is_marked = page_has(self.in_main)
-        named_share = trees.page_total(share_of_page * (in_named & (kinds == Kind.TEXT)))
-        other_share = trees.page_total(share_of_page * (~in_furniture & (kinds == Kind.TEXT)))
-        content = np.where(self.is_marked, self.in_main, in_named & (2 * named_share > other_share))
-
-        is_block = kinds == Kind.TEXT
+        self.furniture = inside((cues == Cue.FURNITURE) & ~is_wrapper)
+
+        # An article inside a main element is the closer mark, unless it is a small part of it.
+        outer = inside(is_main) & ~self.furniture
+        inner = (trees.forest.path_sums(is_main) > 1) & outer
+        self.main = np.where(2 * chars_in(inner) > chars_in(outer), inner, outer)
+        self.is_marked = chars_in(self.main) > 0
+
+        named = inside(is_named) & ~self.furniture
+        named &= 2 * chars_in(named) > chars_in(~self.furniture)
+        self.content = np.where(self.is_marked, self.main, named)
+
+
+class _Evidence:
+    """The features of every node. Without cues or tags, elements are seen as nameless boxes."""
+
+    def __init__(self, trees: _Trees, with_cues: bool = True, with_tags: bool = True):
+        forest, is_block = trees.forest, trees.kinds == Kind.TEXT
+        kinds = np.where(with_tags | is_block, trees.kinds, Kind.BOX)
+        zones = _Zones(trees, np.where(with_cues, trees.cues, Cue.NONE))
+        self._forest, self._kinds, self._is_marked = forest, kinds, zones.is_marked
+
+        chars, link_chars = forest.subtree_sums(trees.chars), forest.subtree_sums(trees.link_chars)
+        in_paragraph = trees.inside(kinds == Kind.PARAGRAPH)
+        holds_no_content = forest.subtree_sums(zones.content) == 0
         features = {
             "is_block": is_block,
-            "in_main": self.in_main,
-            "in_named_content": in_named & content,
-            "outside_content": page_has(content) & (forest.subtree_sums(content) == 0),
-            "in_furniture": in_furniture,
+            "in_main": zones.main,
+            "in_named_content": zones.content & ~zones.is_marked,
+            "outside_content": holds_no_content & (trees.chars_in(zones.content) > 0),
+            "in_furniture": zones.furniture,
             "block_length": is_block * np.tanh(np.log((trees.chars + 1) / 60)),
             "ends_sentence": np.array([text.endswith(SENTENCE_ENDS) for text in trees.texts]),
             "link_share": ~in_paragraph * link_chars / chars.clip(min=1),
             "paragraph_link_share": in_paragraph * link_chars / chars.clip(min=1),
-            "share_of_page": share_of_page,
+            "share_of_page": chars / trees.chars_in(True).clip(min=1),
             "is_paragraph": kinds == Kind.PARAGRAPH,
             "is_heading": kinds == Kind.HEADING,
             "is_item": kinds == Kind.ITEM,
@@ -222,13 +236,13 @@ class _Evidence:
     def marginals(self, model: ContentModel, known: np.ndarray | float = 0.0) -> tuple:
         """Those of ``Forest.marginals``, with ``known`` added to the scores."""
         unmarked, marked = model.weights @ self._features.T
-        scores = np.where(self.is_marked, marked, unmarked) + known
+        scores = np.where(self._is_marked, marked, unmarked) + known
         return self._forest.marginals(scores, model.potentials[self._kinds])
 
     def likelihood_gradient(self, model: ContentModel, known: np.ndarray) -> dict[str, np.ndarray]:
         """What is expected given the labels, less what is expected without them."""
         nodes, edges = map(np.subtract, self.marginals(model, known), self.marginals(model))
         return {
-            "weights": (np.array([~self.is_marked, self.is_marked]) * nodes) @ self._features,
+            "weights": (np.array([~self._is_marked, self._is_marked]) * nodes) @ self._features,
             "potentials": np.array([edges[self._kinds == kind].sum(axis=0) for kind in Kind]),
         }

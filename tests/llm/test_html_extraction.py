@@ -71,6 +71,7 @@ def test_layouts_that_were_not_learned_from(spark, model):
         f"{FURNITURE}<article>{STORY}</article><div>{NOISE}</div>",
         f"<main><article>{STORY}{FURNITURE}</article></main>",
         f"<body class=has-sidebar>{FURNITURE}<div class='post-content'>{STORY}</div><div>Bye</div>",
+        f"<main><div>Back soon!</div><article class='has-comments'>{STORY}</article></main>",
         f"<form><div>{MENU}</div><article>{STORY}</article></form>",
         f"{FURNITURE}<div>{STORY}</div>",
         f"<div>{MENU}</div><div>{STORY}</div><div><a href=/>Imprint</a></div>",
