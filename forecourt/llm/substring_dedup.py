@@ -39,6 +39,10 @@ MINIMISER_WORDS = 3
 # There is a bucket for about this much input text.
 BUCKET_BYTES = 3 << 20
 
+# Super-k-mers are several times the size of their text, so their shuffle gets that many more tasks.
+# Buckets are dealt out in turn, since hashing would give some tasks several and others none.
+TASKS_PER_PARTITION = 6
+
 # A bucket is crowded if it has this many times the mean number of windows.
 CROWDED = 1.5
 
@@ -69,21 +73,26 @@ def remove_repeated_windows(
     covers it is also in the input text of a smaller ``doc_id``, so repeats within one id stay. A
     kept word keeps the white space after it. A null text has no words and keeps an empty text.
     Repeated rows each get the same result. Rows with a null id neither lose nor remove anything.
+
+    ``documents`` should be a stored table: it is read several times, and a task that runs again
+    must meet its rows in the same order.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     texts = texts.where(F.col("doc_id").isNotNull())
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # A few buckets for each task at least, so that hashing them out evens the load.
-    least = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    router = _Router(window, max(least, math.ceil(text_bytes / bucket_bytes)))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    router = _Router(window, max(partitions, math.ceil(text_bytes / bucket_bytes)))
+    tasks = min(router.bucket_count, TASKS_PER_PARTITION * partitions)
     crowded = spark.sparkContext.broadcast(_crowded_buckets(texts, router))
 
     found = spare_name(documents)
     dispatch = partial(_dispatch, router=router, crowded=crowded)
     spans = (
         texts.mapInArrow(dispatch, f"bucket long, parcel {PARCEL}, span {SPAN}")
-        .groupBy("bucket")
+        .withColumn("task", (F.col("bucket") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "bucket")
         .applyInArrow(_settler(window, held_strings), f"span {SPAN}")
         .groupBy(F.col("span.doc_id").alias("key"))
         .agg(F.collect_set(F.col("span").dropFields("doc_id")).alias(found))
