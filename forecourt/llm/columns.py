@@ -53,8 +53,10 @@ def with_facts(df: DataFrame, key: Column, facts: DataFrame, how: str = "left")
 
 def row_key() -> Column:
     """What tells documents apart even if ids are null or repeat: the id and a hash of the text."""
-    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("text_hash"))
+    # Typed as Parquet gives it back, so that a join with stored keys needs no cast, which would
+    # hide the join's partitioning from the next step.
+    key = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))
+    return key.cast("struct<doc_id: long, text_hash: long>")
 
 
 def _unpacked(df: DataFrame, held: str) -> DataFrame:
