@@ -1,6 +1,7 @@
 """Small NumPy and Arrow routines for the bounded pieces of data that one task holds at a time."""
 
-from collections.abc import Iterable, Iterator
+import io
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
@@ -85,3 +86,14 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long arrays as one array of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def pack_arrays(arrays: Mapping[str, np.ndarray]) -> bytes:
+    """Named arrays as one binary value."""
+    np.savez(content := io.BytesIO(), **arrays)
+    return content.getvalue()
+
+
+def unpack_arrays(content: bytes) -> Mapping[str, np.ndarray]:
+    """The reverse of ``pack_arrays``."""
+    return np.load(io.BytesIO(content))

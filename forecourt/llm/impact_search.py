@@ -11,7 +11,6 @@ The index is cut into shards and the queries into blocks. A task's unit of work
 its memory is bounded and nothing is broadcast.
 """
 
-import io
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import ranges, run_starts
+from forecourt.llm.arrays import pack_arrays, ranges, run_starts, unpack_arrays
 from forecourt.sources.workspace import stage
 
 IMPACT_STEPS = 127
@@ -66,7 +65,7 @@ def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> ImpactIndex
 
     def index(rows: pa.Table) -> pa.Table:
         shard = _Shard.of(rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks()))
-        return pa.table({"shard": rows["shard"][:1], "content": [shard.to_bytes()]})
+        return pa.table({"shard": rows["shard"][:1], "content": [pack_arrays(vars(shard))]})
 
     # Copies of a row are numbered, so that even they spread over the shards.
     copies = vectors.groupBy("vec_id", "vector").count()
@@ -98,7 +97,7 @@ def top_k(
     def search(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tiles:
             for content, block in zip(batch["content"], batch["queries"]):
-                yield from _answers(_Shard.from_bytes(content.as_py()), block.values, k)
+                yield from _answers(_Shard(**unpack_arrays(content.as_py())), block.values, k)
 
     # Tiles are small but costly, so their number, not their size, sets the number of tasks.
     most_tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -154,14 +153,6 @@ class _Shard:
             np.array([_norms(vectors - impacts * (levels >= floor)) for floor in floors]),
         )
 
-    def to_bytes(self) -> bytes:
-        np.savez(content := io.BytesIO(), **vars(self))
-        return content.getvalue()
-
-    @classmethod
-    def from_bytes(cls, content: bytes) -> "_Shard":
-        return cls(**np.load(io.BytesIO(content)))
-
     def possible_members(
         self, query_ids: np.ndarray, queries: np.ndarray, k: int
     ) -> Iterator[tuple[int, np.ndarray]]:

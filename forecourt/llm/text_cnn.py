@@ -29,6 +29,8 @@ PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 # The filters slide over this many words at a time, however long a text is.
 BLOCK_WORDS = 1 << 14
 
+TRAINING_PIECE_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class Training:
@@ -135,7 +137,7 @@ def fit_network(texts: pa.Array, labels: np.ndarray, training: Training = Traini
         return network
 
     examples = []
-    for piece in text_slices(texts):
+    for piece in text_slices(texts, TRAINING_PIECE_BYTES):
         words = _words(texts[piece])
         rows = network._embedding_rows(words)
         examples += [(rows, codes) for codes in np.split(words.codes, words.bounds[1:-1])]
@@ -182,13 +184,13 @@ def _label_evidence(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The hashes that get embeddings, and how much each shifts the log odds of label 1."""
     hashes, counts = np.zeros(0, dtype=np.uint64), np.zeros((0, 2), dtype=np.int32)
-    for piece in text_slices(texts):
+    for piece in text_slices(texts, TRAINING_PIECE_BYTES):
         words = _words(texts[piece])
         found, numbers = np.unique(words.hashes(STEM_BYTES), return_inverse=True)
         found_counts = np.zeros((len(found), 2), dtype=np.int32)
         for codes, label in zip(np.split(words.codes, words.bounds[1:-1]), labels[piece]):
             found_counts[numbers[codes], label] += 1
-        merged = np.union1d(hashes, found)
+        merged = np.sort(np.concatenate([hashes, found[look_up(hashes, found) < 0]]))
         merged_counts = np.zeros((len(merged), 2), dtype=np.int32)
         merged_counts[merged.searchsorted(hashes)] += counts
         merged_counts[merged.searchsorted(found)] += found_counts

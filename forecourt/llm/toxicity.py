@@ -6,11 +6,13 @@ rows: every labelled document that was kept back calibrates, and every whole tex
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.arrays import pack_arrays, unpack_arrays
 from forecourt.llm.calibration import best_thresholds
 from forecourt.llm.columns import per_text, with_facts, with_fields
 from forecourt.llm.sampling import bounded_sample
@@ -55,9 +57,7 @@ def fit_toxicity(
     kept_back = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(CALIBRATION_ONE_IN)) == 0
 
     sample = _sample(documents, known.where(~kept_back), max_examples, max_example_bytes)
-    marks = sample["label"].to_numpy().astype(int)
-    network = fit_network(sample["text"].combine_chunks(), marks, training)
-    network = share(documents.sparkSession, network)
+    network = share(documents.sparkSession, _fit_in_a_task(sample, training))
 
     scored = documents.where(kept_back).select("doc_id", "lang", _score(network))
     thresholds = best_thresholds(scored.join(known, "doc_id"), ["lang"], USUAL_THRESHOLD)
@@ -82,11 +82,25 @@ def _score(network: Broadcast[TextCnn]) -> Column:
     return score.alias("score")
 
 
-def _sample(documents: DataFrame, known: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+def _sample(documents: DataFrame, known: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """Ids are drawn first, so that only the sample's texts are ever moved."""
     by_lot = known.orderBy(F.xxhash64(F.lit("sample"), "doc_id"), "doc_id")
     toxic, clean = (by_lot.where(test).limit(max_rows // 2) for test in ("label", "NOT label"))
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
     drawn = documents.select("doc_id", text).join(F.broadcast(toxic.union(clean)), "doc_id")
-    sample = bounded_sample(stage(drawn.select("text", "label")), "text", max_rows, max_bytes)
-    return sample.toArrow().sort_by("text")
+    return bounded_sample(stage(drawn.select("text", "label")), "text", max_rows, max_bytes)
+
+
+def _fit_in_a_task(sample: DataFrame, training: Training) -> TextCnn:
+    """The bounded sample stays in the cluster, and only the weights come back."""
+
+    def fit(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by("text").combine_chunks()
+        labels = examples["label"].to_numpy().astype(int)
+        network = fit_network(examples["text"].chunk(0), labels, training)
+        return pa.table({"weights": [pack_arrays(vars(network))]})
+
+    fitted = sample.groupBy().applyInArrow(fit, "weights binary").collect()
+    if not fitted:
+        return fit_network(pa.array([], pa.string()), np.zeros(0, dtype=int), training)
+    return TextCnn(**unpack_arrays(fitted[0].weights))
