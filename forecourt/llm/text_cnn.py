@@ -29,7 +29,8 @@ PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 # The filters slide over this many words at a time, however long a text is.
 BLOCK_WORDS = 1 << 14
 
-TRAINING_PIECE_BYTES = 2 << 20
+# Texts are split into words and hashed about this many bytes at a time.
+PIECE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -137,7 +138,7 @@ def fit_network(texts: pa.Array, labels: np.ndarray, training: Training = Traini
         return network
 
     examples = []
-    for piece in text_slices(texts, TRAINING_PIECE_BYTES):
+    for piece in text_slices(texts, PIECE_BYTES):
         words = _words(texts[piece])
         rows = network._embedding_rows(words)
         examples += [(rows, codes) for codes in np.split(words.codes, words.bounds[1:-1])]
@@ -184,7 +185,7 @@ def _label_evidence(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The hashes that get embeddings, and how much each shifts the log odds of label 1."""
     hashes, counts = np.zeros(0, dtype=np.uint64), np.zeros((0, 2), dtype=np.int32)
-    for piece in text_slices(texts, TRAINING_PIECE_BYTES):
+    for piece in text_slices(texts, PIECE_BYTES):
         words = _words(texts[piece])
         found, numbers = np.unique(words.hashes(STEM_BYTES), return_inverse=True)
         found_counts = np.zeros((len(found), 2), dtype=np.int32)

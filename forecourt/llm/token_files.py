@@ -26,11 +26,13 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import PIECE_BYTES, bounds_of, cut_bytes, pieces, slices_by_weight
+from forecourt.llm.arrays import bounds_of, cut_bytes, pieces, slices_by_weight
 from forecourt.llm.sharing import share
 from forecourt.llm.tokenizing import Encoder
 from forecourt.sources import storage
 
+PIECE_BYTES = 2 << 20
+
 MANIFEST = "manifest"
 SHARD_FILES = ("tokens", "offsets", "doc_ids")
 SHARD_SCHEMA = "shard string, id_bytes long, documents long, without_id long, tokens long"
@@ -102,7 +104,7 @@ def _write_shard(
     id_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
     """Write under draft names and rename, so that a lost or repeated attempt does no harm."""
-    rest = pieces(batches)
+    rest = pieces(batches, PIECE_BYTES)
     if (first := next(rest, None)) is None:
         return
     file_system, folder = _file_system(folder)

@@ -71,6 +71,8 @@ class Encoder:
         ids = pa.concat_arrays([self._known_ids, *map(self._tokenized, calls)])
         if self._known.nbytes + new.nbytes + ids.nbytes <= MEMO_BYTES:
             self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        # Growing the memo copies it. Without this, the worker would hold on to the old copies.
+        pa.default_memory_pool().release_unused()
         return ids.take(rows)
 
     def _tokenized(self, fragments: pa.Array) -> pa.Array:

@@ -17,7 +17,7 @@ from forecourt.llm.calibration import best_thresholds
 from forecourt.llm.columns import per_text, with_facts, with_fields
 from forecourt.llm.sampling import bounded_sample
 from forecourt.llm.sharing import share
-from forecourt.llm.text_cnn import TextCnn, Training, fit_network
+from forecourt.llm.text_cnn import PIECE_BYTES, TextCnn, Training, fit_network
 from forecourt.sources.workspace import stage
 
 # The threshold of languages that have too few labelled documents for one of their own.
@@ -78,8 +78,10 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _score(network: Broadcast[TextCnn]) -> Column:
-    score = per_text(lambda texts: pa.array(network.value.scores(texts)), "text", "double")
-    return score.alias("score")
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(network.value.scores(texts))
+
+    return per_text(scores, "text", "double", PIECE_BYTES).alias("score")
 
 
 def _sample(documents: DataFrame, known: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
