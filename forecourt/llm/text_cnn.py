@@ -2,8 +2,10 @@
 classification", EMNLP 2014), trained and run in NumPy.
 
 A word's vector is the sum of the embeddings of its hash and of its stems' hashes, so inflected
-forms share what is learned. Filters of several widths slide over the vectors, each keeps its
-highest response in the whole text, and a logistic unit weighs these peaks.
+forms share what is learned. Filters of several widths slide over the vectors, and each keeps its
+few highest responses in the whole text (k-max pooling: Kalchbrenner, Grefenstette and Blunsom, ACL
+2014), which tells one stray word from several. A logistic unit weighs these peaks. Length is no
+input, so padding a text with harmless words hides nothing.
 """
 
 from dataclasses import dataclass
@@ -22,6 +24,7 @@ FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 DIMENSIONS = 8
 REACH = max(FILTER_WIDTHS)
+PEAKS = 3
 
 # Punctuation beyond ASCII: Latin-1 signs, general punctuation and that of East Asian scripts.
 PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
@@ -39,6 +42,7 @@ class Training:
 
     Attributes:
         steps: the number of gradient steps, each on ``batch_texts`` texts, half of either label.
+            The rates fall to zero over the second half, so that the last batches do not decide.
         min_texts: a hash gets an embedding if at least so many examples have it.
         max_embeddings: the size of the model. The most frequent hashes get the rows.
         prior_texts: the weight of the overall share of a label in each hash's first embedding.
@@ -62,7 +66,8 @@ class TextCnn:
         hashes: the sorted hashes that have an embedding.
         embeddings: a row for each, and a last row of zeros for all other hashes.
         filters: a row of ``REACH * DIMENSIONS`` weights per filter, zero beyond its width.
-        biases, head: each filter's offset, and its weight in the log odds.
+        biases: each filter's offset.
+        head: the weight in the log odds of each filter's peaks, from the lowest to the highest.
         intercept: the offset of the log odds.
     """
 
@@ -78,14 +83,14 @@ class TextCnn:
         words = _words(texts)
         vectors = self._vectors(self._embedding_rows(words))
         codes, bounds = _padded(words.codes, words.bounds)
-        peaks = np.full((len(texts), len(self.filters)), -np.inf, dtype=np.float32)
+        peaks = np.full((len(texts), *self.head.shape), -np.inf, dtype=np.float32)
         for start in range(0, bounds[-1], BLOCK_WORDS):
             responses = self.filters @ _windows(vectors[codes[start:][: BLOCK_WORDS + REACH - 1]]).T
             first = bounds.searchsorted(start, side="right") - 1
-            within = slice(first, bounds.searchsorted(start + responses.shape[1]))
-            highest = np.maximum.reduceat(responses, (bounds[within] - start).clip(min=0), axis=1)
-            peaks[within] = np.maximum(peaks[within], highest.T)
-        return self._output(peaks)[1]
+            cuts = bounds[first + 1 : bounds.searchsorted(start + responses.shape[1])] - start
+            for text, own in enumerate(np.hsplit(responses, cuts), first):
+                peaks[text] = np.partition(np.hstack([peaks[text], own]), -PEAKS)[:, -PEAKS:]
+        return self._output(np.sort(peaks))[1]
 
     def _embedding_rows(self, words: Words) -> np.ndarray:
         return look_up(self.hashes, words.hashes(STEM_BYTES)).astype(np.int32)
@@ -95,8 +100,9 @@ class TextCnn:
         return np.pad(self.embeddings[rows.T].sum(axis=0), ((0, 1), (0, 0)))
 
     def _output(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        active = np.maximum(peaks + self.biases, 0)
-        return active, 0.5 + 0.5 * np.tanh((active @ self.head + self.intercept).astype(float) / 2)
+        active = np.maximum(peaks + self.biases[:, None], 0)
+        log_odds = (active * self.head).sum(axis=(1, 2), dtype=float) + self.intercept
+        return active, 0.5 + 0.5 * np.tanh(log_odds / 2)
 
     def gradients(self, texts: list[np.ndarray], labels: np.ndarray) -> tuple[dict, tuple]:
         """Of the mean log loss: by the name of each dense weight, and for some embedding rows.
@@ -107,20 +113,21 @@ class TextCnn:
         codes, bounds = _padded(np.arange(len(rows)), np.cumsum([0, *map(len, texts)]))
         windows = _windows(self._vectors(rows)[codes])
         responses = self.filters @ windows.T
-        best = np.array([a + responses[:, a:b].argmax(axis=1) for a, b in pairwise(bounds)])
-        active, scores = self._output(responses[np.arange(len(responses)), best])
+        best = _peak_places(responses, bounds)
+        active, scores = self._output(responses[np.arange(len(responses))[:, None], best])
 
         by_logit = ((scores - labels) / len(labels)).astype(np.float32)
-        by_peak = np.outer(by_logit, self.head) * (active > 0)
+        by_peak = by_logit[:, None, None] * self.head * (active > 0)
         dense = {
-            "filters": np.einsum("tf,tfw->fw", by_peak, windows[best]) * _filter_shapes(),
-            "biases": by_peak.sum(axis=0),
-            "head": by_logit @ active,
+            "filters": np.einsum("tfp,tfpw->fw", by_peak, windows[best]) * _filter_shapes(),
+            "biases": by_peak.sum(axis=(0, 2)),
+            "head": np.tensordot(by_logit, active, 1),
             "intercept": by_logit.sum(keepdims=True),
         }
-        by_vector = (by_peak[..., None] * self.filters).reshape(-1, 1, DIMENSIONS)
+        by_vector = (by_peak[..., None] * self.filters[:, None]).reshape(-1, 1, DIMENSIONS)
         touched = codes[best[..., None] + np.arange(REACH)].ravel()
-        return dense, (rows[touched[touched >= 0]], by_vector[touched >= 0])
+        moves = (touched >= 0) & by_vector.any(axis=(1, 2))
+        return dense, (rows[touched[moves]], by_vector[moves])
 
 
 def fit_network(texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> TextCnn:
@@ -143,7 +150,7 @@ def fit_network(texts: pa.Array, labels: np.ndarray, training: Training = Traini
         rows = network._embedding_rows(words)
         examples += [(rows, codes) for codes in np.split(words.codes, words.bounds[1:-1])]
     squares = {}
-    for _ in range(training.steps):
+    for pace in np.linspace(2, 0, training.steps, endpoint=False, dtype=np.float32).clip(max=1):
         batch = np.concatenate([random.choice(ids, training.batch_texts // 2) for ids in classes])
         chosen = [rows[codes] for rows, codes in (examples[index] for index in batch)]
         dense, (rows, by_row) = network.gradients(chosen, labels[batch])
@@ -151,8 +158,9 @@ def fit_network(texts: pa.Array, labels: np.ndarray, training: Training = Traini
         # could only memorise their texts, move little.
         for name, gradient in dense.items():
             squares[name] = squares.get(name, 1e-6) + gradient**2
-            getattr(network, name)[:] -= training.filter_rate * gradient / np.sqrt(squares[name])
-        np.subtract.at(network.embeddings, rows, training.embedding_rate * by_row)
+            rate = pace * training.filter_rate / np.sqrt(squares[name])
+            getattr(network, name)[:] -= rate * gradient
+        np.subtract.at(network.embeddings, rows, pace * training.embedding_rate * by_row)
         network.embeddings[-1] = 0
     return network
 
@@ -163,10 +171,10 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _padded(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Put code -1 around every text, so that no window sees two texts and no text has none."""
-    gap = REACH - 1
+    """Put code -1 around every text, so that no window sees two texts and each has its peaks."""
+    gap = max(REACH - 1, PEAKS)
     spaced = bounds + gap * np.arange(len(bounds))
-    padded = np.full(spaced[-1] + gap, -1, dtype=np.int32)
+    padded = np.full(spaced[-1] + REACH - 1, -1, dtype=np.int32)
     padded[ranges(spaced[:-1] + gap, np.diff(bounds))] = codes
     return padded, spaced
 
@@ -175,6 +183,15 @@ def _windows(vectors: np.ndarray) -> np.ndarray:
     return sliding_window_view(vectors.ravel(), REACH * DIMENSIONS)[::DIMENSIONS].copy()
 
 
+def _peak_places(responses: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """By text and filter, where the peaks are, from the lowest to the highest."""
+    left, places = responses.copy(), []
+    for _ in range(PEAKS):
+        places.append(np.array([a + left[:, a:b].argmax(axis=1) for a, b in pairwise(bounds)]))
+        left[np.arange(len(left)), places[-1]] = -np.inf
+    return np.dstack(places[::-1])
+
+
 def _filter_shapes() -> np.ndarray:
     widths = np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)
     return np.arange(REACH * DIMENSIONS) < widths[:, None] * DIMENSIONS
@@ -217,5 +234,6 @@ def _untrained(hashes: np.ndarray, evidence: np.ndarray, random: np.random.Gener
     embeddings[-1] = 0
     filters = (random.normal(0, 0.1, shapes.shape) * shapes).astype(np.float32)
     filters[::FILTERS_PER_WIDTH, 0] = 1
-    head = np.full(len(shapes), 0.1, dtype=np.float32)
-    return TextCnn(hashes, embeddings, filters, np.zeros_like(head), head, np.zeros(1, np.float32))
+    head = np.full((len(shapes), PEAKS), 0.1 / PEAKS, dtype=np.float32)
+    biases, intercept = np.zeros(len(shapes), np.float32), np.zeros(1, np.float32)
+    return TextCnn(hashes, embeddings, filters, biases, head, intercept)

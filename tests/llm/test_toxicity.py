@@ -24,7 +24,7 @@ def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.1")
     scored = toxicity_scores(spark, folder).join(read_corpus(spark, folder, "labels"), "doc_id")
     flagged = dict(scored.where("held_out").groupBy("toxic").agg(F.avg("predicted")).collect())
-    assert flagged[1] > 0.8 and flagged[0] < 0.01
+    assert flagged[1] > 0.9 and flagged[0] < 0.005
 
 
 def test_gradients_equal_finite_differences():
@@ -55,6 +55,18 @@ def test_wider_filters_learn_word_order():
     assert ((network.scores(texts[200:]) > 0.5) == labels[200:]).mean() > 0.95
 
 
+def test_several_peaks_tell_a_stray_word_from_a_tirade():
+    labels = np.arange(300) % 2
+
+    def text(seed: int, insults: int) -> str:
+        spoken = ["grobnak"] * insults + ["w1"] * (3 - insults)
+        return " ".join(f"{prose(3 * seed + at, 8, 50)} {word}" for at, word in enumerate(spoken))
+
+    texts = pa.array([f"{text(n, 1 + 2 * label)} w2 w3" for n, label in enumerate(labels)])
+    network = fit_network(texts[:200], labels[:200])
+    assert ((network.scores(texts[200:]) > 0.5) == labels[200:]).mean() > 0.98
+
+
 def test_a_score_does_not_depend_on_its_neighbours():
     network = fit_network(pa.array(TEXTS), LABELS, Training(steps=50))
     texts = [TEXTS[0], "", prose(1, 40_000, 300), None, "grobnak", TEXTS[1]]
@@ -62,6 +74,15 @@ def test_a_score_does_not_depend_on_its_neighbours():
     assert network.scores(pa.array(texts)) == pytest.approx(alone, abs=1e-6)
 
 
+def test_a_score_does_not_depend_on_where_blocks_end(monkeypatch):
+    network = fit_network(pa.array(TEXTS), LABELS, Training(steps=50))
+    texts = pa.array([*TEXTS[:6], "", None, "grobnak", "grobnak w1 " * 20])
+    whole = network.scores(texts)
+    for block_words in (1, 2, 7):
+        monkeypatch.setattr(text_cnn, "BLOCK_WORDS", block_words)
+        assert network.scores(texts) == pytest.approx(whole, abs=1e-6)
+
+
 def test_odd_rows(spark):
     labels = [(n, 1, int(label)) for n, label in enumerate(LABELS)] + [(None, 1, 1), (1, 1, None)]
     known = table(spark, [(n, text, "en") for n, text in enumerate(TEXTS)] + [(1, None, None)])
