@@ -33,6 +33,10 @@ from forecourt.sources import storage
 
 PIECE_BYTES = 2 << 20
 
+# Many rows may share an id, or have none. Their shards are bounded by this many characters of the
+# text, which splits them in the order of their whole texts and keeps the bounds small.
+BOUND_CHARS = 32
+
 MANIFEST = "manifest"
 SHARD_FILES = ("tokens", "offsets", "doc_ids")
 SHARD_SCHEMA = "shard string, id_bytes long, documents long, without_id long, tokens long"
@@ -65,7 +69,8 @@ def write_token_files(
         id_bytes=2 if max(encoder.highest_id(), end_id) < 1 << 16 else 4,
     )
     rows = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    sharded = rows.repartitionByRange("doc_id", F.left("text", F.lit(BOUND_CHARS)))
+    ordered = sharded.sortWithinPartitions("doc_id", "text")
     # One row per partition comes back.
     shards = ordered.mapInArrow(write, SHARD_SCHEMA).toArrow().sort_by("shard")
     shards = shards.append_column("token_base", [bounds_of(shards["tokens"].to_numpy())[:-1]])

@@ -66,3 +66,19 @@ def test_odd_rows_round_trip_through_several_shards(spark, setting, tmp_path, en
     assert np.unique(np.concatenate(offsets)).tolist() == starts
     with pytest.raises(FileExistsError):
         write_token_files(documents, str(folder), tokenizer_file(BYTE_LEVEL), end_id)
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_of_one_id_spread_over_shards_in_the_order_of_their_texts(
+    spark, setting, tmp_path, doc_id
+):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts = [f"{prose(n // 3, 10)} {prose(n + 1_000, n % 5)}" for n in range(300)]
+    documents, folder = table(spark, [(doc_id, text) for text in texts]), str(tmp_path / "tokens")
+    manifest = write_token_files(documents, folder, tokenizer_file(BYTE_LEVEL), 2)
+    assert max(row.documents for row in manifest.collect()) < len(texts) / 4
+
+    tokenizer = Tokenizer.from_str(definition(BYTE_LEVEL))
+    found = read_token_files(spark, folder).orderBy("start").collect()
+    expected = [(doc_id, [*tokenizer.encode(text).ids, 2]) for text in sorted(texts)]
+    assert [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in found] == expected
