@@ -4,11 +4,14 @@ Accepted and rejected URLs each give a variable-order Markov model over UTF-8 by
 reach back ``ORDER`` bytes where that much was seen often enough and less elsewhere, and each is
 interpolated with the next shorter one (Witten-Bell smoothing). A URL's score is the difference of
 the two log-likelihoods per symbol. The threshold on it is calibrated on held-out URLs.
+
+A model grows with its input. Its commonest contexts are broadcast; any others stay in a table, to
+which the n-grams of the URLs are joined. The scores are the same either way.
 """
 
 import string
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -16,10 +19,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import bounds_of, flat_bytes, look_up, pieces, ranges
+from forecourt.llm.arrays import (
+    as_lists,
+    as_structs,
+    bounds_of,
+    flat_bytes,
+    look_up,
+    pieces,
+    ranges,
+)
 from forecourt.llm.calibration import best_thresholds
-from forecourt.llm.columns import per_text, with_fields
+from forecourt.llm.columns import per_text, with_facts, with_fields
 from forecourt.llm.sharing import share
+from forecourt.operators.joins import attach
 from forecourt.session import together
 from forecourt.sources.workspace import stage
 
@@ -32,9 +44,8 @@ ORDER = 5
 SYMBOL_BITS = 9
 EDGE = 257
 
-# A model holds at most this many n-grams: the commonest of those seen at least MIN_COUNT times.
-# They are taken in whole tiers of like counts. The probability of all others is left to their
-# shorter contexts.
+# A model has every n-gram that was seen at least MIN_COUNT times. At most MAX_GRAMS of them are
+# held in memory: those of the commonest contexts, taken in whole tiers of like counts.
 MAX_GRAMS = 500_000
 MIN_COUNT = 2
 TIERS_PER_DOUBLING = 8
@@ -63,22 +74,36 @@ class Rule:
 class MarkovModel:
     """``P(symbol | context) = share(n-gram) + backoff(context) * P(symbol | shorter context)``.
 
-    The keys are sorted. ``shares`` and ``backoffs`` end in the values for an unknown key.
+    The keys are sorted. ``shares`` and ``backoffs`` end in the values for an unknown key. A context
+    is held with all its n-grams and all its shorter contexts. Each one that is not held is a row of
+    ``stored``: the ``context``, its ``backoff`` and its ``shares`` by n-gram.
     """
 
     grams: np.ndarray
     shares: np.ndarray
     contexts: np.ndarray
     backoffs: np.ndarray
+    stored: DataFrame | None = None
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether no n-gram was seen often enough."""
+        return not len(self.grams) and self.stored is None
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """Of the last symbol of each n-gram, given the symbols before it."""
+        """Of the last symbol of each n-gram, given the longest held context before it."""
         probability = np.full(len(grams), 1 / EDGE)
         for mask in _suffix_masks():
             probability *= self.backoffs[look_up(self.contexts, (grams & mask) >> SYMBOL_BITS)]
             probability += self.shares[look_up(self.grams, grams & mask)]
         return np.log(probability)
 
+    def open_suffixes(self, grams: np.ndarray) -> pa.ListArray:
+        """Per n-gram, its suffixes whose contexts are not held, and so may be stored."""
+        suffixes = grams[:, None] & np.array(_suffix_masks())
+        is_open = look_up(self.contexts, suffixes >> SYMBOL_BITS) < 0
+        return as_lists(suffixes[is_open], bounds_of(is_open.sum(axis=1)))
+
 
 @dataclass(frozen=True)
 class UrlModel:
@@ -88,8 +113,15 @@ class UrlModel:
     rejected: MarkovModel
     threshold: float = 0.0
 
+    @property
+    def is_in_memory(self) -> bool:
+        """Whether both models hold all their contexts."""
+        return self.accepted.stored is None and self.rejected.stored is None
+
     def scores(self, urls: pa.Array) -> pa.Array:
         """The mean over each URL's symbols of log P(rejected) - log P(accepted)."""
+        if not self.is_in_memory:
+            raise ValueError("part of this model is a table; score with judge_urls")
         grams, bounds = _grams(urls)
         distinct, numbers = np.unique(grams, return_inverse=True)
         gain = self.rejected.log_probabilities(distinct) - self.accepted.log_probabilities(distinct)
@@ -123,7 +155,8 @@ def fit_url_model(judged: DataFrame, max_grams: int = MAX_GRAMS) -> UrlModel:
 
     The threshold is chosen for models that have not seen the calibration URLs; the final models
     count these too. With few of them the threshold is 0. Unless both verdicts occur there is
-    nothing to compare, and the model blocks nothing.
+    nothing to compare, and the model blocks nothing. ``max_grams`` bounds what each model holds in
+    memory, and changes no score.
     """
     examples = judged.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
         _modelled_text().alias("text"), (F.col("verdict") == BLOCK).alias("label")
@@ -141,10 +174,10 @@ def fit_url_model(judged: DataFrame, max_grams: int = MAX_GRAMS) -> UrlModel:
     subsets = ["NOT label", "label", "NOT label AND NOT held_out", "label AND NOT held_out"]
     fits = [partial(_markov_model, counts.where(subset), max_grams) for subset in subsets]
     accepted, rejected, *without_held_out = together(judged.sparkSession, *fits)
-    if not (len(accepted.grams) and len(rejected.grams)):
+    if accepted.is_empty or rejected.is_empty:
         return UrlModel(accepted, rejected, threshold=np.inf)
     trial = UrlModel(*without_held_out)
-    scored = examples.where("held_out").withColumn("score", _score(judged, trial, F.col("text")))
+    scored = _with_score(examples.where("held_out"), trial, F.col("text"))
     best = best_thresholds(scored, [], usual=0.0).first()
     return UrlModel(accepted, rejected, best.threshold if best else 0.0)
 
@@ -157,7 +190,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel | None =
     """
     ruled = with_rules(pages, rules)
     model = model or fit_url_model(ruled)
-    scored = with_fields(ruled, F.struct(_score(pages, model, _modelled_text()).alias("score")))
+    scored = _with_score(ruled, model, _modelled_text())
     modelled = F.when(F.col("score") >= model.threshold, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", modelled))
 
@@ -167,9 +200,58 @@ def _modelled_text() -> Column:
     return F.lower(F.regexp_replace(F.coalesce("url", F.lit("")), r"^[A-Za-z]+://", ""))
 
 
-def _score(pages: DataFrame, model: UrlModel, text: Column) -> Column:
+def _with_score(pages: DataFrame, model: UrlModel, text: Column) -> DataFrame:
+    if not model.is_in_memory:
+        text = F.make_valid_utf8(text)
+        return with_facts(pages, text, _joined_scores(pages.select(text.alias("text")), model))
     shared = share(pages.sparkSession, model)
-    return per_text(lambda urls: shared.value.scores(urls), text, "double", PIECE_BYTES)
+    score = per_text(lambda urls: shared.value.scores(urls), text, "double", PIECE_BYTES)
+    return with_fields(pages, F.struct(score.alias("score")))
+
+
+def _joined_scores(urls: DataFrame, model: UrlModel) -> DataFrame:
+    """Each distinct ``text`` as ``key``, with its ``score``."""
+    # Stored, so that the numbers stay fixed. An n-gram carries its URL's number and not its text.
+    urls = stage(urls.distinct().withColumn("number", F.monotonically_increasing_id()))
+    counts = urls.mapInArrow(_count_grams, "number long, gram long, n long")
+    grams = stage(counts.select("gram").distinct())
+    accepted = _log_probabilities(grams, model.accepted).toDF("gram", "accepted")
+    rejected = _log_probabilities(grams, model.rejected).toDF("gram", "rejected")
+    gains = accepted.join(rejected, "gram").selectExpr("gram", "rejected - accepted AS gain")
+    scores = (
+        attach(counts, gains, ["gram"], "inner")
+        .groupBy("number")
+        .agg((F.sum(F.col("n") * F.col("gain")) / F.sum("n")).alias("score"))
+    )
+    return urls.join(scores, "number").select(F.col("text").alias("key"), "score")
+
+
+def _log_probabilities(grams: DataFrame, model: MarkovModel) -> DataFrame:
+    """Each ``gram`` with its ``log_probability`` under all contexts, held or stored."""
+    shared = share(grams.sparkSession, replace(model, stored=None))
+
+    def by_held_contexts(column: pa.Array) -> pa.Array:
+        own, keys = shared.value, column.to_numpy()
+        return as_structs(log_probability=own.log_probabilities(keys), open=own.open_suffixes(keys))
+
+    fields = F.arrow_udf(by_held_contexts, "struct<log_probability: double, open: array<long>>")
+    held = with_fields(grams, fields("gram"))
+    if model.stored is None:
+        return held.drop("open")
+
+    # A longer suffix is a larger number, so the sorted steps go on from the longest held context.
+    longer = (
+        held.select("gram", F.explode("open").alias("suffix"))
+        .join(model.stored, F.shiftright("suffix", SYMBOL_BITS) == F.col("context"))
+        .withColumn("share", F.coalesce(F.try_element_at("shares", "suffix"), F.lit(0.0)))
+        .groupBy("gram")
+        .agg(F.sort_array(F.collect_list(F.struct("suffix", "share", "backoff"))).alias("steps"))
+    )
+    probability = F.aggregate(
+        "steps", F.exp("log_probability"), lambda shorter, step: step.share + step.backoff * shorter
+    )
+    whole = F.coalesce(F.log(probability), "log_probability")
+    return held.join(longer, "gram", "left").select("gram", whole.alias("log_probability"))
 
 
 def _suffix_masks() -> list[int]:
@@ -203,15 +285,26 @@ def _markov_model(counts: DataFrame, max_grams: int) -> MarkovModel:
     common = stage(
         counts.groupBy("gram")
         .agg(F.sum("n").alias("n"))
-        .withColumn("share", F.col("n") / F.sum(F.col("n") + 1).over(context))
+        .withColumn("mass", F.sum(F.col("n") + 1).over(context))
         .where(F.col("n") >= MIN_COUNT)
-        .withColumn("tier", F.floor(TIERS_PER_DOUBLING * F.log2("n")))
+        .withColumn("share", F.col("n") / F.col("mass"))
+        # A shorter context has at least as much mass, so it is never in a lower tier.
+        .select("gram", "share", F.floor(TIERS_PER_DOUBLING * F.log2("mass")).alias("tier"))
     )
     tiers = sorted(common.groupBy("tier").count().collect(), reverse=True)
     sizes = np.cumsum([size for _, size in tiers])
     fitting = [tier for (tier, _), size in zip(tiers, sizes) if size <= max_grams]
-    kept = common.where(F.col("tier").isin(fitting)).toArrow().sort_by("gram")
-    grams, shares = kept["gram"].to_numpy(), kept["share"].to_numpy()
+    is_held = F.col("tier").isin(fitting)
+    held = common.where(is_held).toArrow().sort_by("gram")
+    grams, shares = held["gram"].to_numpy(), held["share"].to_numpy()
     contexts, numbers = np.unique(grams >> SYMBOL_BITS, return_inverse=True)
     backoffs = 1 - np.bincount(numbers, shares)
-    return MarkovModel(grams, np.append(shares, 0.0), contexts, np.append(backoffs, 1.0))
+    stored = stage(_by_context(common.where(~is_held))) if len(fitting) < len(tiers) else None
+    return MarkovModel(grams, np.append(shares, 0.0), contexts, np.append(backoffs, 1.0), stored)
+
+
+def _by_context(grams: DataFrame) -> DataFrame:
+    return grams.groupBy(F.shiftright("gram", SYMBOL_BITS).alias("context")).agg(
+        (1 - F.sum("share")).alias("backoff"),
+        F.map_from_entries(F.collect_list(F.struct("gram", "share"))).alias("shares"),
+    )

@@ -67,6 +67,28 @@ def test_scores_equal_a_direct_computation_and_probabilities_add_up(spark):
             assert np.exp(own.log_probabilities(every_next)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("max_grams", [0, 150, 800])
+def test_the_memory_bound_changes_no_score_or_verdict(spark, setting, max_grams):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    records = [(url, "allow") for url in GOOD] + [(url, "block") for url in BAD]
+    judged = table(spark, records, "url string, verdict string")
+    whole, bounded = fit_url_model(judged), fit_url_model(judged, max_grams)
+    urls = ["news.x/win", "", "bets-1.{}/win?é", None, None, "win?é=1" * 200_000, *GOOD, *BAD]
+    pages = with_clashes(table(spark, list(enumerate(urls)), "pages"))
+    expected, found = (
+        judge_urls(pages, [], model).orderBy("page_id").collect() for model in (whole, bounded)
+    )
+    scores = [row.score for row in found]
+    assert scores == pytest.approx([row.score for row in expected], abs=1e-9)
+    direct = [log_likelihood(BAD, url) - log_likelihood(GOOD, url) for url in urls[:3]]
+    assert scores[:3] == pytest.approx(direct)
+    assert [row.verdict for row in found] == [row.verdict for row in expected]
+    assert bounded.threshold == whole.threshold and keeps_clashes(found, replaced=["score", "path"])
+    assert max(len(bounded.accepted.grams), len(bounded.rejected.grams)) <= max_grams
+    with pytest.raises(ValueError, match="judge_urls"):
+        bounded.scores(pa.array(urls[:3]))
+
+
 def test_unruled_hosts_are_judged_by_likeness_and_odd_rows_get_a_verdict(spark):
     urls = [url.format("good") for url in GOOD[:120]] + [url.format("bad") for url in BAD[:120]]
     urls += [url.format("new") for url in GOOD[120:] + BAD[120:]]
