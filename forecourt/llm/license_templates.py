@@ -20,19 +20,98 @@ _GNU_NOTICE = (
     "is free software: you can redistribute it [and/or modify it] under the terms of "
     "[version <number:2> of] the GNU {} License"
 )
-_BSD_CONDITIONS = (
-    "Redistribution and use in source and binary forms, with or without modification, are "
-    "permitted provided that the following conditions are met: [<bullet:1>] Redistributions of "
-    "source code must retain the above copyright notice, this list of conditions and the following "
-    "disclaimer."
+
+_BSD_OPENING = (
+    "Redistribution and use [of this software] in source and binary forms, with or without "
+    "modification, are permitted provided that the following conditions are met: "
+    "[<bullet:1>] Redistributions of [the] source code must retain the [above] copyright notice, "
+    "this list of conditions and the following disclaimer. "
+    "[<bullet:1>] Redistributions in binary form must reproduce the [above] copyright notice, this "
+    "list of conditions and the following disclaimer in the documentation and/or other materials "
+    "provided with the distribution. "
+)
+_BSD_ADVERTISING = (
+    "[<bullet:1>] All advertising materials mentioning features or use of this software must "
+    "display the following <acknowledgement:1>: This product includes software developed by "
+    "<organisation:16>. "
+)
+_BSD_ENDORSEMENTS = tuple(
+    f"[<bullet:1>] {names} be used to endorse or promote products derived from this software "
+    "without specific prior written permission. "
+    for names in (
+        "Neither <holder:20> nor <contributors:16> may",
+        "The <name:1> of <holder:20> may not",
+    )
+)
+_BSD_DISCLAIMER = (
+    'This software is provided [by <holder:20>] "as is" and any <express:1> or implied warranties, '
+    "including, but not limited to, the implied warranties of merchantability and fitness for a "
+    "particular purpose are disclaimed. In no event shall <holder:20> be liable for any direct, "
+    "indirect, incidental, special, exemplary, or consequential damages (including, but not "
+    "limited to, procurement of substitute goods or services; loss of use, data, or profits; or "
+    "business interruption) however caused and on any theory of liability, whether in contract, "
+    "strict liability, or tort (including negligence or otherwise) arising in any way out of the "
+    "use of this software, even if advised of the possibility of such damage."
+)
+_ISC_GRANT = (
+    "Permission to use, copy, modify, and [or] distribute this software [and its documentation] "
+    "for any purpose with or without fee is hereby granted "
+)
+_ISC_CONDITION = (
+    "provided that the above copyright notice and this permission notice appear in all copies. "
 )
+_ISC_DISCLAIMER = (
+    'The software is provided "as is" and <holder:12> <disclaims:1> all warranties with regard to '
+    "this software including all implied warranties of merchantability and fitness. In no event "
+    "shall <holder:12> be liable for any special, direct, indirect, or consequential damages or "
+    "any damages whatsoever resulting from loss of use, data or profits, whether in an action of "
+    "contract, negligence or other tortious action, arising out of or in connection with the use "
+    "or performance of this software."
+)
+_MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of <work:12> to "
+    "deal in the <work:2> without restriction, including without limitation the rights to use, "
+    "copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the <work:2>, and "
+    "to permit persons to whom the <work is:3> furnished to do so, subject to the following "
+    "conditions: The above copyright notice and this permission notice [(including the next "
+    "paragraph)] shall be included in all copies or substantial portions of the <work:2>. "
+    'The <work is:3> provided "as is", without warranty of any kind, express or implied, including '
+    "but not limited to the warranties of merchantability, fitness for a particular purpose and "
+    "{}. In no event shall <holders:12> be liable for any claim, damages or other liability, "
+    "whether in an action of contract, tort or otherwise, arising from, out of or in connection "
+    "with the <work:2> or the use or other dealings in the <work:1>."
+)
+_UNLICENSE = (
+    "This is free and unencumbered software released into the public domain. "
+    "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, "
+    "either in source code form or as a compiled binary, for any purpose, commercial or "
+    "non-commercial, and by any means. "
+    "In jurisdictions that recognize copyright laws, the author or authors of this software "
+    "dedicate any and all copyright interest in the software to the public domain. We make this "
+    "dedication for the benefit of the public at large and to the detriment of our heirs and "
+    "successors. We intend this dedication to be an overt act of relinquishment in perpetuity of "
+    "all present and future rights to this software under copyright law. "
+    'The software is provided "as is", without warranty of any kind, express or implied, including '
+    "but not limited to the warranties of merchantability, fitness for a particular purpose and "
+    "{}. In no event shall the authors be liable for any claim, damages or other liability, "
+    "whether in an action of contract, tort or otherwise, arising from, out of or in connection "
+    "with the software or the use or other dealings in the software. "
+    "[For more information, please refer to [<scheme:1>] unlicense.org]"
+)
+_NONINFRINGEMENT = ("noninfringement", "non-infringement")
 
-# Standard notices and the opening grants of the licences themselves.
+# Standard notices, and the whole wording of the licences that are usually quoted in full.
 TEMPLATES = (
+    Template("0bsd", _ISC_GRANT + _ISC_DISCLAIMER),
     Template("agpl", _GNU_NOTICE.format("Affero General Public")),
     Template("apache-2.0", "under the [terms of the] Apache [Software] License, [Version] 2.0"),
-    Template("bsd", _BSD_CONDITIONS),
     Template("bsd", "under the [terms of the] [<variant:2>] BSD [<variant:2>] License"),
+    Template("bsd-2-clause", _BSD_OPENING + _BSD_DISCLAIMER),
+    *(
+        Template(label, _BSD_OPENING + advertising + endorsement + _BSD_DISCLAIMER)
+        for label, advertising in (("bsd-3-clause", ""), ("bsd-4-clause", _BSD_ADVERTISING))
+        for endorsement in _BSD_ENDORSEMENTS
+    ),
     Template("cc-by-nc", "under [the] CC BY-NC [<terms:1>] 4.0"),
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial [<version:4>] License"),
     Template("cc-by-sa", "under [the] CC BY-SA 4.0"),
@@ -41,19 +120,11 @@ TEMPLATES = (
     Template("gpl", _GNU_NOTICE.format("General Public")),
     Template("gpl-2.0", "under the [terms of the] GNU General Public License, [<by:8>] version 2"),
     Template("gpl-3.0", "under the [terms of the] GNU General Public License, [<by:8>] version 3"),
-    Template(
-        "isc",
-        "Permission to use, copy, modify, and [or] distribute this software for any purpose with "
-        "or without fee is hereby granted",
-    ),
+    Template("isc", _ISC_GRANT + _ISC_CONDITION + _ISC_DISCLAIMER),
     Template("lgpl", _GNU_NOTICE.format("Lesser General Public")),
     Template("mit", "under the [terms of the] MIT License"),
-    Template(
-        "mit",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of "
-        "<work:12> to deal in the <work:2> without restriction",
-    ),
+    *(Template("mit", _MIT.format(spelling)) for spelling in _NONINFRINGEMENT),
     Template("mpl-2.0", "subject to the terms of the Mozilla Public License, <version:1> 2.0"),
     Template("reserved", "Copyright <years and holder:12> All rights reserved"),
-    Template("unlicense", "This is free and unencumbered software released into the public domain"),
+    *(Template("unlicense", _UNLICENSE.format(spelling)) for spelling in _NONINFRINGEMENT),
 )

@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forecourt.llm.license_scan import Automaton, scan_licenses
-from forecourt.llm.license_templates import Template
+from forecourt.llm.license_templates import TEMPLATES, Template
 from forecourt.llm.queries import license_findings
+from tests.llm import license_texts
 from tests.llm.support import keeps_clashes, prose, table, with_clashes, write_corpus
 from tests.support import rows
 
@@ -58,6 +59,35 @@ def test_mandatory_wording_must_match_and_odd_rows_have_no_labels(spark):
     assert keeps_clashes(found)
 
 
+@pytest.mark.parametrize(
+    ("name", "label"),
+    [
+        ("MIT", "mit"),
+        ("ISC", "isc"),
+        ("UNLICENSE", "unlicense"),
+        ("BSD_0", "0bsd"),
+        ("BSD_2", "bsd-2-clause"),
+        ("BSD_3", "bsd-3-clause"),
+        ("BSD_3_AUTHOR", "bsd-3-clause"),
+        ("BSD_4", "bsd-4-clause"),
+    ],
+)
+def test_a_licence_matches_only_with_its_whole_wording(name, label):
+    text = getattr(license_texts, name)
+    terms, _, disclaimer = text.rpartition("\n\n")
+    # Alterations made up for the test.
+    altered = [
+        f"{terms} The Software shall be used for Good, not Evil. {disclaimer}",
+        f"{terms} No commercial use. {disclaimer}",
+        text.replace("IN NO EVENT", "IN ANY EVENT"),
+        text.rsplit(maxsplit=3)[0],
+    ]
+    found = Automaton.compile(TEMPLATES).findings(pa.array([text, *altered])).to_pylist()
+    whole, *others = [[(m["label"], m["n_words"]) for m in own["matches"]] for own in found]
+    assert whole == [(label, found[0]["n_words"])]
+    assert others == [[]] * len(altered)
+
+
 def test_base_phrases_are_counted_at_every_place(spark, tmp_path):
     text = "CC_BY é cc-by; écc by. Under the GNU General Public License, version 3"
     found = license_findings(spark, write_corpus(tmp_path, documents=[(1, text), (2, None)]))
