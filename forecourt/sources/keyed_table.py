@@ -1,17 +1,14 @@
 """A Parquet table that takes batches of changes by key, each batch exactly once.
 
-Plain Parquet has no ``MERGE``. So a batch writes a new *layer* with only its own rows and a marker
-for each key that it replaces, and a read leaves out the rows that a later layer has marked. Nothing
-stored is rewritten, so a merge writes as much as its batch. A small commit file then lists the
-layers; a job that stops midway leaves the table as it was. One job may write at a time.
+Each batch is one partition, ``data/batch_number=<n>``, with its own rows and a marker for each key
+that it replaces. The current rows are those from each key's latest replacement on. Nothing stored
+is rewritten or removed, so a merge writes as much as its batch. A partition counts once it has its
+note, so a job that stops midway leaves the table as it was. One job may write at a time.
 """
 
 import json
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
-from functools import reduce
 from typing import NamedTuple
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,29 +19,18 @@ from forecourt.sources.storage import subfolder
 
 BUCKETS_SETTING = "spark.forecourt.table.buckets"
 
-# A long run folds this many of its own layers of one size into one, so that reads meet few.
-FOLDED_LAYERS = 8
+NUMBER = "batch_number"
+NOTE = "_batch.json"
 
 Batch = str | int
 
 
-class _Layer(NamedTuple):
-    """A data folder, the bucket folders in it, and the number of batches that it holds."""
+class _Note(NamedTuple):
+    """What a partition's files cannot tell. An empty batch has none to take a schema from."""
 
-    folder: str
-    buckets: Sequence[str]
-    batches: int
-
-
-@dataclass(frozen=True)
-class _Commit:
-    """The table after a batch, with its layers from the oldest on."""
-
-    number: int
+    batch: str
     buckets: int
-    batch: str | None = None
-    schema: dict | None = None
-    layers: Sequence[_Layer] = ()
+    schema: dict
 
 
 class KeyedTable:
@@ -59,45 +45,50 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, location: str, keys: Sequence[str], buckets: int | None = None
     ):
+        if storage.exists(spark, subfolder(location, "commits")):
+            raise ValueError(f"{location} is not partitioned by batch; rebuild it in a new folder")
         buckets = buckets or spark.conf.get(BUCKETS_SETTING, None)
         self._spark = spark
-        self._location = location
+        self._data = subfolder(location, "data")
         self._keys = list(keys)
-        self._known = _Commit(0, int(buckets or spark.sparkContext.defaultParallelism))
-        self._written: dict[str, storage.OwnFolder] = {}
+        self._buckets = int(buckets or spark.sparkContext.defaultParallelism)
+        self._known: dict[int, _Note] = {}
 
     def exists(self) -> bool:
-        """Whether any batch has been committed."""
-        return self._latest().number > 0
+        """Whether any batch has been applied."""
+        return bool(self._finished())
 
     def last_batch(self) -> str | None:
-        """The name of the batch that was committed last."""
-        return self._latest().batch
+        """The name of the batch that was applied last."""
+        return self._last().batch if self.exists() else None
 
     def has_applied(self, batch: Batch) -> bool:
-        """Whether a batch of that name has been committed."""
-        return self.last_batch() == str(batch) or storage.exists(self._spark, self._mark(batch))
+        """Whether a batch of that name has been applied."""
+        return any(note.batch == str(batch) for note in self._finished().values())
 
     def read(self) -> DataFrame:
         """All rows as of the latest batch."""
-        commit = self._latest()
-        return self._live_rows(commit, commit.layers)
+        return self._current(self._scan([self._partition(number) for number in self._finished()]))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that have one of the given keys. Only their buckets are read."""
-        commit = self._latest()
-        numbers = keys.select(self._bucket(commit)).distinct().collect()
-        buckets = {f"bucket={number}" for (number,) in numbers}
-        layers = [layer._replace(buckets=buckets & {*layer.buckets}) for layer in commit.layers]
-        return self._live_rows(commit, layers, keys.select(self._keys))
+        buckets = {f"bucket={n}" for (n,) in keys.select(self._bucket()).distinct().collect()}
+        folders = [
+            subfolder(partition, name)
+            for partition in map(self._partition, self._finished())
+            for name in storage.list_names(self._spark, partition)
+            if name in buckets
+        ]
+        stored = self._scan(folders).join(keys.select(self._keys), self._keys, "left_semi")
+        return self._current(stored)
 
     def append(self, batch: Batch, rows: DataFrame) -> None:
         """Add rows, whatever their keys already have."""
-        self._commit(batch, rows, replaced=None)
+        self._write(batch, rows, replaced=None)
 
     def replace(self, batch: Batch, keys: DataFrame, rows: DataFrame) -> None:
         """Delete all rows of the given keys and insert ``rows``, whose keys must be among them."""
-        self._commit(batch, rows, keys if self.exists() else None)
+        self._write(batch, rows, keys if self.exists() else None)
 
     def accumulate(
         self, batch: Batch, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -107,97 +98,60 @@ class KeyedTable:
             both = rows.unionByName(self.lookup(rows)) if self.exists() else rows
             self.replace(batch, rows, combine(both))
 
-    def _commit(self, batch: Batch, rows: DataFrame, replaced: DataFrame | None) -> None:
+    def _write(self, batch: Batch, rows: DataFrame, replaced: DataFrame | None) -> None:
         if self.has_applied(batch):
             return
-        before = self._latest()
-        layers = [*self._folded(before), self._write(before, rows, replaced, batches=1)]
-        after = _Commit(
-            before.number + 1, before.buckets, str(batch), rows.schema.jsonValue(), layers
-        )
-
-        # A commit names only its own batch, so the batch before it is marked first.
-        if before.number and not storage.exists(self._spark, self._mark(before.batch)):
-            storage.write_note(self._spark, self._mark(before.batch))
-        storage.write_note(self._spark, self._commit_file(after.number), json.dumps(asdict(after)))
-        self._tidy(in_use={layer.folder for layer in (*before.layers, *after.layers)})
-
-    def _folded(self, commit: _Commit) -> list[_Layer]:
-        """The commit's layers, with the last ones folded if this object can remove them after."""
-        layers = list(commit.layers)
-        while len(last := layers[-FOLDED_LAYERS:]) == FOLDED_LAYERS and all(
-            layer.folder in self._written and layer.batches == last[0].batches for layer in last
-        ):
-            del layers[-FOLDED_LAYERS:]
-            replaced = self._scan(commit, last).where("_is_marker") if layers else None
-            batches = FOLDED_LAYERS * last[0].batches
-            layers.append(self._write(commit, self._live_rows(commit, last), replaced, batches))
-        return layers
-
-    def _write(
-        self, commit: _Commit, rows: DataFrame, replaced: DataFrame | None, batches: int
-    ) -> _Layer:
-        folder = storage.OwnFolder(self._spark, subfolder(self._location, "data"))
-        self._written[folder.name] = folder
+        note = _Note(str(batch), self._bucket_count(), rows.schema.jsonValue())
+        partition = self._partition(self._later_numbers().stop)
         rows = rows.withColumn("_is_marker", F.lit(False))
         if replaced is not None:
             markers = replaced.select(*self._keys, F.lit(True).alias("_is_marker")).distinct()
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        bucketed = rows.withColumn("bucket", self._bucket(commit))
+        bucketed = rows.withColumn("bucket", self._bucket())
         # Rebalancing gives few files per bucket, yet splits a hot bucket over several tasks.
-        bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder.location)
-        return _Layer(folder.name, storage.list_names(self._spark, folder.location), batches)
-
-    def _tidy(self, in_use: Collection[str]) -> None:
-        """Remove folders that this object wrote and that the last two commits do not name."""
-        for name in self._written.keys() - in_use:
-            self._written.pop(name).remove()
-
-    def _latest(self) -> _Commit:
-        """Commits are numbered without gaps, so the last is found by doubling and halving steps."""
-        number, step = self._known.number, 1
-        while step:
-            if storage.is_file(self._spark, self._commit_file(number + step)):
-                number, step = number + step, 2 * step
-            else:
-                step //= 2
-        if number > self._known.number:
-            note = json.loads(storage.read_note(self._spark, self._commit_file(number)))
-            self._known = _Commit(**note | {"layers": [_Layer(*own) for own in note["layers"]]})
+        bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(partition)
+        storage.write_note(self._spark, subfolder(partition, NOTE), json.dumps(note._asdict()))
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        """The rows that are no older than their key's latest replacement."""
+        rows = stored.where("NOT _is_marker")
+        if len(self._known) > 1:
+            # Joining by a struct shuffles the aggregate anew, so that Spark can split a hot key.
+            key = F.struct(self._keys)
+            latest = stored.where("_is_marker").groupBy(self._keys).agg(F.max(NUMBER).alias("_to"))
+            is_replaced = (key == F.col("_key")) & (F.col(NUMBER) < F.col("_to"))
+            rows = rows.join(latest.select(key.alias("_key"), "_to"), is_replaced, "left_anti")
+        return rows.select(StructType.fromJson(self._last().schema).names)
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(self._last().schema).add("_is_marker", "boolean")
+        reader = self._spark.read.schema(schema.add(NUMBER, "long"))
+        return reader.option("basePath", self._data).parquet(*folders)
+
+    def _finished(self) -> dict[int, _Note]:
+        """The notes by partition number. A partition that a stopped job left has none."""
+        for number in self._later_numbers():
+            if storage.is_file(self._spark, note := subfolder(self._partition(number), NOTE)):
+                self._known[number] = _Note(**json.loads(storage.read_note(self._spark, note)))
         return self._known
 
-    def _commit_file(self, number: int) -> str:
-        return subfolder(self._location, "commits", f"{number:012d}.json")
+    def _later_numbers(self) -> range:
+        """The partitions, finished or not, after the last known one. Numbers have no gaps."""
+        start = stop = max(self._known, default=-1) + 1
+        while storage.exists(self._spark, self._partition(stop)):
+            stop += 1
+        return range(start, stop)
 
-    def _mark(self, batch: Batch) -> str:
-        return subfolder(self._location, "applied", f"batch-{quote(str(batch), safe='')}")
+    def _last(self) -> _Note:
+        if not (notes := self._finished()):
+            raise FileNotFoundError(f"no batch has reached {self._data} yet")
+        return notes[max(notes)]
 
-    def _bucket(self, commit: _Commit) -> Column:
-        return F.pmod(F.xxhash64(*self._keys), F.lit(commit.buckets))
+    def _partition(self, number: int) -> str:
+        return subfolder(self._data, f"{NUMBER}={number}")
 
-    def _live_rows(
-        self, commit: _Commit, layers: Sequence[_Layer], keys: DataFrame | None = None
-    ) -> DataFrame:
-        """The rows of some layers that no later one of them replaces."""
-        stored = self._scan(commit, layers)
-        if keys is not None:
-            stored = stored.join(keys, self._keys, "left_semi")
-        rows = stored.where("NOT _is_marker")
-        if len(layers) > 1:
-            key = F.struct(self._keys)
-            markers = stored.where("_is_marker AND _layer > 0").select(key, "_layer")
-            is_replaced = (key == F.col("_key")) & (F.col("_layer") < F.col("_later"))
-            rows = rows.join(markers.toDF("_key", "_later"), is_replaced, "left_anti")
-        return rows.select(StructType.fromJson(commit.schema).names)
-
-    def _scan(self, commit: _Commit, layers: Sequence[_Layer]) -> DataFrame:
-        if commit.schema is None:
-            raise FileNotFoundError(f"no batch has reached {self._location} yet")
-        schema = StructType.fromJson(commit.schema).add("_is_marker", "boolean")
-        scans = [
-            self._spark.read.schema(schema)
-            .parquet(*[subfolder(self._location, "data", folder, bucket) for bucket in buckets])
-            .withColumn("_layer", F.lit(number))
-            for number, (folder, buckets, _) in enumerate(layers)
-        ]
-        return reduce(DataFrame.union, scans)
+    def _bucket_count(self) -> int:
+        return self._last().buckets if self.exists() else self._buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), F.lit(self._bucket_count()))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.plans.upkeep import publishing
 from forecourt.plans.upkeep.incremental import BandStatsTable, ModelStatsTable
 from forecourt.plans.upkeep.listings_table import ListingsTable
-from forecourt.sources import keyed_table, storage
+from forecourt.sources import storage
 from forecourt.sources.keyed_table import KeyedTable
 from forecourt.sources.sinks import write_table
 from forecourt.sources.workspace import scratch_folder, shared_folder, short_lived_scratch, stage
@@ -68,8 +68,7 @@ def test_separate_small_merges_touch_no_stored_file_and_copy_nothing(spark, tmp_
     assert table().read().isEmpty()
 
 
-def test_a_long_run_folds_its_layers_and_keeps_their_deletions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "FOLDED_LAYERS", 2)
+def test_a_long_run_has_a_partition_per_batch_and_keeps_their_deletions(spark, tmp_path):
     expected = {key: ["old"] for key in range(12)}
     everything = frame(spark, [(key, "old") for key in expected], PAIRS)
     KeyedTable(spark, str(tmp_path), ["key"]).append("all", everything)
@@ -84,7 +83,27 @@ def test_a_long_run_folds_its_layers_and_keeps_their_deletions(spark, tmp_path,
             table.replace(batch, frame(spark, [(key, "")], PAIRS), given)
             expected[key] = values
     assert rows(table.read()) == sorted((key, value) for key in expected for value in expected[key])
-    assert len(list(tmp_path.glob("data/*"))) == 4
+    partitions = {folder.name for folder in tmp_path.glob("data/*")}
+    assert partitions == {f"batch_number={number}" for number in range(11)}
+
+
+def test_a_keyed_table_is_only_partitioned_parquet(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    key = frame(spark, [(1, "")], PAIRS)
+    table.append("empty", key.limit(0))
+    assert rows(table.read()) == rows(table.lookup(key)) == []
+    for batch in ("z", "a", "z"):
+        table.replace(batch, key, frame(spark, [(1, batch)], PAIRS))
+    assert rows(table.read()) == [(1, "a")]
+    assert [folder.name for folder in tmp_path.iterdir()] == ["data"]
+    stored = spark.read.parquet(str(tmp_path / "data")).where("NOT _is_marker")
+    assert rows(stored["batch_number", "value"]) == [(1, "z"), (2, "a")]
+
+
+def test_a_table_with_a_commit_log_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "commits").mkdir()
+    with pytest.raises(ValueError, match="rebuild"):
+        KeyedTable(spark, str(tmp_path), ["key"])
 
 
 def test_a_stop_before_the_commit_leaves_a_keyed_table_as_it_was(spark, tmp_path, monkeypatch):
