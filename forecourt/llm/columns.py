@@ -1,6 +1,6 @@
 """Adding computed columns to tables that may hold any other columns."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,17 +20,22 @@ def spare_name(df: DataFrame, name: str = "spare") -> str:
 
 
 def per_text(
-    compute: Callable[[pa.Array], pa.Array],
+    compute: Callable[..., pa.Array],
     text: Column | str,
     result_type: str,
     piece_bytes: int = PIECE_BYTES,
+    beside: Sequence[Column] = (),
 ) -> Column:
-    """One value per whole text, from a function that gets a bounded piece of texts at a time."""
+    """One value per whole text, from a function that gets a bounded piece of texts at a time.
 
-    def compute_in_pieces(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, piece_bytes)])
+    After the texts, it gets the same rows of each column in ``beside``.
+    """
+
+    def compute_in_pieces(*columns: pa.Array) -> pa.Array:
+        pieces = text_slices(columns[0], piece_bytes)
+        return pa.concat_arrays([compute(*[own[rows] for own in columns]) for rows in pieces])
 
-    return F.arrow_udf(compute_in_pieces, result_type)(F.make_valid_utf8(text))
+    return F.arrow_udf(compute_in_pieces, result_type)(F.make_valid_utf8(text), *beside)
 
 
 def with_fields(df: DataFrame, fields: Column) -> DataFrame:

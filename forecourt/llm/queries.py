@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.decontamination import contained_items
+from forecourt.llm.fill_in_middle import Infilling, fill_in_middle, restored_text
+from forecourt.llm.filter_audit import audit_filters, measure_documents
 from forecourt.llm.html_extraction import extract_main_text, fit_content_model, label_by_markup
 from forecourt.llm.impact_search import build_index, to_integers, top_k
 from forecourt.llm.license_scan import scan_licenses
 from forecourt.llm.license_templates import TEMPLATES, Template
 from forecourt.llm.mixing import Level, Mixture, mix, word_count
+from forecourt.llm.secret_scan import SUSPECT_KINDS, scan_secrets
 from forecourt.llm.simhash import near_duplicate_groups
 from forecourt.llm.substring_dedup import remove_repeated_windows
 from forecourt.llm.tables import read_corpus
@@ -49,6 +52,12 @@ OTHER_LANGUAGE_WEIGHT = 2
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
+MIN_WORDS = 50
+MIN_DISTINCT_PERCENT = 65
+MAX_CAPITALS_PERCENT = 5
+
+INFILLING = Infilling(seed=42, unit="words", percent=50, suffix_first_percent=80)
+
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest integer inner products of every twentieth embedding with all others."""
@@ -165,3 +174,54 @@ def written_token_digests(documents: DataFrame, location: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's position, length and checksum in the corpus's token files."""
     return written_token_digests(read_corpus(spark, data_dir, "documents"), scratch_folder(spark))
+
+
+def quality_filters() -> dict[str, Column]:
+    """A document fails if it is short, repetitive, shouting, marked up or a copy."""
+    words = F.col("n_words")
+    return {
+        "A": words < MIN_WORDS,
+        "B": 100 * F.col("n_distinct_words") < MIN_DISTINCT_PERCENT * words,
+        "C": 100 * F.col("n_capitals") > MAX_CAPITALS_PERCENT * F.col("n_code_points"),
+        "D": F.col("n_symbols") > 0,
+        "E": F.col("is_copy"),
+    }
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of the five quality filters removes in each of their 120 orders."""
+    measured = measure_documents(read_corpus(spark, data_dir, "documents"))
+    return audit_filters(measured, quality_filters(), read_corpus(spark, data_dir, "labels"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's suspected secrets by kind and as a digest, and all its secrets' spans."""
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda own: F.concat_ws(":", own.kind, own.start, own.end))
+        return F.array_join(spans, ",")
+
+    def count(kind: str) -> Column:
+        return F.array_size(F.filter("secrets", lambda own: own.kind == kind)).cast("long")
+
+    suspects = F.filter("secrets", lambda own: ~own.confirmed)
+    return scan_secrets(read_corpus(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in SUSPECT_KINDS],
+        F.sha2(listed(suspects), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        (F.array_size("secrets") - F.array_size(suspects)).cast("long").alias("n_confirmed"),
+    )
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's form and cuts for infilling, with digests of its output and its way back."""
+    return fill_in_middle(read_corpus(spark, data_dir, "documents"), INFILLING).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(INFILLING), 256).alias("restored_sha256"),
+    )

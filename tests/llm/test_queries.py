@@ -31,6 +31,9 @@ QUERIES = [
     queries.simhash_groups,
     queries.main_texts,
     queries.token_digests,
+    queries.filter_interactions,
+    queries.secret_findings,
+    queries.infilling_digests,
     corpus_pipeline.run,
 ]
 
