@@ -24,12 +24,15 @@ from forecourt.plans.exports.datasets import (
     write_dataset_reports,
     write_dataset_texts,
 )
+from forecourt.plans.exports.dumps import ingest_dump
 from forecourt.plans.exports.ingest import ingest_exports
+from forecourt.plans.exports.typed_tables import load_folders
 from forecourt.plans.exports.uploads import report_on_all_files
 from forecourt.plans.prices.estimates import write_model_sample, write_vehicle_sketches
 from forecourt.plans.prices.market import query_cars
 from forecourt.plans.quality.duplicates import write_deduplicated
 from forecourt.plans.quality.validation import write_clean_listings, write_quarantine
+from forecourt.plans.quality.versions import reconcile_reports
 from forecourt.plans.reports import REPORTS, Report, write_report
 from forecourt.plans.upkeep.incremental import ModelStatsTable
 from forecourt.plans.upkeep.listings_table import ListingsTable
@@ -40,6 +43,7 @@ from forecourt.sources.csv_lines import CsvLines
 from forecourt.sources.listings import Source, read_listings
 from forecourt.sources.sinks import refuse_overlap, write_table
 from forecourt.sources.tables import CAR_FIELDS
+from forecourt.sources.workspace import short_lived_scratch
 from forecourt.streaming import change_feed, live_reports, upload_feed
 from forecourt.streaming.batches import read_stream, stream_dealer_files
 
@@ -51,7 +55,9 @@ INPUT_OPTIONS = ("input", "uploads", "listings", "dump")
 # Jobs that need nothing but an input and an output location.
 PLAIN_JOBS = {
     "publish": publish_reports,
+    "reconcile": reconcile_reports,
     "ingest": ingest_exports,
+    "ingest-dump": ingest_dump,
     "clean": write_clean_listings,
     "quarantine": write_quarantine,
     "dedupe": write_deduplicated,
@@ -93,18 +99,18 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         if given.get("output"):
             refuse_overlap(spark, filter(None, map(given.get, INPUT_OPTIONS)), args.output)
-        result = args.run(spark, args)
+        with short_lived_scratch():
+            args.run(spark, args).show(PREVIEW_ROWS, truncate=60)
     except (ValueError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
-    result.show(PREVIEW_ROWS, truncate=60)
     return 0
 
 
 def _run_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write one report from Parquet or CSV listings."""
-    source = _source(spark, args)
-    return write_report(spark, _report(args), source, args.output, args.text, args.keep_rejected)
+    options = args.text, args.keep_rejected, args.max_rejected
+    return write_report(spark, _report(args), _source(spark, args), args.output, *options)
 
 
 def _run_datasets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -120,6 +126,11 @@ def _run_dataset_texts(spark: SparkSession, args: argparse.Namespace) -> DataFra
     return write_dataset_texts(spark, dict(args.dataset), args.output, args.multiline)
 
 
+def _run_load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load each of several labelled CSV datasets into a table with inferred column types."""
+    return load_folders(spark, dict(args.dataset), args.output, args.multiline)
+
+
 def _run_all_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write one price band report over CSV exports and dealer files, naming what it leaves out."""
     return report_on_all_files(spark, args.input, args.uploads, args.output)
@@ -204,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     report = add("report", _run_report, "input", "output")
     datasets = add("datasets", _run_datasets, "output")
     dataset_texts = add("dataset-texts", _run_dataset_texts, "output")
+    load = add("load", _run_load, "output")
     check = add("check", _run_check)
     sql = add("sql", _run_sql, "input")
     query = add("query", _run_query, "input")
@@ -222,11 +234,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--profile", choices=PROFILES, metavar="PROFILE", help="%(choices)s")
         command.add_argument("--tolerance", type=float, help="for similar engines; default 0.1")
         command.add_argument("--text", action="store_true", help="also write text lines")
-    for command in (report, sql, datasets, dataset_texts, check):
+    for command in (report, sql, datasets, dataset_texts, load, check):
         command.add_argument(
             "--multiline", action="store_true", help="the CSV has line breaks inside quotes"
         )
-    for command in (datasets, dataset_texts, check):
+    for command in (datasets, dataset_texts, load, check):
         command.add_argument(
             "--dataset", required=True, action="append", type=_labelled, metavar="LABEL=LOCATION"
         )
@@ -238,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", metavar="LOCATION", help="also write the result there")
 
     report.add_argument("--keep-rejected", action="store_true", help="also write dropped rows")
+    report.add_argument("--max-rejected", type=float, metavar="SHARE", help="fail beyond it")
     datasets.add_argument("--by-position", action="store_true", help="ignore the header's names")
     sql.add_argument("statement")
     query.add_argument("name", choices=all_queries(), metavar="QUERY")

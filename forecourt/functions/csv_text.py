@@ -23,6 +23,16 @@ def is_well_formed(line: Column) -> Column:
     return matches(line, f"{FIELD}(?:,{FIELD})*+")
 
 
+def is_whole_record(line: Column) -> Column:
+    """``is_well_formed`` for a line that may still end in its carriage return."""
+    return matches(line, rf"{FIELD}(?:,{FIELD})*+\r?")
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line is well-formed as far as it goes, but its last field's quotes are open."""
+    return matches(line, rf'(?:{FIELD},)*+"(?:[^"]++|"")*+')
+
+
 def is_well_formed_file(content: Column) -> Column:
     """Whether every field of a whole file is quoted correctly."""
     return matches(content, rf"{FIELD_IN_FILE}(?:(?:,|\r?\n){FIELD_IN_FILE})*+")

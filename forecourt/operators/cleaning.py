@@ -28,12 +28,21 @@ def clean(raw: DataFrame, columns: Sequence[str], profile: CleaningProfile = VAL
 
 
 def rejects(raw: DataFrame, profile: CleaningProfile = VALID) -> DataFrame:
-    """The rows that ``clean`` drops and broken CSV lines, unchanged, with a ``reject_reason``."""
+    """The rows that ``clean`` drops, unchanged, with a ``reject_reason``."""
+    return failing(judge(raw, profile))
+
+
+def judge(raw: DataFrame, profile: CleaningProfile) -> DataFrame:
+    """``parse`` the rows and add their ``reject_reason``. A CSV line's own problem comes first."""
     reason = reject_reason(profile)
     if LINE_PROBLEM in raw.columns:
         reason = F.coalesce(LINE_PROBLEM, reason)
-    failing = parse(raw, profile).where(reason.isNotNull())
-    return failing.withColumn("reject_reason", reason).drop("_parsed", LINE_PROBLEM)
+    return parse(raw, profile).withColumn("reject_reason", reason)
+
+
+def failing(judged: DataFrame) -> DataFrame:
+    """The judged rows that have a reason, without their parsed values."""
+    return judged.where(F.col("reject_reason").isNotNull()).drop("_parsed")
 
 
 def needed_columns(profile: CleaningProfile, columns: Sequence[str]) -> list[str]:

@@ -16,7 +16,7 @@ from forecourt.plans.reports import (
 from forecourt.sources.listings import Source, read_listings
 from forecourt.sources.sinks import spares_input, write_table
 from forecourt.sources.tables import read_table
-from forecourt.sources.workspace import scratch_folder
+from forecourt.sources.workspace import scratch_folder, short_lived_scratch
 
 
 def price_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,7 @@ def price_band_alpha_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @spares_input()
+@short_lived_scratch()
 def write_numbered_band_stats(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Export the bands in one numbered order, which is also the order of the files.
 

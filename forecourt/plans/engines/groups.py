@@ -15,10 +15,11 @@ from forecourt.plans.reports import report_on_listings
 from forecourt.sources.listings import Source, read_listings
 from forecourt.sources.sinks import spares_input, write_table
 from forecourt.sources.tables import read_table
-from forecourt.sources.workspace import checkpoint, scratch_folder
+from forecourt.sources.workspace import checkpoint, scratch_folder, short_lived_scratch
 
 
 @spares_input()
+@short_lived_scratch()
 def write_model_profiles(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Store each model's rounded means over its listings with a positive engine and price."""
     raw = read_listings(spark, source, PROFILE_COLUMNS)

@@ -4,15 +4,10 @@ All datasets go through the same Spark jobs, with the label as one more grouping
 cannot be used is named and yields no rows; it never stops the others.
 """
 
-import logging
-import re
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
-import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,20 +15,20 @@ from forecourt.operators import cleaning
 from forecourt.operators.cleaning_profiles import VALID, CleaningProfile
 from forecourt.plans import reports
 from forecourt.session import together
-from forecourt.sources import storage
-from forecourt.sources.csv_lines import FILE, CsvLines, line_problem, restore_folders
+from forecourt.sources.csv_lines import CsvLines, line_problem, restore_folders
+from forecourt.sources.labelled import Datasets, judged_lines
 from forecourt.sources.listings import require_columns
+from forecourt.sources.replacement import Replacement
 from forecourt.sources.sinks import (
     read_sorted_lines,
+    reopen,
     spares_input,
     write_sorted_lines,
     write_table,
 )
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import CAR_FIELDS, REPORT_FIELDS, read_table
-from forecourt.sources.workspace import checkpoint, scratch_folder, stage
-
-log = logging.getLogger(__name__)
+from forecourt.sources.workspace import checkpoint, scratch_folder, short_lived_scratch, stage
 
 # Where the usual 66-column export has these fields, counted from 0.
 EXPORT_POSITIONS = {"make_name": 42, "model_name": 45, "price": 48, "year": 65}
@@ -43,20 +38,12 @@ FULL_DATASET = "100%"
 
 TEXT_REPORTS = ("model_stats_null_tokens", "price_band_alpha_words", "similar_components")
 
-SPARK_ERRORS = (PySparkException, Py4JJavaError)
-READ_FAILURE = re.compile(r"\[FAILED_READ_FILE.*|.*(AccessDenied|AccessControl)Exception.*")
-
-
-@dataclass(frozen=True)
-class _Inputs:
-    """Each ``dataset`` with its ``folder`` and any ``read_error``, their files, and their lines."""
-
-    labels: DataFrame
-    headers: DataFrame
-    lines: DataFrame
+# Spark reads the folder of an empty label back as null.
+EMPTY_LABEL = {"dataset": ""}
 
 
 @spares_input("datasets")
+@short_lived_scratch()
 def write_dataset_reports(
     spark: SparkSession,
     report: reports.Report,
@@ -70,7 +57,7 @@ def write_dataset_reports(
 
     Under ``output``, ``report``, any intermediate table and, if asked, the sorted ``text`` get one
     folder per dataset. ``status`` says which datasets were usable, and ``rejected`` has the lines
-    that could not be parsed or failed a rule, with the reason. Each is replaced as a whole.
+    that could not be parsed or failed a rule, with number and reason. All are replaced together.
     ``positions`` picks fields by position instead of by header name, and ``multiline`` accepts line
     breaks inside quotes.
     """
@@ -80,8 +67,10 @@ def write_dataset_reports(
     def screen(csv: CsvLines) -> DataFrame:
         return _screen(csv.parse(report.raw_columns, positions), report.profile, report.columns)
 
-    inputs = _read_folders(spark, datasets, screen, multiline)
-    return _write(report, inputs, output, () if positions else report.raw_columns, as_text)
+    inputs = Datasets.from_folders(spark, datasets, screen, multiline)
+    with Replacement(spark) as new:
+        rows = _write(report, inputs, new, output, () if positions else report.raw_columns, as_text)
+    return reopen(rows, subfolder(output, "report")).fillna(EMPTY_LABEL)
 
 
 @spares_input("datasets")
@@ -93,30 +82,32 @@ def write_dataset_texts(
     Records with more fields than their header are set aside. Returns every written ``line`` with
     its ``dataset``, ``report`` and ``line_no``, as read back from the text files.
     """
-    inputs = _read_folders(
-        spark, datasets, lambda csv: csv.parse(REPORT_FIELDS).drop("fields"), multiline
-    )
 
-    def write(name: str) -> DataFrame:
+    def parse(csv: CsvLines) -> DataFrame:
+        return csv.parse(REPORT_FIELDS).drop("fields")
+
+    def write(name: str) -> None:
         report = reports.REPORTS[name]
         lines = _screen(inputs.lines, replace(report.profile, arity="at_most"), report.columns)
         own = replace(inputs, lines=stage(lines))
-        _write(report, own, subfolder(output, name), report.raw_columns, as_text=True)
+        _write(report, own, new, subfolder(output, name), report.raw_columns, as_text=True)
+
+    def read(name: str) -> DataFrame:
         written = read_sorted_lines(spark, subfolder(output, name, "text"), "dataset")
         return written.select("dataset", F.lit(name).alias("report"), "line_no", "line")
 
-    texts = together(spark, *[partial(write, name) for name in TEXT_REPORTS])
-    return reduce(DataFrame.union, texts)
+    with short_lived_scratch(), Replacement(spark) as new:
+        inputs = Datasets.from_folders(spark, datasets, parse, multiline)
+        together(spark, *[partial(write, name) for name in TEXT_REPORTS])
+    return reduce(DataFrame.union, together(spark, *[partial(read, name) for name in TEXT_REPORTS]))
 
 
 def check_datasets(labels: DataFrame, csv: CsvLines) -> DataFrame:
     """For each ``dataset`` and ``folder`` in ``labels``, whether a report could be run on it.
 
-    The status is ``missing`` without files, ``empty`` without records, and ``ok`` with a valid
-    record. Otherwise it is ``missing_columns`` if a header lacks one, or else ``no_valid_rows``.
+    ``Datasets.status`` explains the result.
     """
-    labels = labels.withColumn("read_error", F.lit(None).cast("string"))
-    return _status(_Inputs(labels, csv.headers, _validate(csv)), CAR_FIELDS).drop("read_error")
+    return Datasets.from_archive(labels, csv, _validate).status(CAR_FIELDS).drop("read_error")
 
 
 def check_folders(
@@ -126,7 +117,7 @@ def check_folders(
 
     One with a file that cannot be read is ``unreadable``, and its ``read_error`` names the file.
     """
-    return _status(_read_folders(spark, datasets, _validate, multiline), CAR_FIELDS)
+    return Datasets.from_folders(spark, datasets, _validate, multiline).status(CAR_FIELDS)
 
 
 def model_stats_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,6 +191,7 @@ def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @spares_input("data_dir", "root")
+@short_lived_scratch()
 def restore_datasets(spark: SparkSession, data_dir: str, root: str) -> dict[str, str]:
     """Unpack a data folder's archived exports into CSV files, and say where each dataset lies."""
     folder_of = dict(read_table(spark, data_dir, "datasets").collect())
@@ -214,81 +206,38 @@ def _report_on_archive(
     report: reports.Report,
     positions: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    datasets = restore_datasets(spark, data_dir, scratch_folder(spark))
-    return write_dataset_reports(spark, report, datasets, scratch_folder(spark), positions)
-
-
-def _read_folders(
-    spark: SparkSession,
-    datasets: Mapping[str, str],
-    prepare: Callable[[CsvLines], DataFrame],
-    multiline: bool,
-) -> _Inputs:
-    """Store the prepared lines of all folders that exist and can be read.
-
-    They are read together. Only if that fails is each tried alone, to find those at fault.
-    """
-
-    def read(locations: Collection[str]) -> tuple[DataFrame, DataFrame]:
-        csv = CsvLines.from_folders(spark, locations, multiline)
-        return csv.headers, stage(prepare(csv))
-
-    present = {location for location in datasets.values() if storage.exists(spark, location)}
-    errors = {}
-    try:
-        headers, lines = read(present)
-    except SPARK_ERRORS:
-        errors = {folder: error for folder in present if (error := _read_error(spark, folder))}
-        if not errors:
-            raise
-        headers, lines = read(present - errors.keys())
-    columns = {
-        "dataset": list(datasets),
-        "folder": list(datasets.values()),
-        "read_error": [errors.get(location) for location in datasets.values()],
-    }
-    labels = pa.table(columns, schema=pa.schema(dict.fromkeys(columns, pa.string())))
-    return _Inputs(spark.createDataFrame(labels), headers, lines)
-
-
-def _read_error(spark: SparkSession, location: str) -> str | None:
-    """What stops a scan of a folder's files, if anything does. Other failures are raised."""
-    try:
-        spark.read.text(location, recursiveFileLookup=True).count()
-    except SPARK_ERRORS as error:
-        if not (found := READ_FAILURE.search(str(error))):
-            raise
-        return found[0]
-    return None
+    output = scratch_folder(spark)
+    with short_lived_scratch():
+        datasets = restore_datasets(spark, data_dir, scratch_folder(spark))
+        return write_dataset_reports(spark, report, datasets, output, positions)
 
 
 def _write(
-    report: reports.Report, inputs: _Inputs, output: str, required: Sequence[str], as_text: bool
+    report: reports.Report,
+    inputs: Datasets,
+    new: Replacement,
+    output: str,
+    required: Sequence[str],
+    as_text: bool,
 ) -> DataFrame:
+    """Draft one report's tables, and return its rows."""
+
+    def draft(name: str) -> str:
+        return new.draft(subfolder(output, name))
+
     def store(rows: DataFrame, name: str) -> DataFrame:
-        # Spark reads the folder of an empty label back as null.
-        return write_table(rows, subfolder(output, name), ["dataset"]).fillna({"dataset": ""})
+        return write_table(rows, draft(name), ["dataset"]).fillna(EMPTY_LABEL)
 
     def write_rows() -> DataFrame:
         kept = inputs.lines.where(F.col("reject_reason").isNull())
         listings = kept.join(inputs.labels, "folder").select("dataset", *report.columns)
         rows = store(report.build(listings, ["dataset"], store), "report")
         if as_text:
-            folder = subfolder(output, "text")
-            write_sorted_lines(rows, folder, report.line(), "dataset", report.order)
+            write_sorted_lines(rows, draft("text"), report.line(), "dataset", report.order)
         return rows
 
-    def write_status() -> None:
-        for row in write_table(_status(inputs, required), subfolder(output, "status")).collect():
-            if row.status != "ok":
-                lacks = f" (lacks {', '.join(row.missing_columns)})" if row.missing_columns else ""
-                detail = f" ({row.read_error})" if row.read_error else lacks
-                log.warning("Skipping dataset %s: %s%s", row.dataset, row.status, detail)
-
-    def write_rejected() -> None:
-        rejected = inputs.lines.where(F.col("reject_reason").isNotNull())
-        write_table(rejected.select(*FILE, "line", "reject_reason"), subfolder(output, "rejected"))
-
+    write_status = partial(inputs.write_status, draft("status"), required)
+    write_rejected = partial(inputs.write_rejected, draft("rejected"))
     return together(inputs.lines.sparkSession, write_rows, write_status, write_rejected)[0]
 
 
@@ -297,44 +246,7 @@ def _validate(csv: CsvLines) -> DataFrame:
 
 
 def _screen(parsed: DataFrame, profile: CleaningProfile, columns: Sequence[str] = ()) -> DataFrame:
-    """Each line that is not skipped, typed. A bad one has a ``reject_reason`` and its text."""
-    needed = cleaning.needed_columns(profile, columns)
+    """Each line, typed. A bad one has a ``reject_reason`` and its text."""
+    needed = tuple(cleaning.needed_columns(profile, columns))
     reason = F.coalesce(line_problem(profile.arity, needed), cleaning.reject_reason(profile))
-    screened = cleaning.parse(parsed.where(F.col("line_kind") != "skipped"), profile)
-    return screened.withColumn("reject_reason", reason).select(
-        *FILE,
-        (F.col("line_kind") == "record").alias("is_record"),
-        "reject_reason",
-        F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("line"),
-        *cleaning.values(columns, profile),
-    )
-
-
-def _status(inputs: _Inputs, required: Sequence[str]) -> DataFrame:
-    lacking = [
-        F.when(~F.bool_and(F.array_contains("header", name)), name) for name in sorted(required)
-    ]
-    files = inputs.headers.groupBy("folder").agg(
-        F.count("*").alias("file_count"),
-        F.array_compact(F.array(*lacking).cast("array<string>")).alias("missing_columns"),
-    )
-    records = inputs.lines.groupBy("folder").agg(
-        F.count_if("is_record").alias("record_count"),
-        F.count_if(F.col("reject_reason").isNull()).alias("valid_count"),
-    )
-    counts = ["file_count", "record_count", "valid_count"]
-    status = (
-        F.when(F.col("read_error").isNotNull(), "unreadable")
-        .when(F.col("file_count") == 0, "missing")
-        .when(F.col("record_count") == 0, "empty")
-        .when(F.col("valid_count") > 0, "ok")
-        .when(F.size("missing_columns") > 0, "missing_columns")
-        .otherwise("no_valid_rows")
-    )
-    missing_columns = F.coalesce("missing_columns", F.array()).alias("missing_columns")
-    return (
-        inputs.labels.join(files, "folder", "left")
-        .join(records, "folder", "left")
-        .fillna(0, counts)
-        .select("dataset", status.alias("status"), *counts, missing_columns, "read_error")
-    )
+    return judged_lines(cleaning.parse(parsed, profile), reason, *cleaning.values(columns, profile))

@@ -10,17 +10,21 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.means import exact_sum
 from forecourt.operators.cleaning import parse, reject_reason, values
-from forecourt.operators.cleaning_profiles import VALID
-from forecourt.sources.csv_lines import FILE, CsvLines, shape_problem
+from forecourt.operators.cleaning_profiles import BANDS_NULL_TOKENS, VALID
+from forecourt.operators.screening import read_counts
+from forecourt.plans.quality.validation import write_quarantine
+from forecourt.sources.csv_lines import CsvLines, shape_problem
 from forecourt.sources.listings import is_parquet
 from forecourt.sources.sinks import spares_input
-from forecourt.sources.tables import LISTING_FIELDS, SCHEMAS, table_location
-from forecourt.sources.workspace import scratch_folder
+from forecourt.sources.tables import LISTING_FIELDS, SCHEMAS, read_table, table_location
+from forecourt.sources.text_files import FILE, whereabouts, with_line_numbers
+from forecourt.sources.workspace import scratch_folder, short_lived_scratch, stage
 
 OUTCOMES = ("skipped", "malformed", "rejected", "loaded")
 
 
 @spares_input()
+@short_lived_scratch()
 def ingest_exports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Load a table of export lines, or a folder of CSV files, and return the ledger's accounts.
 
@@ -33,6 +37,7 @@ def ingest_exports(spark: SparkSession, source: str, output: str) -> DataFrame:
     else:
         # A file's URI identifies it, through whichever folder it was reached.
         entries = _ledger_entries(CsvLines.from_folders(spark, [source]), identity=["file_id"])
+        entries = with_line_numbers(stage(entries))
     (
         entries.hint("rebalance", "source")
         .sortWithinPartitions("source", "outcome")
@@ -70,6 +75,15 @@ def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_exports(spark, table_location(data_dir, "export_lines"), scratch_folder(spark))
 
 
+def export_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many export lines the alphabetic price band report keeps, and each reason sets aside."""
+    exports = CsvLines.from_table(read_table(spark, data_dir, "export_lines"))
+    write_quarantine(spark, exports, quarantine := scratch_folder(spark), BANDS_NULL_TOKENS)
+    counts = read_counts(spark, quarantine)
+    rows = [(outcome, count, count / sum(counts.values())) for outcome, count in counts.items()]
+    return spark.createDataFrame(rows, "outcome string, line_count bigint, share double")
+
+
 def _ledger_entries(csv: CsvLines, identity: list[str]) -> DataFrame:
     lines = parse(csv.parse(LISTING_FIELDS), VALID)
     is_skipped = F.col("line_kind") == "skipped"
@@ -85,8 +99,7 @@ def _ledger_entries(csv: CsvLines, identity: list[str]) -> DataFrame:
     return lines.withColumn("reason", reason).select(
         # A digest makes a safe folder name from any file's name.
         F.md5(F.to_json(F.struct(*identity))).alias("source"),
-        *FILE,
-        "line_no",
+        *whereabouts(lines),
         outcome.alias("outcome"),
         "reason",
         F.when(is_refused, F.col("line")).alias("line"),

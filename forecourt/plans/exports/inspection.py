@@ -11,8 +11,9 @@ from forecourt.functions.text import SPACE, matches, trimmed
 from forecourt.operators.cleaning import parse, reject_reason
 from forecourt.operators.cleaning_profiles import PROFILES, CleaningProfile
 from forecourt.operators.model_groups import PROFILE_COLUMNS
-from forecourt.sources.csv_lines import FILE, CsvLines, has_arity, shape_problem
+from forecourt.sources.csv_lines import CsvLines, has_arity, shape_problem
 from forecourt.sources.tables import read_table
+from forecourt.sources.text_files import FILE
 
 # One bit for each type that a value can have, from the narrowest up.
 TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "boolean": 8}
@@ -37,21 +38,27 @@ def malformed_lines(csv: CsvLines) -> DataFrame:
 def infer_column_types(csv: CsvLines) -> DataFrame:
     """The narrowest type that fits all values of each named column of each folder.
 
-    Only records with as many fields as their header count. Values are reduced per file and
-    position, and meet the column names afterwards.
+    Only records with as many fields as their header count.
+    """
+    return column_types(csv.records((), arity="exact"), csv.headers).drop("position")
+
+
+def column_types(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per ``folder`` and ``column_name``: its type in some records, and its lowest ``position``.
+
+    Values are reduced per file and position, and meet the column names afterwards.
     """
     # Grouping by the very keys that joined lines to headers would keep a huge file in one task.
     file = F.struct(*FILE).alias("file")
     per_file = (
-        csv.records((), arity="exact")
-        .select(file, F.posexplode("fields").alias("position", "field"))
+        records.select(file, F.posexplode("fields").alias("position", "field"))
         .withColumn("value", unquoted(F.col("field")))
         .groupBy("file", "position")
         .agg(F.count("value").alias("values"), F.bit_and(_type_bits(F.col("value"))).alias("bits"))
     )
     name = F.col("column_name")
     is_first_of_name = F.array_position("header", name) == F.col("position") + 1
-    names = csv.headers.select("*", file, F.posexplode("header").alias("position", "column_name"))
+    names = headers.select("*", file, F.posexplode("header").alias("position", "column_name"))
     fitting = [
         F.when(F.bit_and("bits").bitwiseAND(bit) != 0, kind) for kind, bit in TYPE_BITS.items()
     ]
@@ -62,6 +69,7 @@ def infer_column_types(csv: CsvLines) -> DataFrame:
         .agg(
             F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
             F.coalesce(F.sum("values"), F.lit(0)).alias("value_count"),
+            F.min("position").alias("position"),
         )
     )
 

@@ -205,3 +205,36 @@ REPORT_SKIPPED_LINES = f"""
                 WHEN len(fields) > len(header) THEN 'surplus_fields'
                 ELSE {REJECT_REASON} END AS reject_reason
     FROM every_line WHERE reject_reason IS NOT NULL"""
+
+EXPORT_OUTCOMES = f"""
+    SELECT outcome, count(*) AS line_count, count(*) / sum(count(*)) OVER () AS share
+    FROM (SELECT coalesce(CASE WHEN fields IS NULL THEN 'ill_formed'
+                               WHEN len(fields) > len(header) THEN 'surplus_fields'
+                               ELSE {REJECT_REASON} END, 'kept') AS outcome
+          FROM {LINES} WHERE NOT is_skipped)
+    GROUP BY outcome"""
+
+_VALUES = {
+    "int": "if(whole, try_cast(v AS INTEGER), NULL)",
+    "bigint": "if(whole, try_cast(v AS BIGINT), NULL)",
+    "double": number("v"),
+    "boolean": "CASE lower(v) WHEN 'true' THEN true WHEN 'false' THEN false END",
+    "string": "cell",
+}
+_LISTS = ", ".join(
+    f"coalesce(list({value} ORDER BY column_name) FILTER (inferred_type = '{kind}'), [])"
+    f" AS {kind}_values"
+    for kind, value in _VALUES.items()
+)
+_IS_UNFIT = " OR ".join(f"inferred_type = '{kind}' AND {v} IS NULL" for kind, v in _VALUES.items())
+CSV_SCAN_INFERRED = f"""
+    WITH cells AS (
+        SELECT folder, file_id, line_no, copy, column_name, inferred_type,
+               nullif(fields[list_position(header, column_name)], '') AS cell,
+               {trim("cell")} AS v, regexp_full_match(v, '{INTEGER}') AS whole
+        FROM (SELECT *, row_number() OVER () AS copy FROM {RECORDS})
+        LEFT JOIN ({CSV_SCHEMA_INFERENCE}) USING (folder))
+    SELECT dataset, file_id, line_no, {_LISTS},
+           coalesce(list(column_name ORDER BY column_name)
+                    FILTER (cell IS NOT NULL AND ({_IS_UNFIT})), []) AS unfit_columns
+    FROM cells JOIN datasets USING (folder) GROUP BY dataset, file_id, line_no, copy"""

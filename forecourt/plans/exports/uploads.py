@@ -12,7 +12,7 @@ from forecourt.sources.listings import ORIGIN
 from forecourt.sources.sinks import spares_input, write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import REPORT_FIELDS, read_table, spread
-from forecourt.sources.workspace import scratch_folder, stage
+from forecourt.sources.workspace import scratch_folder, short_lived_scratch, stage
 
 # The folder under which uploads are read beside the exports. No real folder has a NUL in its name.
 UPLOADS_FOLDER = "\0uploads"
@@ -48,6 +48,7 @@ def csv_scan_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_dealer_files(spark, uploads, scratch_folder(spark))
 
 
+@short_lived_scratch()
 def report_on_all_files(
     spark: SparkSession, exports: str | DataFrame, uploads: str | DataFrame, output: str
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from forecourt.operators.sampling import sample_per_group, with_lot
 from forecourt.sources.listings import Source, read_listings
 from forecourt.sources.sinks import spares_input, write_table
 from forecourt.sources.tables import CAR_FIELDS, MODEL, read_table
-from forecourt.sources.workspace import scratch_folder
+from forecourt.sources.workspace import scratch_folder, short_lived_scratch
 
 PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
@@ -35,6 +35,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @spares_input()
+@short_lived_scratch()
 def write_vehicle_sketches(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Store a mergeable ``sketch`` of the vehicle numbers of each make and listing month."""
     raw = read_listings(spark, source, [*CAR_FIELDS, "listed_date", "vin"])
@@ -74,6 +75,7 @@ def approx_distinct_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @spares_input()
+@short_lived_scratch()
 def write_model_sample(
     spark: SparkSession, source: Source, output: str, size: int = SAMPLE_SIZE, seed: int = 0
 ) -> DataFrame:

@@ -11,10 +11,11 @@ from forecourt.operators.ranking import top_row
 from forecourt.sources.listings import Source, read_listings
 from forecourt.sources.sinks import spares_input, write_table
 from forecourt.sources.tables import MODEL, read_table
-from forecourt.sources.workspace import scratch_folder
+from forecourt.sources.workspace import scratch_folder, short_lived_scratch
 
 
 @spares_input()
+@short_lived_scratch()
 def write_deduplicated(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Store one raw row per listing id: the one longest on the market, then the cheapest.
 

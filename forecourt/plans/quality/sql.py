@@ -1,5 +1,8 @@
 """The cleaning and audit queries as DuckDB statements."""
 
+from forecourt.plans.bands import sql as bands
+from forecourt.plans.engines import sql as engines
+from forecourt.plans.prices import sql as prices
 from forecourt.plans.sql import (
     INTEGER,
     LENIENT_CITY,
@@ -113,3 +116,53 @@ SAME_VEHICLE_GROUPS = """
         SELECT listing_id, dst FROM reach JOIN links ON src = other WHERE dst IS NOT NULL)
     SELECT listing_id, min(other) AS vehicle_id, count(*) AS group_size
     FROM reach GROUP BY listing_id"""
+
+
+def _reconciled(name: str, left: str, right: str, keys: str, exact: str, doubles: str) -> str:
+    tests = {own: f"a.{own} IS DISTINCT FROM b.{own}" for own in exact.split()}
+    tests |= {own: f"abs(a.{own} - b.{own}) > 0.015" for own in doubles.split()}
+    if "top_words" in tests:
+        tests["top_words"] = "list_sort(a.top_words) <> list_sort(b.top_words)"
+    differing = ", ".join(
+        f"if(on_left AND on_right AND {test}, '{own}', NULL)" for own, test in tests.items()
+    )
+    return f"""
+        SELECT '{name}' AS report, row_key,
+               CASE WHEN on_right IS NULL THEN 'left_only' WHEN on_left IS NULL THEN 'right_only'
+                    WHEN len(differing_columns) > 0 THEN 'different' ELSE 'equal' END AS status,
+               differing_columns
+        FROM (SELECT [{", ".join(f"{key}::VARCHAR" for key in keys.split())}] AS row_key,
+                     on_left, on_right, list_sort(list_distinct([{differing}])) AS differing_columns
+              FROM (SELECT *, true AS on_left FROM ({left})) a
+              FULL JOIN (SELECT *, true AS on_right FROM ({right})) b
+              USING ({", ".join(keys.split())}))"""
+
+
+REPORT_RECONCILIATION = " UNION ALL ".join(
+    [
+        _reconciled(
+            "model_stats",
+            prices.MODEL_STATS,
+            prices.MODEL_STATS_NULL_TOKENS,
+            keys="make_name model_name",
+            exact="listing_count years",
+            doubles="min_price max_price avg_price",
+        ),
+        _reconciled(
+            "price_band_report",
+            bands.PRICE_BAND_REPORT,
+            bands.PRICE_BAND_ALPHA_WORDS,
+            keys="city year price_band",
+            exact="listing_count top_words",
+            doubles="avg_days",
+        ),
+        _reconciled(
+            "similar_neighbours_by_listing",
+            engines.SIMILAR_NEIGHBOURS_BY_LISTING,
+            engines.SIMILAR_NEIGHBOURS_BY_MODEL,
+            keys="group_model",
+            exact="members top_power_model",
+            doubles="avg_price",
+        ),
+    ]
+)

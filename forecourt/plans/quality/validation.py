@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators.cleaning import clean, rejects
+from forecourt.operators.cleaning import clean
 from forecourt.operators.cleaning_profiles import BANDS_NULL_TOKENS, VALID, CleaningProfile
-from forecourt.sources.listings import Source, read_listings, read_with_broken, require_columns
-from forecourt.sources.sinks import spares_input, write_table
+from forecourt.operators.screening import screen
+from forecourt.sources.listings import Source, read_listings, require_columns
+from forecourt.sources.replacement import Replacement
+from forecourt.sources.sinks import reopen, spares_input, write_table
 from forecourt.sources.tables import CAR_FIELDS, MODEL, read_table
-from forecourt.sources.workspace import scratch_folder
+from forecourt.sources.workspace import scratch_folder, short_lived_scratch
 
 OPTIONAL_INTEGERS = ("daysonmarket", "dealer_zip", "owner_count", "maximum_seating")
 CLEAN_COLUMNS = ("listing_id", *CAR_FIELDS, "city", *OPTIONAL_INTEGERS, "description")
@@ -17,6 +19,7 @@ UNKNOWN = -1
 
 
 @spares_input()
+@short_lived_scratch()
 def write_clean_listings(
     spark: SparkSession, source: Source, output: str, profile: CleaningProfile = VALID
 ) -> DataFrame:
@@ -28,12 +31,18 @@ def write_clean_listings(
 
 
 @spares_input()
+@short_lived_scratch()
 def write_quarantine(
     spark: SparkSession, source: Source, output: str, profile: CleaningProfile = VALID
 ) -> DataFrame:
-    """Store the listings and CSV lines that a profile drops, with the first rule each failed."""
-    raw = read_with_broken(spark, source, profile.checked_columns, profile.arity)
-    return write_table(rejects(raw, profile), output)
+    """Store the listings and CSV lines that a profile drops, with the first rule each failed.
+
+    ``screening.read_counts`` then tells how many rows were kept, and how many had each reason.
+    """
+    screened = screen(spark, source, profile)
+    with Replacement(spark) as new:
+        screened.write_rejected(new.draft(output))
+    return reopen(screened.rejected, output)
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,16 +14,18 @@ from forecourt.functions import layouts
 from forecourt.functions.words import Tokenizer, alpha_words, ascii_words, content_words
 from forecourt.operators import band_words, model_groups
 from forecourt.operators import cleaning_profiles as profiles
-from forecourt.operators.cleaning import clean, needed_columns, rejects
+from forecourt.operators.cleaning import clean, needed_columns
 from forecourt.operators.cleaning_profiles import CleaningProfile
 from forecourt.operators.price_stats import STATS_COLUMNS, price_stats
+from forecourt.operators.screening import KEPT, screen
 from forecourt.operators.tolerance import TOLERANCE, Nearness, either_pairs
 from forecourt.session import together
-from forecourt.sources.listings import Source, read_with_broken, without_broken
-from forecourt.sources.sinks import spares_input, write_lines, write_sorted, write_table
+from forecourt.sources.listings import Source, read_listings
+from forecourt.sources.replacement import Replacement
+from forecourt.sources.sinks import reopen, spares_input, write_lines, write_sorted, write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import MODEL, table_location
-from forecourt.sources.workspace import checkpoint, scratch_folder
+from forecourt.sources.workspace import checkpoint, scratch_folder, short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +33,16 @@ log = logging.getLogger(__name__)
 Store = Callable[[DataFrame, str], DataFrame]
 
 
+class TooManyRejectedError(ValueError):
+    """A larger share of the input was rejected than the job allows."""
+
+
 class Report(ABC):
     """A report over listings: how it cleans them, and what it computes from those it keeps."""
 
     profile: CleaningProfile
     columns: ClassVar[Sequence[str]]
+    keys: ClassVar[Sequence[str]]
     order: ClassVar[Sequence[str]]
     nothing_found: ClassVar[str] = "the report is empty"
 
@@ -65,7 +72,7 @@ class ModelStats(Report):
     profile: CleaningProfile = profiles.VALID
 
     columns = STATS_COLUMNS
-    order = MODEL
+    keys = order = MODEL
 
     def build(self, listings: DataFrame, scope: Sequence[str], store: Store) -> DataFrame:
         return price_stats(listings, [*scope, *MODEL])
@@ -91,7 +98,7 @@ class PriceBands(Report):
     keep_wordless: bool = False
 
     columns = band_words.BAND_COLUMNS
-    order = band_words.BAND
+    keys = order = band_words.BAND
     nothing_found = "no description has a word"
 
     def build(self, listings: DataFrame, scope: Sequence[str], store: Store) -> DataFrame:
@@ -119,6 +126,7 @@ class SimilarEngines(Report):
     tolerance: float = TOLERANCE
 
     columns = model_groups.PROFILE_COLUMNS
+    keys = ("group_model",)
     order = ("group_model", "members")
     nothing_found = "no two models have similar engines"
 
@@ -198,6 +206,7 @@ REPORTS: dict[str, Report] = {
 
 
 @spares_input()
+@short_lived_scratch()
 def write_report(
     spark: SparkSession,
     report: Report,
@@ -205,34 +214,49 @@ def write_report(
     output: str,
     as_text: bool = False,
     keep_rejected: bool = False,
+    max_rejected: float | None = None,
 ) -> DataFrame:
-    """Write a report under ``output``, replacing an earlier one, and return it as stored.
+    """Write a report under ``output`` and return it as stored.
 
     ``report`` gets the sorted rows, ``text`` the same as lines if asked, and ``rejected`` the
     dropped listings and CSV lines with the first rule that each failed, if asked. Intermediate
-    tables lie beside them. Missing input columns raise an error first; an empty report logs a
-    warning with the cause.
+    tables lie beside them. They replace an earlier run's together, once all are complete.
+
+    Missing input columns raise an error first; an empty report logs a warning with the cause.
+    ``max_rejected`` also keeps the rejected rows, and fails the run if they are more than that
+    share of the input, so that a broken dump does not replace a good report.
     """
-    raw = read_with_broken(spark, source, report.raw_columns, report.profile.arity)
 
-    def store(rows: DataFrame, name: str) -> DataFrame:
-        return write_table(rows, subfolder(output, name))
+    def draft(name: str) -> str:
+        return new.draft(subfolder(output, name))
 
-    def write_rows() -> DataFrame:
-        listings = clean(without_broken(raw), report.columns, report.profile)
-        rows = report.build(listings, (), store)
-        rows = write_sorted(rows, subfolder(output, "report"), report.order)
+    def write_rows(listings: DataFrame) -> DataFrame:
+        rows = report.build(listings, (), lambda table, name: write_table(table, draft(name)))
+        rows = write_sorted(rows, draft("report"), report.order)
         if as_text:
-            write_lines(rows, subfolder(output, "text"), report.line(), report.order)
+            write_lines(rows, draft("text"), report.line(), report.order)
         if rows.isEmpty():
             cause = "no row survives validation" if listings.isEmpty() else report.nothing_found
             log.warning("Nothing to report in %s: %s", output, cause)
         return rows
 
     def write_rejected() -> None:
-        store(rejects(raw, report.profile), "rejected")
-
-    return together(spark, write_rows, write_rejected)[0] if keep_rejected else write_rows()
+        counts = screened.write_rejected(draft("rejected"))
+        log.info("Rows for %s: %s", output, counts)
+        total = sum(counts.values())
+        if max_rejected is not None and total - counts.get(KEPT, 0) > max_rejected * total:
+            raise TooManyRejectedError(f"over {max_rejected:.1%} are rejected: {counts}")
+
+    with Replacement(spark) as new:
+        if not keep_rejected and max_rejected is None:
+            raw = read_listings(spark, source, report.raw_columns, report.profile.arity)
+            rows = write_rows(clean(raw, report.columns, report.profile))
+        else:
+            screened = screen(spark, source, report.profile, report.columns)
+            steps = write_rejected, partial(write_rows, screened.kept)
+            # A limit must hold before anything else is written.
+            *_, rows = together(spark, *steps) if max_rejected is None else [run() for run in steps]
+    return reopen(rows, subfolder(output, "report"))
 
 
 def report_on_listings(

@@ -13,7 +13,7 @@ from forecourt.sources.listings import list_files, read_listings
 from forecourt.sources.sinks import spares_input, write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import REPORT_FIELDS, table_location
-from forecourt.sources.workspace import scratch_folder
+from forecourt.sources.workspace import scratch_folder, short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,7 @@ MANIFEST_SCHEMA = "report string, row_count bigint, covered_count bigint"
 
 
 @spares_input()
+@short_lived_scratch()
 def publish_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the three main reports and then their manifest, which is returned.
 

@@ -9,13 +9,14 @@ from forecourt.sources.listings import Source, read_listings
 from forecourt.sources.sinks import spares_input, write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import read_table
-from forecourt.sources.workspace import scratch_folder
+from forecourt.sources.workspace import scratch_folder, short_lived_scratch
 
 # The standard dataset sizes, in percent of the full listings.
 SIZES = (10, 20, 30, 40, 50, 60, 70, 80, 90, 100, 125, 150, 200, 400)
 
 
 @spares_input()
+@short_lived_scratch()
 def write_scaled_datasets(
     spark: SparkSession, source: Source, output: str, percents: Sequence[int], seed: int = 0
 ) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Bulk CSV exports with one record per line, each file read by its own header.
+"""Bulk CSV exports, each file read by its own header.
 
-Lines stand alone, so a file of any size is split over many tasks. The headers are found by opening
-each file for its first line only, so the files are scanned once.
+A file of any size is split over many tasks, and scanned once. The headers are found by opening each
+file for its first line only.
 """
 
 from __future__ import annotations
@@ -22,16 +22,26 @@ from forecourt.functions.csv_text import (
     split_fields,
     split_with_line_ends,
 )
-from forecourt.functions.reuse import once
+from forecourt.functions.reuse import once, reusable
 from forecourt.functions.text import choose
 from forecourt.sources.first_lines import first_lines
-from forecourt.sources.sinks import replacing
+from forecourt.sources.quoted_lines import join_quoted_lines
+from forecourt.sources.sinks import write_files
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import spread
+from forecourt.sources.text_files import (
+    FILE,
+    SCAN_SCHEMA,
+    read_pieces,
+    scan_lines,
+    scanned_files,
+    with_line_numbers,
+)
 from forecourt.sources.workspace import stage
 
-FILE = ["folder", "file_id"]
-SCAN_SCHEMA = "folder string, file_id string, offset bigint, value string"
+SKIPPED = "skipped"
+LINE_PROBLEMS = ("ill_formed", "surplus_fields", "missing_fields")
+
 LINES_PER_FILE = 100_000
 
 
@@ -40,17 +50,20 @@ class CsvLines:
     """The lines of many CSV files.
 
     Attributes:
-        lines: ``folder``, ``file_id``, ``line_no`` and ``line``, header lines included.
+        lines: ``folder``, ``file_id``, ``line_no`` and ``line``, header lines included. Lines
+            straight from a scan have a ``place`` instead of a number; see ``with_line_numbers``.
         headers: one row per file, with its ``header_line`` and the names in it as ``header``.
+        locations: the folders that the lines came from, which a stored copy would not tell.
     """
 
     lines: DataFrame
     headers: DataFrame
+    locations: tuple[str, ...] = ()
 
     @classmethod
     def from_table(cls, lines: DataFrame) -> CsvLines:
         """Lines archived in a table, where a file's lowest ``line_no`` is its header."""
-        return cls(lines, _headers(lines, "line_no"))
+        return cls(spread(lines), _headers(lines))
 
     @classmethod
     def from_folders(
@@ -58,25 +71,36 @@ class CsvLines:
     ) -> CsvLines:
         """All files under some locations.
 
-        ``folder`` is the location as given and ``file_id`` is the file's URI. ``line_no`` is
-        null, because a task that reads the middle of a file does not know how many came before.
-        ``multiline`` accepts line breaks inside quotes and numbers the lines, but each file must
-        then fit into one value.
+        ``folder`` is the location as given and ``file_id`` is the file's URI. ``multiline`` accepts
+        line breaks inside quotes; a record then has the number of its first line.
+        """
+        scans = {location: scan_lines(spark, location) for location in sorted(set(locations))}
+        lines = reduce(DataFrame.union, scans.values() or [spark.createDataFrame([], SCAN_SCHEMA)])
+        headers, unpeeked = peek_headers(spark, scans)
+        csv = cls.from_scan(spread(lines), headers, bool(unpeeked), multiline)
+        return cls(csv.lines, csv.headers, tuple(scans))
+
+    @classmethod
+    def from_scan(
+        cls, lines: DataFrame, headers: DataFrame, lacks_headers: bool, multiline: bool
+    ) -> CsvLines:
+        """The results of ``scan_lines`` and ``peek_headers``.
+
+        If records span lines, or some files could not be peeked into, the lines are stored and
+        the headers taken from there. Either way the files are scanned once.
         """
-        files, scans = {}, []
-        for location in sorted(set(locations)):
-            text = spark.read.text(location, multiline, lineSep="\n", recursiveFileLookup=True)
-            files[location] = [uri.replace("file:///", "file:/", 1) for uri in text.inputFiles()]
-            file_id = F.replace("_metadata.file_path", F.lit("file:///"), F.lit("file:/"))
-            offset = "_metadata.file_block_start"
-            scans.append(text.select(F.lit(location), file_id, offset, "value"))
-        text = reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], SCAN_SCHEMA)
-        text = text.toDF(*FILE, "offset", "content")
-        headers = _file_headers(first_lines(spark, files), text)
-        if multiline:
-            return cls(_numbered_lines(text, split_with_line_ends(F.col("content"))), headers)
-        line = _without_return(F.col("content")).alias("line")
-        return cls(text.select(*FILE, F.lit(None).cast("long").alias("line_no"), line), headers)
+        if not (multiline or lacks_headers):
+            return cls(_without_returns(lines), headers)
+        lines = with_line_numbers(stage(lines))
+        lines = _without_returns(join_quoted_lines(lines) if multiline else lines)
+        files = headers.select(FILE).join(_header_lines(lines), FILE, "left")
+        return cls(lines, _with_names(files.fillna({"header_line": ""})))
+
+    @classmethod
+    def from_pieces(cls, spark: SparkSession, location: str) -> CsvLines:
+        """One file with line breaks inside quotes, whole or cut up as ``read_pieces`` allows."""
+        lines = _without_returns(join_quoted_lines(read_pieces(spark, location)))
+        return cls(lines, _with_names(_header_lines(lines)), (location,))
 
     @classmethod
     def from_uploads(cls, uploads: DataFrame, folder: str) -> CsvLines:
@@ -94,7 +118,8 @@ class CsvLines:
 
     def union(self, other: CsvLines) -> CsvLines:
         """The files of both. No folder may be in both, and their file ids must be of one type."""
-        return CsvLines(self.lines.union(other.lines), self.headers.union(other.headers))
+        lines = self.lines.unionByName(other.lines, allowMissingColumns=True)
+        return CsvLines(lines, self.headers.union(other.headers), self.locations + other.locations)
 
     def inputFiles(self) -> list[str]:
         """The files that the lines are read from, named as for a DataFrame."""
@@ -123,10 +148,9 @@ class CsvLines:
         )
         line, fields = F.col("line"), F.col("fields")
         skipped = (line == "") | (line == F.col("header_line"))
-        kind = F.when(skipped, "skipped").when(fields.isNull(), "ill_formed").otherwise("record")
+        kind = F.when(skipped, SKIPPED).when(fields.isNull(), "ill_formed").otherwise("record")
         return (
-            spread(self.lines)
-            .join(layouts, FILE, "left")
+            self.lines.join(layouts, FILE, "left")
             .withColumn("fields", once(F.when(~skipped, split_fields(line))))
             .select(
                 *self.lines.columns,
@@ -146,6 +170,17 @@ class CsvLines:
         return self.parse(columns).where(has_arity(arity, needed))
 
 
+def peek_headers(spark: SparkSession, scans: Mapping[str, DataFrame]) -> tuple[DataFrame, set[str]]:
+    """The headers of the files of some folders' scans, from their first lines alone.
+
+    Also returns the folders with a file that only Spark can open, whose header is left null.
+    """
+    files = {folder: scanned_files(scan) for folder, scan in scans.items()}
+    headers = _with_names(first_lines(spark, files).withColumnRenamed("line", "header_line"))
+    unpeeked = headers.where(F.col("header_line").isNull()).agg(F.collect_set("folder"))
+    return headers, set(unpeeked.first()[0])
+
+
 def restore_folders(
     archive: DataFrame, folders: Sequence[str], root: str, lines_per_file: int = LINES_PER_FILE
 ) -> dict[str, str]:
@@ -155,7 +190,7 @@ def restore_folders(
     An earlier restore is replaced. A folder without lines gets a location that does not exist.
     """
     lines = archive.where(F.col("folder").isin(list(folders)))
-    files = _headers(lines, "line_no", F.ceil(F.count("*") / lines_per_file).alias("parts"))
+    files = _headers(lines, F.ceil(F.count("*") / lines_per_file).alias("parts"))
     heads = files.select(
         *FILE,
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
@@ -176,7 +211,7 @@ def restore_folders(
         .sortWithinPartitions(*target, F.asc_nulls_first("line_no"))
         .select(*target, "line")
     )
-    replacing(ordered, root).partitionBy(*target).text(root, lineSep="\r\n")
+    write_files(ordered, root, "text", target, lineSep="\r\n")
     return {name: subfolder(root, f"folder_no={no}") for no, name in enumerate(folders, 1)}
 
 
@@ -207,18 +242,21 @@ def shape_problem() -> Column:
     )
 
 
-def line_problem(rule: str, needed: Sequence[str] = ()) -> Column:
-    """Why ``has_arity`` refuses a line: ``ill_formed``, ``surplus_fields``, ``missing_fields``."""
+@reusable
+def line_problem(rule: str, needed: tuple[str, ...] = ()) -> Column:
+    """Why ``has_arity`` refuses a line: it is ``skipped``, or has one of the ``LINE_PROBLEMS``."""
     return (
         F.when(has_arity(rule, needed), None)
-        .when(F.col("line_kind") == "ill_formed", "ill_formed")
+        .when(F.col("line_kind") != "record", F.col("line_kind"))
         .when(F.col("field_count") > F.col("header_count"), "surplus_fields")
         .otherwise("missing_fields")
     )
 
 
-def _without_return(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def _without_returns(lines: DataFrame) -> DataFrame:
+    line = F.col("line")
+    shortened = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
+    return lines.withColumn("line", shortened.otherwise(line))
 
 
 def _numbered_lines(files: DataFrame, pieces: Column) -> DataFrame:
@@ -230,21 +268,12 @@ def _numbered_lines(files: DataFrame, pieces: Column) -> DataFrame:
     )
 
 
-def _file_headers(first: DataFrame, text: DataFrame) -> DataFrame:
-    """The headers from files' first lines. Files that only Spark can open are scanned."""
-    headers = _with_names(first.withColumnRenamed("line", "header_line"))
-    unopened = headers.where(F.col("header_line").isNull()).select(FILE)
-    if unopened.isEmpty():
-        return headers
-    line = _without_return(F.substring_index("content", "\n", 1)).alias("line")
-    starts = text.select(*FILE, "offset", line, F.monotonically_increasing_id().alias("row_id"))
-    scanned = _headers(starts.where(F.col("offset") == 0), "row_id")
-    found = unopened.join(scanned, FILE, "left").fillna({"header_line": ""})
-    return headers.dropna(subset="header_line").union(_with_names(found))
+def _header_lines(numbered: DataFrame) -> DataFrame:
+    return numbered.where(F.col("line_no") == 1).select(*FILE, F.col("line").alias("header_line"))
 
 
-def _headers(lines: DataFrame, order: str, *others: Column) -> DataFrame:
-    header_line = F.min_by("line", order).alias("header_line")
+def _headers(lines: DataFrame, *others: Column) -> DataFrame:
+    header_line = F.min_by("line", "line_no").alias("header_line")
     return _with_names(lines.groupBy(*FILE).agg(header_line, *others))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.numbers import to_id
 from forecourt.sources.csv_lines import CsvLines, line_problem
 from forecourt.sources.tables import LISTING_FIELDS
+from forecourt.sources.text_files import PLACE, whereabouts
 
 # The location of Parquet or CSV files, or listings or CSV lines that the caller has already opened.
 Source = str | DataFrame | CsvLines
@@ -39,9 +40,10 @@ def read_listings(
 def read_with_broken(
     spark: SparkSession, source: Source, required: Sequence[str], arity: str = "any"
 ) -> DataFrame:
-    """Like ``read_listings``, but with a row for every CSV line that is no header and not empty.
+    """Like ``read_listings``, but with a row for every CSV line.
 
-    Rows from CSV also have the ``ORIGIN`` columns and a ``line_problem``, null for a usable record.
+    Rows from CSV also have their ``whereabouts``, their ``raw_text`` and a ``line_problem``, which
+    is null for a usable record.
     """
     if isinstance(source, str):
         is_table = is_parquet(spark, source)
@@ -55,11 +57,11 @@ def read_with_broken(
     if not source.headers.isEmpty():
         require_columns(columns, required)
     columns = columns or list(required)
-    lines = source.parse(columns).where(F.col("line_kind") != "skipped")
-    return lines.withColumnRenamed("line", "raw_text").select(
+    return source.parse(columns).select(
         *[to_id(name).alias(name) if name == "listing_id" else name for name in columns],
-        *ORIGIN,
-        line_problem(arity, required).alias(LINE_PROBLEM),
+        *whereabouts(source.lines),
+        F.col("line").alias("raw_text"),
+        line_problem(arity, tuple(required)).alias(LINE_PROBLEM),
     )
 
 
@@ -67,28 +69,7 @@ def without_broken(rows: DataFrame) -> DataFrame:
     """The listings among the rows of ``read_with_broken``."""
     if LINE_PROBLEM not in rows.columns:
         return rows
-    return rows.where(F.col(LINE_PROBLEM).isNull()).drop(*ORIGIN, LINE_PROBLEM)
-
-
-def read_uniform_csv(
-    spark: SparkSession, location: str, multiline: bool = False, infer_types: bool = False
-) -> DataFrame:
-    """CSV files that all have the same header, through Spark's own reader.
-
-    ``multiline`` allows line breaks inside quotes, but then one task reads each file.
-    ``infer_types`` costs an extra pass, and a single odd value makes its column text.
-    """
-    table = spark.read.csv(
-        location,
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        multiLine=multiline,
-        inferSchema=infer_types,
-    )
-    values = [table[position].cast("string") for position in range(len(table.columns))]
-    records = table.where(F.array(*values) != F.lit(table.columns))
-    return records.toDF(*[name.strip() for name in table.columns])
+    return rows.where(F.col(LINE_PROBLEM).isNull()).drop(*ORIGIN, PLACE, LINE_PROBLEM)
 
 
 def require_columns(present: Sequence[str], required: Sequence[str]) -> None:

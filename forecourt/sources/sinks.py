@@ -1,23 +1,38 @@
-"""Writers. Each replaces what an earlier run wrote and returns the rows as stored."""
+"""Writers. Each replaces earlier output only once its own is complete."""
 
 import inspect
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import wraps
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.sources import storage
+from forecourt.sources.replacement import Replacement
 from forecourt.sources.storage import subfolder
 from forecourt.sources.workspace import stage
 
 
+def write_files(
+    df: DataFrame, location: str, file_format: str, folders_by: Sequence[str] = (), **options: str
+) -> None:
+    """Write in one of Spark's formats, optionally with one subfolder per value of some columns."""
+    with Replacement(df.sparkSession) as new:
+        # A draft is vacant, but it may be an empty folder, which only this mode accepts as it is.
+        df.write.save(new.draft(location), file_format, "append", list(folders_by), **options)
+
+
 def write_table(df: DataFrame, location: str, folders_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet, optionally with one subfolder per value of some columns."""
-    replacing(df, location).partitionBy(*folders_by).parquet(location)
+    write_files(df, location, "parquet", folders_by)
+    return reopen(df, location)
+
+
+def reopen(df: DataFrame, location: str) -> DataFrame:
+    """A table that was written as Parquet, from where it now lies."""
     stored = df.sparkSession.read.schema(df.schema).parquet(location)
-    return stored.select(df.columns) if folders_by else stored
+    return stored if stored.columns == df.columns else stored.select(df.columns)
 
 
 def write_sorted(df: DataFrame, location: str, order: Sequence[str]) -> DataFrame:
@@ -27,7 +42,7 @@ def write_sorted(df: DataFrame, location: str, order: Sequence[str]) -> DataFram
 
 def write_lines(df: DataFrame, location: str, line: Column, order: Sequence[str]) -> DataFrame:
     """Write one line of UTF-8 text per row, sorted within each file."""
-    replacing(df.sortWithinPartitions(*order).select(line), location).text(location)
+    write_files(df.sortWithinPartitions(*order).select(line), location, "text")
     return df.sparkSession.read.text(location, lineSep="\n").toDF("line")
 
 
@@ -36,7 +51,7 @@ def write_sorted_lines(
 ) -> None:
     """Write a folder of text per value of a column. Its files, read in name order, are sorted."""
     lines = df.repartitionByRange(folder_by, *order).sortWithinPartitions(folder_by, *order)
-    replacing(lines.select(folder_by, line), location).partitionBy(folder_by).text(location)
+    write_files(lines.select(folder_by, line), location, "text", [folder_by])
 
 
 def read_sorted_lines(spark: SparkSession, location: str, folder_by: str) -> DataFrame:
@@ -58,16 +73,6 @@ def read_sorted_lines(spark: SparkSession, location: str, folder_by: str) -> Dat
     return numbered.select(folder_by, (F.col("row_id") + F.col("shift")).alias("line_no"), "line")
 
 
-def replacing(df: DataFrame, location: str) -> DataFrameWriter:
-    """A writer that overwrites, unless the location holds anything but Spark's own output."""
-    spark = df.sparkSession
-    if not storage.exists(spark, storage.subfolder(location, "_SUCCESS")):
-        for name in storage.list_names(spark, location):
-            if not name.startswith("part-") and "=" not in name:
-                raise ValueError(f"{location} holds {name}, which is not earlier output")
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-
-
 def refuse_overlap(spark: SparkSession, inputs: Iterable[str], output: str) -> None:
     """Raise ``ValueError`` if the output is an input, holds one or lies inside one."""
     target = subfolder(storage.qualified(spark, output), "")
@@ -80,7 +85,7 @@ def refuse_overlap(spark: SparkSession, inputs: Iterable[str], output: str) -> N
 def spares_input(source: str = "source", output: str = "output") -> Callable:
     """Decorator for a job: ``refuse_overlap`` for two of its arguments, before it starts.
 
-    The source may be a location, a mapping to locations, or a table that reads files.
+    The source may be a location, a mapping to locations, a table that reads files, or CSV lines.
     """
 
     def guard(job: Callable) -> Callable:
@@ -102,4 +107,5 @@ def _locations(spark: SparkSession, source, output: str) -> list[str]:
         return list(source.values())
     # A table may read very many files, but only a path with the output's name can lie in it.
     name = storage.qualified(spark, output).rpartition("/")[2]
-    return [file for file in map(unquote, source.inputFiles()) if name in file]
+    files = [file for file in map(unquote, source.inputFiles()) if name in file]
+    return files if isinstance(source, DataFrame) else [*files, *source.locations]

@@ -1,8 +1,11 @@
 """Small file operations on whatever file system a location names."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def subfolder(folder: str, *names: str) -> str:
@@ -34,6 +37,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def is_vacant(spark: SparkSession, location: str) -> bool:
+    """Whether nothing is there, or a folder without even a hidden file."""
+    file_system, path = _open(spark, location)
+    return not (file_system.exists(path) and len(file_system.listStatus(path)))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is missing."""
     file_system, path = _open(spark, folder)
@@ -66,13 +75,32 @@ def write_note(spark: SparkSession, location: str, text: str = "") -> None:
         raise FileExistsError(f"could not create {location}")
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a location where nothing is."""
+    file_system, old = _open(spark, source)
+    _, new = _open(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+@dataclass(frozen=True)
 class OwnFolder:
-    """A new folder with a unique name. Only the object that made it can remove its content."""
+    """A folder that this run made under a unique name. The library removes no other."""
+
+    _spark: SparkSession
+    location: str
+
+    @classmethod
+    def inside(cls, spark: SparkSession, parent: str, prefix: str = "") -> OwnFolder:
+        """An unused location in a folder."""
+        return cls(spark, subfolder(parent, prefix + uuid4().hex))
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self._spark = spark
-        self.name = uuid4().hex
-        self.location = subfolder(parent, self.name)
+    @classmethod
+    def of_checkpoint(cls, checkpointed: DataFrame) -> OwnFolder:
+        """Where Spark has just put the result of ``DataFrame.checkpoint``."""
+        location = checkpointed._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        return cls(checkpointed.sparkSession, location)
 
     def remove(self) -> None:
         """Remove the folder and everything that was written into it."""

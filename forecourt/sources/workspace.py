@@ -1,9 +1,13 @@
-"""Intermediate results, kept in shared storage so that losing an executor loses nothing."""
+"""Intermediate results, kept in shared storage so that losing an executor loses nothing.
+
+They last until the innermost ``short_lived_scratch`` block around them ends. Outside any, they
+stay, since a lazy result may still have to read them.
+"""
 
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -37,15 +41,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused location inside the shared folder."""
-    folder = OwnFolder(spark, subfolder(shared_folder(spark), "forecourt"))
-    if (made := _short_lived.get()) is not None:
-        made.append(folder)
-    return folder.location
+    return _tracked(_new_folder(spark)).location
+
+
+def lasting_folder(spark: SparkSession) -> str:
+    """Like ``scratch_folder``, but for an output: no block removes it."""
+    return _new_folder(spark).location
 
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Remove the scratch folders that this thread makes inside the block, when the block ends."""
+    """Remove the scratch folders and checkpoints that are made inside the block, however it ends.
+
+    That includes those of steps which the block runs ``together``. It also serves as a decorator
+    for a job whose result reads only what the job wrote to its output.
+    """
     made: list[OwnFolder] = []
     token = _short_lived.set(made)
     try:
@@ -59,11 +69,48 @@ def short_lived_scratch() -> Iterator[None]:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage, for results that are used more than once."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    _tracked(OwnFolder.of_checkpoint(stored))
+    return stored
 
 
 def stage(df: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so Spark knows the true size and can prune columns."""
-    location = scratch_folder(df.sparkSession)
+    return _stored(df, scratch_folder(df.sparkSession))
+
+
+def stage_in_turn(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply steps one after the other, each to the staged result of the one before.
+
+    Once a result is stored, the step's own scratch and the result before it are removed. So the
+    shared folder holds two results at most, and only the last in the end.
+    """
+    folders: list[OwnFolder] = []
+    try:
+        for step in steps:
+            folders.append(_new_folder(df.sparkSession))
+            with short_lived_scratch():
+                df = _stored(step(df), folders[-1].location)
+            if len(folders) > 1:
+                folders.pop(0).remove()
+        if folders:
+            _tracked(folders.pop())
+        return df
+    finally:
+        for folder in folders:
+            folder.remove()
+
+
+def _stored(df: DataFrame, location: str) -> DataFrame:
     df.write.parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder.inside(spark, subfolder(shared_folder(spark), "forecourt"))
+
+
+def _tracked(folder: OwnFolder) -> OwnFolder:
+    if (made := _short_lived.get()) is not None:
+        made.append(folder)
+    return folder

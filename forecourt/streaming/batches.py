@@ -12,7 +12,7 @@ from forecourt.sources.csv_documents import as_documents
 from forecourt.sources.sinks import write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import SCHEMAS, table_location
-from forecourt.sources.workspace import short_lived_scratch
+from forecourt.sources.workspace import scratch_folder, short_lived_scratch
 
 # A backlog is worked off in batches of about this much input per core.
 BATCH_BYTES_PER_CORE = 512 * 2**20
@@ -81,9 +81,8 @@ def run_batches(
     def land_and_apply(rows: DataFrame, batch: int) -> None:
         # Landing the batch runs the stateful part once however often apply reads it. Reading it in
         # the caller's session restores adaptive execution, which stateful streams switch off.
-        landing = subfolder(output, "_batch")
-        write_table(rows, landing)
         with short_lived_scratch():
+            write_table(rows, landing := scratch_folder(spark))
             apply(spark.read.schema(rows.schema).parquet(landing), batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

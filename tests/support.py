@@ -1,11 +1,13 @@
 """Building small inputs, and comparing results."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from importlib import import_module, util
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -136,6 +138,29 @@ def run_all(work: Callable, cases: Iterable) -> dict[object, Future]:
         return {case: pool.submit(work, case) for case in cases}
 
 
+@contextmanager
+def measured_stages(spark) -> Iterator[list]:
+    """Spark's own figures for the stages that run inside the block, once it has ended."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages += map(store.lastStageAttempt, {number for job in jobs for number in job.stageIds})
+
+
+def text_scans(spark, stages: list) -> list:
+    """The measured stages that read text files and succeeded."""
+    graph = spark.sparkContext._jsc.sc().statusStore().operationGraphForStage
+    drawn = spark._jvm.org.apache.spark.ui.scope.RDDOperationGraph.makeDotFile
+    complete = [stage for stage in stages if stage.status().name() == "COMPLETE"]
+    return [stage for stage in complete if "Scan text" in drawn(graph(stage.stageId()))]
+
+
 def _plain(row) -> tuple:
     return tuple(
         value.astimezone(timezone.utc) if isinstance(value, datetime) else value for value in row

@@ -9,7 +9,7 @@ from tests.support import CAR, rows, run_all, text_lines, write_files
 
 # A command for each job that no other test reaches through the command line.
 COMMANDS = [
-    *[f"{job} --input LISTINGS" for job in cli.PLAIN_JOBS if job != "ingest"],
+    *[f"{job} --input LISTINGS" for job in cli.PLAIN_JOBS if not job.startswith("ingest")],
     "ingest --input DATA/export_lines.parquet",
     "restore --input DATA",
     "query city_rule_audit --input DATA",
@@ -81,6 +81,16 @@ def test_sql_over_csv_with_line_breaks(tmp_path, capsys):
     assert "low9" in capsys.readouterr().out
 
 
+def test_a_dump_and_a_typed_dataset_with_line_breaks(spark, tmp_path):
+    source = write_files(tmp_path / "in", one=UPLOAD.replace("clean car", '"clean\ncar"'))
+    output = ["--output", str(tmp_path / "out")]
+    assert cli.main(["ingest-dump", "--input", f"{source}/one.csv", *output]) == 0
+    assert cli.main(["load", "--dataset", f"may={source}", "--multiline", *output]) == 0
+    for table, year in {"records": "2020", "tables/dataset=may": 2020}.items():
+        stored = spark.read.parquet(str(tmp_path / "out" / table))
+        assert rows(stored["line_no", "year", "description"]) == [(2, year, "clean\ncar")]
+
+
 def test_dealer_files_are_loaded_once_as_they_arrive(spark, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "out"
     for name in ("monday", "tuesday"):

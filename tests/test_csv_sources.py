@@ -6,10 +6,11 @@ import pytest
 
 from forecourt.plans.exports.datasets import check_folders, write_dataset_reports
 from forecourt.plans.exports.ingest import ingest_exports, loaded_listings, quarantined_lines
+from forecourt.plans.exports.typed_tables import load_folders, read_tables
 from forecourt.plans.exports.uploads import scan_dealer_files
 from forecourt.plans.reports import MODEL_STATS
 from forecourt.sources.csv_lines import CsvLines, restore_folders
-from forecourt.sources.listings import MissingColumnsError, read_listings, read_uniform_csv
+from forecourt.sources.listings import MissingColumnsError, read_listings
 from tests.support import frame, rows, write_files
 
 HEADER = "make_name,model_name,price,year,horsepower,engine_displacement"
@@ -55,12 +56,11 @@ def test_restored_files_hold_the_archived_records(spark, tmp_path):
     assert before == after and len(after) == 40
 
 
-def test_uniform_csv_with_line_breaks_and_inferred_types(spark, tmp_path):
-    folder = write_files(tmp_path / "a", one='a, b\n1,"x\n""y"""\na, b\n2,\n')
-    found = read_uniform_csv(spark, folder, multiline=True)
-    assert (found.columns, rows(found)) == (["a", "b"], [("1", 'x\n"y"'), ("2", None)])
-    folder = write_files(tmp_path / "b", one="a,b\n1,2.5\n")
-    assert rows(read_uniform_csv(spark, folder, infer_types=True)) == [(1, 2.5)]
+def test_line_breaks_and_inferred_types_past_a_repeated_header(spark, tmp_path):
+    folder = write_files(tmp_path / "a", one='a, b,c\n1,"x\n""y""",2.5\na, b,c\n2,,\n')
+    load_folders(spark, {"may": folder}, str(tmp_path / "out"), multiline=True)
+    found = read_tables(spark, str(tmp_path / "out"))["may"]
+    assert rows(found["a", "b", "c"]) == [(1, 'x\n"y"', 2.5), (2, None, None)]
 
 
 def test_dealer_files_from_a_folder(spark, tmp_path):

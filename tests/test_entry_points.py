@@ -68,7 +68,7 @@ def test_published_reports_account_for_every_line(spark, dirty, tmp_path):
 def test_exports_and_dealer_files_feed_one_report(spark, dirty, tmp_path):
     uploads = write_files(tmp_path / "uploads", one="\n".join([HEADER, *DIRTY[4:], DIRTY[1]]))
     left_out = report_on_all_files(spark, dirty, uploads, str(tmp_path / "out"))
-    assert rows(left_out["folder", "line_no"]) == [(None, 4), *[(dirty, None)] * 5]
+    assert rows(left_out["folder", "line_no"]) == [(None, 4), *[(dirty, n) for n in range(3, 8)]]
     assert spark.read.parquet(str(tmp_path / "out" / "report")).first().listing_count == 2
 
 
