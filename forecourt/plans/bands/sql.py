@@ -108,6 +108,10 @@ TOP_WORDS_BY_MODEL = f"""
     SELECT make_name, model_name, word_rank::INTEGER AS word_rank, word, word_count
     FROM {counts_of(valid(), CONTENT_WORDS, "make_name, model_name")} WHERE word_rank <= 3"""
 
+TOP_WORDS_BY_MAKE = f"""
+    SELECT make_name, word_rank::INTEGER AS word_rank, word, word_count
+    FROM {counts_of(valid(), CONTENT_WORDS, "make_name")} WHERE word_rank <= 10"""
+
 TOKENIZER_VOCABULARY = f"""
     SELECT word, count(*) FILTER (rule = 'ascii') AS ascii_count,
            count(*) FILTER (rule = 'alpha') AS alpha_count,

@@ -9,11 +9,13 @@ from forecourt.operators.band_words import BAND, LISTING_WORD, rank_words, word_
 from forecourt.operators.cleaning import clean, needed_columns
 from forecourt.operators.cleaning_profiles import VALID_WITH_CITY
 from forecourt.operators.ranking import top_rows
+from forecourt.operators.top_words import top_words
 from forecourt.sources.listings import Source, read_listings
 from forecourt.sources.sinks import spares_input, write_table
 from forecourt.sources.tables import CAR_FIELDS, MODEL, read_table, spread
-from forecourt.sources.workspace import checkpoint, scratch_folder
+from forecourt.sources.workspace import checkpoint, scratch_folder, short_lived_scratch
 
+WORDS_PER_MAKE = 10
 DISTINCTIVE_WORDS = 20
 
 # A word in fewer listings than this can look typical of a band by chance.
@@ -26,6 +28,7 @@ FREQUENT_SHARE = 0.0015
 
 
 @spares_input()
+@short_lived_scratch()
 def write_band_word_counts(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Store the count of every content word per city, year and price band."""
     columns = [*BAND, "description"]
@@ -47,6 +50,13 @@ def top_words_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(*MODEL, "word_rank", "word", "word_count")
 
 
+def top_words_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten content words used most for each make, found without shuffling any description."""
+    listings = clean(read_table(spark, data_dir, "listings"), ["make_name", "description"])
+    ranked = top_words(listings, ["make_name"], content_words, WORDS_PER_MAKE)
+    return ranked.select("make_name", "word_rank", "word", "word_count")
+
+
 def tokenizer_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of every description, with its count under each of the three tokenizers.
 
