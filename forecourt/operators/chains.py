@@ -11,13 +11,19 @@ thousands of rows are all near each other:
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.graph import connected_components
-from forecourt.operators.tolerance import Nearness, near_join
+from forecourt.operators.tolerance import CELL_STEPS, Nearness, near_join
 from forecourt.sources.workspace import checkpoint, stage
 
+# Positions are stored in the order of their cell modulo this prime, so that filters can skip files.
+CELL_BUCKETS = 4093
+
+# A frontier with more positions than this is thinned to its outline before it is joined.
+CROWDED_FRONTIER = 256
+
 
 def outlines(rows: DataFrame, nearness: Nearness) -> DataFrame:
     """The positions in each ``clique`` that no other lies beyond, seen toward some corner.
@@ -60,32 +66,93 @@ def with_component(
     )
 
 
-def with_hops(rows: DataFrame, is_start: Column, nearness: Nearness) -> DataFrame:
+def regroup(known: DataFrame, changed: DataFrame, key: str, nearness: Nearness) -> DataFrame:
+    """Bring the result of ``with_component`` up to date: the changed rows, and relabelled others.
+
+    ``changed`` has new rows, and new versions of ``known`` ones by ``key``; both should be stored.
+    Only a group that a row has moved in can split, so only its rows are linked anew. Any other
+    group takes part as a single node, and only if a moved row links to it.
+    """
+    scope, component = list(nearness.scope), F.col("component")
+    row, group, node = [*scope, key], [*scope, "component"], [*scope, "node"]
+    unmoved = [*row, *nearness.features]
+    changed = stage(changed.join(known.select(*unmoved, component), unmoved, "left"))
+    moved = changed.where(component.isNull())
+    broken = stage(known.join(moved, row, "left_semi").select(group).distinct())
+    others = known.join(changed, row, "left_anti")
+    current = others.withColumn("_is_changed", F.lit(False)).unionByName(
+        changed.withColumn("_is_changed", F.lit(True))
+    )
+    loose = current.join(broken, group, "left_semi")
+    loose = stage(loose.unionByName(moved.withColumn("_is_changed", F.lit(True))))
+    intact = current.where(component.isNotNull()).join(broken, group, "left_anti")
+
+    # A component is named after one of its cliques, so both kinds of node can share one graph.
+    links = clique_links(loose, nearness).union(_links_to_groups(moved, intact, nearness))
+    labels = connected_components(links, scope).withColumnRenamed("component", "_label")
+    nodes = loose.withColumn("node", F.when(nearness.is_comparable(), nearness.clique()))
+    nodes = nodes.unionByName(intact.withColumn("node", component))
+    label = F.coalesce("_label", "node")
+    return (
+        nodes.join(stage(labels), node, "left")
+        .where(F.col("_is_changed") | (label != component))
+        .withColumn("component", label)
+        .select(known.columns)
+    )
+
+
+def with_hops(
+    rows: DataFrame, is_start: Column, nearness: Nearness, crowded: int = CROWDED_FRONTIER
+) -> DataFrame:
     """Add ``hops``, the fewest links from a start row. Rows that no chain reaches are dropped.
 
-    Each hop is one join of the positions not yet reached with the outline of those reached last.
+    The positions are stored once, by cell. A hop reads the cells beside the frontier and writes
+    only what it reaches. Links run both ways, so a position there is new unless one of the last
+    two hops has it.
     """
-    position, hops = nearness.position, F.col("hops")
+    position, bucket = nearness.position, F.pmod("cell", F.lit(CELL_BUCKETS))
     cell, engine = F.struct(*nearness.scope, "cell"), F.struct(*nearness.features)
     around = nearness.cells_around(nearness.cell())
     is_near = replace(nearness, either_way=True).holds(engine, F.col("_engine"))
     links = (cell == F.col("_cell")) & is_near
 
     rows = stage(rows.where(nearness.is_comparable()).withColumn("hops", F.when(is_start, 0)))
-    frontier = rows.where(hops == 0)
-    # Start positions wait too: a row that only shares one is still a link away from the start.
-    waiting = stage(rows.select(*position, nearness.cell().alias("cell")).distinct())
-    levels = []
-    while not (levels and frontier.isEmpty()):
-        outline = outlines(frontier, nearness).withColumn("cell", around)
-        outline = outline.select(cell.alias("_cell"), engine.alias("_engine"))
-        reached = waiting.join(outline, links, "semi").withColumn("_level", F.lit(len(levels) + 1))
-        left = waiting.join(outline, links, "anti").withColumn("_level", F.lit(0))
-        marked = stage(reached.union(left))
-        frontier, waiting = marked.where("_level > 0"), marked.where("_level = 0").drop("_level")
-        levels.append(frontier.drop("cell"))
-    located = rows.join(reduce(DataFrame.union, levels), position)
-    return located.withColumn("hops", F.coalesce(hops, "_level")).select(rows.columns)
+    placed = rows.select(*position, nearness.cell().alias("cell"), "hops")
+    placed = placed.withColumn("bucket", bucket)
+    positions = stage(placed.drop("hops").distinct().orderBy("bucket", *position))
+    reached, levels = placed.where("hops = 0").drop("hops").distinct(), []
+    while True:
+        extent = Observation()
+        metrics = F.count("*").alias("size"), F.collect_set("bucket").alias("buckets")
+        levels.append(frontier := stage(reached.observe(extent, *metrics)))
+        size, buckets = extent.get["size"], extent.get["buckets"]
+        if not size:
+            break
+        if size > crowded:
+            frontier = outlines(frontier, nearness)
+        frontier = frontier.withColumn("cell", around).select(cell, engine).toDF("_cell", "_engine")
+        beside = {(own + step) % CELL_BUCKETS for own in buckets for step in CELL_STEPS}
+        reached = (
+            positions.where(f"bucket IN ({', '.join(map(str, beside))})")
+            .join(reduce(DataFrame.union, levels[-2:]), position, "left_anti")
+            .join(frontier, links, "left_semi")
+        )
+    # A row that only shares a start's position is still a link away from it.
+    numbered = [level.select(*position, F.lit(max(n, 1))) for n, level in enumerate(levels)]
+    located = rows.join(reduce(DataFrame.union, numbered).toDF(*position, "_level"), position)
+    return located.withColumn("hops", F.coalesce("hops", "_level")).select(rows.columns)
+
+
+def _links_to_groups(rows: DataFrame, members: DataFrame, nearness: Nearness) -> DataFrame:
+    """Edges from the cliques of some rows to the ``component`` of each member that they link to."""
+    scope = list(nearness.scope)
+    around = nearness.cells_around(nearness.cell()).alias("cell")
+    cells = stage(rows.where(nearness.is_comparable()).select(*scope, around).distinct())
+    nearby = members.withColumn("cell", nearness.cell()).join(cells, [*scope, "cell"], "left_semi")
+    # All rows of a clique have one component, so this scope only carries that column along.
+    outline = stage(outlines(nearby, replace(nearness, scope=(*scope, "component"))))
+    pairs = near_join(outlines(rows, nearness), outline, replace(nearness, either_way=True))
+    return pairs.select(*scope, "base.clique", "other.component").toDF(*scope, "src", "dst")
 
 
 def _outermost(positions: DataFrame, keys: list[str], nearness: Nearness) -> DataFrame:

@@ -16,6 +16,9 @@ TOLERANCE = 0.1
 # A cell's two coordinates are packed into one integer, the first multiplied by this.
 CELL_STRIDE = 2**32
 
+# From a cell to itself and to the eight cells next to it.
+CELL_STEPS = tuple(across * CELL_STRIDE + down for across in (-1, 0, 1) for down in (-1, 0, 1))
+
 # Cell widths keep this relative distance from their limit, well above any error of a logarithm.
 MARGIN = 1e-6
 
@@ -66,8 +69,7 @@ class Nearness:
 
     def cells_around(self, cell: Column) -> Column:
         """Generator: a cell and the eight cells next to it."""
-        steps = [across * CELL_STRIDE + down for across in (-1, 0, 1) for down in (-1, 0, 1)]
-        return F.explode(F.array([cell + step for step in steps]))
+        return F.explode(F.array([cell + step for step in CELL_STEPS]))
 
     def clique(self) -> Column:
         """The row's cell on a grid so fine that all rows of a cell are near each other."""

@@ -1,7 +1,7 @@
 """The upkeep queries as DuckDB statements, each computed in one go from all of its input."""
 
 from forecourt.plans.bands.sql import KEYS, PRICE_BAND_REPORT
-from forecourt.plans.engines.sql import SIMILAR_COMPONENTS
+from forecourt.plans.engines.sql import SIMILAR_COMPONENTS, chains_of, priced, profiles_of
 from forecourt.plans.prices.sql import MODEL_STATS, stats_of
 from forecourt.plans.sql import integer, money, valid
 
@@ -86,3 +86,20 @@ SELL_THROUGH_CURVE = f"""
     SELECT *, product(1 - removed_count / at_risk_count)
                   OVER (PARTITION BY price_band ORDER BY days) AS share_on_offer
     FROM risks"""
+
+
+def _groups_of(rows: str) -> str:
+    return f"""({chains_of(profiles_of(priced(rows)))}
+        SELECT model_name, coalesce(group_model, model_name) AS first_name,
+               count(*) OVER (PARTITION BY coalesce(group_model, model_name)) AS size
+        FROM models LEFT JOIN members USING (model_name))"""
+
+
+_DAY = """CASE WHEN regexp_full_match(listed_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+               THEN try_cast(listed_date AS DATE) END"""
+_EARLIER = f"""(
+    FROM listings WHERE ({_DAY} = (SELECT max(market) FROM {priced(market=_DAY)})) IS NOT TRUE)"""
+ENGINE_GROUP_CHANGES = f"""
+    SELECT model_name, now.first_name AS group_model, now.size AS group_size,
+           old.first_name AS old_group_model, old.size AS old_size
+    FROM {_groups_of("listings")} now LEFT JOIN {_groups_of(_EARLIER)} old USING (model_name)"""

@@ -4,10 +4,15 @@ Each batch is one partition, ``data/batch_number=<n>``, with its own rows and a
 that it replaces. The current rows are those from each key's latest replacement on. Nothing stored
 is rewritten or removed, so a merge writes as much as its batch. A partition counts once it has its
 note, so a job that stops midway leaves the table as it was. One job may write at a time.
+
+Now and then a batch's partition is a *snapshot* of all current rows. Readers start at the latest
+one, so what they read does not grow with the number of batches.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +23,8 @@ from forecourt.sources import storage
 from forecourt.sources.storage import subfolder
 
 BUCKETS_SETTING = "spark.forecourt.table.buckets"
+SNAPSHOT_SETTING = "spark.forecourt.table.snapshotEvery"
+SNAPSHOT_EVERY = 16
 
 NUMBER = "batch_number"
 NOTE = "_batch.json"
@@ -31,6 +38,7 @@ class _Note(NamedTuple):
     batch: str
     buckets: int
     schema: dict
+    is_snapshot: bool = False
 
 
 class KeyedTable:
@@ -40,18 +48,28 @@ class KeyedTable:
         keys: the columns by which rows are replaced. They are never null, but need not be unique.
         buckets: into how many folders a new table hashes its keys, so that a lookup reads only
             some. By default the session's ``spark.forecourt.table.buckets``, or one per core.
+        snapshot_every: how many partitions a reader combines at most. One batch in so many costs a
+            copy of the table. By default ``spark.forecourt.table.snapshotEvery``, or 16.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, keys: Sequence[str], buckets: int | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        keys: Sequence[str],
+        buckets: int | None = None,
+        snapshot_every: int | None = None,
     ):
         if storage.exists(spark, subfolder(location, "commits")):
             raise ValueError(f"{location} is not partitioned by batch; rebuild it in a new folder")
         buckets = buckets or spark.conf.get(BUCKETS_SETTING, None)
+        snapshot_every = snapshot_every or spark.conf.get(SNAPSHOT_SETTING, None)
         self._spark = spark
+        self._applied = subfolder(location, "applied")
         self._data = subfolder(location, "data")
         self._keys = list(keys)
         self._buckets = int(buckets or spark.sparkContext.defaultParallelism)
+        self._snapshot_every = int(snapshot_every or SNAPSHOT_EVERY)
         self._known: dict[int, _Note] = {}
 
     def exists(self) -> bool:
@@ -64,7 +82,8 @@ class KeyedTable:
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether a batch of that name has been applied."""
-        return any(note.batch == str(batch) for note in self._finished().values())
+        is_recent = any(note.batch == str(batch) for note in self._finished().values())
+        return is_recent or storage.is_file(self._spark, self._receipt(str(batch)))
 
     def read(self) -> DataFrame:
         """All rows as of the latest batch."""
@@ -101,8 +120,15 @@ class KeyedTable:
     def _write(self, batch: Batch, rows: DataFrame, replaced: DataFrame | None) -> None:
         if self.has_applied(batch):
             return
-        note = _Note(str(batch), self._bucket_count(), rows.schema.jsonValue())
+        is_snapshot = len(self._finished()) >= self._snapshot_every
+        note = _Note(str(batch), self._bucket_count(), rows.schema.jsonValue(), is_snapshot)
         partition = self._partition(self._later_numbers().stop)
+        if is_snapshot:
+            self._write_receipts()
+            kept = self.read()
+            if replaced is not None:
+                kept = kept.join(replaced.select(self._keys), self._keys, "left_anti")
+            rows, replaced = rows.unionByName(kept), None
         rows = rows.withColumn("_is_marker", F.lit(False))
         if replaced is not None:
             markers = replaced.select(*self._keys, F.lit(True).alias("_is_marker")).distinct()
@@ -112,6 +138,15 @@ class KeyedTable:
         bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(partition)
         storage.write_note(self._spark, subfolder(partition, NOTE), json.dumps(note._asdict()))
 
+    def _write_receipts(self) -> None:
+        """A snapshot hides the notes before it, so their batches get files to be looked up by."""
+        for note in self._finished().values():
+            if not storage.is_file(self._spark, self._receipt(note.batch)):
+                storage.write_note(self._spark, self._receipt(note.batch), note.batch)
+
+    def _receipt(self, batch: str) -> str:
+        return subfolder(self._applied, sha256(batch.encode()).hexdigest())
+
     def _current(self, stored: DataFrame) -> DataFrame:
         """The rows that are no older than their key's latest replacement."""
         rows = stored.where("NOT _is_marker")
@@ -129,18 +164,30 @@ class KeyedTable:
         return reader.option("basePath", self._data).parquet(*folders)
 
     def _finished(self) -> dict[int, _Note]:
-        """The notes by partition number. A partition that a stopped job left has none."""
-        for number in self._later_numbers():
+        """The notes by partition number, from the latest snapshot on. A stopped job leaves none."""
+        found = {}
+        for number in reversed(self._later_numbers()):
             if storage.is_file(self._spark, note := subfolder(self._partition(number), NOTE)):
-                self._known[number] = _Note(**json.loads(storage.read_note(self._spark, note)))
+                found[number] = _Note(**json.loads(storage.read_note(self._spark, note)))
+                if found[number].is_snapshot:
+                    self._known = {}
+                    break
+        self._known = self._known | found
         return self._known
 
     def _later_numbers(self) -> range:
-        """The partitions, finished or not, after the last known one. Numbers have no gaps."""
-        start = stop = max(self._known, default=-1) + 1
-        while storage.exists(self._spark, self._partition(stop)):
-            stop += 1
-        return range(start, stop)
+        """The partitions, finished or not, after the last known one.
+
+        Numbers have no gaps, so the last is found by doubling a step and then halving it.
+        """
+
+        def is_unused(number: int) -> bool:
+            return not storage.exists(self._spark, self._partition(number))
+
+        start, step = max(self._known, default=-1) + 1, 0
+        while not is_unused(start + step):
+            step = 2 * step + 1
+        return range(start, start + bisect_left(range(start, start + step), True, key=is_unused))
 
     def _last(self) -> _Note:
         if not (notes := self._finished()):

@@ -1,8 +1,10 @@
 """The three main reports, kept current.
 
 After every batch, ``output/report`` is written anew as plain Parquet, which any reader can open.
+The last one stays in place until the new one is complete.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +12,16 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.words import alpha_words
 from forecourt.operators.band_words import BAND, BAND_COLUMNS, summarise_tallies, tally
-from forecourt.operators.chains import with_component
 from forecourt.operators.cleaning import clean
 from forecourt.operators.cleaning_profiles import ENGINES_PRICED, VALID_BANDS
-from forecourt.operators.graph import with_group_and_size
 from forecourt.operators.model_groups import PROFILE_COLUMNS, profile_models
 from forecourt.operators.price_stats import STATS_COLUMNS, price_stats
-from forecourt.operators.tolerance import Nearness
 from forecourt.operators.totals import add_up
+from forecourt.plans.upkeep.engine_groups import EngineGroupsTable
 from forecourt.sources.keyed_table import KeyedTable
+from forecourt.sources.replacement import LiveOutput
 from forecourt.sources.sinks import write_table
 from forecourt.sources.storage import subfolder
-from forecourt.sources.tables import MODEL
 from forecourt.sources.workspace import scratch_folder, stage
 from forecourt.streaming.batches import first_deliveries, run_batches, stream_table
 
@@ -29,15 +29,11 @@ from forecourt.streaming.batches import first_deliveries, run_batches, stream_ta
 def keep_model_stats(listings: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep ``output/report`` equal to the model statistics of all listings so far.
 
-    Spark's state holds one row of totals per model, and each batch replaces the changed rows.
+    Spark's state holds one row of totals per model, which is the whole report.
     """
-    report = KeyedTable(listings.sparkSession, subfolder(output, "rows"), MODEL)
-
-    def apply(changed: DataFrame, batch: int) -> None:
-        report.replace(batch, changed, changed)
-        write_table(report.read(), subfolder(output, "report"))
-
-    run_batches(price_stats(clean(listings, STATS_COLUMNS)), output, apply, "update", every)
+    publish = _publisher(listings, output)
+    stats = price_stats(clean(listings, STATS_COLUMNS))
+    run_batches(stats, output, lambda rows, _batch: publish(rows), "complete", every)
     return _current_report(listings, output)
 
 
@@ -50,6 +46,7 @@ def keep_price_band_words(changes: DataFrame, output: str, every: str | None = N
     word = [*BAND, "word"]
     tallies = KeyedTable(changes.sparkSession, subfolder(output, "tallies"), word)
     report = KeyedTable(changes.sparkSession, subfolder(output, "rows"), BAND)
+    publish = _publisher(changes, output)
 
     def apply(added: DataFrame, batch: int) -> None:
         new = stage(tally(added, BAND, alpha_words))
@@ -59,7 +56,7 @@ def keep_price_band_words(changes: DataFrame, output: str, every: str | None = N
             contenders = contenders.union(report.lookup(new).select(*BAND, F.explode("top_words")))
         rows = summarise_tallies(tallies.lookup(contenders), BAND, rounded=False)
         report.replace(batch, new, rows)
-        write_table(report.read(), subfolder(output, "report"))
+        publish(report.read())
 
     columns = ["change_id", *BAND_COLUMNS]
     adds = clean(changes.where(F.col("change_type") == "add"), columns, VALID_BANDS)
@@ -72,17 +69,15 @@ def keep_similar_components(
 ) -> DataFrame:
     """Keep ``output/profiles`` and each model's chained group in ``output/report`` current.
 
-    A shifted mean can cut a link and split a group, so each batch groups all profiles anew. That
-    costs as much as the models, not the listings.
+    A shifted mean can cut a link and split a group, or add one and merge two. Each batch regroups
+    only the groups that its models leave or join.
     """
-    profiles = KeyedTable(listings.sparkSession, subfolder(output, "profiles"), ["model_name"])
+    groups = EngineGroupsTable(listings.sparkSession, subfolder(output, "profiles"))
+    publish = _publisher(listings, output)
 
     def apply(changed: DataFrame, batch: int) -> None:
-        profiles.replace(batch, changed, changed)
-        members = with_component(stage(profiles.read()), Nearness())
-        members = members.select("model_name", "listing_count", "component")
-        groups = with_group_and_size(members, "model_name", "group_model")
-        write_table(groups, subfolder(output, "report"))
+        groups.update(batch, changed)
+        publish(groups.read())
 
     running = profile_models(clean(listings, PROFILE_COLUMNS, ENGINES_PRICED))
     run_batches(running, output, apply, "update", every)
@@ -105,5 +100,10 @@ def stream_similar_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_similar_components(stream_table(spark, data_dir, "listings"), scratch_folder(spark))
 
 
+def _publisher(stream: DataFrame, output: str) -> Callable[[DataFrame], None]:
+    report = LiveOutput(stream.sparkSession, subfolder(output, "report"))
+    return lambda rows: report.refresh(partial(write_table, rows))
+
+
 def _current_report(stream: DataFrame, output: str) -> DataFrame:
     return stream.sparkSession.read.parquet(subfolder(output, "report"))

@@ -8,10 +8,11 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators.chains import outlines, with_component, with_hops
+from forecourt.operators.chains import outlines, regroup, with_component, with_hops
 from forecourt.operators.neighbourhoods import cheapest_near, totals_near
 from forecourt.operators.tolerance import Nearness, near_join
 from forecourt.plans.engines.matches import listing_comparables, search_matches
+from forecourt.sources.workspace import stage
 from tests.support import (
     assert_same_rows,
     frame,
@@ -138,11 +139,50 @@ def test_a_crowded_clique_shrinks_to_a_small_outline(spark):
     assert outlines(cloud, NEARNESS).count() < 100
 
 
-def test_hops_equal_a_breadth_first_search(spark):
+def groups_in(members) -> set[frozenset]:
+    groups = defaultdict(set)
+    for market, number, _, _, component in members:
+        groups[market, component].add(number)
+    return set(map(frozenset, groups.values()))
+
+
+def test_regrouping_splits_and_merges_and_leaves_other_groups_alone(spark):
+    chain = [("a", n, 100 * 1.08**n, 1.0) for n in range(5)]
+    pairs = [("a", 10 + n, x, 1.0) for n, x in enumerate([500.0, 520.0, 600.0, 620.0])]
+    far = [("a", 20, 9_000.0, 1.0), ("a", 21, 9_100.0, 1.0), ("b", 22, 560.0, 1.0)]
+    known = stage(with_component(frame(spark, chain + pairs + far, SCHEMA), NEARNESS))
+    # The middle of the chain moves between the two pairs, and 21 is sent again where it was.
+    changed = frame(spark, [("a", 2, 560.0, 1.0), far[1], ("a", 30, None, 1.0)], SCHEMA)
+    written = {row.id: row for row in regroup(known, changed, "id", NEARNESS).collect()}
+    found = groups_in(({row.id: row for row in known.collect()} | written).values())
+    assert found == set(map(frozenset, [{0, 1}, {3, 4}, {2, 10, 11, 12, 13}, {20, 21}, {22}, {30}]))
+    assert {2, 21, 30} <= set(written) and not {20, 22} & set(written)
+
+
+def test_regrouping_again_and_again_equals_a_search_from_scratch(spark):
+    points, generator = scatter(6, 150), random.Random(6)
+    first = with_component(frame(spark, points, SCHEMA), NEARNESS)
+    members = {row.id: row for row in first.collect()}
+    for _ in range(2):
+        numbers = [*generator.sample(range(len(points)), 12), len(points)]
+        points.append(("a", len(points), 1.0, 1.0))
+        for number in numbers:
+            _, _, x, y = generator.choice(points)
+            points[number] = (points[number][0], number, x * generator.uniform(0.85, 1.15), y)
+        known = frame(spark, map(tuple, members.values()), f"{SCHEMA}, component bigint")
+        changed = frame(spark, [points[number] for number in numbers], SCHEMA)
+        members |= {row.id: row for row in regroup(known, changed, "id", NEARNESS).collect()}
+        assert len(members) == len(points)
+        for group in groups_in(members.values()):
+            assert group == set(hops_from(points[min(group)], points))
+
+
+@pytest.mark.parametrize("crowded", [0, 1_000])
+def test_hops_equal_a_breadth_first_search(spark, crowded):
     points = scatter(5, 60, spread=1.3)
     starts = [points[90], points[-8]]
     members = with_component(frame(spark, points, SCHEMA), NEARNESS)
     is_start = F.col("id").isin([start[1] for start in starts])
-    found = with_hops(members, is_start, NEARNESS)
+    found = with_hops(members, is_start, NEARNESS, crowded)
     expected = hops_from(starts[0], points) | hops_from(starts[1], points)
     assert dict(found["id", "hops"].collect()) == expected and max(expected.values()) > 2

@@ -87,6 +87,39 @@ def test_a_long_run_has_a_partition_per_batch_and_keeps_their_deletions(spark, t
     assert partitions == {f"batch_number={number}" for number in range(11)}
 
 
+def test_batch_fifty_reads_a_bounded_number_of_files_and_replays_change_nothing(spark, tmp_path):
+    def table():
+        return KeyedTable(spark, str(tmp_path), ["key"], buckets=1, snapshot_every=6)
+
+    expected = {}
+    for batch in range(50):
+        key = batch % 11
+        expected[key] = [(key, str(batch))] * (batch % 3)
+        table().replace(batch, frame(spark, [(key, "")], PAIRS), frame(spark, expected[key], PAIRS))
+        assert len(table().read().inputFiles()) <= 6
+    replayed = frame(spark, [(1, "replayed")], PAIRS)
+    for batch in range(50):
+        table().replace(batch, replayed, replayed)
+    assert rows(table().read()) == sorted(row for own in expected.values() for row in own)
+    assert len(table().lookup(replayed).inputFiles()) <= 6 and table().last_batch() == "49"
+
+
+def test_a_stop_inside_a_snapshot_loses_nothing(spark, tmp_path, monkeypatch):
+    def add(batch):
+        table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+        table.append(batch, frame(spark, [(1, batch)], PAIRS))
+        return "".join(value for _, value in rows(table.read()))
+
+    def write_receipts_only(session, location, text, write_note=storage.write_note):
+        (write_note if "applied" in location else stop)(session, location, text)
+
+    assert [add("a"), add("b")] == ["a", "ab"]
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(storage, "write_note", write_receipts_only)
+        add("c")
+    assert [add(batch) for batch in "bcad"] == ["ab", "abc", "abc", "abcd"]
+
+
 def test_a_keyed_table_is_only_partitioned_parquet(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     key = frame(spark, [(1, "")], PAIRS)

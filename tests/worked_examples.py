@@ -415,3 +415,129 @@ example(
         (4, "missing_columns", 0, 0),
     ],
 )
+
+# Links, and reports in other forms
+
+# A is near the base B, but B is not near the base A. B and C are 5% apart, seen from C.
+ENGINES = [
+    listing(model_name=name, horsepower=str(horsepower), price=str(price))
+    for name, horsepower, price in [("A", 120, 10), ("B", 133, 30), ("C", 140, 20), ("D", 300, 5)]
+]
+ENGINE_LINES = [",".join(car[name] for name in HEADER.split(",")) for car in ENGINES]
+
+example(
+    "similar_model_pairs",
+    listings=ENGINES,
+    expected=[
+        ("A", "B", False, True, False),
+        ("B", "A", True, False, False),
+        ("B", "C", True, True, True),
+        ("C", "B", True, True, True),
+    ],
+)
+example(
+    "cheaper_alternatives",
+    listings=ENGINES,
+    expected=[("B", 1, "A", 30, 10), ("B", 2, "C", 30, 20)],
+)
+example(
+    "similarity_tolerance_sweep",
+    listings=ENGINES,
+    expected=[(2, 0, 0, 0, 0), (5, 1, 2, 1, 2), (10, 2, 3, 1, 3)]
+    + [(percent, 3, 3, 1, 3) for percent in (15, 20)],
+)
+example(
+    "similar_components_by_city",
+    listings=[*ENGINES, *[{**car, "city": "Elko"} for car in ENGINES if car["model_name"] != "B"]],
+    expected=[("Reno", "A", ["A", "B", "C"], 20, "C")],
+)
+# The last day's listing lifts the mean of B to 300, which cuts A from C and joins B to D.
+example(
+    "engine_group_changes",
+    listings=[
+        *ENGINES,
+        listing(model_name="B", horsepower="467", listed_date="2025-02-01"),
+        listing(model_name="E", horsepower="141", listed_date="2025-02-01"),
+    ],
+    expected=[
+        ("A", "A", 1, "A", 3),
+        ("B", "B", 2, "A", 3),
+        ("C", "C", 2, "A", 3),
+        ("D", "B", 2, "D", 1),
+        ("E", "C", 2, None, None),
+    ],
+)
+example(
+    "similar_components_by_dataset",
+    datasets=[("all", "a"), ("few", "b")],
+    export_lines=csv_file("a", HEADER, *ENGINE_LINES) + csv_file("b", HEADER, *ENGINE_LINES[1:]),
+    expected=[("all", "A", ["A", "B", "C"], 20, "C"), ("few", "B", ["B", "C"], 25, "C")],
+)
+example(
+    "price_bands_by_dataset",
+    datasets=[("may", "a"), ("june", "gone")],
+    export_lines=csv_file(
+        "a",
+        f"{HEADER},city,daysonmarket,description",
+        'Ford,Ka,20000,2020,90,1200,Reno,4,"red, red zoom"',
+        "Ford,Ka,50000,2020,90,1200,Reno,new,zoom bold cheap",
+        "Ford,Ka,50001,2020,90,1200,Reno,4,?!",
+    ),
+    expected=[("may", "Reno", 2020, "medium", 2, 1.5, ["bold", "red", "zoom"])],
+)
+example(
+    "sorted_band_stats",
+    listings=[listing(), listing(daysonmarket=None), listing(city="Elko", daysonmarket="new")],
+    expected=[(1, "Elko", 2020, "low", 1, -1, 0, None), (2, "Reno", 2020, "low", 2, 4.5, 5, 10)],
+)
+example(
+    "cars_sql_view",
+    listings=[*priced(19_999, 20_000, 50_000), *priced(50_001, model_name="focus"), *priced(0)],
+    expected=[(2020, 4, 1, 2, 1, 2, 35_000)],
+)
+example(
+    "tokenizer_vocabulary",
+    listings=[listing(description="The café V6, clean! CLEAN"), listing(description=None)],
+    expected=[
+        ("the", 1, 1, 0),
+        ("caf", 1, 0, 0),
+        ("café", 0, 0, 1),
+        ("v6", 1, 0, 0),
+        ("clean", 2, 2, 2),
+    ],
+)
+example(
+    "top_words_by_make",
+    listings=[listing(), listing(model_name="Ka", description="the clean van")],
+    expected=[("Ford", 1, "clean", 2), ("Ford", 2, "car", 1), ("Ford", 3, "van", 1)],
+)
+example(
+    "csv_malformed_lines",
+    export_lines=csv_file("a", HEADER, ENGINE_LINES[0], "Kia,Rio", ",,,,,,", 'Kia,"Rio', ""),
+    expected=[
+        ("a", 1, 3, "short", 2, True, False),
+        ("a", 1, 4, "long", 7, False, True),
+        ("a", 1, 5, "ill_formed", None, False, False),
+    ],
+)
+example(
+    "export_outcomes",
+    export_lines=csv_file(
+        "a",
+        f"{HEADER},city,description",
+        *[f"{ENGINE_LINES[0]},{rest}" for rest in ("Reno,ok", "Reno,ok", "Reno", 'Reno,"cut')],
+        "",
+    ),
+    expected=[("kept", 2, 0.5), ("missing_description", 1, 0.25), ("ill_formed", 1, 0.25)],
+)
+example(
+    "csv_scan_inferred",
+    datasets=[("may", "a"), ("june", "gone")],
+    export_lines=csv_file("a", "z,a,ok,x", "1,2,TRUE,.5", "one,3")
+    + csv_file("a", "x,note", "4, NULL", file_id=2),
+    expected=[
+        ("may", 1, 2, [2, 1], [], [0.5], [True], [None], []),
+        ("may", 1, 3, [3, None], [], [None], [None], [None], ["z"]),
+        ("may", 2, 2, [None, None], [], [4.0], [None], [" NULL"], []),
+    ],
+)
