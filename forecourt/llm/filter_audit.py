@@ -111,14 +111,15 @@ def audit_filters(
 def _failure_patterns(
     measured: DataFrame, filters: Mapping[str, Column], labels: DataFrame
 ) -> DataFrame:
-    """Per ``part`` and bit set of ``failed`` filters: its documents, and the good and toxic ones."""
+    """Per ``part`` and bit set of ``failed`` filters: all its documents, the good and the toxic."""
     failed = sum(F.when(test, 1 << bit).otherwise(0) for bit, test in enumerate(filters.values()))
     marks = labels.groupBy(F.col("doc_id").alias("key")).agg(
         F.bool_or(F.col("quality") == 1).alias("good"),
         F.bool_or(F.col("toxic") == 1).alias("toxic"),
     )
+    judged = measured.select("doc_id", "part", failed.alias("failed"))
     return (
-        with_facts(measured.select("doc_id", "part", failed.alias("failed")), F.col("doc_id"), marks)
+        with_facts(judged, F.col("doc_id"), marks)
         .groupBy("part", "failed")
         .agg(
             F.count("*").alias("documents"),

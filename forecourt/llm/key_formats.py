@@ -199,7 +199,7 @@ def _openssh_kind(data: bytes) -> str | None:
     key_types = [Reader(reader.string()).string() for _ in range(reader.number(4))]
     private = Reader(reader.string())
     # An authenticated cipher puts its tag after the section.
-    if not key_types or not private.rest or len(private.rest) % 8 or len(reader.rest) not in (0, 16):
+    if not (key_types and private.rest) or len(private.rest) % 8 or len(reader.rest) not in (0, 16):
         return None
     if cipher != b"none":
         return "encrypted_key"

@@ -56,7 +56,7 @@ def noise(size):
 def der(tag, *parts):
     content = b"".join(parts)
     size = len(content).to_bytes(-(-len(content).bit_length() // 8) or 1)
-    return bytes([tag]) + (bytes([0x80 + len(size)]) if len(content) > 127 else b"") + size + content
+    return bytes([tag, 0x80 + len(size)] if len(content) > 127 else [tag]) + size + content
 
 
 def integers(*values):
@@ -164,7 +164,7 @@ def test_lookalikes_are_not_confirmed():
     public = der(0x30, algorithm("2a864886f70d010101"), der(3, b"\0", der(0x30, integers(P, 3))))
     lookalikes = [
         public,
-        der(0x30, der(0x30, integers(2), public), algorithm("2a864886f70d01010b"), der(3, noise(9))),
+        der(0x30, der(0x30, integers(2), public), algorithm("2b6570"), der(3, noise(65))),
         RSA_KEY.replace(integers(P), integers(P - 2)),
         wrapped("2a864886f70d010101", EC_KEY),
         wrapped("2b6570", der(4, noise(31))),
