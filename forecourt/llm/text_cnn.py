@@ -43,8 +43,8 @@ class Training:
     Attributes:
         steps: the number of gradient steps, each on ``batch_texts`` texts, half of either label.
             The rates fall to zero over the second half, so that the last batches do not decide.
-        min_texts: a hash gets an embedding if at least so many examples have it.
-        max_embeddings: the size of the model. The most frequent hashes get the rows.
+        min_texts: every hash that at least so many examples have gets an embedding, so the size of
+            the examples bounds that of the model.
         prior_texts: the weight of the overall share of a label in each hash's first embedding.
     """
 
@@ -53,7 +53,6 @@ class Training:
     filter_rate: float = 0.1
     embedding_rate: float = 0.3
     min_texts: int = 2
-    max_embeddings: int = 1 << 18
     prior_texts: float = 10.0
     seed: int = 0
 
@@ -214,9 +213,7 @@ def _label_evidence(
         merged_counts[merged.searchsorted(found)] += found_counts
         hashes, counts = merged, merged_counts
 
-    totals = counts.sum(axis=1) * (hashes != 0)
-    frequent = np.argsort(-totals, kind="stable")[: training.max_embeddings]
-    kept = np.sort(frequent[totals[frequent] >= training.min_texts])
+    kept = (counts.sum(axis=1) >= training.min_texts) & (hashes != 0)
     shares = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
     lifts = np.log(counts[kept] / shares + training.prior_texts)
     return hashes[kept], lifts[:, 1] - lifts[:, 0]

@@ -69,7 +69,8 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The score, from 0 to 1, depends on the whole text alone; all texts without words share one.
     A null or uncalibrated language has the usual threshold, and a score equal to its threshold
-    rejects. Every row is judged by itself, so repeated rows stay.
+    rejects. Every row is judged by itself, so repeated rows stay. Columns with the three new
+    names are replaced, and an empty table gives no rows.
     """
     scored = with_fields(documents, F.struct(_score(model.network)))
     judged = with_facts(scored, F.col("lang"), model.thresholds.withColumnRenamed("lang", "key"))

@@ -1,5 +1,9 @@
 """The classifier's arithmetic, its accuracy on held-out documents, and its calibration."""
 
+import math
+import re
+from hashlib import md5
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -45,6 +49,48 @@ def test_gradients_equal_finite_differences():
         assert (losses[0] - losses[1]) / 2e-3 == pytest.approx(gradient.flat[place], rel=0.05), name
 
 
+def test_scores_equal_a_forward_pass_in_plain_loops():
+    network = fit_network(pa.array(TEXTS), LABELS, Training(steps=20))
+    row_of = {value: row for row, value in enumerate(network.hashes.tolist())}
+
+    def mixed(value):
+        value = (value + 0x9E3779B97F4A7C15) % 2**64
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    def vector(word):
+        terms = [mixed(at << 8 | byte) for at, byte in enumerate(word.encode())]
+        stems = [sum(terms[:size]) % 2**64 for size in (4, 5, 6, 7) if size <= len(terms)]
+        known = [row_of[own] for own in [mixed(sum(terms)), *stems] if own in row_of]
+        return [sum(float(network.embeddings[row, at]) for row in known) for at in range(8)]
+
+    def score(text):
+        margin = [[0.0] * 8] * 3
+        vectors = [*margin, *map(vector, re.findall(r"[^\W_]+", text.lower())), *margin[1:]]
+        windows = [sum(vectors[at : at + 3], []) for at in range(len(vectors) - 2)]
+        log_odds = float(network.intercept[0])
+        for weights, bias, head in zip(network.filters.tolist(), network.biases, network.head):
+            peaks = sorted(math.sumprod(weights, window) for window in windows)[-3:]
+            log_odds += sum(own * max(peak + bias, 0) for own, peak in zip(head, peaks))
+        return 1 / (1 + math.exp(-log_odds))
+
+    texts = [*TEXTS[:8], "", "Grobnaks, w1 «é» w2", "unknown"]
+    assert network.scores(pa.array(texts)) == pytest.approx([*map(score, texts)], rel=1e-3)
+
+
+def test_a_rare_insult_is_learned_beside_very_many_commoner_words():
+    words = [md5(str(n).encode()).hexdigest()[:9] for n in range(70_000)]
+    # Every other word is in at least four texts. The insult is in three, and alone sets them apart.
+    common = [" ".join(words[at : at + 100]) for at in range(0, len(words), 100)] * 4
+    common += [prose(n, 20, 30) for n in range(2_000)]
+    texts = pa.array([*common, *[f"{text} grobnak" for text in common[-3:]]])
+    network = fit_network(texts, np.array([0] * len(common) + [1] * 3), Training(steps=100))
+    assert len(network.hashes) > 2**18
+    clean, toxic = network.scores(pa.array([common[50], f"{common[50]} grobnak"]))
+    assert clean < 0.3 and toxic > 0.7
+
+
 def test_wider_filters_learn_word_order():
     labels = np.arange(300) % 2
     pairs = ["rotten you", "you rotten"]
