@@ -12,6 +12,9 @@ are both partitioned by size, in powers of two, and sketched by their lowest shi
   in the sketches of the item partitions that fit into it. The sketch thus grows with the document,
   where one of fixed length would lose a short item in a long text.
 
+An item with too few words for a shingle is one shorter shingle, and documents are shingled at every
+width that the items have.
+
 Pairs with enough hits are then verified on the shingles' text. No pair is missed or added.
 """
 
@@ -26,7 +29,12 @@ from forecourt.sources.workspace import stage
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+# The scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and Han.
+UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
+WORD = rf"(?:[a-z0-9]++|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]])++|[\p{{L}}\p{{M}}\p{{N}}]"
 
 # An array has fewer than 2 ** 31 words.
 SIZE_PARTITIONS = 32
@@ -47,10 +55,13 @@ def contained_items(
 ) -> DataFrame:
     """Every ``doc_id`` and ``item_id`` whose ``containment`` is at least ``min_containment``.
 
-    Words are runs of letters and digits, in lower case. A text with too few words for a shingle is
-    one shingle, so such an item matches only a document of exactly its words. Null texts and texts
-    without words match nothing. Repeated rows count once; rows that share only an id, or have a
-    null one, are judged apart.
+    Words are runs of letters and digits, in lower case; in a script without spaces, each character
+    is one. An item with too few words for a shingle is in every document that has them all in a
+    row, so leave out items that are no more than a common word.
+
+    Null texts and texts without words match nothing, and long ones are searched whole. Repeated
+    rows count once; rows that share only an id, or have a null one, are judged apart. Other columns
+    are ignored. If either table is empty, so is the result.
     """
     matches = _matches(documents, items, shingle_words, min_containment, broadcast_rows)
     return matches.select("document.doc_id", "item.item_id", "containment")
@@ -81,15 +92,17 @@ def _matches(
         F.min("needed").alias("needed"),
         F.max(F.array_max("sketch")).alias("ceiling"),
         F.sum("size").alias("shingles"),
+        F.collect_set("width").alias("widths"),
     )
     # One row per power of two.
     partitions = by_size.collect()
+    widths = sorted({own for partition in partitions for own in partition.widths}) or [width]
     is_small = sum(partition.shingles for partition in partitions) <= broadcast_rows
     sized = F.broadcast if is_small else stage
 
     sketches = items.select("item", "sure_hits", F.explode("sketch").alias("hash"))
     candidates = stage(
-        _document_sketches(documents, width, partitions)
+        _document_sketches(documents, widths, partitions)
         .join(sized(sketches), "hash")
         .groupBy("document", "item", "sure_hits")
         .count()
@@ -100,7 +113,7 @@ def _matches(
     suspects = attach(documents, candidates.select("document").distinct(), ["document"])
     item_hashes = items.select(F.explode("shingles")).select(F.xxhash64("col").alias("hash"))
     present = (
-        _shingle_rows(suspects, width)
+        _shingle_rows(suspects, widths)
         .join(sized(item_hashes.distinct()), "hash", "left_semi")
         .select("document", "shingle")
         .distinct()
@@ -125,14 +138,16 @@ def _words() -> Column:
     return once(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).alias("words")
 
 
-def _shingle_starts(width: int) -> Column:
-    last = F.greatest(F.array_size("words") - width + 1, F.lit(1))
-    return F.when(F.array_size("words") > 0, F.sequence(F.lit(1), last))
+def _shingle_starts() -> Column:
+    size, width = F.array_size("words"), F.col("width")
+    return F.when(width.between(1, size), F.sequence(F.lit(0), size - width))
 
 
-def _shingle(start: Column, width: int) -> Column:
-    """Spaces join the words; those beyond the end of a short text are null and left out."""
-    return F.concat_ws(" ", *(F.get("words", start + offset - 1) for offset in range(width)))
+def _shingle(start: Column, widths: list[int]) -> Column:
+    """Spaces join as many words as the row's ``width``, which lies within the given ones."""
+    words = [F.get("words", start + offset) for offset in range(max(widths))]
+    optional = [F.when(F.col("width") > at, words[at]) for at in range(min(widths), max(widths))]
+    return F.concat_ws(" ", *words[: min(widths)], *optional)
 
 
 def _sketched_items(items: DataFrame, width: int, share: float) -> DataFrame:
@@ -142,14 +157,15 @@ def _sketched_items(items: DataFrame, width: int, share: float) -> DataFrame:
         return F.ceil(F.round(size * share, 9))
 
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
-    shingles = F.array_distinct(F.transform(_shingle_starts(width), lambda at: _shingle(at, width)))
+    shingles = F.array_distinct(F.transform(_shingle_starts(), lambda at: _shingle(at, [1, width])))
     size, largest = F.col("size"), F.pow(F.lit(2), "partition").cast("long")
     sketch_length = (largest - needed(largest) + SURE_HITS).cast("int")
     hashes = F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
     return (
         items.select(item, _words())
         .distinct()
-        .select("item", once(shingles).alias("shingles"))
+        .withColumn("width", F.least(F.array_size("words"), F.lit(width)))
+        .select("item", "width", once(shingles).alias("shingles"))
         .withColumn("size", F.array_size("shingles"))
         .where(size > 0)
         .withColumns({"needed": needed(size), "partition": _size_partition(size)})
@@ -158,23 +174,26 @@ def _sketched_items(items: DataFrame, width: int, share: float) -> DataFrame:
     )
 
 
-def _shingle_rows(documents: DataFrame, width: int) -> DataFrame:
+def _shingle_rows(documents: DataFrame, widths: list[int]) -> DataFrame:
     """A row per ``shingle`` of each document, with its ``hash`` and the size ``partition``."""
     return (
         documents.select("document", _words())
         .withColumn("partition", _size_partition(F.array_size("words")))
-        .withColumn("start", F.explode(_shingle_starts(width)))
-        .select("document", "partition", _shingle(F.col("start"), width).alias("shingle"))
+        .withColumn("width", F.explode(F.lit(widths)))
+        .withColumn("start", F.explode(_shingle_starts()))
+        .select("document", "partition", _shingle(F.col("start"), widths).alias("shingle"))
         .withColumn("hash", once(F.xxhash64("shingle")))
     )
 
 
-def _document_sketches(documents: DataFrame, width: int, item_partitions: list[Row]) -> DataFrame:
+def _document_sketches(
+    documents: DataFrame, widths: list[int], item_partitions: list[Row]
+) -> DataFrame:
     """A row per sketched ``hash``. Repeats stay: they can only add candidates, never lose one."""
     ceilings = [
         max((own.ceiling for own in item_partitions if own.needed <= 2**partition), default=None)
         for partition in range(SIZE_PARTITIONS)
     ]
     ceiling = F.get(F.lit(ceilings).cast("array<long>"), "partition")
-    rows = _shingle_rows(documents, width)
+    rows = _shingle_rows(documents, widths)
     return rows.where(F.col("hash") <= ceiling).select("document", "hash")

@@ -41,24 +41,28 @@ FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 
 BENCHMARK_LEAKS = r"""
 WITH split AS (
-    SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words
+    SELECT is_item, id, regexp_extract_all(regexp_replace(lower(text),
+        '[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]', ' \0 ', 'g'
+    ), '[\pL\pM\pN]+') AS words
     FROM (
         SELECT false AS is_item, doc_id AS id, text FROM documents
         UNION SELECT true, item_id, text FROM benchmark
     )
 ), words AS (
     SELECT is_item, id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
-), shingles AS (
-    SELECT DISTINCT is_item, id, string_agg(word, ' ') OVER ahead AS shingle
+), runs AS (
+    SELECT is_item, id, place, list(word) OVER ahead AS run
     FROM words
     WINDOW ahead AS (
         PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
-    QUALIFY count(*) OVER ahead = 5 OR place = 1
 ), items AS (
-    SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size
-    FROM shingles WHERE is_item
+    SELECT id AS item_id, run AS shingle, count(*) OVER (PARTITION BY id) AS size
+    FROM (SELECT DISTINCT id, run FROM runs WHERE is_item AND (len(run) = 5 OR place = 1))
+), shingles AS (
+    SELECT DISTINCT id, run[:width] AS shingle
+    FROM runs, (SELECT DISTINCT len(shingle) AS width FROM items) WHERE NOT is_item
 )
 SELECT id AS doc_id, item_id, count(*) / size AS containment
-FROM shingles JOIN items USING (shingle) WHERE NOT is_item
+FROM shingles JOIN items USING (shingle)
 GROUP BY id, item_id, size HAVING 5 * count(*) >= 4 * size
 """

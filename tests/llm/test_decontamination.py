@@ -43,10 +43,28 @@ def test_odd_rows(spark):
     items = [(1, question), (1, question), (None, "two words"), (3, None), (4, "?!")]
     items = with_clashes(table(spark, items, "benchmark"))
     long_text = f"{prose(1, 300_000)}\n{question.upper()}"
-    dirty = [(1, long_text), (None, question), (2, "Two, words")] * 2
-    clean = [(None, "x"), (1, "same id"), (3, None), (4, ""), (4, ""), (5, "more than two words")]
+    dirty = [(1, long_text), (None, question), (2, "Two, words"), (6, "more than two words")] * 2
+    clean = [(None, "x"), (1, "same id"), (3, None), (4, ""), (4, ""), (5, "two more words")]
     documents = with_clashes(table(spark, dirty + clean))
-    assert rows(contained_items(documents, items)) == [(None, 1, 1.0), (1, 1, 1.0), (2, None, 1.0)]
+    found = rows(contained_items(documents, items))
+    assert found == [(None, 1, 1.0), (1, 1, 1.0), (2, None, 1.0), (6, None, 1.0)]
     kept = decontaminate(documents, items)
     assert rows(kept["doc_id", "text"]) == clean
     assert kept.columns == documents.columns and keeps_clashes(kept.collect())
+
+
+def test_items_of_one_to_four_words_and_unspaced_ones_are_found_in_long_documents(spark):
+    documents = [(n, prose(n, 3 + 20 * n, 300)) for n in range(60)]
+    items = [(n, " ".join(documents[n][1].split()[-1 - n % 5 :])) for n in range(0, 60, 3)]
+    padded = [(doc_id, f" {text} ") for doc_id, text in documents]
+    expected = [(d, i, 1.0) for d, text in padded for i, item in items if f" {item} " in text]
+    items += [(100, "Who wrote Moby Dick?"), (101, "白鲸记的作者是谁？"), (102, "作者不是谁")]
+    documents.append((100, f"{prose(1, 9_000)} who wrote Moby-Dick 请问白鲸记的作者是谁呢 w"))
+    found = contained_items(table(spark, documents), table(spark, items, "benchmark"))
+    assert rows(found.where("doc_id < 100")) == expected
+    assert rows(found.where("item_id >= 100")) == [(100, 100, 1.0), (100, 101, 1.0)]
+
+
+def test_an_empty_benchmark_keeps_every_document(spark):
+    documents = table(spark, [(1, prose(1, 30)), (2, None)])
+    assert rows(decontaminate(documents, table(spark, [], "benchmark"))) == rows(documents)
