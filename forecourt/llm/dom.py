@@ -18,21 +18,30 @@ class Kind(IntEnum):
 
 
 class Cue(IntEnum):
-    """What an element's tag, role, id or class says about it."""
-
-    NONE = 0
-    MAIN = 1
-    CONTENT_NAME = 2
-    FURNITURE = 3
-
-
-INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q "
-    "rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    """What an element's tag, role, id or class says about it. It may say several things."""
+
+    ARTICLE = 1
+    MAIN = 2
+    CONTENT_NAME = 4
+    TITLE = 8
+    # A menu, a footer, a comment section or the like, which never holds the page's article.
+    APART = 16
+    # Named as a sidebar, an advert or the like; or a form. Such a box may also wrap a whole page.
+    FURNITURE = 32
+    # Has such a word in a name that may mean something else, as "side-effects" has.
+    HINT = 64
+
+
+# The elements that browsers set on lines of their own. All others, known or not, are inline.
+BLOCKS = frozenset(
+    "address article aside blockquote body br caption center dd details dialog dir div dl dt "
+    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li "
+    "main menu nav ol option p pre search section summary table tbody td tfoot th thead tr "
+    "ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset(
-    "audio canvas iframe noscript object script style svg template title video".split()
+    "annotation audio canvas iframe noscript object script style svg template title video".split()
 )
 
 KINDS = {
@@ -53,18 +62,37 @@ ENDED_BY = {
     "body": {"head"},
 }
 
-# Tags, and words in roles, ids and classes, by which pages name their parts.
-MAIN_MARKS = frozenset(("article", "articlebody", "main"))
+# Classes inside these colour source code, and say nothing about the page.
+CODE = frozenset(("code", "pre"))
+
+# Tags and roles, and words in ids and classes, by which pages name their parts.
+MARKS = {
+    "article": Cue.ARTICLE,
+    "articlebody": Cue.ARTICLE,
+    "main": Cue.MAIN,
+    "h1": Cue.TITLE,
+    "form": Cue.FURNITURE,
+    **dict.fromkeys(
+        "aside banner button complementary contentinfo dialog footer header label menu nav "
+        "navigation search select textarea".split(),
+        Cue.APART,
+    ),
+}
 CONTENT_NAMES = frozenset("article content entry main post story".split())
-FURNITURE_TAGS = frozenset(
-    "aside button dialog footer form header label menu nav select textarea".split()
+COMMENT_NAMES = frozenset("comment commentlist comments disqus replies reply respond".split())
+FURNITURE_NAMES = COMMENT_NAMES | frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
+    "breadcrumbs consent cookie cookies copyright foot footer gdpr header login masthead menu "
+    "modal nav navbar navigation newsletter notice notices pager pagination popup promo "
+    "recommended related search share sharing side sidebar signup social sponsor sponsored "
+    "subscribe teaser toolbar topbar widget".split()
 )
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright discussion foot footer "
-    "gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pager "
-    "pagination popup promo recommended related replies reply respond search share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+
+# Words that only say where or what shape a part is, and so leave the meaning of a name as it is.
+NEUTRAL_NAMES = frozenset(
+    "area articles bar block body bottom box buttons col column container form global inner item "
+    "left links list outer page panel posts primary reader right secondary section site slot "
+    "stories text thread top unit user wrap wrapper".split()
 )
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -85,7 +113,7 @@ class Node(NamedTuple):
     parent: int
     depth: int
     kind: int
-    cue: int = Cue.NONE
+    cues: int = 0
     link_chars: int = 0
     text: str = ""
 
@@ -97,7 +125,7 @@ def parse(html: str | None) -> list[Node]:
     builder.feed(OVERLONG_REFERENCE.sub("\ufffd", html or "").replace("<![", "<! ["))
     if not CUT_OFF_TAG.match(builder.rawdata):
         builder.close()
-    builder.end_block()
+    builder.close_from(0)
     return builder.nodes
 
 
@@ -106,68 +134,75 @@ class _Open(NamedTuple):
 
     tag: str
     node: int
-    in_link: bool
-    is_unseen: bool
+    in_link: bool = False
+    in_code: bool = False
+    is_unseen: bool = False
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.nodes = [Node(0, 0, Kind.BOX)]
-        self._node_tags = {0: ""}
-        self._open = [_Open("", 0, False, False)]
+        self._block_tags = {0: ""}
+        self._open = [_Open("", 0)]
         self._open_at = defaultdict(list)
-        self._parts, self._link_chars = [], 0
+        # The unfinished block of each open node, so that an inline advert does not split it.
+        self._parts, self._link_chars = defaultdict(list), defaultdict(int)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         attributes = {name: value or "" for name, value in attrs}
-        is_block = tag not in INLINE and tag not in UNSEEN
+        cues = 0 if self._open[-1].in_code and tag not in BLOCKS else _cues(tag, attributes)
+        is_block = tag in BLOCKS or cues & (Cue.ARTICLE | Cue.MAIN)
         if is_block and not self._open[-1].is_unseen:
-            self.end_block()
+            self._end_block(self._open[-1].node)
             if tag not in VOID:
                 self._end_implied(tag)
         if tag in VOID:
             return
-        _, node, in_link, is_unseen = self._open[-1]
+        _, node, in_link, in_code, is_unseen = self._open[-1]
         is_unseen = is_unseen or tag in UNSEEN or _is_hidden(attributes)
-        cue = _cue(tag, attributes)
-        stands_alone = cue == Cue.FURNITURE and self.nodes[node].kind == Kind.BOX
-        if (is_block or stands_alone) and not is_unseen:
-            self.end_block()
-            self.nodes.append(Node(node, self.nodes[node].depth + 1, KINDS.get(tag, Kind.BOX), cue))
+        if (is_block or cues & (Cue.APART | Cue.FURNITURE)) and not is_unseen:
+            self._block_tags[len(self.nodes)] = tag if is_block else self._block_tags[node]
+            depth = self.nodes[node].depth + 1
+            self.nodes.append(Node(node, depth, KINDS.get(tag, Kind.BOX), cues))
             node = len(self.nodes) - 1
-            self._node_tags[node] = tag
         self._open_at[tag].append(len(self._open))
-        self._open.append(_Open(tag, node, in_link or tag == "a", is_unseen))
+        in_link, in_code = in_link or tag == "a", in_code or tag in CODE
+        self._open.append(_Open(tag, node, in_link, in_code, is_unseen))
 
     def handle_endtag(self, tag: str) -> None:
         if not self._open_at[tag] or tag in ("body", "html"):
             return
         position = self._open_at[tag][-1]
-        if tag in INLINE and self._open[position].node != self._open[-1].node:
-            return
-        if self._open[position - 1].node != self._open[-1].node:
-            self.end_block()
-        while len(self._open) > position:
-            self._open_at[self._open.pop().tag].pop()
+        node = self._open[position].node
+        # A plain inline element cannot end the blocks that were opened inside it.
+        if node != self._open[position - 1].node or node == self._open[-1].node:
+            self.close_from(position)
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unseen:
-            self._parts.append(data)
-            self._link_chars += len(data.strip()) if self._open[-1].in_link else 0
-
-    def end_block(self) -> None:
-        """Turn the text since the last block boundary into a leaf."""
-        if self._parts:
-            if text := " ".join("".join(self._parts).split()):
-                parent, links = self._open[-1].node, min(self._link_chars, len(text))
-                depth = self.nodes[parent].depth + 1
-                self.nodes.append(Node(parent, depth, Kind.TEXT, Cue.NONE, links, text))
-            self._parts, self._link_chars = [], 0
+        current = self._open[-1]
+        if not current.is_unseen:
+            self._parts[current.node].append(data)
+            if current.in_link:
+                self._link_chars[current.node] += len(data.strip())
+
+    def close_from(self, position: int) -> None:
+        """End the open element at a position, and all inside it."""
+        while len(self._open) > position:
+            tag, node, *_ = self._open.pop()
+            del self._open_at[tag][-1:]
+            if not self._open or self._open[-1].node != node:
+                self._end_block(node)
+
+    def _end_block(self, node: int) -> None:
+        """Turn a node's text since its last block boundary into a leaf."""
+        if text := " ".join("".join(self._parts.pop(node, ())).split()):
+            links = min(self._link_chars.pop(node, 0), len(text))
+            self.nodes.append(Node(node, self.nodes[node].depth + 1, Kind.TEXT, 0, links, text))
 
     def _end_implied(self, tag: str) -> None:
         ended = ENDED_BY.get(tag, ())
-        while (current := self._node_tags[self._open[-1].node]) == "p" or current in ended:
+        while (current := self._block_tags[self._open[-1].node]) == "p" or current in ended:
             self.handle_endtag(current)
 
 
@@ -175,16 +210,26 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))
 
 
-def _cue(tag: str, attributes: dict[str, str]) -> Cue:
-    if tag in FURNITURE_TAGS:
-        return Cue.FURNITURE
-    if tag in ("body", "html"):
-        return Cue.NONE
+def _cues(tag: str, attributes: dict[str, str]) -> int:
+    cues = MARKS.get(tag, 0)
+    if tag in ("body", "html") or not (attributes or "-" in tag):
+        return cues
     role = attributes.get("role") or attributes.get("itemprop", "")
-    naming = f"{role} {attributes.get('id', '')} {attributes.get('class', '')}"
-    names = {word.lower() for word in NAME_WORD.findall(MODIFIER.sub("", naming))}
-    if names & FURNITURE_NAMES and tag != "main":
-        return Cue.FURNITURE
-    if tag in MAIN_MARKS or role.lower() in MAIN_MARKS:
-        return Cue.MAIN
-    return Cue.CONTENT_NAME if names & CONTENT_NAMES else Cue.NONE
+    cues |= MARKS.get(role.lower(), 0)
+    custom_tag = tag if "-" in tag else ""
+    for name in MODIFIER.sub("", f"{custom_tag} {role} {attributes.get('class', '')}").split():
+        cues |= _name_cues(name, may_be_anchor=False)
+    if KINDS.get(tag) != Kind.HEADING:
+        cues |= _name_cues(attributes.get("id", ""), may_be_anchor=True)
+    return cues
+
+
+def _name_cues(name: str, may_be_anchor: bool) -> int:
+    """A class is what its last word says. An id may spell out a heading, so all its words count."""
+    words = [word for word in map(str.lower, NAME_WORD.findall(name)) if word not in NEUTRAL_NAMES]
+    if FURNITURE_NAMES.isdisjoint(words):
+        return 0 if CONTENT_NAMES.isdisjoint(words) else Cue.CONTENT_NAME
+    is_plain = all(len(own) < 3 or own in FURNITURE_NAMES or own in CONTENT_NAMES for own in words)
+    if not is_plain and (may_be_anchor or words[-1] not in FURNITURE_NAMES):
+        return Cue.HINT
+    return Cue.FURNITURE if COMMENT_NAMES.isdisjoint(words) else Cue.APART

@@ -6,10 +6,13 @@ up and down the tree gives each block of text its exact probability of being con
 
 The weights maximise the likelihood of labelled pages' blocks; the states of elements are hidden.
 Pages that mark their main part lean on other evidence than pages that do not, so each kind has its
-own weights, and every labelled page is also shown with its marks removed.
+own weights. Every labelled page is also shown with its marks removed, and can be shown again in
+another layout, where its label owes nothing to the names that the features read.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.arrays import as_lists, bounds_of
 from forecourt.llm.columns import per_text
 from forecourt.llm.dom import Cue, Kind, parse
+from forecourt.llm.page_layouts import lay_out
 from forecourt.llm.sampling import bounded_sample
 from forecourt.llm.tree_model import Forest
 from forecourt.sources.workspace import stage
@@ -41,6 +45,11 @@ PRIOR_WEIGHTS = {
     "in_named_content": 2.0,
     "outside_content": -7.0,
     "in_furniture": -12.0,
+    "is_hinted": -1.0,
+    "hinted_link_share": -6.0,
+    "in_teaser": -3.0,
+    "beside_title": 0.5,
+    "far_from_title": -0.5,
     "block_length": 1.0,
     "ends_sentence": 0.5,
     "link_share": -3.0,
@@ -77,7 +86,8 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by line feeds in page order. A line break element ends a block. Null, empty or wholly
     boilerplate pages give an empty text, and broken markup is read as far as it goes. Every row is
-    handled by itself.
+    handled by itself, however long, and repeats stay. A column named ``text`` is replaced. An empty
+    table gives no rows.
     """
 
     def extract(html: pa.Array) -> pa.Array:
@@ -106,31 +116,42 @@ def label_by_markup(
 
 
 def fit_content_model(
-    labelled: DataFrame, max_pages: int = MAX_PAGES, max_bytes: int = MAX_PAGE_BYTES
+    labelled: DataFrame,
+    max_pages: int = MAX_PAGES,
+    max_bytes: int = MAX_PAGE_BYTES,
+    frames: Sequence[str] = (),
 ) -> ContentModel:
     """Learn from at most ``max_pages`` distinct pages with at most ``max_bytes`` of ``html``.
 
     A block is content if it is a line of the page's ``main_text``. Rows with a null in either
-    column teach nothing, and without any examples the model keeps its prior weights.
+    column teach nothing, and without any examples the model keeps its prior weights. Given
+    ``frames`` of ``page_layouts``, each main text is also learned in one of those.
     """
     labelled = labelled.select(F.make_valid_utf8("html").alias("html"), "main_text").dropna()
     sample = bounded_sample(labelled, "html", max_pages, max_bytes).toArrow().sort_by("html")
+    return _fitted(sample["html"].to_pylist(), sample["main_text"].to_pylist(), frames)
+
+
+def _fitted(pages: list[str], main_texts: list[str], frames: Sequence[str]) -> ContentModel:
     model, prior = ContentModel(), ContentModel()
-    if not len(sample):
+    if not pages:
         return model
-    trees = _Trees(sample["html"])
-    lines = [set(text.split("\n")) for text in sample["main_text"].to_pylist()]
-    is_content = np.array([text in lines[page] for text, page in zip(trees.texts, trees.pages)])
-    known = np.where(is_content, CERTAIN, -CERTAIN) * (trees.kinds == Kind.TEXT)
+    trees, stories = _Trees(pa.array(pages)), [text.split("\n") for text in main_texts]
+    known = trees.known_states(stories)
     views = [
-        _Evidence(trees),
-        _Evidence(trees, with_cues=False),
-        _Evidence(trees, with_cues=False, with_tags=False),
+        (_Evidence(trees), known),
+        (_Evidence(trees, with_cues=False), known),
+        (_Evidence(trees, with_cues=False, with_tags=False), known),
     ]
+    if frames and (stories := [lines for lines in stories if any(lines)]):
+        filler, draw = [line for lines in stories for line in lines], Random(0)
+        relaid = [lay_out(lines, filler, draw.choice(frames), draw) for lines in stories]
+        trees = _Trees(pa.array(relaid))
+        views.append((_Evidence(trees), trees.known_states(stories)))
 
     squares = dict.fromkeys(vars(model), 1e-9)
     for _ in range(STEPS):
-        gradients = [view.likelihood_gradient(model, known) for view in views]
+        gradients = [view.likelihood_gradient(model, known) for view, known in views]
         for name, values in vars(model).items():
             gradient = sum(own[name] for own in gradients)
             gradient -= (values - getattr(prior, name)) / PRIOR_VARIANCE
@@ -161,6 +182,16 @@ class _Trees:
         """For each node, how much text its whole page has in a zone."""
         return np.bincount(self.pages, self.chars * zone)[self.pages]
 
+    def known_states(self, stories: list[list[str]]) -> np.ndarray:
+        """Scores that fix each block as content if it is among its page's lines, else as none."""
+        lines = [set(own) for own in stories]
+        is_content = [text in lines[page] for text, page in zip(self.texts, self.pages)]
+        return np.where(is_content, CERTAIN, -CERTAIN) * (self.kinds == Kind.TEXT)
+
+    def page_maximum(self, values: np.ndarray) -> np.ndarray:
+        """For each node, the highest value on its page."""
+        return np.maximum.reduceat(values, self.bounds[:-1])[self.pages]
+
     def joined(self, is_kept: np.ndarray) -> pa.Array:
         """Per page, the kept blocks as lines."""
         kept = np.flatnonzero(is_kept & (self.kinds == Kind.TEXT))
@@ -173,35 +204,54 @@ class _Zones:
 
     Attributes:
         furniture: inside a menu, sidebar, comment section or the like.
-        main: inside the page's article or main element, and no furniture.
+        teaser: inside an article that only accompanies the page's own text.
+        main: inside the page's article or main element, and neither of the above.
         is_marked: on a page that has text in ``main``.
         content: ``main``, or on other pages the boxes named as content, if they hold most text.
+        hinted: inside an element whose name hints at furniture.
+        titled: inside the smallest box that holds a main heading and further text.
     """
 
     def __init__(self, trees: _Trees, cues: np.ndarray):
-        inside, chars_in = trees.inside, trees.chars_in
-        is_main, is_named = cues == Cue.MAIN, cues == Cue.CONTENT_NAME
-
-        # A form may wrap a whole page. It is no furniture if it holds most of the text and a
-        # content cue, and nothing outside it looks like content.
-        looks_like_content = inside(is_main | is_named | (trees.kinds == Kind.PARAGRAPH))
-        is_wrapper = (
-            (2 * trees.forest.subtree_sums(trees.chars) > chars_in(True))
-            & (trees.forest.subtree_sums(is_main | is_named) > 0)
-            & (chars_in(looks_like_content & ~inside(cues == Cue.FURNITURE)) == 0)
-        )
-        self.furniture = inside((cues == Cue.FURNITURE) & ~is_wrapper)
+        inside, chars_in, sums = trees.inside, trees.chars_in, trees.forest.subtree_sums
+
+        def has(cue: int) -> np.ndarray:
+            return cues & cue != 0
+
+        apart = inside(has(Cue.APART) & (sums(has(Cue.MAIN)) == 0))
+        is_article, is_title = has(Cue.ARTICLE) & ~apart, has(Cue.TITLE) & ~apart
+        prose, holds_title = trees.chars - trees.link_chars, sums(is_title) > 0
+
+        # Whatever its name, a box is no furniture if the page's own text is inside it.
+        held = sums(prose * ~apart)
+        holds_cue = holds_title | (sums(is_article | has(Cue.CONTENT_NAME)) > 0)
+        is_wrapper = holds_cue & (2 * held > trees.page_maximum(held))
+        is_wrapper |= sums(has(Cue.MAIN) | is_article & holds_title) > 0
+        self.furniture = apart | inside(has(Cue.FURNITURE) & ~is_wrapper)
+        self.hinted = inside(has(Cue.HINT) & ~is_wrapper)
+
+        # An article without a main heading is a teaser if another has one, or if it is small.
+        held, is_title = sums(prose * ~self.furniture), is_title & ~self.furniture
+        is_lead = is_article & (sums(is_title) > 0)
+        is_small = 2 * held < trees.page_maximum(held * is_article)
+        is_small |= 2 * chars_in(inside(is_article) & ~self.furniture) < trees.page_maximum(held)
+        is_beside_lead = trees.page_maximum(is_lead) & ~inside(is_lead)
+        self.teaser = inside(is_article & ~is_lead & (is_small | is_beside_lead))
 
         # An article inside a main element is the closer mark, unless it is a small part of it.
-        outer = inside(is_main) & ~self.furniture
-        inner = (trees.forest.path_sums(is_main) > 1) & outer
-        self.main = np.where(2 * chars_in(inner) > chars_in(outer), inner, outer)
+        is_open = ~self.furniture & ~self.teaser
+        outer, inner = inside(is_article | has(Cue.MAIN)) & is_open, inside(is_article) & is_open
+        is_closer = trees.page_maximum(is_lead) | (2 * chars_in(inner) > chars_in(outer))
+        self.main = np.where(is_closer, inner, outer)
         self.is_marked = chars_in(self.main) > 0
 
-        named = inside(is_named) & ~self.furniture
-        named &= 2 * chars_in(named) > chars_in(~self.furniture)
+        named = inside(has(Cue.CONTENT_NAME)) & is_open
+        named &= 2 * chars_in(named) > chars_in(is_open)
         self.content = np.where(self.is_marked, self.main, named)
 
+        holds_more = (sums(is_title) > 0) & (sums(prose * (is_open & ~inside(is_title))) > 0)
+        self.titled = inside(holds_more & (sums(holds_more) == 1))
+
 
 class _Evidence:
     """The features of every node. Without cues or tags, elements are seen as nameless boxes."""
@@ -209,7 +259,7 @@ class _Evidence:
     def __init__(self, trees: _Trees, with_cues: bool = True, with_tags: bool = True):
         forest, is_block = trees.forest, trees.kinds == Kind.TEXT
         kinds = np.where(with_tags | is_block, trees.kinds, Kind.BOX)
-        zones = _Zones(trees, np.where(with_cues, trees.cues, Cue.NONE))
+        zones = _Zones(trees, np.where(with_cues, trees.cues, 0))
         self._forest, self._kinds, self._is_marked = forest, kinds, zones.is_marked
 
         chars, link_chars = forest.subtree_sums(trees.chars), forest.subtree_sums(trees.link_chars)
@@ -221,6 +271,11 @@ class _Evidence:
             "in_named_content": zones.content & ~zones.is_marked,
             "outside_content": holds_no_content & (trees.chars_in(zones.content) > 0),
             "in_furniture": zones.furniture,
+            "is_hinted": zones.hinted & (trees.cues & Cue.HINT != 0),
+            "hinted_link_share": zones.hinted * link_chars / chars.clip(min=1),
+            "in_teaser": zones.teaser,
+            "beside_title": zones.titled & is_block,
+            "far_from_title": ~zones.titled & is_block & trees.page_maximum(zones.titled),
             "block_length": is_block * np.tanh(np.log((trees.chars + 1) / 60)),
             "ends_sentence": np.array([text.endswith(SENTENCE_ENDS) for text in trees.texts]),
             "link_share": ~in_paragraph * link_chars / chars.clip(min=1),

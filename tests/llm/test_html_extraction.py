@@ -1,6 +1,7 @@
 """Tree inference against enumeration, and extraction from pages made up for the test."""
 
 from itertools import product
+from random import Random
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from forecourt.llm.html_extraction import (
     fit_content_model,
     label_by_markup,
 )
+from forecourt.llm.page_layouts import FRAMES, lay_out
 from forecourt.llm.tables import read_corpus
 from forecourt.llm.tree_model import Forest
 from tests.llm.support import keeps_clashes, prose, table, with_clashes
@@ -31,7 +33,7 @@ FURNITURE = (
 @pytest.fixture(scope="module")
 def model(spark, data_root):
     pages = read_corpus(spark, str(data_root / "sf0.01"), "pages")
-    return fit_content_model(label_by_markup(pages))
+    return fit_content_model(label_by_markup(pages), frames=FRAMES)
 
 
 def extracted(spark, model, pages):
@@ -79,6 +81,51 @@ def test_layouts_that_were_not_learned_from(spark, model):
     assert extracted(spark, model, pages) == ["\n".join(LINES)] * len(pages)
 
 
+TEASER = f"<article><h2><a href=/>Read next</a></h2><p>{prose(4, 25)}.</p></article>"
+MISLEADING_PAGES = [
+    f'<p>Skip to content</p><div class="content-sidebar-wrap"><main><article>{STORY}',
+    f"<form><article>{STORY}</article></form><p>Powered by X</p>",
+    f'<p>Hi</p><article class="post comments-open">{STORY}</article>',
+    f'<div class="right-sidebar"><div id=content>{STORY}</div><div id=sidebar>{NOISE}</div></div>',
+    f'<main>{STORY}<div id="disqus_thread">{NOISE * 3}</div></main>',
+    f"<main>{TEASER}<article>{STORY}</article>{TEASER * 9}</main>",
+    f"<div>{STORY}</div>{TEASER}",
+    f"<site-header>{NOISE}</site-header><app-root><article>{STORY}<amp-ad>Buy.</amp-ad></article>",
+]
+ARTICLE_PARTS = {
+    '<section id="side-effects"><h2>Effects</h2><p>Few.</section>': ["Effects", "Few."],
+    '<h2 id="related-work">Related work</h2>': ["Related work"],
+    '<h2 id="search">Search</h2>': ["Search"],
+    '<p>Before <span class="ad">Buy <b>now</b>!</span>and after.</p>': ["Before and after."],
+    "<p>Cut <span class=ad>Buy<p>Next <button>Like</button>one.": ["Cut", "Next one."],
+    "<p>On <relative-time>Monday</relative-time>, <math><mi>x</mi></math>.": ["On Monday, x."],
+    '<pre>x = 1 <span class="comment"># one</span></pre>': ["x = 1 # one"],
+}
+
+
+def test_misleading_names_lose_no_article_and_teasers_stay_out(spark, model):
+    found = extracted(spark, model, MISLEADING_PAGES)
+    assert found == ["\n".join(LINES)] * len(MISLEADING_PAGES)
+
+
+def test_anchors_inline_adverts_and_unknown_tags_inside_an_article(spark, model):
+    found = extracted(spark, model, [f"<article>{STORY}{part}</article>" for part in ARTICLE_PARTS])
+    assert found == ["\n".join(LINES + lines) for lines in ARTICLE_PARTS.values()]
+
+
+def test_blocks_of_layouts_that_were_left_out_of_training(spark, data_root):
+    labelled = label_by_markup(read_corpus(spark, str(data_root / "sf0.01"), "pages")).dropna()
+    is_held_out = "xxhash64(html) % 3 = 0"
+    model = fit_content_model(labelled.where(f"NOT ({is_held_out})"), frames=FRAMES[::2])
+    stories = [row.main_text.split("\n") for row in sorted(labelled.where(is_held_out).collect())]
+    filler, draw = [line for lines in stories for line in lines], Random(1)
+    pages = [lay_out(lines, filler, draw.choice(FRAMES[1::2]), draw) for lines in stories]
+    found = [set(text.split("\n")) for text in extracted(spark, model, pages)]
+    right = sum(len(blocks & set(lines)) for blocks, lines in zip(found, stories))
+    assert right > 0.95 * sum(map(len, found))
+    assert right > 0.95 * sum(len(set(lines)) for lines in stories)
+
+
 def test_labelled_pages_teach_what_the_prior_gets_wrong(spark):
     def page(n):
         steps = [f"step {n} {step}" for step in range(4)]
