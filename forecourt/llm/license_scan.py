@@ -1,9 +1,9 @@
 """Finding licence notices, by templates that are compiled into one automaton over words.
 
 The automaton has a state for each word of a template (Glushkov's construction). An optional region
-adds edges that skip it, and a replaceable region is a chain of states that take any word. A text is
-accepted only along a path through all mandatory words, so a notice with a changed or inserted
-word, such as "not", does not match.
+adds edges that skip it. A replaceable region is a choice of paths, or for a name a chain of states
+that take any word but a restricting one. A text is accepted only along a path through all mandatory
+words, so a notice with a changed or inserted word, such as "not", does not match.
 """
 
 import re
@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import as_lists, as_structs, bounds_of, ranges, run_starts
 from forecourt.llm.columns import per_text, with_fields
-from forecourt.llm.license_templates import TEMPLATES, Template
+from forecourt.llm.license_templates import RESTRICTING_WORDS, TEMPLATES, Template
 from forecourt.llm.words import ALPHANUMERIC, Words
 
 MARKUP = re.compile(
-    r"(?P<open>\[)|(?P<close>\])|<[^<>:]*:(?P<most>[1-9]\d*)>|(?P<text>[^\[\]<>]+)|."
+    r"(?P<open>[\[{])|(?P<other>\|)|(?P<close>[\]}])"
+    r"|<[^<>:]*:(?P<most>[1-9]\d*)>|(?P<text>[^\[\]{}|<>]+)|."
 )
 
+CLOSING = {"[": "]", "{": "}"}
+
 # The symbol of a state that takes any word, and that of a word which no template has.
 ANY_WORD, OTHER_WORD = -1, -2
 
@@ -40,7 +43,8 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     A match has the number of its ``template``, its ``label``, its ``first_word`` (from 0) and its
     ``n_words``. A template matches at most once from each word, as far as it can, and matches may
     overlap. Words are runs of ASCII letters, digits and characters beyond ASCII; A-Z count as a-z.
-    A null or empty text has no words and no matches. Every row is scanned by itself.
+    A null or empty text has no words and no matches. Every row is scanned by itself, so
+    repeats stay. Columns with the new names are replaced, and an empty table gives no rows.
     """
     automaton = Automaton.compile(templates)
     scanned = with_fields(documents, per_text(automaton.findings, "text", FINDINGS))
@@ -53,11 +57,13 @@ class Automaton:
 
     Attributes:
         labels: the label of each template.
-        words: the words that templates name. A word's position here is its symbol.
+        words: the words that templates name. A word's position here is its symbol, and the
+            restricting words come first.
         symbols: per state, the symbol that leads into it.
         accepts: per state, the template that may end there, or -1.
         successors, successor_bounds: the states that may follow each state.
         entries, entry_bounds: per symbol, the states in which a match may start.
+        vetoes: each template and symbol that must not follow it, as one number.
     """
 
     labels: pa.Array
@@ -68,12 +74,17 @@ class Automaton:
     successor_bounds: np.ndarray
     entries: np.ndarray
     entry_bounds: np.ndarray
+    vetoes: np.ndarray
 
     @classmethod
     def compile(cls, templates: Sequence[Template]) -> "Automaton":
         """Raises ``ValueError`` for bad markup, or a template that need not start with a word."""
-        words: dict[bytes, int] = {}
-        symbols, successors, entries, accepts = [], [], [], {}
+        words = {word.encode(): symbol for symbol, word in enumerate(RESTRICTING_WORDS)}
+        symbols, successors, entries, accepts, vetoes = [], [], [], {}, []
+
+        def symbols_of(text: str) -> list[int]:
+            found = text.encode().translate(ALPHANUMERIC).split()
+            return [words.setdefault(word, len(words)) for word in found]
 
         def add_state(symbol: int, ends: list[int | None]) -> list[int]:
             for end in ends:
@@ -84,23 +95,29 @@ class Automaton:
 
         for number, template in enumerate(templates):
             # The states that the next word may follow; None is the start of a match.
-            ends, skipped = [None], []
+            ends = [None]
+            # Per open region: its closing mark, the states before it, and those that end it so far.
+            regions = []
             for token in MARKUP.finditer(template.wording):
                 if token["open"]:
-                    skipped.append(ends)
-                elif token["close"] and skipped:
-                    ends = [*{*ends, *skipped.pop()}]
+                    regions.append((CLOSING[token[0]], ends, [*ends] if token[0] == "[" else []))
+                elif token["other"] and regions:
+                    regions[-1][2].extend(ends)
+                    ends = regions[-1][1]
+                elif regions and token["close"] == regions[-1][0]:
+                    ends = [*{*ends, *regions.pop()[2]}]
                 elif token["most"] and None not in ends:
                     chain = [ends := add_state(ANY_WORD, ends) for _ in range(int(token["most"]))]
                     ends = [state for (state,) in chain]
                 elif token["text"]:
-                    for word in token["text"].encode().translate(ALPHANUMERIC).split():
-                        ends = add_state(words.setdefault(word, len(words)), ends)
+                    for symbol in symbols_of(token["text"]):
+                        ends = add_state(symbol, ends)
                 else:
                     raise ValueError(f"misplaced {token[0]!r} in {template.wording!r}")
-            if skipped or None in ends:
+            if regions or None in ends:
                 raise ValueError(f"unclosed region or no mandatory word in {template.wording!r}")
             accepts |= dict.fromkeys(ends, number)
+            vetoes += [own * len(templates) + number for own in symbols_of(template.not_before)]
 
         by_symbol = [[state for state in entries if symbols[state] == n] for n in words.values()]
         return cls(
@@ -110,6 +127,7 @@ class Automaton:
             np.array([accepts.get(state, -1) for state in range(len(symbols))], dtype=int),
             *_flattened(successors),
             *_flattened(by_symbol),
+            np.array(vetoes, dtype=int),
         )
 
     def findings(self, texts: pa.Array) -> pa.StructArray:
@@ -136,14 +154,17 @@ class Automaton:
         starts, states = _branch(starts, text[starts], self.entries, self.entry_bounds)
         length = 1
         while len(starts):
-            ended = self.accepts[states] >= 0
-            yield [starts[ended], self.accepts[states[ended]], np.full(ended.sum(), length)]
             goes_on = starts + length < words.bounds[words.text_of(starts) + 1]
+            following = text.take(starts + length, mode="clip") * len(self.labels)
+            is_vetoed = goes_on & np.isin(following + self.accepts[states], self.vetoes)
+            ended = (self.accepts[states] >= 0) & ~is_vetoed
+            yield [starts[ended], self.accepts[states[ended]], np.full(ended.sum(), length)]
             starts, states = _branch(
                 starts[goes_on], states[goes_on], self.successors, self.successor_bounds
             )
-            wanted = self.symbols[states]
-            fits = (wanted == ANY_WORD) | (wanted == text[starts + length])
+            wanted, given = self.symbols[states], text[starts + length]
+            restricts = (given >= 0) & (given < len(RESTRICTING_WORDS))
+            fits = (wanted == given) | (wanted == ANY_WORD) & ~restricts
             runs = np.unique(starts[fits] * len(self.symbols) + states[fits])
             starts, states = np.divmod(runs, len(self.symbols))
             length += 1

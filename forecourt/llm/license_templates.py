@@ -1,24 +1,28 @@
 """The wording of common licence notices, as templates.
 
 The markup is that of SPDX licence templates, in short form. ``[words]`` is an optional region and
-may nest. ``<name:6>`` is a replaceable region of one to six words. All other words are mandatory;
-case and punctuation do not count.
+may nest. A replaceable region either lists its wordings, as ``{this|that}``, or is a name of one to
+six words, as ``<name:6>``. All other words are mandatory; case and punctuation do not count.
 """
 
 from dataclasses import dataclass
 
+# Words that turn a name into a condition, so that no region for a name takes them.
+RESTRICTING_WORDS = ("except", "non", "noncommercial", "not", "only", "prohibited", "unless")
+
 
 @dataclass(frozen=True)
 class Template:
-    """A wording, and the label of the texts that have it."""
+    """The label of the texts that have a wording, unless a word of ``not_before`` follows it."""
 
     label: str
     wording: str
+    not_before: str = ""
 
 
 _GNU_NOTICE = (
     "is free software: you can redistribute it [and/or modify it] under the terms of "
-    "[version <number:2> of] the GNU {} License"
+    "[version {2|2.1|3} of] the GNU"
 )
 
 _BSD_OPENING = (
@@ -32,26 +36,26 @@ _BSD_OPENING = (
 )
 _BSD_ADVERTISING = (
     "[<bullet:1>] All advertising materials mentioning features or use of this software must "
-    "display the following <acknowledgement:1>: This product includes software developed by "
-    "<organisation:16>. "
+    "display the following {acknowledgement|acknowledgment}: This product includes software "
+    "developed by <organisation:16>. "
 )
 _BSD_ENDORSEMENTS = tuple(
     f"[<bullet:1>] {names} be used to endorse or promote products derived from this software "
     "without specific prior written permission. "
     for names in (
         "Neither <holder:20> nor <contributors:16> may",
-        "The <name:1> of <holder:20> may not",
+        "The {name|names} of <holder:20> may not",
     )
 )
 _BSD_DISCLAIMER = (
-    'This software is provided [by <holder:20>] "as is" and any <express:1> or implied warranties, '
-    "including, but not limited to, the implied warranties of merchantability and fitness for a "
-    "particular purpose are disclaimed. In no event shall <holder:20> be liable for any direct, "
-    "indirect, incidental, special, exemplary, or consequential damages (including, but not "
-    "limited to, procurement of substitute goods or services; loss of use, data, or profits; or "
-    "business interruption) however caused and on any theory of liability, whether in contract, "
-    "strict liability, or tort (including negligence or otherwise) arising in any way out of the "
-    "use of this software, even if advised of the possibility of such damage."
+    'This software is provided [by <holder:20>] "as is" and any {express|expressed} or implied '
+    "warranties, including, but not limited to, the implied warranties of merchantability and "
+    "fitness for a particular purpose are disclaimed. In no event shall <holder:20> be liable for "
+    "any direct, indirect, incidental, special, exemplary, or consequential damages (including, "
+    "but not limited to, procurement of substitute goods or services; loss of use, data, or "
+    "profits; or business interruption) however caused and on any theory of liability, whether in "
+    "contract, strict liability, or tort (including negligence or otherwise) arising in any way "
+    "out of the use of this software, even if advised of the possibility of such damage."
 )
 _ISC_GRANT = (
     "Permission to use, copy, modify, and [or] distribute this software [and its documentation] "
@@ -61,25 +65,28 @@ _ISC_CONDITION = (
     "provided that the above copyright notice and this permission notice appear in all copies. "
 )
 _ISC_DISCLAIMER = (
-    'The software is provided "as is" and <holder:12> <disclaims:1> all warranties with regard to '
-    "this software including all implied warranties of merchantability and fitness. In no event "
-    "shall <holder:12> be liable for any special, direct, indirect, or consequential damages or "
-    "any damages whatsoever resulting from loss of use, data or profits, whether in an action of "
-    "contract, negligence or other tortious action, arising out of or in connection with the use "
-    "or performance of this software."
+    'The software is provided "as is" and <holder:12> {disclaims|disclaim} all warranties with '
+    "regard to this software including all implied warranties of merchantability and fitness. In "
+    "no event shall <holder:12> be liable for any special, direct, indirect, or consequential "
+    "damages or any damages whatsoever resulting from loss of use, data or profits, whether in an "
+    "action of contract, negligence or other tortious action, arising out of or in connection with "
+    "the use or performance of this software."
 )
+_WORK = "{software|materials|work}"
+_WORK_IS = "{software is|materials are|work is}"
 _MIT = (
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of <work:12> to "
-    "deal in the <work:2> without restriction, including without limitation the rights to use, "
-    "copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the <work:2>, and "
-    "to permit persons to whom the <work is:3> furnished to do so, subject to the following "
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+    f'{{software|work}} [and [or] associated documentation files] [(the "{_WORK}")], to deal in '
+    f"the {_WORK} without restriction, including without limitation the rights to use, copy, "
+    f"modify, merge, publish, distribute, sublicense, and/or sell copies of the {_WORK}, and to "
+    f"permit persons to whom the {_WORK_IS} furnished to do so, subject to the following "
     "conditions: The above copyright notice and this permission notice [(including the next "
-    "paragraph)] shall be included in all copies or substantial portions of the <work:2>. "
-    'The <work is:3> provided "as is", without warranty of any kind, express or implied, including '
+    f"paragraph)] shall be included in all copies or substantial portions of the {_WORK}. "
+    f'The {_WORK_IS} provided "as is", without warranty of any kind, express or implied, including '
     "but not limited to the warranties of merchantability, fitness for a particular purpose and "
-    "{}. In no event shall <holders:12> be liable for any claim, damages or other liability, "
-    "whether in an action of contract, tort or otherwise, arising from, out of or in connection "
-    "with the <work:2> or the use or other dealings in the <work:1>."
+    "{noninfringement|non-infringement}. In no event shall <holders:12> be liable for any claim, "
+    "damages or other liability, whether in an action of contract, tort or otherwise, arising "
+    f"from, out of or in connection with the {_WORK} or the use or other dealings in the {_WORK}."
 )
 _UNLICENSE = (
     "This is free and unencumbered software released into the public domain. "
@@ -93,38 +100,75 @@ _UNLICENSE = (
     "all present and future rights to this software under copyright law. "
     'The software is provided "as is", without warranty of any kind, express or implied, including '
     "but not limited to the warranties of merchantability, fitness for a particular purpose and "
-    "{}. In no event shall the authors be liable for any claim, damages or other liability, "
+    "{noninfringement|non-infringement}. "
+    "In no event shall the authors be liable for any claim, damages or other liability, "
     "whether in an action of contract, tort or otherwise, arising from, out of or in connection "
     "with the software or the use or other dealings in the software. "
-    "[For more information, please refer to [<scheme:1>] unlicense.org]"
+    "[For more information, please refer to [http|https] unlicense.org]"
+)
+
+_LICENSE = "{License|Licence}"
+_BSD_VARIANT = "[new|modified|revised|simplified|original|{2|3|4|two|three|four}-clause]"
+_GPL = (
+    f"under the [terms of the] GNU General Public {_LICENSE} [(GPL)] "
+    "[as published by the Free Software Foundation], [either] version"
 )
-_NONINFRINGEMENT = ("noninfringement", "non-infringement")
+
+# The terms of Creative Commons licences by their short names, and the licences made of them.
+_CC_TERMS = {
+    "by": "Attribution",
+    "nc": "{NonCommercial|Non-Commercial}",
+    "nd": "{NoDerivatives|NoDerivs|No Derivatives|No Derivative Works}",
+    "sa": "{ShareAlike|Share Alike}",
+}
+_CC_LICENSES = ("by", "by-nc", "by-nc-nd", "by-nc-sa", "by-nd", "by-sa")
+_CC_VERSION = "{1.0|2.0|2.5|3.0|4.0} [International|Unported|Generic]"
+
+# Labels that are also SPDX identifiers, and words that would make one a different identifier.
+_SPDX_LABELS = (
+    "0bsd agpl-3.0 apache-2.0 bsd-2-clause bsd-3-clause bsd-4-clause gpl-2.0 gpl-3.0 isc lgpl-2.1 "
+    "lgpl-3.0 mit mpl-2.0 unlicense"
+).split()
+_SPDX_VARIANTS = "0 advertising attribution clear cmu modern no open patent uc views"
+
+
+def _creative_commons(terms: str) -> list[Template]:
+    """A version or the word licence must end the terms, so that none is taken for a shorter one."""
+    name = " ".join(_CC_TERMS[term] for term in terms.split("-"))
+    steward = "Creative Commons" if terms == "by" else "[Creative Commons]"
+    wordings = [
+        f"[under [the]] CC {terms} {{{_CC_VERSION}|{_LICENSE}}}",
+        f"{steward} {name} {{{_CC_VERSION} [[Public] {_LICENSE}]|{_LICENSE}}}",
+    ]
+    return [Template(f"cc-{terms}", wording) for wording in wordings]
+
 
 # Standard notices, and the whole wording of the licences that are usually quoted in full.
 TEMPLATES = (
     Template("0bsd", _ISC_GRANT + _ISC_DISCLAIMER),
-    Template("agpl", _GNU_NOTICE.format("Affero General Public")),
+    Template("agpl", f"{_GNU_NOTICE} Affero General Public License"),
     Template("apache-2.0", "under the [terms of the] Apache [Software] License, [Version] 2.0"),
-    Template("bsd", "under the [terms of the] [<variant:2>] BSD [<variant:2>] License"),
+    Template("bsd", f"under the [terms of the] {_BSD_VARIANT} BSD {_BSD_VARIANT} {_LICENSE}"),
     Template("bsd-2-clause", _BSD_OPENING + _BSD_DISCLAIMER),
     *(
         Template(label, _BSD_OPENING + advertising + endorsement + _BSD_DISCLAIMER)
         for label, advertising in (("bsd-3-clause", ""), ("bsd-4-clause", _BSD_ADVERTISING))
         for endorsement in _BSD_ENDORSEMENTS
     ),
-    Template("cc-by-nc", "under [the] CC BY-NC [<terms:1>] 4.0"),
-    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial [<version:4>] License"),
-    Template("cc-by-sa", "under [the] CC BY-SA 4.0"),
-    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike [<version:4>] License"),
+    *(template for terms in _CC_LICENSES for template in _creative_commons(terms)),
     Template("cc0-1.0", "CC0 1.0 [Universal] [Public Domain Dedication]"),
-    Template("gpl", _GNU_NOTICE.format("General Public")),
-    Template("gpl-2.0", "under the [terms of the] GNU General Public License, [<by:8>] version 2"),
-    Template("gpl-3.0", "under the [terms of the] GNU General Public License, [<by:8>] version 3"),
+    Template("gpl", f"{_GNU_NOTICE} General Public License"),
+    Template("gpl-2.0", f"{_GPL} 2"),
+    Template("gpl-3.0", f"{_GPL} 3"),
     Template("isc", _ISC_GRANT + _ISC_CONDITION + _ISC_DISCLAIMER),
-    Template("lgpl", _GNU_NOTICE.format("Lesser General Public")),
+    Template("lgpl", f"{_GNU_NOTICE} Lesser General Public License"),
     Template("mit", "under the [terms of the] MIT License"),
-    *(Template("mit", _MIT.format(spelling)) for spelling in _NONINFRINGEMENT),
-    Template("mpl-2.0", "subject to the terms of the Mozilla Public License, <version:1> 2.0"),
+    Template("mit", _MIT),
+    Template("mpl-2.0", "subject to the terms of the Mozilla Public License, {v.|version} 2.0"),
     Template("reserved", "Copyright <years and holder:12> All rights reserved"),
-    *(Template("unlicense", _UNLICENSE.format(spelling)) for spelling in _NONINFRINGEMENT),
+    Template("unlicense", _UNLICENSE),
+    *(
+        Template(label, "SPDX-License-Identifier: [<other:4> {or|and}] " + label, _SPDX_VARIANTS)
+        for label in _SPDX_LABELS
+    ),
 )

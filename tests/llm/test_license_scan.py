@@ -15,6 +15,7 @@ from tests.llm.support import keeps_clashes, prose, table, with_clashes, write_c
 from tests.support import rows
 
 PATTERNS = {"a [b [c]] a": "a(bc?)?a", "b <x:3> c [<y:1> a]": "b.{1,3}c(.a)?", "[a] c c": "a?cc"}
+PATTERNS |= {"{a|b c} d [a|{b|c} d]": "(a|bc)d(a|[bc]d)?"}
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -34,7 +35,9 @@ def test_automata_equal_regular_expressions(texts):
         assert {(m["first_word"], m["template"]): m["n_words"] for m in matches} == expected
 
 
-@pytest.mark.parametrize("wording", ["", "[a]", "a [b", "a ] b", "<x:2> a", "a <x> b"])
+@pytest.mark.parametrize(
+    "wording", ["", "[a]", "a [b", "a ] b", "<x:2> a", "a <x> b", "a|b", "a {b]"]
+)
 def test_bad_markup_is_refused(wording):
     with pytest.raises(ValueError):
         Automaton.compile([Template("bad", wording)])
@@ -88,6 +91,31 @@ def test_a_licence_matches_only_with_its_whole_wording(name, label):
     assert others == [[]] * len(altered)
 
 
+# The two restrictions in the MIT licence are made up for the test.
+NOTICES = {
+    "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License": "cc-by-nc-sa",
+    "Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa",
+    "Creative Commons Attribution 4.0 International License": "cc-by",
+    "Creative Commons Attribution-NoDerivatives 4.0 International": "cc-by-nd",
+    "under CC BY-NC-ND 4.0": "cc-by-nc-nd",
+    "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+    "revenue attribution 2.0 explained": "",
+    "// SPDX-License-Identifier: MIT": "mit",
+    "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2.0 mit",
+    "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl-2.1",
+    "SPDX-License-Identifier: MIT-0": "",
+    "under the GNU General Public License, but not version 3": "",
+    license_texts.MIT.replace('"Software"),', '"Software") for non-commercial use only,'): "",
+    license_texts.MIT.replace("HOLDERS BE", "HOLDERS, except to paying customers, BE"): "",
+}
+
+
+def test_notices_get_their_own_label_or_none():
+    found = Automaton.compile(TEMPLATES).findings(pa.array(list(NOTICES))).to_pylist()
+    labels = [" ".join(sorted({match["label"] for match in own["matches"]})) for own in found]
+    assert labels == list(NOTICES.values())
+
+
 def test_base_phrases_are_counted_at_every_place(spark, tmp_path):
     text = "CC_BY é cc-by; écc by. Under the GNU General Public License, version 3"
     found = license_findings(spark, write_corpus(tmp_path, documents=[(1, text), (2, None)]))
