@@ -3,7 +3,8 @@
 Accepted and rejected URLs each give a variable-order Markov model over UTF-8 bytes. Its contexts
 reach back ``ORDER`` bytes where that much was seen often enough and less elsewhere, and each is
 interpolated with the next shorter one (Witten-Bell smoothing). A URL's score is the difference of
-the two log-likelihoods per symbol. The threshold on it is calibrated on held-out URLs.
+the two log-likelihoods per symbol. The threshold on it is calibrated on held-out hosts, since the
+URLs that no rule decides are mostly those of hosts that the models have never seen.
 
 A model grows with its input. Its commonest contexts are broadcast; any others stay in a table, to
 which the n-grams of the URLs are joined. The scores are the same either way.
@@ -50,7 +51,7 @@ MAX_GRAMS = 500_000
 MIN_COUNT = 2
 TIERS_PER_DOUBLING = 8
 
-# One distinct URL in so many is held out while the threshold is calibrated.
+# One host in so many is held out, with all its URLs, while the threshold is calibrated.
 CALIBRATION_ONE_IN = 5
 
 PIECE_BYTES = 1 << 20
@@ -153,15 +154,16 @@ def with_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def fit_url_model(judged: DataFrame, max_grams: int = MAX_GRAMS) -> UrlModel:
     """Count the n-grams of every ``url`` whose ``verdict`` is allow or block, repeats included.
 
-    The threshold is chosen for models that have not seen the calibration URLs; the final models
-    count these too. With few of them the threshold is 0. Unless both verdicts occur there is
-    nothing to compare, and the model blocks nothing. ``max_grams`` bounds what each model holds in
-    memory, and changes no score.
+    The threshold is chosen for models that have not seen the calibration hosts; the final models
+    count these too. With few of their URLs the threshold is 0. Unless both verdicts occur there
+    is nothing to compare, and the model blocks nothing. ``max_grams`` bounds what each model holds
+    in memory, and changes no score.
     """
     examples = judged.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
         _modelled_text().alias("text"), (F.col("verdict") == BLOCK).alias("label")
     )
-    held_out = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_ONE_IN)) == 0
+    host = F.regexp_extract("text", "^[^/?#]*", 0)
+    held_out = F.pmod(F.xxhash64(host), F.lit(CALIBRATION_ONE_IN)) == 0
     examples = examples.withColumn("held_out", held_out)
     suffixes = F.array([F.col("gram").bitwiseAND(mask) for mask in _suffix_masks()])
     counts = stage(
@@ -186,7 +188,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel | None =
     """The columns of ``with_rules`` and a ``score``, with the model's verdict where no rule fits.
 
     Without a ``model``, one is fitted to all pages that the rules decide. Every row is judged by
-    its whole URL alone, and a null URL like an empty one.
+    its whole URL alone, and a null URL like an empty one. Repeated rows stay, columns with the
+    new names are replaced, and an empty table gives no rows.
     """
     ruled = with_rules(pages, rules)
     model = model or fit_url_model(ruled)
