@@ -41,7 +41,8 @@ def near_duplicate_groups(
 
     A group is all that chains of fingerprints within ``max_distance`` bits connect, so texts
     without words are one group. Repeated rows and repeated ids each give their own row. Rows with
-    a null id link like any other; a group of only such rows has a null ``component_id``.
+    a null id link like any other; a group of only such rows has a null ``component_id``. Other
+    columns are ignored, and an empty table gives no rows.
     """
     rows, leaders = _rows_and_leaders(documents, shingle_words, max_distance)
     return attach(rows, leaders, ["fingerprint"]).select(

@@ -73,6 +73,7 @@ def remove_repeated_windows(
     covers it is also in the input text of a smaller ``doc_id``, so repeats within one id stay. A
     kept word keeps the white space after it. A null text has no words and keeps an empty text.
     Repeated rows each get the same result. Rows with a null id neither lose nor remove anything.
+    Columns with the new names are replaced, and an empty table gives no rows.
 
     ``documents`` should be a stored table: it is read several times, and a task that runs again
     must meet its rows in the same order.
