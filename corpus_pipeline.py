@@ -1,25 +1,27 @@
 """From raw documents to token files for training.
 
 Each stage takes all that the one before it kept. Its result is stored as Parquet in the shared
-folder and read back, so a lost executor never makes an earlier stage run again.
+folder and read back, so a lost executor never makes an earlier stage run again. It is removed
+once the next stage has stored its own, so a run leaves only the token files and their digests.
 
     spark-submit corpus_pipeline.py DATA_FOLDER TOKEN_FOLDER
 """
 
 import argparse
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.decontamination import decontaminate
-from forecourt.llm.mixing import mix
+from forecourt.llm.mixing import mix, training_order, with_epochs
 from forecourt.llm.queries import training_labels, training_mixture, written_token_digests
 from forecourt.llm.simhash import drop_near_duplicates
 from forecourt.llm.tables import read_corpus
 from forecourt.llm.toxicity import fit_toxicity, with_toxicity
 from forecourt.session import build_session
-from forecourt.sources.workspace import scratch_folder, stage
+from forecourt.sources.workspace import lasting_folder, short_lived_scratch, stage_in_turn
 
 Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
@@ -27,7 +29,9 @@ Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that score below their language's toxicity threshold.
 
-    A null text is scored as an empty one, and repeated rows share their fate.
+    A null text is scored as an empty one, and a very long one whole. A null language has the usual
+    threshold. Repeated rows share their fate. Other columns pass through whatever their names, and
+    an empty table stays empty.
     """
     model = fit_toxicity(docs, training_labels(spark, sf_dir))
     judged = with_toxicity(_beside_row(docs, "text", "lang"), model)
@@ -35,12 +39,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row per SimHash group, with the smallest id. Texts without words are one group."""
+    """Keep one row per SimHash group, with the smallest id.
+
+    Null texts and texts without words are one group, and a very long text is fingerprinted whole.
+    Of repeated rows one stays. Other columns pass through whatever their names, and an empty table
+    stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that contain no benchmark item, which includes null and empty texts."""
+    """Keep the rows that contain no benchmark item, which includes null and empty texts.
+
+    A very long text is searched whole, and repeated rows share their fate. Other columns pass
+    through whatever their names. An empty table stays empty, and an empty benchmark drops nothing.
+    """
     return decontaminate(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
@@ -48,7 +61,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Select the training mixture. A row comes once for each epoch that it is in.
 
     Rows without words are never selected. A null source counts as web text, and a null language
-    as one more small language.
+    as one more small language. A very long text is taken whole or not at all, and so are repeated
+    rows. Other columns pass through whatever their names, and an empty table stays empty.
     """
     selected = mix(_beside_row(docs, "doc_id", "text", "lang", "source"), training_mixture())
     return selected.select("row.*")
@@ -57,9 +71,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row, repeats included, to token files; give its position, length and checksum.
 
-    A null or empty text is the end id alone.
+    The files hold epoch after epoch, each in a seeded order; a row's n-th copy is in epoch n. Rows
+    without an id come first. A null or empty text is the end id alone, and a very long one is
+    encoded whole. Other columns are ignored, and an empty table gives no rows.
     """
-    return written_token_digests(docs, scratch_folder(spark))
+    return _write_for_training(docs, lasting_folder(spark))
 
 
 STAGES: list[Stage] = [
@@ -76,16 +92,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _apply(spark, sf_dir, STAGES)
 
 
+@short_lived_scratch()
 def export(spark: SparkSession, sf_dir: str, location: str) -> DataFrame:
     """Like ``run``, but with the token files in a new folder of one's choice."""
-    return written_token_digests(_apply(spark, sf_dir, STAGES[:-1]), location)
+    return _write_for_training(_apply(spark, sf_dir, STAGES[:-1]), location)
 
 
 def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[Stage]) -> DataFrame:
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, function in stages:
-        docs = stage(function(spark, docs, sf_dir))
-    return docs
+    steps = [partial(function, spark, sf_dir=sf_dir) for _, function in stages]
+    return stage_in_turn(read_corpus(spark, sf_dir, "documents"), steps)
+
+
+def _write_for_training(docs: DataFrame, location: str) -> DataFrame:
+    order = training_order(training_mixture())
+    return written_token_digests(with_epochs(docs.select("doc_id", "text")), location, order)
 
 
 def _beside_row(docs: DataFrame, *inputs: str) -> DataFrame:

@@ -92,7 +92,8 @@ def mix(documents: DataFrame, mixture: Mixture, tokens: Column | None = None) ->
     ``tokens`` is a document's size, by default its words. A leaf exceeds its budget by less than
     its last document. If the tree cannot supply the total, all that it has is selected. Documents
     whose size is null or 0 are never selected. A null value is a node like any other. Rows of a
-    leaf that share an id, or a null id, all count and are selected together.
+    leaf that share an id, or a null id, all count and are selected together. A column named
+    ``epoch`` is replaced, and an empty table gives no rows.
     """
     tokens = (word_count() if tokens is None else tokens).cast("long")
     sizes = documents.select("doc_id", mixture.leaf().alias("path"), once(tokens).alias("tokens"))
@@ -121,6 +122,22 @@ def mix(documents: DataFrame, mixture: Mixture, tokens: Column | None = None) ->
     return with_quotas.withColumn("epoch", F.explode(epochs)).drop(quota)
 
 
+def with_epochs(selected: DataFrame) -> DataFrame:
+    """Give a selection that has lost its ``epoch`` one again: a row's n-th copy is in epoch n."""
+    epoch = F.explode(F.sequence(F.lit(0), (F.col("count") - 1).cast("int")))
+    copies = selected.select(F.struct("*").alias("row")).groupBy("row").count()
+    return copies.select("row.*", epoch.alias("epoch"))
+
+
+def training_order(mixture: Mixture) -> list[Column]:
+    """Epoch after epoch, each in a seeded order of its own.
+
+    The lots are drawn anew: the selected documents of a leaf are those that drew low ones, so by
+    those an epoch would end with the leaves that were taken whole.
+    """
+    return [F.col("epoch"), F.xxhash64(_place(mixture.seed, F.col("epoch")))]
+
+
 def leaf_budgets(leaves: DataFrame, mixture: Mixture, task_rows: int = TASK_ROWS) -> DataFrame:
     """The whole-number ``budget`` of each leaf, given its ``path`` and its ``supply`` of tokens.
 

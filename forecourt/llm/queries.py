@@ -1,5 +1,7 @@
 """Each operator over its whole table in a data folder, with the settings used in production."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from forecourt.llm.impact_search import build_index, to_integers, top_k
 from forecourt.llm.license_scan import scan_licenses
 from forecourt.llm.license_templates import TEMPLATES, Template
 from forecourt.llm.mixing import Level, Mixture, mix, word_count
+from forecourt.llm.page_layouts import FRAMES
 from forecourt.llm.secret_scan import SUSPECT_KINDS, scan_secrets
 from forecourt.llm.simhash import near_duplicate_groups
 from forecourt.llm.substring_dedup import remove_repeated_windows
@@ -158,14 +161,17 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, by a model learned from the pages that mark theirs."""
     pages = read_corpus(spark, data_dir, "pages")
-    return extract_main_text(pages, fit_content_model(label_by_markup(pages))).select(
+    model = fit_content_model(label_by_markup(pages), frames=FRAMES)
+    return extract_main_text(pages, model).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
 
 
-def written_token_digests(documents: DataFrame, location: str) -> DataFrame:
+def written_token_digests(
+    documents: DataFrame, location: str, order: Sequence[Column] = ()
+) -> DataFrame:
     """Write token files, and from them give each document's position, length and checksum."""
-    write_token_files(documents, location, tokenizer_file(TOKENIZER), END_ID)
+    write_token_files(documents, location, tokenizer_file(TOKENIZER), END_ID, order=order)
     return read_token_files(documents.sparkSession, location).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )

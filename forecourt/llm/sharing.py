@@ -1,7 +1,8 @@
-"""Sending a model of bounded size to the executors once, together with its code."""
+"""What tasks share: models of bounded size, sent once with their code, and stored files."""
 
 import pickle
 
+from pyarrow import fs
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,13 @@ def share[T](spark: SparkSession, value: T) -> Broadcast[T]:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
+def open_shared(uri: str) -> tuple[fs.FileSystem, str]:
+    """Files of a mounted folder are mapped into memory; remote ones are read by range."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(use_mmap=True), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 class _WithCode:
     """Unpickles to the value that it wraps. Broadcasts alone would name its class, not send it."""
 

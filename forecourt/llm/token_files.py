@@ -13,7 +13,7 @@ prefix sum of the earlier shards' tokens, turns an offset into a position in the
 
 import os
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from functools import partial
 from itertools import chain
@@ -23,11 +23,11 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import bounds_of, cut_bytes, pieces, slices_by_weight
-from forecourt.llm.sharing import share
+from forecourt.llm.sharing import open_shared, share
 from forecourt.llm.tokenizing import Encoder
 from forecourt.sources import storage
 
@@ -48,14 +48,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def write_token_files(
-    documents: DataFrame, location: str, tokenizer: str, end_id: int, plain_specials: bool = False
+    documents: DataFrame,
+    location: str,
+    tokenizer: str,
+    end_id: int,
+    plain_specials: bool = False,
+    order: Sequence[Column] = (),
 ) -> DataFrame:
     """Encode every whole text, append ``end_id``, write the ids by rising id; return the manifest.
 
     ``tokenizer`` is a JSON file of the ``tokenizers`` library. ``location`` must be new or empty,
     and in storage that executors share and PyArrow can open. A null or empty text is the end id
     alone. Every row is written: those that share an id in the order of their texts, and those with
-    a null id first. An empty table gives a manifest without rows.
+    a null id first. An empty table gives a manifest without rows. Given an ``order``, the rows
+    that have an id are written in that order instead, and ids only break its ties.
     """
     spark = documents.sparkSession
     if storage.list_names(spark, location):
@@ -68,9 +74,12 @@ def write_token_files(
         end_id=end_id,
         id_bytes=2 if max(encoder.highest_id(), end_id) < 1 << 16 else 4,
     )
-    rows = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    sharded = rows.repartitionByRange("doc_id", F.left("text", F.lit(BOUND_CHARS)))
-    ordered = sharded.sortWithinPartitions("doc_id", "text")
+    # The files have no mark for a null id; a shard only counts those that it starts with.
+    keys = {f"key_{at}": F.when(F.col("doc_id").isNotNull(), key) for at, key in enumerate(order)}
+    rows = documents.select(*keys.values(), F.col("doc_id").cast("long"), F.make_valid_utf8("text"))
+    rows = rows.toDF(*keys, "doc_id", "text")
+    sharded = rows.repartitionByRange(*keys, "doc_id", F.left("text", F.lit(BOUND_CHARS)))
+    ordered = sharded.sortWithinPartitions(*rows.columns)
     # One row per partition comes back.
     shards = ordered.mapInArrow(write, SHARD_SCHEMA).toArrow().sort_by("shard")
     shards = shards.append_column("token_base", [bounds_of(shards["tokens"].to_numpy())[:-1]])
@@ -94,13 +103,6 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
     return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read, schema)
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """Files of a mounted folder are mapped into memory; remote ones are read by range."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(use_mmap=True), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _write_shard(
     batches: Iterator[pa.RecordBatch],
     folder: str,
@@ -112,7 +114,7 @@ def _write_shard(
     rest = pieces(batches, PIECE_BYTES)
     if (first := next(rest, None)) is None:
         return
-    file_system, folder = _file_system(folder)
+    file_system, folder = open_shared(folder)
     file_system.create_dir(folder)
     shard, attempt = f"shard-{TaskContext.get().partitionId():08d}", uuid4().hex
     drafts = [posixpath.join(folder, f"_draft-{attempt}.{kind}") for kind in SHARD_FILES]
@@ -136,7 +138,7 @@ def _write_shard(
 
 
 def _read_shards(manifest: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    file_system, folder = _file_system(folder)
+    file_system, folder = open_shared(folder)
     for shard in (row for batch in manifest for row in batch.to_pylist()):
         read = partial(_integers, file_system, posixpath.join(folder, shard["shard"]))
         offsets = read("offsets", "<i8", 0, shard["documents"] + 1)

@@ -3,6 +3,8 @@
 import html
 import os
 import re
+from collections import Counter, defaultdict
+from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
@@ -14,7 +16,9 @@ import corpus_pipeline
 from forecourt.llm import queries, sql
 from forecourt.llm.tables import read_corpus
 from forecourt.sources.workspace import stage
-from tests.llm.support import keeps_clashes, prose, with_clashes, write_corpus
+from tests.llm.support import keeps_clashes, prose, table, with_clashes, write_corpus
+from tests.llm.test_substring_dedup import brute_force
+from tests.llm.test_url_filter import log_likelihood
 from tests.support import assert_same_rows, read_records, rows, run_all, run_sql
 
 STATEMENTS = {
@@ -87,6 +91,84 @@ def test_token_digests_equal_encoding_each_text_whole(spark, data_root, texts):
     assert rows(queries.token_digests(spark, str(data_root / "sf0.01"))) == list(expected)
 
 
+def test_repeated_passages_equal_comparing_all_windows(spark, data_root, texts):
+    expected = [
+        (doc_id, removed + len(kept), removed, sha256(b" ".join(kept)).hexdigest())
+        for doc_id, removed, kept in brute_force([(n, t.encode()) for n, t in texts.items()], 13)
+    ]
+    assert rows(queries.repeated_passages(spark, str(data_root / "sf0.01"))) == expected
+
+
+def test_url_verdicts_equal_plain_rules_and_counting(spark, data_root):
+    pages = read_records(data_root / "sf0.01", "pages")
+    ruled, examples = {}, defaultdict(list)
+    for page in pages:
+        host, path = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
+        fitting = [own for own in queries.URL_RULES if f".{host.lower()}".endswith(f".{own.host}")]
+        if fitting := [own for own in fitting if path.startswith(own.path)]:
+            rule = max(fitting, key=lambda own: len(own.name))
+            ruled[page["page_id"]] = (rule.name, rule.verdict)
+            examples[rule.verdict].append(page["url"].partition("://")[2].lower())
+
+    found = queries.url_verdicts(spark, str(data_root / "sf0.01")).collect()
+    assert {row.page_id: (row.rule, row.verdict) for row in found if row.rule} == ruled
+    by_score = [row.verdict for row in sorted(found, key=lambda row: row.score) if not row.rule]
+    assert by_score == sorted(by_score)
+    scores = {row.page_id: row.score for row in found}
+    for page in pages[::25]:
+        text = page["url"].partition("://")[2].lower()
+        blocked, allowed = (log_likelihood(examples[own], text) for own in ("block", "allow"))
+        assert scores[page["page_id"]] == pytest.approx(blocked - allowed)
+
+
+def test_mixed_sources_equal_filling_the_tree_and_sorting_each_leaf(spark, data_root):
+    domain_of = {source: name for name, own in queries.DOMAIN_SOURCES.items() for source in own}
+    documents = [
+        (domain_of.get(r["source"], "web"), r["lang"], r["source"], r["doc_id"], size)
+        for r in read_records(data_root / "sf0.01", "documents")
+        if (size := len((r["text"] or "").encode().split()))
+    ]
+    weights = [queries.DOMAIN_WEIGHTS, queries.LANGUAGE_WEIGHTS, defaultdict(lambda: 1)]
+
+    def lot(epoch, doc_id):
+        digest = 42
+        for value in (np.int32(42), np.int32(epoch), np.int64(doc_id)):
+            digest = xxh64_intdigest(value.tobytes(), digest)
+        return digest ^ 1 << 63
+
+    def margins(members, budget, depth=0):
+        """What is left of its leaf's budget when each document's turn comes in each epoch."""
+        if depth == 3:
+            for epoch in (0, 1):
+                for *_, doc_id, size in sorted(members, key=lambda own: lot(epoch, own[3])):
+                    yield (doc_id, epoch), budget
+                    budget -= size
+            return
+        supply, weight = Counter(), weights[depth]
+        for member in members:
+            supply[member[depth]] += 2 * member[4]
+        waiting = sorted(supply, key=lambda name: supply[name] / weight[name])
+        for at, name in enumerate(waiting):
+            share = min(supply[name], budget * weight[name] / sum(weight[n] for n in waiting[at:]))
+            budget -= share
+            yield from margins([own for own in members if own[depth] == name], share, depth + 1)
+
+    left = dict(margins(documents, 0.7 * sum(own[4] for own in documents)))
+    found = rows(queries.mixed_sources(spark, str(data_root / "sf0.01"))["doc_id", "epoch"])
+    # Budgets are rounded to whole tokens on each of the three levels.
+    sure, possible = ({key for key in left if left[key] > margin} for margin in (3, -3))
+    assert sure <= set(found) <= possible and len(found) == len(set(found)) > 500
+
+
+def test_the_last_stage_writes_epoch_after_epoch_in_seeded_orders(spark):
+    records = [(n, f"text {n}") for n in range(40)]
+    written = corpus_pipeline.write_tokens(spark, table(spark, records + records[:20]), "")
+    ids = [row.doc_id for row in written.orderBy("start").collect()]
+    first, second = ids[:40], ids[40:]
+    assert sorted(first) == [*range(40)] != first and sorted(second) == [*range(20)]
+    assert second != [doc_id for doc_id in first if doc_id < 20]
+
+
 def test_main_texts_are_the_articles_blocks(spark, data_root):
     def article(page):
         inside = "".join(re.findall("<article>(.*)</article>", page or "", re.DOTALL))
