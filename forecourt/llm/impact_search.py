@@ -7,8 +7,9 @@ falling absolute impact. What is still unread of a vector can change its score b
 of that rest times the norm of the query. A query stops once these bounds prove that all but a few
 vectors are outside its top k, and the few are rescored exactly.
 
-The index is cut into shards and the queries into blocks. A task's unit of work is one of each, so
-its memory is bounded and nothing is broadcast.
+The index is stored in shards in the shared folder, and is neither shuffled nor broadcast. A task
+holds one block of queries and reads a stripe of shards past it, one at a time. The k-th score so
+far goes along, so each shard only has to prove that its vectors fall short of it.
 """
 
 import math
@@ -17,16 +18,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import pack_arrays, ranges, run_starts, unpack_arrays
-from forecourt.sources.workspace import stage
+from forecourt.llm.sharing import open_shared
+from forecourt.sources.storage import qualified
+from forecourt.sources.workspace import scratch_folder
 
 IMPACT_STEPS = 127
 SHARD_ROWS = 8192
 BLOCK_ROWS = 1024
 
+# A task reads at most this many shards, which bounds what a lost executor costs.
+STRIPE_SHARDS = 4096
+TASKS_PER_CORE = 2
+
 # So many queries walk through a shard's segments together.
 QUERIES_AT_ONCE = 256
 
@@ -39,9 +48,9 @@ PROVABLE_REST = 0.25
 
 @dataclass(frozen=True)
 class ImpactIndex:
-    """A stored table with a row for each of ``shard_count`` shards: ``shard`` and ``content``."""
+    """A Parquet table, in storage that PyArrow can open, with a folder and one row per shard."""
 
-    shards: DataFrame
+    location: str
     shard_count: int
 
 
@@ -72,7 +81,9 @@ def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> ImpactIndex
     dealt = copies.select("vec_id", "vector", F.explode(F.sequence(F.lit(1), "count")))
     dealt = dealt.withColumn("shard", F.pmod(F.xxhash64(*dealt.columns), F.lit(shard_count)))
     shards = dealt.groupBy("shard").applyInArrow(index, "shard long, content binary")
-    return ImpactIndex(stage(shards), shard_count)
+    location = scratch_folder(vectors.sparkSession)
+    shards.write.partitionBy("shard").parquet(location)
+    return ImpactIndex(qualified(vectors.sparkSession, location), shard_count)
 
 
 def top_k(
@@ -81,7 +92,8 @@ def top_k(
     """Each query's k highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Queries are rows of ``vec_id`` and ``vector`` too, and never find rows of their own id. Ties go
-    to the smaller id. Unusable queries give no rows, and a repeated query is answered once.
+    to the smaller id. Unusable queries give no rows, and a repeated query is answered once. Other
+    columns are ignored, and an empty index or no queries give no rows.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
@@ -91,22 +103,23 @@ def top_k(
         F.collect_list(F.struct("vec_id", "variant", "vector")).alias("queries")
     )
 
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
-    def search(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tiles:
-            for content, block in zip(batch["content"], batch["queries"]):
-                yield from _answers(_Shard(**unpack_arrays(content.as_py())), block.values, k)
-
-    # Tiles are small but costly, so their number, not their size, sets the number of tasks.
-    most_tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_tile = (min(index.shard_count * block_count, most_tasks), "shard", "block")
-    shards = index.shards.withColumn("block", each_of(block_count)).repartition(*by_tile)
-    blocks = blocks.withColumn("shard", each_of(index.shard_count)).repartition(*by_tile)
-    schema = "query_id long, variant long, vec_id long, score long"
-    found = shards.join(blocks, ["shard", "block"]).mapInArrow(search, schema)
-
+    # Few blocks are split into more stripes, so that every core has work.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    stripes = min(index.shard_count, math.ceil(TASKS_PER_CORE * cores / block_count))
+    stripes = max(stripes, math.ceil(index.shard_count / STRIPE_SHARDS))
+
+    def search(tasks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tasks:
+            for stripe, block in zip(batch["stripe"].to_pylist(), batch["queries"]):
+                shards = _read_shards(index.location, range(stripe, index.shard_count, stripes))
+                yield _answers(shards, block.values, k)
+
+    found = (
+        blocks.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))))
+        .withColumn("task", (F.col("block") * stripes + F.col("stripe")).cast("int"))
+        .repartitionById(block_count * stripes, "task")
+        .mapInArrow(search, "query_id long, variant long, vec_id long, score long")
+    )
     best_first = Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
@@ -154,9 +167,13 @@ class _Shard:
         )
 
     def possible_members(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | None = None
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each query's number, with all rows that are not proven to be outside its top k."""
+        """Each query's number, with all rows that are not proven to be outside its top k.
+
+        ``floors`` are scores that k vectors elsewhere are known to reach.
+        """
+        floors = np.full(len(queries), -np.inf) if floors is None else floors
         norms, query_norms = _norms(self.vectors), _norms(queries)
         reach = max(norms.max(), 1) * max(query_norms.max(), 1)
         weights = queries.T.astype(np.min_scalar_type(-int(1.01 * reach) - 2), order="C")
@@ -174,7 +191,8 @@ class _Shard:
             partial = scores.T.astype(float, order="C")
             partial[query_ids[reading, None] == self.vec_ids] = -np.inf
             kth = max(len(norms) - k, 0)
-            possible = partial + slack > np.partition(partial - slack, kth)[:, kth, None]
+            needed = np.maximum(np.partition(partial - slack, kth)[:, kth], floors[reading])
+            possible = partial + slack > needed[:, None]
             stops = is_last | (possible.sum(axis=1) <= RESCORED_PER_RESULT * k)
             yield from zip(reading[stops], map(np.flatnonzero, possible[stops]))
             if stops.all():
@@ -182,19 +200,37 @@ class _Shard:
             reading, scores, weights = (a.compress(~stops, -1) for a in (reading, scores, weights))
 
 
-def _answers(shard: _Shard, block: pa.StructArray, k: int) -> Iterator[pa.RecordBatch]:
-    """Each query's exact top k within one shard."""
-    for start in range(0, len(block), QUERIES_AT_ONCE):
-        ids, variants, vectors = block[start : start + QUERIES_AT_ONCE].flatten()
+def _read_shards(location: str, numbers: range) -> Iterator[_Shard]:
+    """A number that no row was dealt to has no folder; a missing index is an error."""
+    file_system, folder = open_shared(location)
+    if file_system.get_file_info(folder).type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"this executor does not see the index at {location}")
+    for number in numbers:
+        own = fs.FileSelector(f"{folder}/shard={number}", allow_not_found=True)
+        for file in file_system.get_file_info(own):
+            if file.base_name.startswith("part-"):
+                for content in pq.ParquetFile(file.path, filesystem=file_system).read()["content"]:
+                    yield _Shard(**unpack_arrays(content.as_py()))
+
+
+def _answers(shards: Iterator[_Shard], block: pa.StructArray, k: int) -> pa.RecordBatch:
+    """Each query's exact top k within some shards."""
+    ids, variants, vectors = block.flatten()
+    # Per query, a row of ids and a row of their scores.
+    leaders = [np.zeros((2, 0), np.int64)] * len(block)
+    for shard in shards:
         queries = _matrix(vectors, shard.vectors.shape[1])
-        found = []
-        for query, members in shard.possible_members(ids.to_numpy(), queries, k):
-            vec_ids, scores = shard.vec_ids[members], shard.vectors[members] @ queries[query]
-            best = np.lexsort((vec_ids, -scores))[:k]
-            found.append([np.full(len(best), query), vec_ids[best], scores[best]])
-        numbers, vec_ids, scores = np.hstack(found)
-        columns = [ids.take(numbers), variants.take(numbers), vec_ids, scores]
-        yield pa.record_batch(columns, ["query_id", "variant", "vec_id", "score"])
+        floors = np.array([own[1, -1] if own.shape[1] == k else -np.inf for own in leaders])
+        for start in range(0, len(block), QUERIES_AT_ONCE):
+            some = slice(start, start + QUERIES_AT_ONCE)
+            proofs = shard.possible_members(ids[some].to_numpy(), queries[some], k, floors[some])
+            for query, members in ((start + number, members) for number, members in proofs):
+                rescored = [shard.vec_ids[members], shard.vectors[members] @ queries[query]]
+                both = np.hstack([leaders[query], rescored])
+                leaders[query] = both[:, np.lexsort((both[0], -both[1]))[:k]]
+    numbers = np.arange(len(block)).repeat([own.shape[1] for own in leaders])
+    columns = [ids.take(numbers), variants.take(numbers), *np.hstack(leaders)]
+    return pa.record_batch(columns, ["query_id", "variant", "vec_id", "score"])
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

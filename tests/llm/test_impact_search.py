@@ -7,7 +7,7 @@ import pytest
 
 from forecourt.llm.impact_search import _Shard, build_index, to_integers, top_k
 from tests.llm.support import table, with_clashes
-from tests.support import rows
+from tests.support import measured_stages, rows
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
@@ -59,3 +59,14 @@ def test_the_proof_stops_before_low_impacts_are_read():
         scores = vectors @ vectors[query]
         assert set(np.flatnonzero(scores >= np.sort(scores)[-10])) <= set(members)
         assert len(members) <= 40
+
+
+def test_the_search_shuffles_no_more_for_a_larger_index(spark):
+    vectors = list(enumerate(np.random.default_rng(0).integers(-40, 40, (3_200, 32)).tolist()))
+    shuffled = []
+    for size in (400, 3_200):
+        index = build_index(table(spark, vectors[:size], VECTORS), shard_rows=100)
+        with measured_stages(spark) as stages:
+            assert len(top_k(index, table(spark, vectors[:200], VECTORS), 5, 50).collect()) == 1_000
+        shuffled.append(sum(stage.shuffleWriteBytes() for stage in stages))
+    assert 0 < shuffled[1] < 1.2 * shuffled[0]
