@@ -64,6 +64,9 @@ PRIOR_WEIGHTS = {
 # The prior reward for a node that has its parent's state.
 PRIOR_AGREEMENT = 1.5
 
+# In finding the text that a heading belongs to, text outside paragraphs counts this much.
+LOOSE_TEXT_WEIGHT = 0.1
+
 SENTENCE_ENDS = (".", "!", "?", "。")
 
 # A score that fixes a labelled block's state.
@@ -209,7 +212,7 @@ class _Zones:
         is_marked: on a page that has text in ``main``.
         content: ``main``, or on other pages the boxes named as content, if they hold most text.
         hinted: inside an element whose name hints at furniture.
-        titled: inside the smallest box that holds a main heading and further text.
+        titled: inside the smallest box that holds a main heading and a quarter of the other text.
     """
 
     def __init__(self, trees: _Trees, cues: np.ndarray):
@@ -232,11 +235,12 @@ class _Zones:
 
         # An article without a main heading is a teaser if another has one, or if it is small.
         held, is_title = sums(prose * ~self.furniture), is_title & ~self.furniture
-        is_lead = is_article & (sums(is_title) > 0)
+        holds_title, body = sums(is_title) > 0, prose * ~(self.furniture | inside(is_title))
+        is_lead = is_article & holds_title & (sums(body) > 0)
         is_small = 2 * held < trees.page_maximum(held * is_article)
         is_small |= 2 * chars_in(inside(is_article) & ~self.furniture) < trees.page_maximum(held)
         is_beside_lead = trees.page_maximum(is_lead) & ~inside(is_lead)
-        self.teaser = inside(is_article & ~is_lead & (is_small | is_beside_lead))
+        self.teaser = inside(is_article & ~holds_title & (is_small | is_beside_lead))
 
         # An article inside a main element is the closer mark, unless it is a small part of it.
         is_open = ~self.furniture & ~self.teaser
@@ -249,8 +253,10 @@ class _Zones:
         named &= 2 * chars_in(named) > chars_in(is_open)
         self.content = np.where(self.is_marked, self.main, named)
 
-        holds_more = (sums(is_title) > 0) & (sums(prose * (is_open & ~inside(is_title))) > 0)
-        self.titled = inside(holds_more & (sums(holds_more) == 1))
+        weight = np.where(inside(trees.kinds == Kind.PARAGRAPH), 1, LOOSE_TEXT_WEIGHT)
+        held = sums(body * is_open * weight)
+        holds_both = holds_title & (4 * held > trees.page_maximum(held))
+        self.titled = inside(holds_both & (sums(holds_both) == 1))
 
 
 class _Evidence:
@@ -259,7 +265,7 @@ class _Evidence:
     def __init__(self, trees: _Trees, with_cues: bool = True, with_tags: bool = True):
         forest, is_block = trees.forest, trees.kinds == Kind.TEXT
         kinds = np.where(with_tags | is_block, trees.kinds, Kind.BOX)
-        zones = _Zones(trees, np.where(with_cues, trees.cues, 0))
+        zones = _Zones(trees, trees.cues if with_cues else trees.cues & Cue.TITLE * with_tags)
         self._forest, self._kinds, self._is_marked = forest, kinds, zones.is_marked
 
         chars, link_chars = forest.subtree_sums(trees.chars), forest.subtree_sums(trees.link_chars)

@@ -1,5 +1,6 @@
 """Tree inference against enumeration, and extraction from pages made up for the test."""
 
+import re
 from itertools import product
 from random import Random
 
@@ -17,6 +18,7 @@ from forecourt.llm.page_layouts import FRAMES, lay_out
 from forecourt.llm.tables import read_corpus
 from forecourt.llm.tree_model import Forest
 from tests.llm.support import keeps_clashes, prose, table, with_clashes
+from tests.support import read_records
 
 LINES = ["A title", prose(1, 40) + ".", "Short", "A link", prose(2, 60) + "."]
 STORY = "<h1>{}</h1><p>{}<p>{}<p><a href=x>{}</a><p>{}</p>".format(*LINES)
@@ -113,6 +115,22 @@ def test_anchors_inline_adverts_and_unknown_tags_inside_an_article(spark, model)
     assert found == ["\n".join(LINES + lines) for lines in ARTICLE_PARTS.values()]
 
 
+def test_a_text_is_kept_when_its_heading_stands_in_another_box(spark, model):
+    title, body = STORY.split("</h1>")
+    pages = [
+        f"<div>{MENU}</div><div>{title}</h1><p>By a writer</p></div><div>{body}</div>",
+        f"<article>{title}</h1></article><article>{body}</article>",
+    ]
+    assert all(set(LINES) <= set(text.split("\n")) for text in extracted(spark, model, pages))
+
+
+def test_pages_stripped_of_all_names_give_the_same_texts(spark, data_root, model):
+    pages = [record["html"] for record in read_records(data_root / "sf0.1", "pages")]
+    named = r"<(/?)(?:article|aside|div|footer|form|header|nav|section)\b[^>]*>"
+    stripped = [re.sub(named, r"<\1div>", page) for page in pages]
+    assert extracted(spark, model, stripped) == extracted(spark, model, pages)
+
+
 def test_blocks_of_layouts_that_were_left_out_of_training(spark, data_root):
     labelled = label_by_markup(read_corpus(spark, str(data_root / "sf0.01"), "pages")).dropna()
     is_held_out = "xxhash64(html) % 3 = 0"
