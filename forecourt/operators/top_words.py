@@ -9,7 +9,7 @@ It follows Cao and Wang, "Efficient top-k query calculation in distributed netwo
 3. The few that are left are counted again, exactly, where the texts lie.
 
 A group whose floors are too high to rule out unreported words is counted in full instead. This pays
-where groups are large. For very many small groups, ``band_words.word_counts`` shuffles less.
+where groups are large. Very many small ones gain little for the further passes over the texts.
 """
 
 from collections.abc import Iterator, Sequence

@@ -51,7 +51,7 @@ def top_words_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_words_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten content words used most for each make, found without shuffling any description."""
+    """The ten content words used most for each make, from bounds on each task's own counts."""
     listings = clean(read_table(spark, data_dir, "listings"), ["make_name", "description"])
     ranked = top_words(listings, ["make_name"], content_words, WORDS_PER_MAKE)
     return ranked.select("make_name", "word_rank", "word", "word_count")
