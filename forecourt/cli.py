@@ -45,7 +45,7 @@ from forecourt.sources.sinks import refuse_overlap, write_table
 from forecourt.sources.tables import CAR_FIELDS
 from forecourt.sources.workspace import short_lived_scratch
 from forecourt.streaming import change_feed, live_reports, upload_feed
-from forecourt.streaming.batches import read_stream, stream_dealer_files
+from forecourt.streaming.batches import read_stream, stream_lines
 
 log = logging.getLogger(__name__)
 
@@ -191,8 +191,7 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run_dealer_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the dealers' CSV files that have arrived in a folder."""
-    uploads = stream_dealer_files(spark, args.input)
-    return upload_feed.keep_uploads_loaded(uploads, args.output, args.every)
+    return upload_feed.keep_files_loaded(stream_lines(spark, args.input), args.output, args.every)
 
 
 def _run_plain_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.plans.reports import ALPHA_WORD_BANDS, write_report
-from forecourt.sources.csv_documents import explode_records, inspect_documents, read_documents
+from forecourt.sources.csv_documents import (
+    explode_records,
+    file_records,
+    inspect_documents,
+    inspect_files,
+)
 from forecourt.sources.csv_lines import CsvLines
 from forecourt.sources.listings import ORIGIN
 from forecourt.sources.sinks import spares_input, write_table
@@ -29,16 +34,20 @@ def scan_dealer_files(
 
     Files that are ill-formed, empty or short of a column are skipped, and named at
     ``skipped_output`` with the reason and their missing columns. Records with more fields than
-    their header are dropped.
+    their header are dropped. A file in a folder may have any size, and is read by many tasks.
     """
-    files = read_documents(spark, source) if isinstance(source, str) else source
-    inspected = stage(inspect_documents(spread(files.select("upload_id", "content")), columns))
+    if isinstance(source, str):
+        files = CsvLines.from_folders(spark, [source], multiline=True)
+        inspected = inspect_files(files, columns)
+        records = file_records(files, inspected, columns)
+    else:
+        inspected = stage(inspect_documents(spread(source.select("upload_id", "content")), columns))
+        records = explode_records(inspected, columns)
     skipped = inspected.where(F.col("status") != "loaded")
     write_table(
         skipped.select("upload_id", F.col("status").alias("reason"), "missing_columns"),
         skipped_output,
     )
-    records = explode_records(inspected, columns)
     return records.where(~F.col("is_too_long")).select("upload_id", *columns)
 
 
@@ -58,10 +67,10 @@ def report_on_all_files(
     ill-formed upload is in ``output/rejected`` with its file, line, text and reason.
     """
     if isinstance(exports, str):
-        bulk, uploads = CsvLines.from_folders(spark, [exports]), read_documents(spark, uploads)
+        bulk = CsvLines.from_folders(spark, [exports])
+        lines = bulk.union(CsvLines.from_upload_folder(spark, uploads, UPLOADS_FOLDER))
     else:
-        bulk = CsvLines.from_table(exports)
-    lines = bulk.union(CsvLines.from_uploads(uploads, UPLOADS_FOLDER))
+        lines = CsvLines.from_table(exports).union(CsvLines.from_uploads(uploads, UPLOADS_FOLDER))
     write_report(spark, ALPHA_WORD_BANDS, lines, output, as_text=True, keep_rejected=True)
     rejected = spark.read.parquet(subfolder(output, "rejected")).select(*ORIGIN, "reject_reason")
     return rejected.withColumn("folder", F.nullif("folder", F.lit(UPLOADS_FOLDER)))

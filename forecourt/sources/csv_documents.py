@@ -1,28 +1,20 @@
-"""Whole CSV files, one per row, whose quoted fields may span lines.
+"""CSV files that are accepted or refused as a whole, such as dealers' uploads.
 
-This suits many modest files, such as dealers' uploads: a file is accepted or refused as a whole.
+Quoted fields may span lines. A *document* is a file that a table holds as one value. Files in
+folders are judged by the same rules, but from their lines, so they may have any size.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions import csv_text
 from forecourt.functions.reuse import once
-
-
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder, one per row."""
-    return as_documents(spark.read.text(folder, wholetext=True, recursiveFileLookup=True))
-
-
-def as_documents(files: DataFrame) -> DataFrame:
-    """A scan of whole text files, with each file's URI as ``upload_id`` and its ``content``."""
-    return files.select(
-        F.col("_metadata.file_path").alias("upload_id"),
-        F.regexp_replace("value", "^\N{BYTE ORDER MARK}", "").alias("content"),
-    )
+from forecourt.sources.csv_lines import CsvLines
+from forecourt.sources.text_files import FILE
+from forecourt.sources.workspace import stage
 
 
 def inspect_documents(documents: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -34,18 +26,10 @@ def inspect_documents(documents: DataFrame, required: Sequence[str]) -> DataFram
     content = F.col("content")
     lines = F.when(csv_text.is_well_formed_file(content), csv_text.split_lines(content))
     header_line = csv_text.first_line(content)
-    records, missing = F.col("records"), F.col("missing_columns")
-    status = (
-        F.when(records.isNull(), "ill_formed")
-        .when(F.size(records) == 0, "empty")
-        .when(F.size(missing) > 0, "missing_columns")
-        .otherwise("loaded")
-    )
     return (
         documents.withColumn("header", once(csv_text.header_names(header_line)))
         .withColumn("records", once(F.array_remove(lines, header_line)))
-        .withColumn("missing_columns", F.array_except(F.lit(sorted(required)), "header"))
-        .withColumn("status", status)
+        .transform(_with_status, F.array_size("records"), required)
         .drop("content")
     )
 
@@ -73,3 +57,50 @@ def explode_records(inspected: DataFrame, columns: Sequence[str]) -> DataFrame:
             *[csv_text.field_text("fields", "position", name) for name in columns],
         )
     )
+
+
+def inspect_files(csv: CsvLines, required: Sequence[str]) -> DataFrame:
+    """Each file's URI as ``upload_id``, with a document's ``missing_columns`` and ``status``.
+
+    Each task counts within its own lines, so no file meets in one task. The result is stored.
+    """
+    line = F.col("line")
+    is_record = (line != "") & (line != F.col("header_line"))
+    counts = (
+        csv.lines.join(csv.headers, FILE)
+        .groupBy(FILE)
+        .agg(
+            F.count_if(~csv_text.is_well_formed(line)).alias("broken"),
+            F.count_if(is_record).alias("records"),
+        )
+    )
+    record_count = F.when(F.zeroifnull("broken") == 0, F.zeroifnull("records"))
+    files = _with_status(csv.headers.join(counts, FILE, "left"), record_count, required)
+    return stage(files.select(F.col("file_id").alias("upload_id"), "missing_columns", "status"))
+
+
+def file_records(csv: CsvLines, inspected: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``explode_records`` for inspected files. A record has its ``line_no``, not a count."""
+    is_loaded = F.col("status") == "loaded"
+    loaded = inspected.where(is_loaded).withColumn("file_id", F.col("upload_id"))
+    accepted = replace(csv, lines=csv.lines.join(loaded, "file_id"))
+    records = accepted.records(columns).select(
+        *inspected.columns,
+        "line_no",
+        F.col("line").alias("record"),
+        (F.col("field_count") > F.col("header_count")).alias("is_too_long"),
+        *columns,
+    )
+    return records.unionByName(inspected.where(~is_loaded), allowMissingColumns=True)
+
+
+def _with_status(files: DataFrame, record_count: Column, required: Sequence[str]) -> DataFrame:
+    """Judge files by their ``header`` and their count, which is null for an ill-formed one."""
+    status = (
+        F.when(record_count.isNull(), "ill_formed")
+        .when(record_count == 0, "empty")
+        .when(F.size("missing_columns") > 0, "missing_columns")
+        .otherwise("loaded")
+    )
+    missing = F.array_except(F.lit(sorted(required)), "header")
+    return files.withColumn("missing_columns", missing).withColumn("status", status)

@@ -7,7 +7,7 @@ file for its first line only.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +17,7 @@ from forecourt.functions.csv_text import (
     field_text,
     first_line,
     header_names,
+    is_well_formed,
     is_well_formed_file,
     positions_in,
     split_fields,
@@ -32,6 +33,7 @@ from forecourt.sources.tables import spread
 from forecourt.sources.text_files import (
     FILE,
     SCAN_SCHEMA,
+    joined_files,
     read_pieces,
     scan_lines,
     scanned_files,
@@ -44,6 +46,9 @@ LINE_PROBLEMS = ("ill_formed", "surplus_fields", "missing_fields")
 
 LINES_PER_FILE = 100_000
 
+# The most text that a refused file may have to be set aside as one value.
+WHOLE_FILE_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class CsvLines:
@@ -99,8 +104,13 @@ class CsvLines:
     @classmethod
     def from_pieces(cls, spark: SparkSession, location: str) -> CsvLines:
         """One file with line breaks inside quotes, whole or cut up as ``read_pieces`` allows."""
-        lines = _without_returns(join_quoted_lines(read_pieces(spark, location)))
-        return cls(lines, _with_names(_header_lines(lines)), (location,))
+        return replace(cls.from_numbered(read_pieces(spark, location)), locations=(location,))
+
+    @classmethod
+    def from_numbered(cls, stored: DataFrame) -> CsvLines:
+        """All lines of some files, as written and numbered from 1. Quoted fields may span lines."""
+        lines = _without_returns(join_quoted_lines(stored))
+        return cls(lines, _with_names(_header_lines(lines)))
 
     @classmethod
     def from_uploads(cls, uploads: DataFrame, folder: str) -> CsvLines:
@@ -116,6 +126,29 @@ class CsvLines:
         header_line = F.when(is_usable, first_line(content)).otherwise("").alias("header_line")
         return cls(lines.union(refused), _with_names(files.select(*FILE, header_line)))
 
+    @classmethod
+    def from_upload_folder(
+        cls, spark: SparkSession, location: str, folder: str, whole_bytes: int = WHOLE_FILE_BYTES
+    ) -> CsvLines:
+        """``from_uploads`` for the files under a location, which may have any size.
+
+        A refused file with more than ``whole_bytes`` of text keeps its separate lines. Since it has
+        no header, each of them counts as ill-formed.
+        """
+        scan = scan_lines(spark, location, "file_size").withColumn("folder", F.lit(folder))
+        written = with_line_numbers(stage(scan))
+        csv = cls.from_numbered(written)
+        broken = stage(csv.lines.where(~is_well_formed(F.col("line"))).select(FILE).distinct())
+        refused = written.join(broken, FILE, "left_semi")
+        sizes = refused.groupBy(FILE).agg(F.sum(F.octet_length("line") + 1).alias("bytes"))
+        large = stage(sizes.where(F.col("bytes") > whole_bytes))
+        lines = (
+            csv.lines.join(broken, FILE, "left_anti")
+            .union(joined_files(refused.join(large, FILE, "left_anti")))
+            .union(refused.join(large, FILE, "left_semi").select(csv.lines.columns))
+        )
+        return cls(lines, csv.headers.join(broken, FILE, "left_anti"), (location,))
+
     def union(self, other: CsvLines) -> CsvLines:
         """The files of both. No folder may be in both, and their file ids must be of one type."""
         lines = self.lines.unionByName(other.lines, allowMissingColumns=True)

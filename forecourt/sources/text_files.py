@@ -5,8 +5,9 @@ notes each line's *place*: its split of the file and a running id. Once the line
 them, are stored, one count per split turns the places into numbers.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from forecourt.sources.workspace import stage
 
@@ -27,19 +28,41 @@ def scan_lines(spark: SparkSession, location: str, *file_facts: str) -> DataFram
     ``folder`` is the location as given, and ``file_id`` the file's URI. Only a line feed ends a
     line. ``file_facts`` names further fields of Spark's file metadata.
     """
-    return spark.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
+    return with_places(scan_splits(spark.read, location, *file_facts))
+
+
+def scan_splits(
+    reader: DataFrameReader | DataStreamReader, location: str, *file_facts: str
+) -> DataFrame:
+    """The part of ``scan_lines`` that a stream can run: each line has only its ``split``."""
+    return reader.text(location, lineSep="\n", recursiveFileLookup=True).select(
         F.lit(location).alias("folder"),
         F.replace("_metadata.file_path", F.lit("file:///"), F.lit("file:/")).alias("file_id"),
         F.lit(None).cast("long").alias("line_no"),
         F.col("value").alias("line"),
-        F.struct(
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row_id"),
-        ).alias(PLACE),
+        F.col("_metadata.file_block_start").alias("split"),
         *[f"_metadata.{name}" for name in file_facts],
     )
 
 
+def with_places(scanned: DataFrame) -> DataFrame:
+    """Turn each ``split`` into a ``place``. The lines must still be in the order of their scan."""
+    place = F.struct("split", F.monotonically_increasing_id().alias("row_id"))
+    return scanned.withColumn("split", place).withColumnRenamed("split", PLACE)
+
+
+def joined_files(numbered: DataFrame) -> DataFrame:
+    """Each file's text as its one ``line``, from all its numbered lines with their ``file_size``.
+
+    A file becomes one value, so the caller must leave out large ones.
+    """
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    surplus = F.col("file_size") - F.sum(F.octet_length("line") + 1)
+    last_feed = F.when(surplus.isin(0, MARK_BYTES), "\n").otherwise("")
+    files = numbered.groupBy(*FILE, "file_size").agg(F.concat(text, last_feed).alias("line"))
+    return files.select(*FILE, F.lit(1).cast("long").alias("line_no"), "line")
+
+
 def scanned_files(scan: DataFrame) -> list[str]:
     """The ``file_id`` of every file of a scan, even of one without lines."""
     return [uri.replace("file:///", "file:/", 1) for uri in scan.inputFiles()]

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from forecourt.sources import storage
-from forecourt.sources.csv_documents import as_documents
 from forecourt.sources.sinks import write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import SCHEMAS, table_location
+from forecourt.sources.text_files import scan_splits
 from forecourt.sources.workspace import scratch_folder, short_lived_scratch
 
 # A backlog is worked off in batches of about this much input per core.
@@ -35,12 +35,9 @@ def read_stream(
     return reader.parquet(location)
 
 
-def stream_dealer_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the CSV files that arrive in a folder as uploads, one row per file."""
-    reader = _file_reader(spark, files_per_batch)
-    return as_documents(reader.text(folder, wholetext=True, recursiveFileLookup=True))
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the lines of the text files that arrive in a folder. A file lies in one batch."""
+    return scan_splits(_file_reader(spark, files_per_batch), folder)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -69,16 +66,18 @@ def run_batches(
     apply: Callable[[DataFrame, int], None],
     output_mode: str = "append",
     every: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Call ``apply`` with the rows and number of each micro-batch.
 
     Returns when all files that were there are done, or, given an interval such as ``5 minutes``,
     runs until it is stopped. After a stop the last batch can come again under the same number, so
-    ``apply`` must take that.
+    ``apply`` must take that. ``prepare`` sees the rows first, while they are in the stream's order.
     """
     spark = stream.sparkSession
 
     def land_and_apply(rows: DataFrame, batch: int) -> None:
+        rows = prepare(rows) if prepare else rows
         # Landing the batch runs the stateful part once however often apply reads it. Reading it in
         # the caller's session restores adaptive execution, which stateful streams switch off.
         with short_lived_scratch():

@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from forecourt.operators.cleaning import parse, reject_reason, values
 from forecourt.operators.cleaning_profiles import VALID
 from forecourt.session import together
-from forecourt.sources.csv_documents import explode_records, inspect_documents
+from forecourt.sources.csv_documents import (
+    explode_records,
+    file_records,
+    inspect_documents,
+    inspect_files,
+)
+from forecourt.sources.csv_lines import CsvLines
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import CAR_FIELDS, LISTING_FIELDS
-from forecourt.sources.workspace import scratch_folder
+from forecourt.sources.text_files import with_line_numbers, with_places
+from forecourt.sources.workspace import scratch_folder, stage
 from forecourt.streaming.batches import append_batch, read_appended, run_batches, stream_table
 
 
@@ -21,49 +28,67 @@ def keep_uploads_loaded(uploads: DataFrame, output: str, every: str | None = Non
     Valid records go typed to ``output/listings``. Unusable files and rejected records go with a
     reason to ``output/quarantine``, and the returned rows to ``output/uploads``.
     """
-    is_loaded = F.col("reason").isNull()
-
-    def apply(screened: DataFrame, batch: int) -> None:
-        tables = {
-            "listings": screened.where(is_loaded).select("upload_id", "record_no", "listing.*"),
-            "quarantine": screened.where(~is_loaded).drop("status", "listing"),
-            "uploads": screened.groupBy("upload_id", "status").agg(
-                F.count_if(is_loaded).alias("loaded_count"),
-                F.count(F.when(~is_loaded, F.col("record_no"))).alias("rejected_count"),
-            ),
-        }
-        appends = [
-            partial(append_batch, rows, subfolder(output, name), batch)
-            for name, rows in tables.items()
-        ]
-        together(screened.sparkSession, *appends)
-
-    run_batches(_screen(uploads), output, apply, every=every)
+    inspected = inspect_documents(uploads.select("upload_id", "content"), CAR_FIELDS)
+    screened = _screen(explode_records(inspected, LISTING_FIELDS), "record_no")
+    run_batches(screened, output, partial(_append, output=output, number="record_no"), every=every)
     return read_appended(uploads.sparkSession, subfolder(output, "uploads"))
 
 
+def keep_files_loaded(lines: DataFrame, output: str, every: str | None = None) -> DataFrame:
+    """``keep_uploads_loaded`` for the result of ``stream_lines``, whose files may have any size.
+
+    A file's URI is its ``upload_id``, and a record is named by its ``line_no``.
+    """
+
+    def apply(landed: DataFrame, batch: int) -> None:
+        files = CsvLines.from_numbered(with_line_numbers(landed))
+        records = file_records(files, inspect_files(files, CAR_FIELDS), LISTING_FIELDS)
+        _append(stage(_screen(records, "line_no")), batch, output, "line_no")
+
+    run_batches(lines, output, apply, every=every, prepare=with_places)
+    return read_appended(lines.sparkSession, subfolder(output, "uploads"))
+
+
 def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each dealer upload once all have streamed in."""
     uploads = stream_table(spark, data_dir, "dealer_uploads")
     return keep_uploads_loaded(uploads, scratch_folder(spark))
 
 
-def _screen(uploads: DataFrame) -> DataFrame:
-    """A row per record and per unusable file, with either a typed ``listing`` or a ``reason``."""
-    inspected = inspect_documents(uploads.select("upload_id", "content"), CAR_FIELDS)
-    records = parse(explode_records(inspected, LISTING_FIELDS), VALID)
+def _screen(records: DataFrame, number: str) -> DataFrame:
+    """A row per record and per unusable file, with either a typed ``listing`` or a ``reason``.
+
+    ``number`` names the column that says where a record is in its file.
+    """
     reason = (
         F.when(F.col("status") != "loaded", F.col("status"))
         .when(F.col("is_too_long"), "long")
         .otherwise(reject_reason(VALID))
     )
     is_loaded = F.col("reason").isNull()
-    return records.withColumn("reason", reason).select(
+    judged = parse(records, VALID).withColumn("reason", reason)
+    return judged.select(
         "upload_id",
         "status",
-        "record_no",
+        number,
         "reason",
         "missing_columns",
         F.when(~is_loaded, F.col("record")).alias("record"),
         F.when(is_loaded, F.struct(*values(LISTING_FIELDS, VALID))).alias("listing"),
     )
+
+
+def _append(screened: DataFrame, batch: int, output: str, number: str) -> None:
+    is_loaded = F.col("reason").isNull()
+    tables = {
+        "listings": screened.where(is_loaded).select("upload_id", number, "listing.*"),
+        "quarantine": screened.where(~is_loaded).drop("status", "listing"),
+        "uploads": screened.groupBy("upload_id", "status").agg(
+            F.count_if(is_loaded).alias("loaded_count"),
+            F.count(F.when(~is_loaded, F.col(number))).alias("rejected_count"),
+        ),
+    }
+    appends = [
+        partial(append_batch, rows, subfolder(output, name), batch) for name, rows in tables.items()
+    ]
+    together(screened.sparkSession, *appends)
