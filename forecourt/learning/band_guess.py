@@ -13,6 +13,7 @@ from forecourt.functions.words import ascii_words
 from forecourt.learning.examples import mark_held_out, training_rows, with_prior
 from forecourt.operators.cleaning import clean
 from forecourt.sources.listings import Source, read_listings
+from forecourt.sources.replacement import MODEL_PARTS, Replacement
 from forecourt.sources.sinks import spares_input
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import CAR_FIELDS, read_table, spread
@@ -30,7 +31,8 @@ def fit_band_model(training: DataFrame, location: str) -> None:
     examples = _with_features(training).withColumn("label", label)
     bayes = NaiveBayes(smoothing=SMOOTHING, weightCol="weight")
     model = bayes.fit(with_prior(examples, range(len(BANDS)), FEATURE_COUNT))
-    model.write().overwrite().save(subfolder(location, "words"))
+    with Replacement(training.sparkSession) as new:
+        model.save(new.draft(subfolder(location, "words"), MODEL_PARTS))
 
 
 def guess_bands(listings: DataFrame, location: str) -> DataFrame:

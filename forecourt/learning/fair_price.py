@@ -17,10 +17,11 @@ from forecourt.learning.examples import mark_held_out, training_rows, with_prior
 from forecourt.operators.cleaning import clean
 from forecourt.operators.cleaning_profiles import VALID
 from forecourt.sources.listings import Source, read_listings
+from forecourt.sources.replacement import MODEL_PARTS, Replacement
 from forecourt.sources.sinks import spares_input, write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import CAR_FIELDS, MODEL, read_table
-from forecourt.sources.workspace import checkpoint, scratch_folder, stage
+from forecourt.sources.workspace import checkpoint, scratch_folder, short_lived_scratch, stage
 
 # The ages, in years, at which the depreciation curve may bend. Classic cars gain value again.
 AGE_BENDS = (0, 3, 8, 15, 25, 45)
@@ -32,12 +33,12 @@ MILEAGE_SCALE = 100_000
 PRIOR_LISTINGS = 0.5
 
 
+@short_lived_scratch()
 def fit_price_model(training: DataFrame, location: str) -> None:
     """Learn from valid listings, which also have a ``mileage``, and save the model."""
     examples = _with_features(training).withColumn("label", F.log("price"))
     regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
     curve = regression.fit(with_prior(examples, [math.log(MEDIUM_FROM)], len(_features())))
-    curve.write().overwrite().save(subfolder(location, "curve"))
 
     unexplained = checkpoint(
         curve.transform(examples)
@@ -45,13 +46,15 @@ def fit_price_model(training: DataFrame, location: str) -> None:
         .agg(F.count("*").alias("count"), F.sum(F.col("label") - F.col("prediction")).alias("rest"))
     )
     premium = F.sum("rest") / (F.sum("count") + PRIOR_LISTINGS)
-    makes = unexplained.groupBy("make_name").agg(premium.alias("make_premium"))
-    makes = write_table(makes, subfolder(location, "makes"))
+    makes = stage(unexplained.groupBy("make_name").agg(premium.alias("make_premium")))
     beyond_make = F.col("rest") - F.col("count") * F.col("make_premium")
     models = unexplained.join(makes, "make_name").select(
         *MODEL, (beyond_make / (F.col("count") + PRIOR_LISTINGS)).alias("model_premium")
     )
-    write_table(models, subfolder(location, "models"))
+    with Replacement(training.sparkSession) as new:
+        curve.save(new.draft(subfolder(location, "curve"), MODEL_PARTS))
+        write_table(makes, new.draft(subfolder(location, "makes")))
+        write_table(models, new.draft(subfolder(location, "models")))
 
 
 def estimate_prices(listings: DataFrame, location: str) -> DataFrame:

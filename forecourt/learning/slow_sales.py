@@ -13,28 +13,31 @@ from pyspark.sql import functions as F
 from forecourt.learning.examples import mark_held_out, training_rows, with_prior
 from forecourt.operators.cleaning import clean
 from forecourt.sources.listings import Source, read_listings
+from forecourt.sources.replacement import MODEL_PARTS, Replacement
 from forecourt.sources.sinks import spares_input, write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import ENGINE, MODEL_YEAR, read_table
-from forecourt.sources.workspace import scratch_folder, stage
+from forecourt.sources.workspace import scratch_folder, short_lived_scratch, stage
 
 SLOW_DAYS = 60
 CATEGORIES = ("body_type", "fuel_type", "make_name", "city")
 FEATURE_COUNT = 2**15
 
 
+@short_lived_scratch()
 def fit_slow_sale_model(training: DataFrame, location: str) -> None:
     """Learn from the valid listings whose ``is_slow`` is known, and save the model."""
     labelled = training.where(F.col("is_slow").isNotNull())
-    usual = labelled.groupBy(*MODEL_YEAR).agg(F.avg(F.log("price")).alias("usual_log_price"))
-    usual = write_table(usual, subfolder(location, "usual_prices"))
+    usual = stage(labelled.groupBy(*MODEL_YEAR).agg(F.avg(F.log("price")).alias("usual_log_price")))
     examples = _with_features(labelled, usual).withColumn("label", F.col("is_slow").cast("double"))
     # Without standardisation the penalty falls hardest on rare names, as it should.
     regression = LogisticRegression(
         regParam=1e-4, standardization=False, tol=1e-4, maxIter=40, weightCol="weight"
     )
     model = regression.fit(with_prior(examples, [0, 1], FEATURE_COUNT))
-    model.write().overwrite().save(subfolder(location, "weights"))
+    with Replacement(training.sparkSession) as new:
+        model.save(new.draft(subfolder(location, "weights"), MODEL_PARTS))
+        write_table(usual, new.draft(subfolder(location, "usual_prices")))
 
 
 def score_slow_sales(listings: DataFrame, location: str) -> DataFrame:

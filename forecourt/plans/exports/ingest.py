@@ -1,7 +1,7 @@
 """Loading bulk CSV exports into a typed table that accounts for every line.
 
 Loaded listings and quarantined lines share one *ledger*, with a folder per source file. A single
-commit thus replaces all that a file contributed, even if its new version has no bad line or no
+switch thus replaces all that a file contributed, even if its new version has no bad line or no
 good one, and the listings and the quarantine can never disagree.
 """
 
@@ -15,7 +15,8 @@ from forecourt.operators.screening import read_counts
 from forecourt.plans.quality.validation import write_quarantine
 from forecourt.sources.csv_lines import CsvLines, shape_problem
 from forecourt.sources.listings import is_parquet
-from forecourt.sources.sinks import spares_input
+from forecourt.sources.replacement import Replacement
+from forecourt.sources.sinks import spares_input, write_files
 from forecourt.sources.tables import LISTING_FIELDS, SCHEMAS, read_table, table_location
 from forecourt.sources.text_files import FILE, whereabouts, with_line_numbers
 from forecourt.sources.workspace import scratch_folder, short_lived_scratch, stage
@@ -38,14 +39,9 @@ def ingest_exports(spark: SparkSession, source: str, output: str) -> DataFrame:
         # A file's URI identifies it, through whichever folder it was reached.
         entries = _ledger_entries(CsvLines.from_folders(spark, [source]), identity=["file_id"])
         entries = with_line_numbers(stage(entries))
-    (
-        entries.hint("rebalance", "source")
-        .sortWithinPartitions("source", "outcome")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source")
-        .parquet(output)
-    )
+    by_file = entries.hint("rebalance", "source").sortWithinPartitions("source", "outcome")
+    with Replacement(spark) as new:
+        write_files(by_file, new.draft_partitions(output), "parquet", ["source"])
     return file_accounts(spark.read.schema(entries.schema).parquet(output))
 
 

@@ -7,7 +7,7 @@ where it can be brought back. On an object store, renaming copies the files and
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -17,6 +17,9 @@ from forecourt.sources.storage import OwnFolder, subfolder
 
 REPLACED = "_replaced"
 
+# The subfolders of a model that Spark ML has saved.
+MODEL_PARTS = ("data", "metadata")
+
 
 class Replacement:
     """A block whose outputs replace the earlier ones together, and only if it ends without error.
@@ -28,6 +31,7 @@ class Replacement:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._drafts: dict[str, OwnFolder] = {}
+        self._by_partition: set[str] = set()
         self._replaced: list[OwnFolder] = []
 
     def __enter__(self) -> Replacement:
@@ -41,21 +45,36 @@ class Replacement:
             for folder in self._drafts.values():
                 folder.remove()
 
-    def draft(self, location: str) -> str:
+    def draft(self, location: str, parts: Collection[str] = ()) -> str:
         """Where to write what is meant for a location: there itself, if nothing is there yet.
 
-        Raises ``ValueError`` if the location holds anything but earlier output.
+        Raises ``ValueError`` if the location holds anything but earlier output, which may have
+        the subfolders named in ``parts``.
         """
         if storage.is_vacant(self._spark, location):
             return location
         if not storage.exists(self._spark, subfolder(location, "_SUCCESS")):
             for name in storage.list_names(self._spark, location):
-                if not name.startswith("part-") and "=" not in name:
+                if not (name.startswith("part-") or "=" in name or name in parts):
                     raise ValueError(f"{location} holds {name}, which is not earlier output")
         target = storage.qualified(self._spark, location)
         self._drafts[target] = OwnFolder.inside(self._spark, target.rpartition("/")[0], "_draft-")
         return subfolder(self._drafts[target].location, "new")
 
+    def draft_partitions(self, location: str) -> str:
+        """Like ``draft``, but each partition replaces only its namesake, and all others stay."""
+        self._by_partition.add(storage.qualified(self._spark, location))
+        return self.draft(location)
+
+    def _moves(self, new: str, target: str, aside: str) -> Iterator[tuple[str, str]]:
+        if target not in self._by_partition:
+            yield from [(target, aside), (new, target)]
+            return
+        for name in storage.list_names(self._spark, new):
+            if storage.exists(self._spark, subfolder(target, name)):
+                yield subfolder(target, name), subfolder(aside, name)
+            yield subfolder(new, name), subfolder(target, name)
+
     def _switch(self) -> None:
         """If any rename fails, those before it are undone."""
         moves, done = [], []
@@ -64,7 +83,7 @@ class Replacement:
             prefix = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-"
             aside = OwnFolder.inside(self._spark, subfolder(parent, REPLACED), prefix)
             self._replaced.append(aside)
-            moves += [(target, aside.location), (subfolder(draft.location, "new"), target)]
+            moves += self._moves(subfolder(draft.location, "new"), target, aside.location)
         try:
             for source, target in moves:
                 storage.rename(self._spark, source, target)

@@ -5,8 +5,10 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.learning import band_guess, fair_price, slow_sales
 from forecourt.plans import reports
 from forecourt.plans.bands.band_reports import write_numbered_band_stats
+from forecourt.plans.exports.ingest import ingest_exports, loaded_listings
 from forecourt.plans.reports import MODEL_STATS, TooManyRejectedError, write_report
 from forecourt.sources import storage
 from forecourt.sources.replacement import LiveOutput, Replacement
@@ -80,6 +82,56 @@ def test_a_switch_that_fails_is_undone(spark, tmp_path, monkeypatch):
     assert content_of(tmp_path) == before
 
 
+@pytest.mark.parametrize(
+    ("module", "learn"),
+    [(fair_price, fair_price.learn_prices), (slow_sales, slow_sales.learn_slow_sales)],
+)
+def test_a_model_and_its_tables_are_replaced_together(spark, tmp_path, monkeypatch, module, learn):
+    learn(spark, frame(spark, [listing()]), str(tmp_path))
+    before, parts = content_of(tmp_path), names_in(tmp_path)
+    later = frame(spark, [listing(price="90000", daysonmarket="99")])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(module, "write_table", stop)
+        learn(spark, later, str(tmp_path))
+    assert content_of(tmp_path) == before
+
+    assert learn(spark, later, str(tmp_path)).count() == 1
+    assert names_in(tmp_path) == ["_replaced", *parts]
+    assert sorted(content_of(tmp_path / "_replaced").values()) == sorted(before.values())
+
+
+def test_a_model_never_takes_the_place_of_other_files(spark, tmp_path):
+    write_files(tmp_path / "words", mine="keep this")
+    with pytest.raises(ValueError, match="mine.csv"):
+        band_guess.learn_bands(spark, frame(spark, [listing()]), str(tmp_path))
+    assert list(content_of(tmp_path).values()) == [b"keep this"]
+
+
+def test_a_load_that_fails_leaves_every_file_of_the_ledger(spark, tmp_path, monkeypatch):
+    ledger, switched = tmp_path / "out" / "ledger", []
+
+    def load(**prices):
+        for name, price in prices.items():
+            lines = [CAR, {**CAR, "price": price}.values()]
+            write_files(tmp_path / "in", **{name: "\n".join(map(",".join, lines))})
+        ingest_exports(spark, str(tmp_path / "in" / f"[{''.join(prices)}].csv"), str(ledger))
+        return [price for (price,) in rows(loaded_listings(spark, str(ledger)).select("price"))]
+
+    def rename_one_file_only(session, source, target, rename=storage.rename):
+        switched.append("_draft-" in source)
+        (stop if switched[-1] and sum(switched) > 1 else rename)(session, source, target)
+
+    assert load(a="1", b="2", c="3") == [1, 2, 3]
+    before = content_of(ledger.parent)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(storage, "rename", rename_one_file_only)
+        load(a="10", b="20", d="40")
+    assert content_of(ledger.parent) == before
+
+    assert load(a="10", b="20", d="40") == [3, 10, 20, 40]
+    assert len(list(ledger.parent.glob("_replaced/*/source=*"))) == 2
+
+
 def test_a_live_output_removes_its_own_versions_and_no_other(spark, tmp_path):
     write_table(spark.range(1), location := str(tmp_path / "report"))
     live = LiveOutput(spark, location)
