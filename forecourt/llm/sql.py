@@ -66,3 +66,66 @@ SELECT id AS doc_id, item_id, count(*) / size AS containment
 FROM shingles JOIN items USING (shingle)
 GROUP BY id, item_id, size HAVING 5 * count(*) >= 4 * size
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS letters(letter)
+    WHERE NOT contains(filter_order, letter)
+), split AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT doc_id, part, concat(
+        if(len(words) < 50, 'A', ''),
+        if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(min(doc_id) OVER (PARTITION BY body) < doc_id, 'E', '')) AS failed
+    FROM split
+), steps AS (
+    SELECT *, substr(filter_order, step, 1) AS letter, contains(failed, letter) AS fails,
+        translate(failed, left(filter_order, step - 1), '') <> failed AS is_gone,
+        fails AND NOT is_gone AS goes
+    FROM judged LEFT JOIN labels USING (doc_id), orders, range(1, 6) AS numbers(step)
+    WHERE length(filter_order) = 5
+)
+SELECT part, filter_order, step::INT AS step, count(*) FILTER (NOT fails AND NOT is_gone) AS kept,
+    count(*) FILTER (goes) AS removed, count(*) FILTER (fails AND is_gone) AS redundant,
+    count(*) FILTER (failed = letter) AS unique_fails,
+    count(*) FILTER (goes AND quality = 1) AS good_lost,
+    count(*) FILTER (goes AND toxic = 1) AS toxic_lost,
+    (sum(count(*) FILTER (goes)) OVER (PARTITION BY part, letter))::BIGINT AS shapley,
+    letter AS "filter"
+FROM steps GROUP BY part, filter_order, step, letter
+"""
+
+INFILLING_DIGESTS = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS body, sha256('42:' || doc_id) AS digest,
+        regexp_extract_all(body, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units
+    FROM documents
+), drawn AS (
+    SELECT *, len(units) AS n,
+        [('0x' || substr(digest, place, 8))::BIGINT FOR place IN [1, 9, 17, 25]] AS draws
+    FROM split
+), chosen AS (
+    SELECT *, list_sort([draws[1] % (n + 1), draws[2] % (n + 1)]) AS cuts,
+        CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') OR draws[3] % 100 >= 50 THEN 'plain'
+            WHEN draws[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), pieces AS (
+    SELECT *, coalesce(array_to_string(units[1:cuts[1]], ''), '') AS head,
+        coalesce(array_to_string(units[cuts[1] + 1:cuts[2]], ''), '') AS middle,
+        coalesce(array_to_string(units[cuts[2] + 1:n], ''), '') AS tail
+    FROM chosen
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(head)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'plain' THEN body
+        WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+        ELSE '<S>' || tail || '<P>' || head || '<M>' || middle END) AS output_sha256,
+    sha256(body) AS restored_sha256
+FROM pieces
+"""

@@ -25,6 +25,8 @@ STATEMENTS = {
     queries.nearest_vectors: sql.NEAREST_VECTORS,
     queries.repeated_passages: sql.REPEATED_PASSAGES,
     queries.benchmark_leaks: sql.BENCHMARK_LEAKS,
+    queries.filter_interactions: sql.FILTER_INTERACTIONS,
+    queries.infilling_digests: sql.INFILLING_DIGESTS,
 }
 QUERIES = [
     *STATEMENTS,
@@ -35,9 +37,7 @@ QUERIES = [
     queries.simhash_groups,
     queries.main_texts,
     queries.token_digests,
-    queries.filter_interactions,
     queries.secret_findings,
-    queries.infilling_digests,
     corpus_pipeline.run,
 ]
 
