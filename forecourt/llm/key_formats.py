@@ -5,6 +5,7 @@ encoding. Random data, placeholders, public keys and certificates all fail that
 """
 
 import json
+from collections.abc import Mapping
 from typing import NamedTuple
 
 # Tags of the Distinguished Encoding Rules (ITU-T X.690), and the bit of those that hold elements.
@@ -25,7 +26,24 @@ CURVE_KEY_BYTES = {
     bytes.fromhex("2b6571"): 57,
 }
 
+# The size of the private key, and of each public coordinate, on the curves of JSON web keys.
+NAMED_CURVE_BYTES = {
+    "P-256": 32,
+    "P-384": 48,
+    "P-521": 66,
+    "secp256k1": 32,
+    "X25519": 32,
+    "X448": 56,
+    "Ed25519": 32,
+    "Ed448": 57,
+}
+
+# Shorter values are placeholders.
+MIN_MODULUS_BYTES = 64
+MIN_SHARED_KEY_BYTES = 16
+
 OPENSSH_MAGIC = b"openssh-key-v1\0"
+AES_BLOCK_BYTES = 16
 
 # OpenPGP (RFC 9580): the secret key packet, its versions, and the public key algorithms.
 PGP_SECRET_KEY = 5
@@ -119,6 +137,41 @@ def token_kind(parts: list[bytes]) -> str | None:
     return None
 
 
+def web_key_kind(key_type: str, curve: str, members: Mapping[str, bytes]) -> str | None:
+    """What kind of private JSON web key (RFC 7517) has these decoded members; or none."""
+    sizes = {name: len(members.get(name, b"")) for name in "dkxyn"}
+    if key_type == "oct":
+        return "shared_key" if sizes["k"] >= MIN_SHARED_KEY_BYTES else None
+    if parts := {"EC": "dxy", "OKP": "dx"}.get(key_type):
+        fits = all(sizes[name] == NAMED_CURVE_BYTES.get(curve) for name in parts)
+        return "ec_key" if fits else None
+    if key_type != "RSA" or sizes["n"] < MIN_MODULUS_BYTES:
+        return None
+    modulus, private, p, q = (int.from_bytes(members.get(name, b"")) for name in "ndpq")
+    has_exponent = 2 * sizes["d"] > sizes["n"] and private < modulus
+    return "rsa_key" if has_exponent and ("p" not in members or modulus == p * q) else None
+
+
+def putty_kind(algorithm: str, cipher: str, public: bytes, private: bytes) -> str | None:
+    """What kind of key has these headers and decoded sections in a PuTTY file; or none."""
+    try:
+        if not private or _ssh_strings(public)[:1] != [algorithm.encode()]:
+            return None
+        if cipher != "none":
+            return None if len(private) % AES_BLOCK_BYTES else "encrypted_key"
+        return "putty_key" if all(_ssh_strings(private)) else None
+    except Malformed:
+        return None
+
+
+def _ssh_strings(data: bytes) -> list[memoryview]:
+    """The consecutive strings that fill the data exactly."""
+    reader, strings = Reader(data), []
+    while reader.rest:
+        strings.append(reader.string())
+    return strings
+
+
 def _elements(data: bytes | memoryview) -> list[Element]:
     """The consecutive DER elements that fill the data exactly."""
     reader, elements = Reader(data), []

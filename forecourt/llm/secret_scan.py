@@ -9,10 +9,12 @@ that have a candidate. Nothing is shuffled.
 """
 
 import base64
+import json
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.columns import per_text, with_fields
-from forecourt.llm.key_formats import key_kind, token_kind
+from forecourt.llm.key_formats import key_kind, putty_kind, token_kind, web_key_kind
 
 SUSPECT_KINDS = ("assign", "access", "hex")
 
@@ -46,6 +48,19 @@ ARMOUR_HEADER = re.compile(r"[A-Z][A-Za-z-]{1,30}: [^\n\\]*+")
 ARMOUR_CHECKSUM = re.compile(r"=[A-Za-z0-9+/]{4}\Z")
 ARMOUR_CIPHER = re.compile(r"DEK-Info: [A-Z0-9-]++,((?:[0-9A-Fa-f]{16}){1,2})")
 
+# What stands between the lines of a key that is quoted in a program, a mail or a page: the code
+# from one string literal to the next, a line break in markup, or the margin of a comment or reply.
+BETWEEN_LITERALS = re.compile(r"""(["'])[^"']*+\1""")
+MARKUP_BREAK = re.compile(r"<br ?/?>|&#(?:1[03]|x[ADad]);")
+MARGIN = re.compile(r"^[ \t]*+(?:[#>*;]|//(?= ))[#>*; ]*+|\\\r?$", re.MULTILINE)
+
+# A further byte of a list such as 0x30, 0x82 or \x30\x82 or 30:82.
+NEXT_BYTE = r"(?:[,:\s\v]+(?:0x)?|\\x)[0-9A-Fa-f]{2}\b"
+LISTED_BYTE = re.compile(r"(?:0x|\\x)?([0-9A-Fa-f]{2})")
+SMALLEST_KEY_BYTES = 39
+
+PUTTY_LINES = r"-Lines: \d++((?:\s++[A-Za-z0-9+/=]++(?!-))++)"
+
 
 class Secret(NamedTuple):
     """A span of a text in code points from 0, without its end."""
@@ -137,17 +152,20 @@ def _long_enough(kind: str, length: int, match: re.Match) -> Iterator[Secret]:
 def _armoured(match: re.Match) -> Iterator[Secret]:
     """A block between BEGIN and END lines (RFC 7468). Its content decides, not its label."""
     label, body = match.groups()
+    bare = MARGIN.sub("", MARKUP_BREAK.sub("\n", BETWEEN_LITERALS.sub("\n", body)))
+    if kind := _armoured_kind(label, body) or _armoured_kind(label, bare.replace("\\/", "/")):
+        yield Secret(kind, *match.span())
+
+
+def _armoured_kind(label: str, body: str) -> str | None:
     cipher = ARMOUR_CIPHER.search(body)
     digits = re.sub(WRAP, "", ARMOUR_HEADER.sub("", body[cipher.end() if cipher else 0 :]))
     data = _from_base64(ARMOUR_CHECKSUM.sub("", digits))
     if not cipher:
-        kind = key_kind(data)
-    else:
-        # All that shows of the oldest encrypted form is whole blocks of its vector's size.
-        is_whole = data and len(data) % (len(cipher[1]) // 2) == 0
-        kind = "encrypted_key" if is_whole and label.endswith("PRIVATE KEY") else None
-    if kind:
-        yield Secret(kind, *match.span())
+        return key_kind(data)
+    # All that shows of the oldest encrypted form is whole blocks of its vector's size.
+    is_whole = data and len(data) % (len(cipher[1]) // 2) == 0
+    return "encrypted_key" if is_whole and label.endswith("PRIVATE KEY") else None
 
 
 def _encoded(match: re.Match) -> Iterator[Secret]:
@@ -172,6 +190,33 @@ def _token(match: re.Match) -> Iterator[Secret]:
             return
 
 
+def _byte_list(match: re.Match) -> Iterator[Secret]:
+    """Hexadecimal bytes with separators. The first and the last may as well be words."""
+    listed = list(LISTED_BYTE.finditer(match.string, *match.span()))
+    data = bytes.fromhex("".join(byte[1] for byte in listed))
+    for first, stop in product((0, 1), (len(data), len(data) - 1)):
+        if kind := key_kind(data[first:stop]):
+            yield Secret(kind, listed[first].start(), listed[stop - 1].end())
+
+
+def _web_key(match: re.Match) -> Iterator[Secret]:
+    """A JSON object with a key type. A public key has the same form, but fewer members."""
+    try:
+        texts = {name: own for name, own in json.loads(match[0]).items() if isinstance(own, str)}
+    except (ValueError, RecursionError):
+        return
+    members = {name: _from_base64(text) for name, text in texts.items()}
+    if kind := web_key_kind(texts.get("kty", ""), texts.get("crv", ""), members):
+        yield Secret(kind, *match.span())
+
+
+def _putty_file(match: re.Match) -> Iterator[Secret]:
+    algorithm, cipher, *sections = match.groups()
+    public, private = (_from_base64("".join(lines.split())) for lines in sections)
+    if kind := putty_kind(algorithm, cipher, public, private):
+        yield Secret(kind, *match.span())
+
+
 SUSPECT_SEARCHES = (
     Search(
         f"{ASSIGNMENT}{VALUE}{{12}}", f"{ASSIGNMENT}({VALUE}+)", partial(_long_enough, "assign", 12)
@@ -197,6 +242,19 @@ STRUCTURAL_SEARCHES = (
         rf"(?<!{URL_DIGIT})(?=(e[wy]{URL_DIGIT}{{16,}}+(?:\.{URL_DIGIT}*+){{2,4}}))",
         _token,
     ),
+    Search(
+        f"(?:{NEXT_BYTE}){{8}}",
+        rf"(?:\b0x|\\x|\b)[0-9A-Fa-f]{{2}}(?:{NEXT_BYTE}){{{SMALLEST_KEY_BYTES - 1},}}+",
+        _byte_list,
+    ),
+    Search('"kty"', r'\{(?=[^{}]*"kty")[^{}]*+\}', _web_key),
+    Search(
+        "PuTTY-User-Key-File-",
+        r"PuTTY-User-Key-File-[23]: (\S++)\s++Encryption: (\S++)\s++Comment:[^\n]{0,1000}+"
+        rf"\s++Public{PUTTY_LINES}(?:\s++(?:Key|Argon2)-\w++: \w++)*+\s++Private{PUTTY_LINES}"
+        r"\s++Private-MAC: [0-9a-f]{40,64}+",
+        _putty_file,
+    ),
 )
 
 

@@ -120,6 +120,16 @@ ENCODINGS = {
     "indented": lambda key: armoured(key).replace("\n", "\r\n    "),
     "json": lambda key: armoured(key).replace("\n", "\\n"),
     "flattened": lambda key: armoured(key).replace("\n", " "),
+    "literals": lambda key: armoured(key).replace("\n", '\\n" +\n    "'),
+    "appended": lambda key: armoured(key).replace("\n", "');\nlines.append('"),
+    "continued": lambda key: armoured(key).replace("\n", "\\n\\\n"),
+    "comment": lambda key: armoured(key).replace("\n", "\n  // "),
+    "reply": lambda key: armoured(key).replace("\n", "\r\n> > "),
+    "markup": lambda key: armoured(key).replace("\n", "<br />"),
+    "slashes": lambda key: armoured(key).replace("\n", "\\n").replace("/", "\\/"),
+    "array": lambda key: "\n  ".join(textwrap.wrap(", ".join(f"{byte:#04x}" for byte in key))),
+    "escapes": lambda key: "".join(f"\\x{byte:02X}" for byte in key),
+    "colons": lambda key: key.hex(":"),
     "wrapped": base64_lines,
     "base64": lambda key: b64encode(key).decode(),
     "url": lambda key: urlsafe_b64encode(key).decode().rstrip("="),
@@ -160,6 +170,55 @@ def test_tokens_must_have_the_sizes_that_their_headers_name():
     assert not any(confirmed_in(token(header, b"{}", noise(32))) for header in headers)
 
 
+def test_a_byte_list_leaves_out_words_that_look_like_bytes():
+    assert confirmed_in(f"key 12: {EC_KEY.hex(' ')} be careful") == [("ec_key", EC_KEY.hex(" "))]
+    assert confirmed_in(EC_KEY[:-1].hex(" ")) == []
+
+
+def web_key(key_type, curve=None, **members):
+    encoded = {name: urlsafe_b64encode(own).decode().rstrip("=") for name, own in members.items()}
+    return json.dumps({"kty": key_type, "crv": curve, "key_ops": ["sign"], **encoded}, indent=1)
+
+
+def test_web_keys_need_private_members_that_fit_the_public_ones():
+    public, point = {"n": (P * Q).to_bytes(141), "e": b"\1\0\1"}, {"x": noise(32), "y": noise(32)}
+    private = {"d": (P * Q // 3).to_bytes(141), "p": P.to_bytes(66), "q": Q.to_bytes(76)}
+    secret = [
+        ("rsa_key", web_key("RSA", **public, **private)),
+        ("rsa_key", web_key("RSA", **public, d=private["d"])),
+        ("ec_key", web_key("EC", "P-256", **point, d=noise(32))),
+        ("ec_key", web_key("OKP", "Ed448", x=noise(57), d=noise(57))),
+        ("shared_key", web_key("oct", k=noise(32))),
+    ]
+    harmless = [
+        web_key("RSA", **public),
+        web_key("RSA", **public, d=b"removed"),
+        web_key("RSA", **public, **{**private, "q": P.to_bytes(66)}),
+        web_key("EC", "P-256", **point),
+        web_key("EC", "P-384", **point, d=noise(32)),
+        web_key("oct", k=b"short"),
+    ]
+    key_set = f'{{"keys": [{", ".join([*harmless, *(text for _, text in secret)])}]}}'
+    assert confirmed_in(key_set) == secret
+
+
+def putty(private, cipher="none", named="ssh-ed25519", derivation=""):
+    return (
+        f"PuTTY-User-Key-File-3: {named}\nEncryption: {cipher}\nComment: made-up key\n"
+        f"Public-Lines: 2\n{base64_lines(ssh(b'ssh-ed25519', noise(32)))}\n{derivation}"
+        f"Private-Lines: 1\n{base64_lines(private)}\nPrivate-MAC: {noise(32).hex()}"
+    )
+
+
+def test_putty_files_must_hold_the_key_that_they_name():
+    plain = putty(ssh(noise(32))).replace("\n", "\r\n")
+    derivation = "Key-Derivation: Argon2id\nArgon2-Memory: 8192\n"
+    locked = putty(noise(48), "aes256-cbc", derivation=derivation)
+    broken = [putty(noise(36)), putty(noise(47), "aes256-cbc"), putty(ssh(b"1"), named="ssh-rsa")]
+    found = confirmed_in("\n".join([plain, *broken, locked]))
+    assert found == [("putty_key", plain), ("encrypted_key", locked)]
+
+
 def test_lookalikes_are_not_confirmed():
     public = der(0x30, algorithm("2a864886f70d010101"), der(3, b"\0", der(0x30, integers(P, 3))))
     lookalikes = [
@@ -207,6 +266,7 @@ def test_hostile_texts_end_without_an_error():
         nested = der(0x30, nested)
     deep_header = urlsafe_b64encode(b'{"a":' * 50_000).decode().rstrip("=")
     repeats = ["-----BEGIN A-----", "ey" * 10 + ".", "token" + " " * 50, "A", "A" * 39 + " ", "\\n"]
+    repeats += ["30 ", "0x30, ", '{"kty":[', "PuTTY-User-Key-File-2: a Encryption: b Comment: "]
     for text in [nested.hex(), f"{deep_header}.a.b", *[piece * 20_000 for piece in repeats]]:
         assert confirmed_in(text) == []
 
