@@ -23,13 +23,13 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import as_lists, as_structs, bounds_of, pieces, run_starts, scrambled
 from forecourt.llm.columns import spare_name, with_facts, with_fields
+from forecourt.llm.packing import Packer
 from forecourt.llm.words import Words
 from forecourt.sources.workspace import stage
 
@@ -86,15 +86,16 @@ def remove_repeated_windows(
     router = _Router(window, max(partitions, math.ceil(text_bytes / bucket_bytes)))
     tasks = min(router.bucket_count, TASKS_PER_PARTITION * partitions)
     crowded = spark.sparkContext.broadcast(_crowded_buckets(texts, router))
+    packer = Packer.learned_from(texts, text_bytes)
 
     found = spare_name(documents)
-    dispatch = partial(_dispatch, router=router, crowded=crowded)
+    dispatch = partial(_dispatch, router=router, crowded=crowded, packer=packer)
     spans = (
         texts.mapInArrow(dispatch, f"bucket long, parcel {PARCEL}, span {SPAN}")
         .withColumn("task", (F.col("bucket") % tasks).cast("int"))
         .repartitionById(tasks, "task")
         .groupBy("task", "bucket")
-        .applyInArrow(_settler(window, held_strings), f"span {SPAN}")
+        .applyInArrow(_settler(window, held_strings, packer), f"span {SPAN}")
         .groupBy(F.col("span.doc_id").alias("key"))
         .agg(F.collect_set(F.col("span").dropFields("doc_id")).alias(found))
     )
@@ -112,10 +113,9 @@ class _Passages:
     window: int
 
     @classmethod
-    def unpack(cls, parcels: list[pa.StructArray], window: int) -> "_Passages":
+    def unpack(cls, parcels: list[pa.StructArray], window: int, packer: Packer) -> "_Passages":
         packed, doc_ids, first_words = pa.concat_arrays(parcels).flatten()
-        lines = pa.array(map(zstandard.decompress, packed.to_pylist()), pa.large_binary())
-        words = Words.of(pc.split_pattern(lines, "\n").flatten())
+        words = Words.of(pc.split_pattern(packer.unpack(packed), "\n").flatten())
         return cls(words, doc_ids.flatten().to_numpy(), first_words.flatten().to_numpy(), window)
 
     def sort_out(self) -> tuple[np.ndarray, np.ndarray]:
@@ -148,14 +148,15 @@ class _Passages:
             doc_id=doc_ids, first_word=first_words, n_words=lengths, checksum=checksums
         )
 
-    def parcels(self, starts: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, pa.StructArray]:
+    def parcels(
+        self, starts: np.ndarray, buckets: np.ndarray, packer: Packer
+    ) -> tuple[np.ndarray, pa.StructArray]:
         """The distinct buckets of some windows, and for each a parcel of their super-k-mers."""
         buckets, strings, doc_ids, first_words, _ = self._runs(starts, buckets)
         bounds = np.append(np.flatnonzero(run_starts(buckets)), len(buckets))
         lines = pc.binary_join(as_lists(strings, bounds), pa.scalar(b"\n", strings.type))
-        packed = map(zstandard.ZstdCompressor(level=1).compress, lines.to_pylist())
         return buckets[bounds[:-1]], as_structs(
-            packed=pa.array(packed, pa.binary()),
+            packed=packer.pack(lines),
             doc_ids=as_lists(doc_ids, bounds),
             first_words=as_lists(first_words.astype(np.int32), bounds),
         )
@@ -223,7 +224,10 @@ def _crowded_buckets(texts: DataFrame, router: _Router) -> np.ndarray:
 
 
 def _dispatch(
-    batches: Iterator[pa.RecordBatch], router: _Router, crowded: Broadcast[np.ndarray]
+    batches: Iterator[pa.RecordBatch],
+    router: _Router,
+    crowded: Broadcast[np.ndarray],
+    packer: Packer,
 ) -> Iterator[pa.RecordBatch]:
     """Parcels of the windows that are still open, and spans of those settled within a piece."""
     for piece in pieces(batches):
@@ -231,7 +235,7 @@ def _dispatch(
         passages = _Passages(words, doc_ids, np.zeros_like(doc_ids), router.window)
         starts, is_repeat = passages.sort_out()
         buckets = router.buckets(words, crowded.value)
-        buckets, parcels = passages.parcels(starts[~is_repeat], buckets[~is_repeat])
+        buckets, parcels = passages.parcels(starts[~is_repeat], buckets[~is_repeat], packer)
         spans = passages.spans(starts[is_repeat])
         anywhere = (scrambled(spans.field("doc_id").to_numpy()) % router.bucket_count).astype(int)
         names = ["bucket", "parcel", "span"]
@@ -239,22 +243,23 @@ def _dispatch(
         yield pa.record_batch([anywhere, pa.nulls(len(spans), parcels.type), spans], names)
 
 
-def _settler(window: int, held_strings: int):
+def _settler(window: int, held_strings: int, packer: Packer):
     def settle(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The spans of one bucket. Memory follows its distinct windows, not their copies."""
         held, count, room = [], 0, held_strings
         for batch in bucket:
             yield pa.record_batch([batch["span"].drop_null()], ["span"])
             if count > room:
-                passages = _Passages.unpack(held, window)
+                passages = _Passages.unpack(held, window, packer)
                 starts, is_repeat = passages.sort_out()
                 yield pa.record_batch([passages.spans(starts[is_repeat])], ["span"])
-                _, still_open = passages.parcels(starts[~is_repeat], np.zeros((~is_repeat).sum()))
+                firsts = starts[~is_repeat]
+                _, still_open = passages.parcels(firsts, np.zeros_like(firsts), packer)
                 held, count = [still_open], len(still_open.field("doc_ids").flatten())
                 room = max(room, 2 * count)
             held.append(batch["parcel"].drop_null())
             count += len(held[-1].field("doc_ids").flatten())
-        passages = _Passages.unpack(held, window)
+        passages = _Passages.unpack(held, window, packer)
         starts, is_repeat = passages.sort_out()
         yield pa.record_batch([passages.spans(starts[is_repeat])], ["span"])
 
