@@ -32,6 +32,7 @@ SECRET_FIELDS = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
 
 ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
 VALUE = "[A-Za-z0-9+/_.=-]"
+BEFORE_VALUE = re.compile(ASSIGNMENT, re.ASCII)
 
 # Both base64 alphabets, which include the hexadecimal digits; and the one that tokens use.
 DIGIT = "[A-Za-z0-9+/_-]"
@@ -93,7 +94,7 @@ class Search:
 def scan_secrets(documents: DataFrame) -> DataFrame:
     """Add ``secrets``: each one's ``kind``, ``start``, ``end`` and whether it is ``confirmed``.
 
-    Positions count code points from 0, and the end is left out. The span of an assignment is its
+    Positions count code points from 0, and the end is left out. An assignment spans its name and its
     value. Spans of different kinds may overlap. They are listed by start; on a tie the
     ``SUSPECT_KINDS`` come first, in that order.
 
@@ -117,7 +118,8 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace each stretch of ``text`` that ``scan_secrets`` reports by one mask.
 
-    All rows and other columns stay, and so does a null text.
+    An assignment loses only its value, so that code stays readable. All rows and other columns
+    stay, and so does a null text.
     """
 
     def redacted(texts: pa.Array) -> pa.Array:
@@ -125,7 +127,7 @@ def redact_secrets(
         for row, secrets in enumerate(find_secrets(texts)):
             chosen = [own for own in secrets if not (confirmed_only and own.kind in SUSPECT_KINDS)]
             if chosen:
-                kept[row] = mask.join(_between(kept[row], chosen))
+                kept[row] = mask.join(_between(kept[row], _without_names(kept[row], chosen)))
         return pa.array(kept, pa.string())
 
     return documents.withColumn("text", per_text(redacted, "text", "string"))
@@ -146,7 +148,7 @@ def find_secrets(texts: pa.Array) -> list[list[Secret]]:
 
 def _long_enough(kind: str, length: int, match: re.Match) -> Iterator[Secret]:
     if len(match[1]) >= length:
-        yield Secret(kind, *match.span(1))
+        yield Secret(kind, *match.span())
 
 
 def _armoured(match: re.Match) -> Iterator[Secret]:
@@ -295,6 +297,15 @@ def _outermost(secrets: list[Secret]) -> Iterator[Secret]:
             yield secret
 
 
+def _without_names(text: str, secrets: list[Secret]) -> list[Secret]:
+    """The secrets by start, with each assignment narrowed to its value."""
+    narrowed = [
+        Secret(kind, BEFORE_VALUE.match(text, start).end() if kind == "assign" else start, end)
+        for kind, start, end in secrets
+    ]
+    return sorted(narrowed, key=lambda secret: secret.start)
+
+
 def _between(text: str, secrets: list[Secret]) -> Iterator[str]:
     """The text before, between and after the stretches that some secrets cover."""
     yield text[: secrets[0].start]

@@ -36,7 +36,7 @@ PATTERNS = {
 
 def suspects_of(text):
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, (pattern, length) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= length
@@ -295,17 +295,29 @@ def test_the_query_equals_plain_patterns(spark, data_root):
 
 
 def test_odd_rows_and_redaction(spark):
-    filler, tie = prose(1, 300_000), "é token=0123456789abcdef!"
-    records = [(1, None), (2, ""), (3, tie), (3, tie), (None, f"{filler} {SIGNED}")]
+    filler, nested = prose(1, 300_000), "é token=0123456789abcdef!"
+    records = [(1, None), (2, ""), (3, nested), (3, nested), (None, f"{filler} {SIGNED}")]
     documents = with_clashes(table(spark, records)).withColumn("secrets", F.lit(0))
     found = scan_secrets(documents).orderBy("doc_id").collect()
     at_end = [("signed_token", len(filler) + 1, len(records[-1][1]), True)]
-    tied = [("assign", 8, 24, False), ("hex", 8, 24, False)]
-    assert [[*map(tuple, row.secrets)] for row in found] == [at_end, [], [], tied, tied]
+    both = [("assign", 2, 24, False), ("hex", 8, 24, False)]
+    assert [[*map(tuple, row.secrets)] for row in found] == [at_end, [], [], both, both]
     assert keeps_clashes(found)
 
     def redacted(**options):
         return [text for _, text in rows(redact_secrets(documents, **options)["doc_id", "text"])]
 
     assert redacted(mask="*") == [f"{filler} *", None, "", "é token=*!", "é token=*!"]
-    assert redacted(confirmed_only=True) == [f"{filler} <SECRET>", None, "", tie, tie]
+    assert redacted(confirmed_only=True) == [f"{filler} <SECRET>", None, "", nested, nested]
+
+
+def test_a_suspect_comes_before_the_confirmed_key_that_it_ties_with():
+    end = 8 + 2 * len(EC_KEY)
+    (secrets,) = find_secrets(pa.array([f"secret: {EC_KEY.hex()}"]))
+    assert secrets == [("assign", 0, end), ("hex", 8, end), ("ec_key", 8, end)]
+
+
+def test_redaction_keeps_the_names_and_quotes_of_assignments(spark):
+    text = """{"Password" : "not-a-real-value", 'api_key':'AKIA00000000000000'} token=short"""
+    expected = """{"Password" : "*", 'api_key':'*'} token=short"""
+    assert redact_secrets(table(spark, [(1, text)]), mask="*").first().text == expected
