@@ -234,6 +234,8 @@ def _write(
         rows = store(report.build(listings, ["dataset"], store), "report")
         if as_text:
             write_sorted_lines(rows, draft("text"), report.line(), "dataset", report.order)
+        else:
+            new.retire(subfolder(output, "text"))
         return rows
 
     write_status = partial(inputs.write_status, draft("status"), required)

@@ -220,7 +220,8 @@ def write_report(
 
     ``report`` gets the sorted rows, ``text`` the same as lines if asked, and ``rejected`` the
     dropped listings and CSV lines with the first rule that each failed, if asked. Intermediate
-    tables lie beside them. They replace an earlier run's together, once all are complete.
+    tables lie beside them. They replace an earlier run's together, once all are complete, and an
+    earlier ``text`` or ``rejected`` that is not asked for again is set aside with its report.
 
     Missing input columns raise an error first; an empty report logs a warning with the cause.
     ``max_rejected`` also keeps the rejected rows, and fails the run if they are more than that
@@ -248,7 +249,10 @@ def write_report(
             raise TooManyRejectedError(f"over {max_rejected:.1%} are rejected: {counts}")
 
     with Replacement(spark) as new:
+        if not as_text:
+            new.retire(subfolder(output, "text"))
         if not keep_rejected and max_rejected is None:
+            new.retire(subfolder(output, "rejected"))
             raw = read_listings(spark, source, report.raw_columns, report.profile.arity)
             rows = write_rows(clean(raw, report.columns, report.profile))
         else:

@@ -32,6 +32,7 @@ class Replacement:
         self._spark = spark
         self._drafts: dict[str, OwnFolder] = {}
         self._by_partition: set[str] = set()
+        self._retired: list[str] = []
         self._replaced: list[OwnFolder] = []
 
     def __enter__(self) -> Replacement:
@@ -46,12 +47,12 @@ class Replacement:
                 folder.remove()
 
     def draft(self, location: str, parts: Collection[str] = ()) -> str:
-        """Where to write what is meant for a location: there itself, if nothing is there yet.
+        """Where to write what is meant for a location. Only an empty folder is filled in place.
 
         Raises ``ValueError`` if the location holds anything but earlier output, which may have
         the subfolders named in ``parts``.
         """
-        if storage.is_vacant(self._spark, location):
+        if storage.exists(self._spark, location) and storage.is_vacant(self._spark, location):
             return location
         if not storage.exists(self._spark, subfolder(location, "_SUCCESS")):
             for name in storage.list_names(self._spark, location):
@@ -63,10 +64,30 @@ class Replacement:
 
     def draft_partitions(self, location: str) -> str:
         """Like ``draft``, but each partition replaces only its namesake, and all others stay."""
+        if storage.is_vacant(self._spark, location):
+            return location
         self._by_partition.add(storage.qualified(self._spark, location))
         return self.draft(location)
 
-    def _moves(self, new: str, target: str, aside: str) -> Iterator[tuple[str, str]]:
+    def retire(self, location: str) -> None:
+        """Set earlier output aside that gets no new version, so that it cannot pass for current.
+
+        Anything else at the location stays where it is.
+        """
+        if storage.is_file(self._spark, subfolder(location, "_SUCCESS")):
+            self._retired.append(storage.qualified(self._spark, location))
+
+    def _aside(self, target: str) -> str:
+        parent, _, name = target.rpartition("/")
+        prefix = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-"
+        self._replaced.append(OwnFolder.inside(self._spark, subfolder(parent, REPLACED), prefix))
+        return self._replaced[-1].location
+
+    def _moves(self, new: str, target: str) -> Iterator[tuple[str, str]]:
+        if storage.is_vacant(self._spark, target):
+            yield new, target
+            return
+        aside = self._aside(target)
         if target not in self._by_partition:
             yield from [(target, aside), (new, target)]
             return
@@ -77,13 +98,9 @@ class Replacement:
 
     def _switch(self) -> None:
         """If any rename fails, those before it are undone."""
-        moves, done = [], []
+        moves, done = [(target, self._aside(target)) for target in self._retired], []
         for target, draft in self._drafts.items():
-            parent, _, name = target.rpartition("/")
-            prefix = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-"
-            aside = OwnFolder.inside(self._spark, subfolder(parent, REPLACED), prefix)
-            self._replaced.append(aside)
-            moves += self._moves(subfolder(draft.location, "new"), target, aside.location)
+            moves += self._moves(subfolder(draft.location, "new"), target)
         try:
             for source, target in moves:
                 storage.rename(self._spark, source, target)

@@ -19,8 +19,10 @@ def write_files(
 ) -> None:
     """Write in one of Spark's formats, optionally with one subfolder per value of some columns."""
     with Replacement(df.sparkSession) as new:
-        # A draft is vacant, but it may be an empty folder, which only this mode accepts as it is.
-        df.write.save(new.draft(location), file_format, "append", list(folders_by), **options)
+        # Spark itself shows a new table's files only once all are written.
+        folder = location if storage.is_vacant(df.sparkSession, location) else new.draft(location)
+        # The folder may exist and be empty, which only this mode accepts as it is.
+        df.write.save(folder, file_format, "append", list(folders_by), **options)
 
 
 def write_table(df: DataFrame, location: str, folders_by: Sequence[str] = ()) -> DataFrame:
