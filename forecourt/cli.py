@@ -39,8 +39,7 @@ from forecourt.plans.upkeep.listings_table import ListingsTable
 from forecourt.plans.upkeep.publishing import publish_reports
 from forecourt.plans.upkeep.scaling import write_scaled_datasets
 from forecourt.session import build_session
-from forecourt.sources.csv_lines import CsvLines
-from forecourt.sources.listings import Source, read_listings
+from forecourt.sources.listings import Source, open_source, read_listings
 from forecourt.sources.sinks import refuse_overlap, write_table
 from forecourt.sources.tables import CAR_FIELDS
 from forecourt.sources.workspace import short_lived_scratch
@@ -71,6 +70,9 @@ PLAIN_JOBS = {
     "learn-slow-sales": learn_slow_sales,
 }
 
+# Those of them that open their input themselves, and so are told whether it has line breaks.
+OPENING_JOBS = (publish_reports, ingest_exports)
+
 # Each stream's job, and the table whose columns its input files have.
 STREAMS = {
     "model_stats": (live_reports.keep_model_stats, "listings"),
@@ -133,7 +135,7 @@ def _run_load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run_all_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write one price band report over CSV exports and dealer files, naming what it leaves out."""
-    return report_on_all_files(spark, args.input, args.uploads, args.output)
+    return report_on_all_files(spark, args.input, args.uploads, args.output, args.multiline)
 
 
 def _run_check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -149,13 +151,13 @@ def _run_restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run_scale(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write samples or enlargements of the listings."""
-    return write_scaled_datasets(spark, args.input, args.output, args.percent, args.seed)
+    return write_scaled_datasets(spark, _source(spark, args), args.output, args.percent, args.seed)
 
 
 def _run_merge_stats(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a named batch of new listings into stored model statistics."""
     table = ModelStatsTable(spark, args.output)
-    table.merge(read_listings(spark, args.input, CAR_FIELDS), F.lit(args.batch))
+    table.merge(read_listings(spark, _source(spark, args), CAR_FIELDS), F.lit(args.batch))
     return table.read()
 
 
@@ -163,7 +165,8 @@ def _run_merge_changes(spark: SparkSession, args: argparse.Namespace) -> DataFra
     """Merge a named batch of changes into stored listings."""
     table = ListingsTable(spark, args.output)
     if args.dump:
-        table.store(read_listings(spark, args.dump, ["listing_id"]))
+        dump = open_source(spark, args.dump, args.multiline)
+        table.store(read_listings(spark, dump, ["listing_id"]))
     table.merge(args.batch, spark.read.parquet(args.input))
     return table.read()
 
@@ -195,7 +198,12 @@ def _run_dealer_files(spark: SparkSession, args: argparse.Namespace) -> DataFram
 
 
 def _run_plain_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return PLAIN_JOBS[args.command](spark, args.input, args.output)
+    job = PLAIN_JOBS[args.command]
+    if job is ingest_dump:
+        return job(spark, args.input, args.output)
+    if job in OPENING_JOBS:
+        return job(spark, args.input, args.output, args.multiline)
+    return job(spark, _source(spark, args), args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -223,21 +231,23 @@ def _parser() -> argparse.ArgumentParser:
     scale = add("scale", _run_scale, "input", "output")
     merge_stats = add("merge-stats", _run_merge_stats, "input", "output")
     merge_changes = add("merge-changes", _run_merge_changes, "input", "output")
-    add("all-files", _run_all_files, "input", "uploads", "output")
+    all_files = add("all-files", _run_all_files, "input", "uploads", "output")
     add("restore", _run_restore, "input", "output")
-    for name in PLAIN_JOBS:
-        add(name, _run_plain_job, "input", "output")
+    plain = {job: add(name, _run_plain_job, "input", "output") for name, job in PLAIN_JOBS.items()}
+    labelled = [datasets, dataset_texts, load, check]
+    reading_csv = [report, sql, scale, merge_stats, merge_changes, all_files, *labelled]
+    reading_csv += [command for job, command in plain.items() if job is not ingest_dump]
 
     for command in (report, datasets):
         command.add_argument("name", choices=REPORTS, metavar="REPORT", help="%(choices)s")
         command.add_argument("--profile", choices=PROFILES, metavar="PROFILE", help="%(choices)s")
         command.add_argument("--tolerance", type=float, help="for similar engines; default 0.1")
         command.add_argument("--text", action="store_true", help="also write text lines")
-    for command in (report, sql, datasets, dataset_texts, load, check):
+    for command in reading_csv:
         command.add_argument(
             "--multiline", action="store_true", help="the CSV has line breaks inside quotes"
         )
-    for command in (datasets, dataset_texts, load, check):
+    for command in labelled:
         command.add_argument(
             "--dataset", required=True, action="append", type=_labelled, metavar="LABEL=LOCATION"
         )
@@ -284,9 +294,7 @@ def _report(args: argparse.Namespace) -> Report:
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
-    if args.multiline:
-        return CsvLines.from_folders(spark, [args.input], multiline=True)
-    return args.input
+    return open_source(spark, args.input, args.multiline)
 
 
 def _maybe_write(rows: DataFrame, output: str | None) -> DataFrame:

@@ -18,7 +18,7 @@ from forecourt.sources.listings import is_parquet
 from forecourt.sources.replacement import Replacement
 from forecourt.sources.sinks import spares_input, write_files
 from forecourt.sources.tables import LISTING_FIELDS, SCHEMAS, read_table, table_location
-from forecourt.sources.text_files import FILE, whereabouts, with_line_numbers
+from forecourt.sources.text_files import FILE, PLACE, whereabouts, with_line_numbers
 from forecourt.sources.workspace import scratch_folder, short_lived_scratch, stage
 
 OUTCOMES = ("skipped", "malformed", "rejected", "loaded")
@@ -26,19 +26,24 @@ OUTCOMES = ("skipped", "malformed", "rejected", "loaded")
 
 @spares_input()
 @short_lived_scratch()
-def ingest_exports(spark: SparkSession, source: str, output: str) -> DataFrame:
+def ingest_exports(
+    spark: SparkSession, source: str, output: str, multiline: bool = False
+) -> DataFrame:
     """Load a table of export lines, or a folder of CSV files, and return the ledger's accounts.
 
     Files loaded before are replaced if they come again, and left alone if they do not. After a
-    stop, run the same load again.
+    stop, run the same load again. ``multiline`` accepts line breaks inside the quotes of files; a
+    record then counts as one line, under the number of its first.
     """
     if is_parquet(spark, source):
         csv = CsvLines.from_table(spark.read.schema(SCHEMAS["export_lines"]).parquet(source))
         entries = _ledger_entries(csv, identity=FILE)
     else:
+        csv = CsvLines.from_folders(spark, [source], multiline)
         # A file's URI identifies it, through whichever folder it was reached.
-        entries = _ledger_entries(CsvLines.from_folders(spark, [source]), identity=["file_id"])
-        entries = with_line_numbers(stage(entries))
+        entries = _ledger_entries(csv, identity=["file_id"])
+        if PLACE in entries.columns:
+            entries = with_line_numbers(stage(entries))
     by_file = entries.hint("rebalance", "source").sortWithinPartitions("source", "outcome")
     with Replacement(spark) as new:
         write_files(by_file, new.draft_partitions(output), "parquet", ["source"])

@@ -59,15 +59,20 @@ def csv_scan_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @short_lived_scratch()
 def report_on_all_files(
-    spark: SparkSession, exports: str | DataFrame, uploads: str | DataFrame, output: str
+    spark: SparkSession,
+    exports: str | DataFrame,
+    uploads: str | DataFrame,
+    output: str,
+    multiline: bool = False,
 ) -> DataFrame:
     """Write one price band report over bulk exports and dealer files; return what it leaves out.
 
     Both inputs are folders of CSV files, or both are tables. Every rejected record, broken line and
-    ill-formed upload is in ``output/rejected`` with its file, line, text and reason.
+    ill-formed upload is in ``output/rejected`` with its file, line, text and reason. Dealer files
+    may always have line breaks inside quotes, and with ``multiline`` so may a folder of exports.
     """
     if isinstance(exports, str):
-        bulk = CsvLines.from_folders(spark, [exports])
+        bulk = CsvLines.from_folders(spark, [exports], multiline)
         lines = bulk.union(CsvLines.from_upload_folder(spark, uploads, UPLOADS_FOLDER))
     else:
         lines = CsvLines.from_table(exports).union(CsvLines.from_uploads(uploads, UPLOADS_FOLDER))

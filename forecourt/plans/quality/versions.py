@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.reconciliation import reconcile
 from forecourt.plans.reports import CLOSED_GROUPS, REPORTS
 from forecourt.session import together
-from forecourt.sources.listings import Source, read_listings
+from forecourt.sources.listings import Source, parsed_once, read_listings
 from forecourt.sources.replacement import Replacement
 from forecourt.sources.sinks import reopen, spares_input, write_table
 from forecourt.sources.storage import subfolder
@@ -37,13 +37,14 @@ def reconcile_reports(
     ``versions`` maps the name of each left side to that of its right side. The unmatched and
     differing rows go with both sides' values to a folder named after the left side.
     ``output/verdicts``, which is returned, has the ``status`` of every ``row_key`` of every
-    ``report``. All are replaced together.
+    ``report``. All are replaced together. CSV is parsed once for all sides.
     """
     for left, right in versions.items():
         sides = REPORTS[left], REPORTS[right]
         # Closed sets may share their name, so they have no key.
         if sides[0].keys != sides[1].keys or CLOSED_GROUPS in sides:
             raise ValueError(f"the rows of {left} and {right} cannot be matched")
+    source = parsed_once(spark, source)
 
     def produce(name: str) -> DataFrame:
         report = REPORTS[name]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.plans.reports import ALL_WORD_BANDS, MODEL_STATS, STAGED_COMPONENTS, write_report
 from forecourt.session import together
 from forecourt.sources import storage
-from forecourt.sources.listings import list_files, read_listings
+from forecourt.sources.listings import list_files, open_source, parsed_once, read_listings
 from forecourt.sources.sinks import spares_input, write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import REPORT_FIELDS, table_location
@@ -28,17 +28,22 @@ MANIFEST_SCHEMA = "report string, row_count bigint, covered_count bigint"
 
 @spares_input()
 @short_lived_scratch()
-def publish_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
+def publish_reports(
+    spark: SparkSession, source: str, output: str, multiline: bool = False
+) -> DataFrame:
     """Write the three main reports and then their manifest, which is returned.
 
     Each report comes with its text lines, the rows that it set aside and its stored stages.
     Each finished folder is stamped with the version of the input files. A run after a stop skips
     the reports that bear the current stamp; any other run replaces them all. The manifest is
     absent or empty as long as a report is being written.
+
+    CSV is parsed once for all reports. ``multiline`` accepts line breaks inside its quotes.
     """
+    opened = open_source(spark, source, multiline)
     # Fails on a missing column before anything is written.
-    read_listings(spark, source, REPORT_FIELDS)
-    stamp = f"_input-{_input_version(spark, source)}"
+    read_listings(spark, opened, REPORT_FIELDS)
+    stamp = f"_input-{_input_version(spark, source)}{'-multiline' if multiline else ''}"
 
     def is_stamped(folder: str) -> bool:
         return storage.exists(spark, subfolder(folder, stamp))
@@ -46,11 +51,12 @@ def publish_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
     manifest = subfolder(output, "manifest")
     folders = {name: subfolder(output, name, "report") for name in PUBLISHED}
     pending = [name for name in folders if not is_stamped(folders[name]) or is_stamped(manifest)]
+    listings = parsed_once(spark, opened, keep_text=True) if len(pending) > 1 else opened
 
     def publish(name: str) -> None:
         log.info("Publishing %s", name)
         report, folder = PUBLISHED[name][0], subfolder(output, name)
-        write_report(spark, report, source, folder, as_text=True, keep_rejected=True)
+        write_report(spark, report, listings, folder, as_text=True, keep_rejected=True)
         storage.write_note(spark, subfolder(folders[name], stamp))
 
     if pending and storage.exists(spark, manifest):

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.sampling import scale
-from forecourt.sources.listings import Source, read_listings
+from forecourt.sources.listings import Source, parsed_once, read_listings
+from forecourt.sources.replacement import Replacement
 from forecourt.sources.sinks import spares_input, write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import read_table
@@ -22,12 +23,14 @@ def write_scaled_datasets(
 ) -> DataFrame:
     """Write each requested size to ``output/size_percent=<n>``, replacing that size only.
 
-    Those and all standard sizes are then produced in a single pass, and their rows counted.
+    They are replaced together, and CSV is parsed once for all of them. Those and all standard sizes
+    are then produced in a single pass, and their rows counted.
     """
-    raw = read_listings(spark, source, required=())
-    for percent in percents:
-        rows = scale(raw, [percent], seed).drop("size_percent")
-        write_table(rows, subfolder(output, f"size_percent={percent}"))
+    raw = read_listings(spark, parsed_once(spark, source), required=())
+    with Replacement(spark) as new:
+        for percent in set(percents):
+            rows = scale(raw, [percent], seed).drop("size_percent")
+            write_table(rows, new.draft(subfolder(output, f"size_percent={percent}")))
 
     sizes = sorted({*SIZES, *percents})
     counts = dict(scale(raw, sizes, seed).groupBy("size_percent").count().collect())

@@ -1,6 +1,7 @@
 """Raw listings from Parquet or CSV, checked for the columns that a job needs."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +10,35 @@ from forecourt.functions.numbers import to_id
 from forecourt.sources.csv_lines import CsvLines, line_problem
 from forecourt.sources.tables import LISTING_FIELDS
 from forecourt.sources.text_files import PLACE, whereabouts
-
-# The location of Parquet or CSV files, or listings or CSV lines that the caller has already opened.
-Source = str | DataFrame | CsvLines
+from forecourt.sources.workspace import stage
 
 # Where a row of CSV came from, and why it is no usable record.
 ORIGIN = ("folder", "file_id", "line_no", "raw_text")
 LINE_PROBLEM = "line_problem"
 
 
+@dataclass(frozen=True)
+class ParsedCsv:
+    """The ``rows`` of ``CsvLines.parse`` for the listing ``columns`` that some header names."""
+
+    csv: CsvLines
+    columns: list[str]
+    rows: DataFrame
+
+    @property
+    def locations(self) -> tuple[str, ...]:
+        """The folders that the lines came from."""
+        return self.csv.locations
+
+    def inputFiles(self) -> list[str]:
+        """The files that the lines are read from, named as for a DataFrame."""
+        return self.csv.inputFiles()
+
+
+# The location of Parquet or CSV files, or listings or CSV lines that the caller has already opened.
+Source = str | DataFrame | CsvLines | ParsedCsv
+
+
 class MissingColumnsError(ValueError):
     """The input lacks columns that the job needs. ``columns`` names them."""
 
@@ -26,6 +47,32 @@ class MissingColumnsError(ValueError):
         self.columns = list(columns)
 
 
+def open_source(spark: SparkSession, source: Source, multiline: bool = False) -> Source:
+    """A location as a table or as CSV lines; any other source as it is.
+
+    ``multiline`` accepts line breaks inside quotes, and means nothing for Parquet.
+    """
+    if not isinstance(source, str):
+        return source
+    if is_parquet(spark, source):
+        return spark.read.parquet(source)
+    return CsvLines.from_folders(spark, [source], multiline)
+
+
+def parsed_once(spark: SparkSession, source: Source, keep_text: bool = False) -> Source:
+    """A source for several readers, which may each have their own columns and ``arity`` rule.
+
+    CSV is scanned and split now, and its listing fields are stored as columns. The ``raw_text``
+    that a quarantine shows is stored only if asked. A table is not copied.
+    """
+    source = open_source(spark, source)
+    if not isinstance(source, CsvLines):
+        return source
+    parsed = _parsed(source)
+    rows = parsed.rows if keep_text else parsed.rows.withColumn("line", F.lit(None).cast("string"))
+    return replace(parsed, rows=stage(rows))
+
+
 def read_listings(
     spark: SparkSession, source: Source, required: Sequence[str], arity: str = "any"
 ) -> DataFrame:
@@ -45,21 +92,15 @@ def read_with_broken(
     Rows from CSV also have their ``whereabouts``, their ``raw_text`` and a ``line_problem``, which
     is null for a usable record.
     """
-    if isinstance(source, str):
-        is_table = is_parquet(spark, source)
-        source = spark.read.parquet(source) if is_table else CsvLines.from_folders(spark, [source])
+    source = open_source(spark, source)
     if isinstance(source, DataFrame):
         require_columns(source.columns, required)
         return source
-    names = source.headers.select(F.explode("header").alias("name"))
-    known = names.where(F.col("name").isin(*LISTING_FIELDS)).agg(F.collect_set("name")).first()
-    columns = [name for name in LISTING_FIELDS if name in known[0]]
-    if not source.headers.isEmpty():
-        require_columns(columns, required)
-    columns = columns or list(required)
-    return source.parse(columns).select(
-        *[to_id(name).alias(name) if name == "listing_id" else name for name in columns],
-        *whereabouts(source.lines),
+    parsed = source if isinstance(source, ParsedCsv) else _parsed(source)
+    require_columns(parsed.columns, required)
+    return parsed.rows.select(
+        *[to_id(name).alias(name) if name == "listing_id" else name for name in parsed.columns],
+        *whereabouts(parsed.rows),
         F.col("line").alias("raw_text"),
         line_problem(arity, tuple(required)).alias(LINE_PROBLEM),
     )
@@ -90,3 +131,13 @@ def is_parquet(spark: SparkSession, location: str) -> bool:
         return True
     some_file = list_files(spark, location).first()
     return some_file is not None and some_file.path.endswith(".parquet")
+
+
+def _parsed(csv: CsvLines) -> ParsedCsv:
+    """Without any file no column is missing, so that an empty folder gives empty results."""
+    names = csv.headers.select(F.explode("header").alias("name"))
+    (known,) = names.where(F.col("name").isin(*LISTING_FIELDS)).agg(F.collect_set("name")).first()
+    if not known and csv.headers.isEmpty():
+        known = LISTING_FIELDS
+    columns = [name for name in LISTING_FIELDS if name in known]
+    return ParsedCsv(csv, columns, csv.parse(columns or LISTING_FIELDS).drop("fields"))
