@@ -12,12 +12,12 @@ from forecourt.functions.market import BANDS
 from forecourt.functions.words import ascii_words
 from forecourt.learning.examples import mark_held_out, training_rows, with_prior
 from forecourt.operators.cleaning import clean
-from forecourt.sources.listings import Source, read_listings
+from forecourt.sources.listings import Source, parsed_once, read_listings
 from forecourt.sources.replacement import MODEL_PARTS, Replacement
-from forecourt.sources.sinks import spares_input
+from forecourt.sources.sinks import spares_input, write_table
 from forecourt.sources.storage import subfolder
 from forecourt.sources.tables import CAR_FIELDS, read_table, spread
-from forecourt.sources.workspace import scratch_folder
+from forecourt.sources.workspace import scratch_folder, short_lived_scratch
 
 FEATURE_COUNT = 2**14
 
@@ -44,14 +44,16 @@ def guess_bands(listings: DataFrame, location: str) -> DataFrame:
 
 
 @spares_input(output="location")
+@short_lived_scratch()
 def learn_bands(spark: SparkSession, source: Source, location: str) -> DataFrame:
-    """Save a band model learned from the earlier listings, and apply it to all valid ones."""
-    others = ["listing_id", "description", "listed_date"]
+    """Save a band model of the earlier listings, and then its ``scores`` for all valid ones."""
+    source, others = parsed_once(spark, source), ["listing_id", "description", "listed_date"]
     raw = read_listings(spark, source, [*CAR_FIELDS, *others]).select(*CAR_FIELDS, *others)
     listings = mark_held_out(clean(spread(raw), ["price_band", *others]))
     fit_band_model(training_rows(listings), location)
     guessed = guess_bands(listings, location)
-    return guessed.select("listing_id", "price_band", "held_out", "predicted_band")
+    scores = guessed.select("listing_id", "price_band", "held_out", "predicted_band")
+    return write_table(scores, subfolder(location, "scores"))
 
 
 def band_from_description(spark: SparkSession, data_dir: str) -> DataFrame:

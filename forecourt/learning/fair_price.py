@@ -72,13 +72,15 @@ def estimate_prices(listings: DataFrame, location: str) -> DataFrame:
 
 
 @spares_input(output="location")
+@short_lived_scratch()
 def learn_prices(spark: SparkSession, source: Source, location: str) -> DataFrame:
-    """Save a price model learned from the earlier listings, and apply it to all valid ones."""
+    """Save a price model of the earlier listings, and then its ``scores`` for all valid ones."""
     columns = ["listing_id", *CAR_FIELDS, "mileage", "listed_date"]
     listings = stage(mark_held_out(clean(read_listings(spark, source, columns), columns)))
     fit_price_model(training_rows(listings), location)
     estimated = estimate_prices(listings, location)
-    return estimated.select("listing_id", *MODEL, "year", "price", "held_out", "estimated_price")
+    scores = estimated.select("listing_id", *MODEL, "year", "price", "held_out", "estimated_price")
+    return write_table(scores, subfolder(location, "scores"))
 
 
 def price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,8 +49,9 @@ def score_slow_sales(listings: DataFrame, location: str) -> DataFrame:
 
 
 @spares_input(output="location")
+@short_lived_scratch()
 def learn_slow_sales(spark: SparkSession, source: Source, location: str) -> DataFrame:
-    """Save a slow-sale model learned from the earlier listings, and apply it to all valid ones."""
+    """Save a risk model of the earlier listings, and then its ``scores`` for all valid ones."""
     attributes = dict.fromkeys([*MODEL_YEAR, *CATEGORIES, "price"])
     columns = ["listing_id", *attributes, "daysonmarket", "listed_date"]
     valid = clean(read_listings(spark, source, [*columns, *ENGINE]), columns)
@@ -58,7 +59,8 @@ def learn_slow_sales(spark: SparkSession, source: Source, location: str) -> Data
     labelled = valid.withColumn("is_slow", F.when(days >= 0, days >= SLOW_DAYS)).drop(days)
     listings = stage(mark_held_out(labelled))
     fit_slow_sale_model(training_rows(listings), location)
-    return score_slow_sales(listings, location).select("listing_id", "is_slow", "held_out", "risk")
+    scores = score_slow_sales(listings, location)["listing_id", "is_slow", "held_out", "risk"]
+    return write_table(scores, subfolder(location, "scores"))
 
 
 def slow_sale_risk(spark: SparkSession, data_dir: str) -> DataFrame:

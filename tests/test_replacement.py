@@ -67,6 +67,26 @@ def test_a_report_is_replaced_with_all_its_parts_or_not_at_all(spark, tmp_path,
     assert spark.read.parquet(str(tmp_path / "rejected")).first().price == "0"
 
 
+def test_a_failed_run_adds_no_part_and_a_finished_one_leaves_no_stale_part(spark, tmp_path):
+    def write(*prices, **options):
+        source = frame(spark, [listing(price=price) for price in prices])
+        return write_report(spark, MODEL_STATS, source, str(tmp_path), **options)
+
+    write("5")
+    with pytest.raises(TooManyRejectedError):
+        write("6", "0", as_text=True, max_rejected=0)
+    assert names_in(tmp_path) == ["report"]
+
+    write("7", "0", as_text=True, keep_rejected=True)
+    assert write("8").first().max_price == 8 and names_in(tmp_path) == ["_replaced", "report"]
+    (replaced,) = tmp_path.glob("_replaced/text-*")
+    assert "max=7.0" in text_lines(replaced)[0]
+
+    write_files(tmp_path / "text", mine="keep this")
+    write("9")
+    assert list(content_of(tmp_path / "text").values()) == [b"keep this"]
+
+
 def test_a_switch_that_fails_is_undone(spark, tmp_path, monkeypatch):
     def rename_all_but_the_last(session, source, target, rename=storage.rename):
         is_last = "_draft-" in source and target.endswith("/b")
@@ -152,6 +172,15 @@ def test_finished_and_failed_jobs_leave_nothing_in_the_shared_folder(spark, tmp_
     assert groups.first().members == ["Focus", "Ka"] and bands.first().listing_count == 2
 
 
+@pytest.mark.parametrize(
+    "learn", [fair_price.learn_prices, slow_sales.learn_slow_sales, band_guess.learn_bands]
+)
+def test_learning_leaves_only_the_model_and_its_scores(spark, tmp_path, shared, learn):
+    scores = learn(spark, frame(spark, [listing()]), str(tmp_path / "model"))
+    assert content_of(shared) == {} and scores.count() == 1
+    assert rows(scores) == rows(spark.read.parquet(str(tmp_path / "model" / "scores")))
+
+
 def test_steps_in_turn_hold_one_result_between_them(spark, shared):
     held = []
 
