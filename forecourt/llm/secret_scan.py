@@ -94,8 +94,8 @@ class Search:
 def scan_secrets(documents: DataFrame) -> DataFrame:
     """Add ``secrets``: each one's ``kind``, ``start``, ``end`` and whether it is ``confirmed``.
 
-    Positions count code points from 0, and the end is left out. An assignment spans its name and its
-    value. Spans of different kinds may overlap. They are listed by start; on a tie the
+    Positions count code points from 0, and the end is left out. An assignment spans its name and
+    its value. Spans of different kinds may overlap. They are listed by start; on a tie the
     ``SUSPECT_KINDS`` come first, in that order.
 
     A null or empty text has an empty list. Texts are scanned whole however long, and repeated rows
