@@ -97,9 +97,9 @@ class CsvLines:
         if not (multiline or lacks_headers):
             return cls(_without_returns(lines), headers)
         lines = with_line_numbers(stage(lines))
-        lines = _without_returns(join_quoted_lines(lines) if multiline else lines)
-        files = headers.select(FILE).join(_header_lines(lines), FILE, "left")
-        return cls(lines, _with_names(files.fillna({"header_line": ""})))
+        lines, firsts = join_quoted_lines(lines) if multiline else (lines, lines)
+        files = headers.select(FILE).join(_header_lines(firsts), FILE, "left")
+        return cls(_without_returns(lines), _with_names(files.fillna({"header_line": ""})))
 
     @classmethod
     def from_pieces(cls, spark: SparkSession, location: str) -> CsvLines:
@@ -109,8 +109,8 @@ class CsvLines:
     @classmethod
     def from_numbered(cls, stored: DataFrame) -> CsvLines:
         """All lines of some files, as written and numbered from 1. Quoted fields may span lines."""
-        lines = _without_returns(join_quoted_lines(stored))
-        return cls(lines, _with_names(_header_lines(lines)))
+        lines, firsts = join_quoted_lines(stored)
+        return cls(_without_returns(lines), _with_names(_header_lines(firsts)))
 
     @classmethod
     def from_uploads(cls, uploads: DataFrame, folder: str) -> CsvLines:
@@ -302,7 +302,8 @@ def _numbered_lines(files: DataFrame, pieces: Column) -> DataFrame:
 
 
 def _header_lines(numbered: DataFrame) -> DataFrame:
-    return numbered.where(F.col("line_no") == 1).select(*FILE, F.col("line").alias("header_line"))
+    firsts = _without_returns(numbered.where(F.col("line_no") == 1))
+    return firsts.select(*FILE, F.col("line").alias("header_line"))
 
 
 def _headers(lines: DataFrame, *others: Column) -> DataFrame:

@@ -15,6 +15,8 @@ Counting all quotes would be simpler, but one stray quote would then turn the re
 inside out. Here it costs its own line: lines are joined only if they make a well-formed record.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -25,18 +27,35 @@ from forecourt.sources.workspace import stage
 BLOCK_LINES = 1 << 14
 
 
-def join_quoted_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+class JoinedLines(NamedTuple):
+    """All ``records`` of some files, and their ``firsts``, which cost no shuffle of the others."""
+
+    records: DataFrame
+    firsts: DataFrame
+
+
+def join_quoted_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> JoinedLines:
     """Make one ``line`` of each record that spans several, under the ``line_no`` of its first.
 
     ``lines`` has all numbered lines of some files, and should be stored. No task needs more of a
-    file than one record.
+    file than one record. Other lines are shuffled only if such records are too many to broadcast.
     """
-    key = [*FILE, "line_no"]
     members = F.explode(F.sequence("first", "line_no")).alias("line_no")
     members = stage(_record_ends(lines, block_lines).select(*FILE, "first", members))
+    firsts = _joined(lines, stage(members.where(F.col("first") == 1))).where(F.col("line_no") == 1)
+    return JoinedLines(_joined(lines, members), firsts)
+
+
+def _joined(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """``members`` has every ``line_no`` that is to be joined, with its record's ``first``."""
+    key = [*FILE, "line_no"]
+    # Both uses of the join share one shuffle as long as their inputs are alike. Spark would add
+    # this filter to only one of them, and would push an anti join further down than the other.
+    lines = lines.select(*key, "line").where(" AND ".join(f"{name} IS NOT NULL" for name in key))
+    placed, is_alone = lines.join(members, key, "left"), F.col("first").isNull()
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    joined = lines.join(members, key).groupBy(*FILE, "first").agg(F.array_join(in_order, "\n"))
-    return lines.join(members, key, "left_anti").select(*key, "line").union(joined)
+    joined = placed.where(~is_alone).groupBy(*FILE, "first").agg(F.array_join(in_order, "\n"))
+    return placed.where(is_alone).drop("first").union(joined)
 
 
 def _record_ends(lines: DataFrame, block_lines: int) -> DataFrame:

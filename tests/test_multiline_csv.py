@@ -93,7 +93,9 @@ def test_any_text_is_cut_as_reading_it_from_the_start_would(spark, block_lines):
         for file_id, content in enumerate(files)
         for record in one_record_after_another(content)
     ]
-    assert rows(join_quoted_lines(frame(spark, lines, "export_lines"), block_lines)) == expected
+    records, firsts = join_quoted_lines(frame(spark, lines, "export_lines"), block_lines)
+    assert rows(records) == expected
+    assert rows(firsts) == [record for record in expected if record[2] == 1]
     assert len(expected) < 0.9 * len(lines)
 
 
@@ -116,3 +118,16 @@ def test_damage_costs_only_its_own_lines_and_a_failed_load_keeps_the_table(spark
         (10, lines[9], "surplus_fields"),
         (12, lines[11], "ill_formed"),
     ]
+
+
+def test_text_is_shuffled_once_where_long_records_are_too_many_to_broadcast(
+    spark, tmp_path, setting
+):
+    draw, count = random.Random(3), 6_000
+    records = [f'{number},"a\nb"\n{number},{draw.randbytes(500).hex()}' for number in range(count)]
+    (tmp_path / "dump.csv").write_text(dump := "\n".join(["listing_id,text", *records]))
+    setting("spark.sql.autoBroadcastJoinThreshold", "20k")
+    with measured_stages(spark) as stages:
+        found = ingest_dump(spark, str(tmp_path / "dump.csv"), str(tmp_path / "out"))
+    assert found.count() == 2 * count
+    assert 0.8 < sum(stage.shuffleWriteBytes() for stage in stages) / len(dump) < 1.4
