@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta, timezone
 from importlib import import_module, util
 from pathlib import Path
@@ -12,6 +12,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 
 from forecourt.sources.tables import SCHEMAS
 
@@ -149,8 +150,16 @@ def measured_stages(spark) -> Iterator[list]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages += map(store.lastStageAttempt, {number for job in jobs for number in job.stageIds})
+    found = {}
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        numbers = set(job.stageIds)
+        for number in numbers:
+            # A long session forgets stages, and first of all those that were skipped.
+            with suppress(Py4JJavaError):
+                found[number] = store.lastStageAttempt(number)
+        ran = [own for own in numbers & found.keys() if found[own].status().name() != "SKIPPED"]
+        assert len(ran) >= store.job(job.jobId).numCompletedStages(), "a stage that ran is missing"
+    stages += found.values()
 
 
 def text_scans(spark, stages: list) -> list:
